@@ -1,0 +1,24 @@
+"""Sequence numbers for the snapshot and the feed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollcall.sources.tables import Table
+from rollcall.sources.warehouse import Marks, Warehouse
+
+
+def seq_num_after(rows: DataFrame) -> int:
+    """One more than the highest seq_num, or 1 if there are no rows."""
+    return rows.agg(F.coalesce(F.max("seq_num"), F.lit(0))).first()[0] + 1
+
+
+def next_seq_num(warehouse: Warehouse, table: Table) -> int:
+    """The first seq_num above all that the table holds or has held."""
+    return max(seq_num_after(warehouse.read(table)), warehouse.mark(f"sequence/{table.name}", 1))
+
+
+def retire_below(table: Table, seq_num: int) -> Marks:
+    """The mark that a job which deletes rows publishes, so that a link left dangling never comes to name a new row."""
+    return {f"sequence/{table.name}": seq_num}

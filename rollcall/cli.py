@@ -1,0 +1,234 @@
+"""The command line: one command per job, each working on a warehouse and printing its counts as a line of JSON."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import os
+import re
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
+from datetime import date
+from decimal import Decimal
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from rollcall.jobs import delivery, extract, inbound, ingest, maintenance, master_snapshot, month_load, outbound
+from rollcall.jobs.cycle import reconcile
+from rollcall.jobs.reprocess import reprocess_unmatched
+from rollcall.model import CHANGE_LOG, FEED, SNAPSHOT, SYSTEM_OF_RECORD, SnapshotStatus
+from rollcall.plans.matching.policies import LENIENT, POLICIES
+from rollcall.plans.quality import STANDARD_GATES, gates_with
+from rollcall.plans.report import REPORT
+from rollcall.run import LOOKBACK_YEARS, Month, Run
+from rollcall.session import build_session
+from rollcall.sources.carrier_files import read_carrier_files
+from rollcall.sources.database import Database
+from rollcall.sources.exports import FORMATS
+from rollcall.sources.tables import ParquetFolder
+from rollcall.sources.warehouse import Warehouse
+from rollcall.streaming import enrollment_view, monitoring, replicas, routing, versions
+from rollcall.streaming.envelope import PLAN_ENROLLMENT
+from rollcall.streaming.inputs import folder_stream, kafka_messages
+from rollcall.streaming.sink import StreamJob
+
+Result = Mapping[str, Any]
+
+PASSWORD_VARIABLE = "ROLLCALL_DB_PASSWORD"
+INPUT_TABLES = {table.name: table for table in (*SYSTEM_OF_RECORD, SNAPSHOT, FEED)}
+GATE_NAMES = [gate.measure for gate in STANDARD_GATES]
+
+CHANGE_JOBS: dict[str, Callable[[Warehouse, DataFrame], StreamJob]] = {
+    "replicas": replicas.replicate,
+    "routing": routing.route_changes,
+    "activity": monitoring.count_hourly,
+    "history": lambda warehouse, messages: versions.track_versions(warehouse, messages, PLAN_ENROLLMENT),
+    "view": lambda warehouse, messages: enrollment_view.follow_enrollments(
+        warehouse, messages, enrollment_view.refresh_view
+    ),
+}
+
+
+def batch_id(text: str) -> int:
+    if not re.fullmatch(r"[0-9]{1,18}", text):
+        raise ValueError(text)
+    return int(text)
+
+
+def gate_limit(text: str) -> tuple[str, Decimal]:
+    name, _, limit = text.partition("=")
+    if name not in GATE_NAMES or not re.fullmatch(r"[0-9]+(\.[0-9]+)?", limit):
+        raise ValueError(text)
+    return name, Decimal(limit)
+
+
+def _run(options: Namespace) -> Run:
+    return Run.of(options.batch_id, month=options.month, recon_date=options.recon_date, as_of=options.as_of)
+
+
+def _import_tables(warehouse: Warehouse, options: Namespace) -> Result:
+    """Take tables over from a folder of <name>.parquet files."""
+    warehouse.load(ParquetFolder(warehouse.spark, options.folder), *(INPUT_TABLES[name] for name in options.tables))
+    return {"tables": options.tables}
+
+
+def _extract_database(warehouse: Warehouse, options: Namespace) -> Result:
+    """Copy the snapshot table out of a relational database."""
+    login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    database = Database(options.url, {name: value for name, value in login.items() if value})
+    return {"loads": extract.extract_snapshot(warehouse, database, options.table).count()}
+
+
+def _ingest(warehouse: Warehouse, options: Namespace) -> Result:
+    """Stage a carrier's files as pending feed rows."""
+    lines = read_carrier_files(warehouse.spark, options.files, options.carrier, options.month, options.received)
+    return ingest.ingest_lines(warehouse, lines)
+
+
+def _load_month(warehouse: Warehouse, options: Namespace) -> Result:
+    """Take the month snapshot. The exit status is 1 if a quality gate refuses it."""
+    run, gated = _run(options), options.gated or options.limit or options.waive
+    gates = gates_with(dict(options.limit), options.waive) if gated else ()
+    result = asdict(month_load.load_month(warehouse, run, options.replace, gates))
+    if options.validate:
+        result["validation"] = month_load.validate_load(warehouse, run).first().asDict()
+    return result
+
+
+def _roll_back(warehouse: Warehouse, options: Namespace) -> Result:
+    """Take one batch back out of the snapshot."""
+    return asdict(maintenance.roll_back(warehouse, options.month, options.batch_id, options.preview))
+
+
+def _obsolete(warehouse: Warehouse, options: Namespace) -> Result:
+    """Make carriers' snapshot rows obsolete."""
+    return {"obsoleted": maintenance.mark_obsolete(warehouse, options.month, options.carriers, options.status)}
+
+
+def _snapshot(warehouse: Warehouse, options: Namespace) -> Result:
+    """Batch 1: take the history snapshot."""
+    return master_snapshot.take_snapshot(warehouse, _run(options), options.carrier, options.years)
+
+
+def _match(warehouse: Warehouse, options: Namespace) -> Result:
+    """Batch 2: match the pending carrier records."""
+    return inbound.match_inbound(warehouse, _run(options), POLICIES[options.policy])
+
+
+def _retry(warehouse: Warehouse, options: Namespace) -> Result:
+    """Batch 3: retry open snapshot rows against reported records."""
+    return reprocess_unmatched(warehouse, _run(options), options.with_birth_date)
+
+
+def _report(warehouse: Warehouse, options: Namespace) -> Result:
+    """Batch 4: write the discrepancy report and close its rows."""
+    return outbound.report_outbound(warehouse, _run(options))
+
+
+def _reconcile(warehouse: Warehouse, options: Namespace) -> Result:
+    """Run all four batches, or those that an earlier run with this batch id left unfinished."""
+    return reconcile(warehouse, _run(options), options.carrier, POLICIES[options.policy], options.years)
+
+
+def _deliver(warehouse: Warehouse, options: Namespace) -> Result:
+    """Write the pending report rows to the carriers' outbound files."""
+    return asdict(delivery.deliver_report(warehouse, _run(options), options.outbox))
+
+
+def _export(warehouse: Warehouse, options: Namespace) -> Result:
+    """Export a month's report for reporting tools, one folder per carrier."""
+    report = warehouse.read(REPORT, [options.month.key])
+    return {"exported": delivery.export_report(report, options.folder, options.format).count()}
+
+
+def _follow(warehouse: Warehouse, options: Namespace) -> Result:
+    """Consume the change stream, from where this job last stopped."""
+    if options.buckets:
+        replicas.set_buckets(warehouse, options.buckets)
+    if options.kafka:
+        messages = kafka_messages(warehouse.spark, *options.kafka)
+    else:
+        messages = folder_stream(warehouse.spark, CHANGE_LOG, options.folder)
+    CHANGE_JOBS[options.job](warehouse, messages).start(options.every).awaitTermination()
+    return {"version": warehouse.version}
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rollcall", description="Reconcile health-plan enrollment with what carriers report.")
+    parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+    parser.set_defaults(recon_date=None, as_of=None)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, action: Callable[[Warehouse, Namespace], Result], *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        return added
+
+    month, batch, period, scope, policy = (ArgumentParser(add_help=False) for _ in range(5))
+    month.add_argument("--month", type=Month, required=True, help="yyyyMM")
+    batch.add_argument("--batch-id", type=batch_id, required=True)
+    period.add_argument("--month", type=Month, help="yyyyMM; by default that of the recon date")
+    period.add_argument("--recon-date", type=date.fromisoformat, help="by default a month before the as-of date")
+    period.add_argument("--as-of", type=date.fromisoformat, help="by default today")
+    scope.add_argument("--carrier", help="take the snapshot for this carrier, not for those with pending records")
+    scope.add_argument("--years", type=int, default=LOOKBACK_YEARS, help="how far back the snapshot reaches")
+    policy.add_argument("--policy", choices=POLICIES, default=LENIENT.name)
+
+    added = command("import", _import_tables)
+    added.add_argument("folder")
+    added.add_argument("--tables", nargs="+", choices=INPUT_TABLES, default=[table.name for table in SYSTEM_OF_RECORD])
+
+    added = command("extract", _extract_database)
+    added.add_argument("url", help=f"a JDBC URL; the password is read from {PASSWORD_VARIABLE}")
+    added.add_argument("--user")
+    added.add_argument("--table", default=SNAPSHOT.name)
+
+    added = command("ingest", _ingest, month)
+    added.add_argument("files", help="a file, folder or glob")
+    added.add_argument("--carrier", required=True)
+    added.add_argument("--received", type=date.fromisoformat, default=date.today())
+
+    added = command("load-month", _load_month, month, batch)
+    added.add_argument("--replace", action=argparse.BooleanOptionalAction, default=True)
+    added.add_argument("--validate", action="store_true", help="also print the stored batch's completeness")
+    added.add_argument("--gated", action="store_true", help="publish only if the quality gates pass")
+    added.add_argument("--limit", type=gate_limit, action="append", default=[], metavar="GATE=VALUE")
+    added.add_argument("--waive", choices=GATE_NAMES, action="append", default=[])
+
+    command("rollback", _roll_back, month, batch).add_argument("--preview", action="store_true", help="only count")
+
+    added = command("obsolete", _obsolete, month)
+    added.add_argument("carriers", nargs="+")
+    added.add_argument("--status", default=SnapshotStatus.PENDING)
+
+    command("snapshot", _snapshot, period, batch, scope)
+    command("match", _match, period, batch, policy)
+    command("retry", _retry, period, batch).add_argument("--with-birth-date", action="store_true")
+    command("report", _report, period, batch)
+    command("reconcile", _reconcile, period, batch, scope, policy)
+    command("deliver", _deliver, period, batch).add_argument("outbox")
+
+    added = command("export", _export, month)
+    added.add_argument("folder")
+    added.add_argument("--format", choices=FORMATS, default=FORMATS[0])
+
+    added = command("follow", _follow)
+    added.add_argument("job", choices=CHANGE_JOBS)
+    source = added.add_mutually_exclusive_group(required=True)
+    source.add_argument("--folder", help="where Parquet files of messages land")
+    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC_PREFIX"))
+    added.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
+    added.add_argument("--buckets", type=int, help="how many parts the keyed tables have; fixed by the first run")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rollcall").setLevel(logging.INFO)
+    result = options.action(Warehouse(build_session(), options.warehouse), options)
+    print(json.dumps(result, default=str))
+    return 1 if result.get("failure") else 0

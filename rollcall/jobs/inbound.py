@@ -62,8 +62,8 @@ def match_inbound(
 
     With ``write_back``, the carriers' ids from this run's exact matches also go into the system of record.
     """
-    month, stamp = [run.month.key], update_stamp(JOB, run.started_at)
-    feed, snapshot = warehouse.read(FEED, month), warehouse.read(SNAPSHOT, month)
+    pending, stamp = [(run.month.key, FeedStatus.PENDING)], update_stamp(JOB, run.started_at)
+    feed, snapshot = warehouse.read(FEED, pending), warehouse.read(SNAPSHOT, pending)
     found = with_carrier_ids(match(feed, snapshot, run.month, policy), feed)
     found = found.withColumns({"batch_run_id": F.lit(run.batch_id), "policy": F.lit(policy.name)})
     (logged,) = warehouse.stage(Append(MATCH_LOG, found))
@@ -72,8 +72,8 @@ def match_inbound(
     outcomes = {"rejected": FeedStatus.REJECTED, "matched": FeedStatus.MATCHED, "outside": FeedStatus.OUTSIDE_MONTH}
     counts = {name: F.col(UPDATED) & has_status(status) for name, status in outcomes.items()}
     writes = [
-        Replace(FEED, settle_feed(feed, matches, run.month, stamp), month, counts),
-        Replace(SNAPSHOT, settle_snapshot(snapshot, matches, policy, stamp), month),
+        Replace(FEED, settle_feed(feed, matches, run.month, stamp), pending, counts),
+        Replace(SNAPSHOT, settle_snapshot(snapshot, matches, policy, stamp), pending),
         log_rejections(warehouse, run),
     ]
     if write_back:

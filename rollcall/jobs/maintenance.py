@@ -19,7 +19,7 @@ from rollcall.plans.states import has_status, in_batch, in_month, of_carriers
 from rollcall.plans.versions import PHONE_DIGITS
 from rollcall.run import Month, Run
 from rollcall.sources.tables import Table
-from rollcall.sources.warehouse import Append, Replace, Warehouse
+from rollcall.sources.warehouse import Append, Parts, Replace, Warehouse
 
 OVERLAY_JOB = "rollcall.feed_overlay"
 
@@ -85,18 +85,19 @@ def mark_obsolete(
     warehouse: Warehouse, month: Month, carriers: Collection[str], status: str = SnapshotStatus.PENDING
 ) -> int:
     """Make the carriers' rows obsolete ahead of a rerun, and return how many there were."""
-    return _update_month(warehouse, month, obsoleted(warehouse.read(SNAPSHOT, [month.key]), month, carriers, status))
+    parts = [(month.key, status)]
+    return _update(warehouse, parts, obsoleted(warehouse.read(SNAPSHOT, parts), month, carriers, status))
 
 
 def merge_feed(warehouse: Warehouse, run: Run) -> int:
     """Overlay what carriers confirmed on a stored batch, and return how many of its rows found a record."""
-    snapshot, feed = (warehouse.read(table, [run.month.key]) for table in (SNAPSHOT, FEED))
-    stamp = update_stamp(OVERLAY_JOB, run.started_at)
-    return _update_month(warehouse, run.month, overlay_feed(snapshot, feed, run, stamp))
+    month, stamp = [run.month.key], update_stamp(OVERLAY_JOB, run.started_at)
+    snapshot, feed = warehouse.read(SNAPSHOT, month), warehouse.read(FEED, month)
+    return _update(warehouse, month, overlay_feed(snapshot, feed, run, stamp))
 
 
-def _update_month(warehouse: Warehouse, month: Month, rows: DataFrame) -> int:
-    (written,) = warehouse.commit(Replace(SNAPSHOT, rows, [month.key], {UPDATED: F.col(UPDATED)}))
+def _update(warehouse: Warehouse, parts: Parts, rows: DataFrame) -> int:
+    (written,) = warehouse.commit(Replace(SNAPSHOT, rows, parts, {UPDATED: F.col(UPDATED)}))
     return written.counts[UPDATED]
 
 

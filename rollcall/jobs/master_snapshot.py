@@ -77,7 +77,7 @@ def take_snapshot(
     Each coverage is stored once, as the row that lasts longest, unless another carrier's pending row already has it.
     Every carrier of the run gets an audit row, even one for which nothing was found.
     """
-    month = [run.month.key]
+    pending = [(run.month.key, SnapshotStatus.PENDING)]
     carriers, plans, first_seq_num = concurrently(
         warehouse.spark,
         [
@@ -86,10 +86,10 @@ def take_snapshot(
             lambda: next_seq_num(warehouse, SNAPSHOT),
         ],
     )
-    stored = obsoleted(warehouse.read(SNAPSHOT, month), run.month, carriers, SnapshotStatus.PENDING)
+    stored = obsoleted(warehouse.read(SNAPSHOT, pending), run.month, carriers, SnapshotStatus.PENDING)
 
     def stage_stored() -> Staged:
-        return warehouse.stage(Replace(SNAPSHOT, stored, month, {"obsoleted": F.col(UPDATED)}))[0]
+        return warehouse.stage(Replace(SNAPSHOT, stored, pending, {"obsoleted": F.col(UPDATED)}))[0]
 
     def stage_new() -> Staged:
         history = history_rows(warehouse, plans.read(), run, JOB, carriers)

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
-
 from rollcall.functions.stamps import update_stamp
-from rollcall.model import FEED, SNAPSHOT
-from rollcall.operators.profiling import few_values
+from rollcall.model import FEED, SNAPSHOT, SnapshotStatus
+from rollcall.plans.matching.records import open_snapshot
 from rollcall.plans.report import (
     PLAN_COUNTS,
     REPORT,
@@ -22,51 +20,46 @@ from rollcall.plans.states import awaits_report
 from rollcall.run import Run
 from rollcall.session import concurrently
 from rollcall.sources.tables import Catalog
-from rollcall.sources.warehouse import Append, Marks, Replace, Warehouse
+from rollcall.sources.warehouse import Append, Marks, Replace, Warehouse, parts_of
 
 log = logging.getLogger(__name__)
 
 JOB = "rollcall.outbound_report"
 
 
-class _Due:
-    """The months of the feed and the snapshot that have rows to report.
+def _writes(warehouse: Warehouse, run: Run, with_report: bool) -> list[Append | Replace]:
+    """The writes that close what is due, after the one that reports it.
 
-    Late and requeued records can be from any month. Finding their months from three narrow columns first keeps all
-    other months out of the wide join and saves rewriting them.
+    Late and requeued records can be from any month. Finding their parts from a few narrow columns first keeps all
+    other parts out of the wide join and saves rewriting them.
     """
-
-    def __init__(self, warehouse: Warehouse, run: Run) -> None:
-        self._run = run
-        waiting = warehouse.read(FEED).where(awaits_report())
-        linked = warehouse.read(SNAPSHOT).join(reported_links(waiting), "seq_num", "semi")
-        self._feed_months, linked_months = concurrently(
-            warehouse.spark, [lambda: few_values(waiting, "recon_month"), lambda: few_values(linked, "recon_month")]
-        )
-        self._snapshot_months = None if linked_months is None else {run.month.key, *linked_months}
-        self.feed: DataFrame = warehouse.read(FEED, self._feed_months)
-        self.snapshot: DataFrame = warehouse.read(SNAPSHOT, self._snapshot_months)
-
-    def closing(self) -> list[Replace]:
-        stamp = update_stamp(JOB, self._run.started_at)
-        return [
-            Replace(FEED, close_feed(self.feed, stamp), self._feed_months),
-            Replace(SNAPSHOT, close_snapshot(self.snapshot, self.feed, self._run.month, stamp), self._snapshot_months),
-        ]
+    waiting = warehouse.read(FEED).where(awaits_report())
+    linked = warehouse.read(SNAPSHOT).join(reported_links(waiting), "seq_num", "semi")
+    due = linked.unionByName(open_snapshot(warehouse.read(SNAPSHOT, [run.month.key]), run.month))
+    feed_parts, snapshot_parts = concurrently(
+        warehouse.spark, [lambda: parts_of(FEED, waiting), lambda: parts_of(SNAPSHOT, due)]
+    )
+    unclosed = snapshot_parts and [part for part in snapshot_parts if part[-1] != SnapshotStatus.REPORTED]
+    feed, stamp = warehouse.read(FEED, feed_parts), update_stamp(JOB, run.started_at)
+    closing = [
+        Replace(FEED, close_feed(feed, stamp), feed_parts),
+        Replace(SNAPSHOT, close_snapshot(warehouse.read(SNAPSHOT, unclosed), feed, run.month, stamp), unclosed),
+    ]
+    if not with_report:
+        return closing
+    return [Append(REPORT, report_rows(feed, warehouse.read(SNAPSHOT, snapshot_parts), run, JOB)), *closing]
 
 
 def report_outbound(warehouse: Warehouse, run: Run, marks: Marks | None = None) -> dict[str, int]:
     """Report all that is due and close it in the same commit, so that a rerun finds nothing to report twice."""
-    due = _Due(warehouse, run)
-    report = Append(REPORT, report_rows(due.feed, due.snapshot, run, JOB))
-    reported = warehouse.commit(report, *due.closing(), marks=marks)[0].row_count
+    reported = warehouse.commit(*_writes(warehouse, run, with_report=True), marks=marks)[0].row_count
     log.info("%d rows reported for %s", reported, run.month.key)
     return {"reported": reported}
 
 
 def close_statuses(warehouse: Warehouse, run: Run) -> None:
     """Close the rows that are due without writing a report, for a month that was reported by other means."""
-    warehouse.commit(*_Due(warehouse, run).closing())
+    warehouse.commit(*_writes(warehouse, run, with_report=False))
 
 
 def count_plans(tables: Catalog, run: Run) -> Replace:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.stamps import update_stamp
-from rollcall.model import FEED, SNAPSHOT, FeedStatus
+from rollcall.model import FEED, SNAPSHOT, FeedStatus, SnapshotStatus
 from rollcall.operators.profiling import few_values
 from rollcall.operators.updates import update_by_key
 from rollcall.plans.matching.retry import retry_pairs
@@ -38,7 +38,7 @@ def reprocess_unmatched(
 ) -> dict[str, int]:
     """Match open rows of any month by household and coverage, and queue their records for another report.
 
-    Only the months that hold a paired row are rewritten.
+    Only the parts that hold a paired row are rewritten.
     """
     found = retry_pairs(warehouse.read(FEED), warehouse.read(SNAPSHOT), with_birth_date)
     (logged,) = warehouse.stage(Append(RETRY_LOG, found.withColumn("batch_run_id", F.lit(run.batch_id))))
@@ -56,13 +56,16 @@ def reprocess_unmatched(
         F.lit(FeedStatus.PENDING).alias("processing_status"),
     )
 
-    def stage(table: Table, changes: DataFrame, month_column: str) -> Staged:
-        months = few_values(pairs, month_column)
+    def stage(table: Table, status: str, changes: DataFrame, month_column: str) -> Staged:
+        parts = few_values(pairs, F.struct(month_column, F.lit(status)))
         stamp = update_stamp(JOB, run.started_at)
-        rows = update_by_key(warehouse.read(table, months), changes, ["seq_num"], stamp=stamp)
-        return warehouse.stage(Replace(table, rows, months))[0]
+        rows = update_by_key(warehouse.read(table, parts), changes, ["seq_num"], stamp=stamp)
+        return warehouse.stage(Replace(table, rows, parts))[0]
 
-    updates = [partial(stage, SNAPSHOT, matched, "snap_recon_month"), partial(stage, FEED, requeued, "feed_recon_month")]
+    updates = [
+        partial(stage, SNAPSHOT, SnapshotStatus.PENDING, matched, "snap_recon_month"),
+        partial(stage, FEED, FeedStatus.REPORTED, requeued, "feed_recon_month"),
+    ]
     warehouse.publish([logged, *concurrently(warehouse.spark, updates)], marks)
     log.info("%d open snapshot rows paired with reported records", logged.row_count)
     return {"paired": logged.row_count}

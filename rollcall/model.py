@@ -113,6 +113,9 @@ AUDIT_COLUMNS = {
     "updated_dt": "timestamp_ntz",
 }
 
+# Jobs change rows that are still in work. Stored by status, the closed rows of past months are left alone.
+MONTH_AND_STATUS = ("recon_month", "processing_status")
+
 SNAPSHOT = Table(
     "recon_snapshot",
     {
@@ -137,7 +140,7 @@ SNAPSHOT = Table(
         "sex_cd": "string",
         **{f"home_{name}": "string" for name in ADDRESS_WIDTHS},
     },
-    partition_by="recon_month",
+    partition_by=MONTH_AND_STATUS,
 )
 
 # The declared widths of the snapshot's text columns, in characters.
@@ -194,7 +197,7 @@ FEED = Table(
         "file_process_dt": "date",
         **AUDIT_COLUMNS,
     },
-    partition_by="recon_month",
+    partition_by=MONTH_AND_STATUS,
 )
 
 FILE_LINES = Table(

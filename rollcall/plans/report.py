@@ -38,7 +38,7 @@ HEAD_COLUMNS = {
 REPORT = Table(
     "recon_report",
     {"report_id": "string", "batch_run_id": "bigint", **HEAD_COLUMNS, **FLAG_COLUMNS, **VALUE_COLUMNS, **AUDIT_COLUMNS},
-    partition_by="recon_month",
+    partition_by=["recon_month"],
 )
 
 PLAN_COUNTS = Table(
@@ -49,7 +49,7 @@ PLAN_COUNTS = Table(
         "file_process_dt": "date",
         "processing_status": "string",
     },
-    partition_by="recon_month",
+    partition_by=["recon_month"],
 )
 
 

@@ -18,11 +18,11 @@ def typed(kind: str, names: str) -> dict[str, str]:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their Spark types, and the column by which it is stored in parts."""
+    """A table's name, its columns with their Spark types, and the columns by which it is stored in parts."""
 
     name: str
     columns: Mapping[str, str]
-    partition_by: str | None = None
+    partition_by: Sequence[str] = ()
 
     @property
     def ddl(self) -> str:

@@ -15,12 +15,13 @@ from copy import copy, deepcopy
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.operators.profiling import few_values
 from rollcall.session import concurrently
 from rollcall.sources.files import Files
 from rollcall.sources.tables import ParquetFolder, Table
@@ -29,6 +30,8 @@ from rollcall.sources.tables import ParquetFolder, Table
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 Marks = Mapping[str, Any]
+# Some parts of a table, each given by its first partition value or by a tuple of leading values. None means all.
+Parts = Collection[Any] | None
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -46,11 +49,11 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Put rows in place of the listed parts, or of the whole table. A listed part that gets no rows is emptied."""
+    """Put rows in place of some parts, which are emptied if they get none. Rows for other parts are added there."""
 
     table: Table
     rows: DataFrame
-    parts: Collection[Any] | None = None
+    parts: Parts = None
     counts: Mapping[str, Column] = field(default_factory=dict)
 
 
@@ -67,14 +70,26 @@ class Staged:
         return _read_folders(self.write.rows.sparkSession, self.write.table, list(self.folders.values()))
 
 
-def _part_name(value: Any) -> str:
-    return "" if value in (None, _NO_VALUE) else str(value)
+def _part_name(values: Iterable[Any]) -> str:
+    return "".join(f"{'' if value in (None, _NO_VALUE) else quote(str(value), safe='')}/" for value in values)
+
+
+def _among(names: Iterable[str], parts: Parts) -> list[str]:
+    if parts is None:
+        return list(names)
+    prefixes = tuple(_part_name(part if isinstance(part, tuple) else [part]) for part in parts)
+    return [name for name in names if name.startswith(prefixes)]
 
 
 def _read_folders(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(*folders) if folders else table.empty(spark)
 
 
+def parts_of(table: Table, rows: DataFrame) -> Parts:
+    """The parts of the table that these rows are in, or belong in."""
+    return few_values(rows, F.struct(*table.partition_by))
+
+
 class Warehouse:
     """The tables under ``root``, as of the latest commit when it was opened plus its own commits since."""
 
@@ -88,11 +103,10 @@ class Warehouse:
         if commits:
             self._state = json.loads(self._files.read_text(self._commit_file(self.version)))
 
-    def read(self, table: Table, parts: Iterable[Any] | None = None) -> DataFrame:
-        """A table, or the parts with the given partition values. Later commits do not affect the result."""
+    def read(self, table: Table, parts: Parts = None) -> DataFrame:
+        """A table, or some of its parts. Later commits do not affect the result."""
         stored = self._state["tables"].get(table.name, {})
-        names = stored if parts is None else sorted({_part_name(value) for value in parts})
-        return _read_folders(self.spark, table, [folder for name in names for folder in stored.get(name, [])])
+        return _read_folders(self.spark, table, [folder for name in _among(stored, parts) for folder in stored[name]])
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A small value that was published together with data, such as how far a job has come."""
@@ -109,8 +123,8 @@ class Warehouse:
         for item in staged:
             parts = after._state["tables"].setdefault(item.write.table.name, {})
             if isinstance(item.write, Replace):
-                for name in list(parts) if item.write.parts is None else map(_part_name, item.write.parts):
-                    parts.pop(name, None)
+                for name in _among(parts, item.write.parts):
+                    del parts[name]
             for name, folder in item.folders.items():
                 parts.setdefault(name, []).append(folder)
         return after
@@ -129,7 +143,11 @@ class Warehouse:
 
     def load(self, source: ParquetFolder, *tables: Table) -> None:
         """Take tables over from a folder. Partitioned ones are copied into parts; others are read where they lie."""
-        copies = self.stage(*(Replace(table, source.read(table)) for table in tables if table.partition_by))
+
+        def copy_of(table: Table) -> Replace:
+            return Replace(table, source.read(table).hint("rebalance", *table.partition_by))
+
+        copies = self.stage(*(copy_of(table) for table in tables if table.partition_by))
         state = self.preview(copies)._state
         for table in tables:
             if not table.partition_by:
@@ -140,7 +158,7 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or never published writes. They can go once no job is running."""
         used = {
-            folder.partition("/part=")[0]
+            re.sub(r"(/by_\w+=[^/]*)+$", "", folder)
             for parts in self._state["tables"].values()
             for folders in parts.values()
             for folder in folders
@@ -155,17 +173,20 @@ class Warehouse:
         observation = Observation()
         counters = [F.count_if(condition).alias(name) for name, condition in write.counts.items()]
         rows = table.shape(write.rows.observe(observation, F.count("*").alias("_all"), *counters))
-        if table.partition_by:
-            # Partitioning by a copy keeps the real column, with its type and its empty texts, inside the files.
-            rows.withColumn("part", F.col(table.partition_by)).write.partitionBy("part").parquet(folder)
-            names = [name for name in self._files.names(folder) if name.startswith("part=")]
-            folders = {_part_name(unquote(name.removeprefix("part="))): f"{folder}/{name}" for name in names}
-        else:
-            rows.write.parquet(folder)
-            folders = {"": folder}
+        # Partitioning by copies keeps the real columns, with their types and their empty texts, inside the files.
+        copies = {f"by_{name}": F.col(name) for name in table.partition_by}
+        rows.withColumns(copies).write.partitionBy(*copies).parquet(folder)
         counts = dict(observation.get)
         row_count = counts.pop("_all")
-        return Staged(write, folders if row_count else {}, row_count, counts)
+        found = {(): folder} if row_count else {}
+        for label in copies:
+            found = {
+                (*values, unquote(name.partition("=")[2])): f"{parent}/{name}"
+                for values, parent in found.items()
+                for name in self._files.names(parent)
+                if name.startswith(f"{label}=")
+            }
+        return Staged(write, {_part_name(values): path for values, path in found.items()}, row_count, counts)
 
     def _record(self, state: dict) -> None:
         try:

@@ -26,7 +26,7 @@ VIEW_COLUMNS = {
     "birth_date": "date",
     **typed("string", "logical_id application_status"),
 }
-ENROLLMENT_VIEW = Table("enrollment_view", {**VIEW_COLUMNS, "bucket": "int"}, partition_by="bucket")
+ENROLLMENT_VIEW = Table("enrollment_view", {**VIEW_COLUMNS, "bucket": "int"}, partition_by=["bucket"])
 
 # Stages the changes to one derived table, given the enrollments that a batch affects.
 Refresh = Callable[[Warehouse, DataFrame], list[Staged]]

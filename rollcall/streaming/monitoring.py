@@ -31,7 +31,7 @@ LAG_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 HOURLY_ACTIVITY = Table(
     "change_hourly_activity",
     {"hour_start": "timestamp_ntz", **typed("string", "table_name op"), "changes": "bigint", "month": "string"},
-    partition_by="month",
+    partition_by=["month"],
 )
 
 

@@ -48,7 +48,7 @@ def bucket_of(warehouse: Warehouse, row_id: str = "id") -> Column:
 
 def replica_table(table: CapturedTable) -> Table:
     state = {**typed("bigint", "lsn msg_seq"), "live": "boolean", "bucket": "int"}
-    return Table(f"replica_{table.name}", {**table.columns, **state}, partition_by="bucket")
+    return Table(f"replica_{table.name}", {**table.columns, **state}, partition_by=["bucket"])
 
 
 def live_rows(warehouse: Warehouse, table: CapturedTable, buckets: Iterable[int] | None = None) -> DataFrame:

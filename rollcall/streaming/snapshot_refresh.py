@@ -39,7 +39,7 @@ JOB = "rollcall.snapshot_refresh"
 ENROLLMENT_LINKS = Table(
     "snapshot_enrollment_link",
     {"recon_month": "string", **typed("bigint", "plan_enrt_id seq_num")},
-    partition_by="recon_month",
+    partition_by=["recon_month"],
 )
 
 # Any two of these identify a person within an application, so that one of them may have been corrected since.

@@ -22,7 +22,7 @@ LISTED_TRUNCATES_LIMIT = 100
 
 def _history_table(table: CapturedTable) -> Table:
     columns = {**typed("bigint", "id from_lsn to_lsn msg_seq"), **typed("string", "op ended_by"), "bucket": "int"}
-    return Table(f"history_{table.name}", {**columns, **table.fields}, partition_by="bucket")
+    return Table(f"history_{table.name}", {**columns, **table.fields}, partition_by=["bucket"])
 
 
 def versions(warehouse: Warehouse, table: CapturedTable) -> DataFrame:

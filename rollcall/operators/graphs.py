@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from rollcall.operators.joins import crowded_keys, lookup, split_by_keys
 from rollcall.scratch import materialize
 
+FOLDED_LINKS_LIMIT = 1000
 FOLDED_STEPS_LIMIT = 500
 
 
-def _leader(name: str) -> Column:
-    """One of the group's nodes. Choosing by hash rather than by id makes long chains shrink geometrically."""
-    return F.min_by(name, F.xxhash64(name))
-
-
-def with_components(rows: DataFrame, links: DataFrame, tie_counts: Column | None = None) -> DataFrame:
+def with_components(
+    rows: DataFrame, links: DataFrame, tie_counts: Column | None = None, fold_limit: int = FOLDED_LINKS_LIMIT
+) -> DataFrame:
     """Add ``component`` to rows with a bigint ``node``: a label that exactly the connected nodes share.
 
     ``links`` has the columns ``node`` and ``tie``, and all nodes with the same tie are connected. A tie of n nodes
@@ -26,23 +24,27 @@ def with_components(rows: DataFrame, links: DataFrame, tie_counts: Column | None
     connect nothing.
 
     Each pass moves every node to a leader among its neighbours and drops the ties that are left with one node,
-    after Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions" (2018).
+    after Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions" (2018). Once at
+    most ``fold_limit`` links remain, one fold over them replaces the last passes.
     """
-    moves = []
+    moves: list[DataFrame] = []
+
+    def leader(name: str) -> Column:
+        # Choosing by a new hash in each pass, rather than by id, halves a long chain each time.
+        return F.min_by(name, F.xxhash64(name, F.lit(len(moves))))
+
     while True:
         unsettled = F.min("node") != F.max("node")
         if tie_counts is not None and not moves:
             unsettled &= tie_counts
-        hubs = links.groupBy("tie").agg(_leader("node").alias("hub"), unsettled.alias("open")).where("open")
+        hubs = links.groupBy("tie").agg(leader("node").alias("hub"), unsettled.alias("open")).where("open")
         links = materialize(lookup(links, hubs, ["tie"], "inner").select("node", F.col("hub").alias("tie")).distinct())
-        if links.isEmpty():
+        if links.offset(fold_limit).isEmpty():
             break
-        moves.append(links.groupBy("node").agg(_leader("tie").alias("component")))
+        moves.append(links.groupBy("node").agg(leader("tie").alias("component")))
         links = lookup(links, moves[-1], ["node"], "inner").select(F.col("component").alias("node"), "tie")
 
-    if not moves:
-        return rows.withColumn("component", F.col("node"))
-    labels = moves.pop()
+    labels = _merge_ties(links)
     for earlier in reversed(moves):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("_final"))
         labels = lookup(earlier, later, ["component"]).select(
@@ -51,6 +53,17 @@ def with_components(rows: DataFrame, links: DataFrame, tie_counts: Column | None
     return lookup(rows, labels, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
+def _merge_ties(few_links: DataFrame) -> DataFrame:
+    def absorb(groups: Column, tie: Column) -> Column:
+        touched = F.filter(groups, lambda group: F.arrays_overlap(group, tie))
+        others = F.filter(groups, lambda group: ~F.arrays_overlap(group, tie))
+        return F.array_append(others, F.array_union(F.flatten(touched), tie))
+
+    ties = few_links.groupBy("tie").agg(F.collect_list("node").alias("nodes")).agg(F.collect_list("nodes").alias("ties"))
+    groups = ties.select(F.explode(F.aggregate("ties", F.slice("ties", 1, 0), absorb)).alias("nodes"))
+    return groups.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("component"))
+
+
 def lowest_reachable(steps: DataFrame, keys: Sequence[str], fold_limit: int = FOLDED_STEPS_LIMIT) -> DataFrame:
     """Per key and ``origin``, the ``lowest`` point reachable by steps from ``origin`` down to ``target``.
 

@@ -69,7 +69,11 @@ def test_groups_over_the_limit_equal_taking_turns(folder_of, policy):
 def test_a_flood_of_copies_under_one_ssn_is_matched_exactly(folder_of, policy):
     feed = [record(number, mbr_ssn_num="000000000") for number in range(5000)]
     snapshot = [stored(number, mbr_ssn_num="000000000", plan_cd=f"A{number % 2}") for number in range(5000)]
-    assert_matches_serially(folder_of({FEED: feed, SNAPSHOT: snapshot}), policy)
+    tables = folder_of({FEED: feed, SNAPSHOT: snapshot})
+    # The first record takes every row with its plan. Only the lenient rule lets the second take the others.
+    expected = {n: (1 - n % 2, True, n >= 4998) for n in range(5000) if n % 2 or policy is LENIENT}
+    matches = match(tables.read(FEED), tables.read(SNAPSHOT), MAY, policy)
+    assert by_key(matches, "snap_seq_num", "feed_seq_num", "tied", "linked") == expected
 
 
 @pytest.mark.parametrize(

@@ -54,10 +54,11 @@ def digits_to_number(text: Column | str, max_digits: int) -> Column:
 def exact_key(*parts: Column | str) -> Column:
     """One text that is equal exactly when all parts are, and null if any part is.
 
-    Each part is preceded by its length, so no content can be mistaken for a separator.
+    Each part but the last is preceded by its length, so no content can be mistaken for a separator.
     """
-    texts = [column(part).cast("string") for part in parts]
-    return F.concat(*(piece for text in texts for piece in (F.length(text).cast("string"), F.lit(":"), text)))
+    *texts, last = (column(part).cast("string") for part in parts)
+    sized = [piece for text in texts for piece in (F.octet_length(text).cast("string"), F.lit(":"), text)]
+    return F.concat(*sized, last)
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

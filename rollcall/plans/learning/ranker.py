@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from rollcall.plans.learning.classifier import Classifier, fit_classifier
 from rollcall.plans.learning.history import earlier, earlier_pairs
 from rollcall.plans.states import in_month, lacks_status
 from rollcall.run import Month
+from rollcall.scratch import materialize
+from rollcall.session import concurrently
 
 EVIDENCE = """
     mem_ssn subscr_ssn annuitant first_na last_na dob sex_cd addr_ln1 phone email plan_cd cov_start_dt cov_end_dt
@@ -65,16 +68,17 @@ def _compared(records: DataFrame, rows: DataFrame, block_limit: int) -> DataFram
     A block of more than ``block_limit`` rows is built on a placeholder, which identifies nobody. It is divided by
     person and coverage, and the newest row stands for its copies.
     """
+    records, rows = concurrently(rows.sparkSession, [partial(materialize, side) for side in (records, rows)])
     sought, known = _blocks(records, "feed"), _blocks(rows, "snap")
     crowded = crowded_keys(known, ["block"], block_limit)
     ids = ["feed_seq_num", "snap_seq_num"]
     if crowded is None:
-        pairs = sought.join(known, "block").select(ids)
+        pairs = sought.join(known.hint("merge"), "block").select(ids)
     else:
         few, many = split_by_keys(known, crowded)
         newest = many.groupBy("block", "coverage").agg(F.max("snap_seq_num").alias("snap_seq_num"))
         divided = lookup(sought, newest, ["block", "coverage"], "inner")
-        pairs = sought.join(few, "block").select(ids).union(divided.select(ids))
+        pairs = sought.join(few.hint("merge"), "block").select(ids).union(divided.select(ids))
 
     def agreement(name: str) -> Column:
         sent, stored = F.col(f"feed.{name}"), F.col(f"snap.{name}")

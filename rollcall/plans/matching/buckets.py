@@ -41,7 +41,7 @@ def contents(keyed_pool: DataFrame, policy: Policy) -> DataFrame:
 
 def sharing(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
     """The rows whose value in the column ``name`` also occurs in ``others``."""
-    return lookup(rows, others.select(name).distinct(), [name], "semi")
+    return lookup(rows, others.select(name).distinct().hint("merge"), [name], "semi")
 
 
 def reserve_in_buckets(keyed_records: DataFrame, keyed_pool: DataFrame, policy: Policy) -> DataFrame:

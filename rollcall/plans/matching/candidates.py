@@ -33,7 +33,7 @@ def first_tiers(records: DataFrame, sizes: DataFrame) -> DataFrame:
 
     All three are null for a record that finds nothing.
     """
-    found = lookup(by_tier(records), sizes, ["key"], "inner")
+    found = lookup(by_tier(records), sizes.hint("merge"), ["key"], "inner")
     return first_per_key(stack([found, records.drop("keys")]), ["feed_seq_num"], [F.asc_nulls_last("tier")])
 
 
@@ -43,7 +43,7 @@ def tiered_candidates(records: DataFrame, pool: DataFrame) -> DataFrame:
     The tier is settled on counts alone, so the only pairs ever formed are the ones returned.
     """
     chosen = first_tiers(records, key_sizes(pool)).select("feed_seq_num", "key")
-    return chosen.join(by_tier(pool), "key").select(
+    return chosen.join(by_tier(pool).hint("merge"), "key").select(
         "feed_seq_num", "snap_seq_num", tier_name(F.col("tier")).alias("tier")
     )
 

@@ -34,7 +34,7 @@ def best_candidates(
 
 
 def _best_by_pairs(chosen: DataFrame, keyed_pool: DataFrame, policy: Policy) -> DataFrame:
-    pairs = chosen.join(keyed_pool.select("key", "snap_seq_num", F.col("facts").alias("theirs")), "key")
+    pairs = chosen.join(keyed_pool.select("key", "snap_seq_num", F.col("facts").alias("theirs")).hint("merge"), "key")
     grade = policy.grade(F.col("skipped"), F.col("facts"), F.col("theirs"))
     best_first = F.sort_array(F.collect_list(F.struct(grade.alias("grade"), "snap_seq_num")), asc=False)
     ranked = F.col("ranked")

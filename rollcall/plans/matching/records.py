@@ -88,7 +88,11 @@ def match_pool(snapshot: DataFrame, month: Month) -> DataFrame:
 
 
 def by_tier(rows: DataFrame) -> DataFrame:
-    """One row per row and lookup ``key`` that it has, with the ``tier`` counted from 0."""
+    """One row per row and lookup ``key`` that it has, with the ``tier`` counted from 0.
+
+    Spark takes this for no larger than the compressed columns that it comes from, so joins on ``key`` carry a hint
+    that keeps it from being broadcast.
+    """
     return rows.select("*", F.posexplode("keys").alias("tier", "key")).drop("keys").where(all_present("key"))
 
 

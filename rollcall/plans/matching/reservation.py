@@ -55,13 +55,13 @@ def _matches(taken: DataFrame) -> DataFrame:
 
 
 def _with_node(rows: DataFrame) -> DataFrame:
-    """Start a person's rows off as one ``node``, the hash of their most personal key. Rows without a key drop out.
+    """Start a person's rows off as one ``node``, the hash of their most personal key.
 
     A hash collision merely puts two groups together. Within a group the keys themselves are compared.
     """
     keys = F.col("keys")
     own_key = F.coalesce(*(keys[TIERS.index(tier)] for tier in ("NAME_DOB", "SSN", "CLAIM")))
-    return rows.where(own_key.isNotNull()).withColumn("node", F.xxhash64(own_key))
+    return rows.withColumn("node", F.xxhash64(own_key))
 
 
 def _group_nodes(records: DataFrame, pool: DataFrame) -> DataFrame:

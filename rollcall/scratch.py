@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.sources.files import Files, TemporaryFolder
+from rollcall.sources.files import PARQUET_OPTIONS, Files, TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = Files(spark, parent).temporary_folder(parent)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
+    rows.write.options(**PARQUET_OPTIONS).parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 

@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A task reads whole row groups. By default these rows would get millions to a group, and one slow task for them.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "100000"}
+
 
 class Files:
     """The file system that holds ``location``."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.profiling import few_values
 from rollcall.session import concurrently
-from rollcall.sources.files import Files
+from rollcall.sources.files import PARQUET_OPTIONS, Files
 from rollcall.sources.tables import ParquetFolder, Table
 
 # The folder name that Spark gives to a null or empty partition value.
@@ -143,11 +143,7 @@ class Warehouse:
 
     def load(self, source: ParquetFolder, *tables: Table) -> None:
         """Take tables over from a folder. Partitioned ones are copied into parts; others are read where they lie."""
-
-        def copy_of(table: Table) -> Replace:
-            return Replace(table, source.read(table).hint("rebalance", *table.partition_by))
-
-        copies = self.stage(*(copy_of(table) for table in tables if table.partition_by))
+        copies = self.stage(*(Replace(table, source.read(table)) for table in tables if table.partition_by))
         state = self.preview(copies)._state
         for table in tables:
             if not table.partition_by:
@@ -175,7 +171,7 @@ class Warehouse:
         rows = table.shape(write.rows.observe(observation, F.count("*").alias("_all"), *counters))
         # Partitioning by copies keeps the real columns, with their types and their empty texts, inside the files.
         copies = {f"by_{name}": F.col(name) for name in table.partition_by}
-        rows.withColumns(copies).write.partitionBy(*copies).parquet(folder)
+        rows.withColumns(copies).write.options(**PARQUET_OPTIONS).partitionBy(*copies).parquet(folder)
         counts = dict(observation.get)
         row_count = counts.pop("_all")
         found = {(): folder} if row_count else {}

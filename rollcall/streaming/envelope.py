@@ -13,16 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.conditions import all_of, all_present, any_of, holds
+from rollcall.functions.conditions import all_of, any_of, holds
 from rollcall.functions.text import first_label
 from rollcall.operators.ranking import first_per_key
-from rollcall.sources.tables import typed
+from rollcall.sources.tables import Table, typed
 
 READ, INSERT, UPDATE, DELETE, TRUNCATE = OPS = ("r", "c", "u", "d", "t")
 CHANGE_KEY = ("table_name", "id", "lsn")
 
 TOMBSTONE, MALFORMED, EXCLUDED, INVALID, ACCEPTED = "TOMBSTONE", "MALFORMED", "EXCLUDED", "INVALID", "ACCEPTED"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+
 
 @dataclass(frozen=True, eq=False)
 class CapturedTable:
@@ -57,75 +59,84 @@ PLAN_ENROLLMENT = CapturedTable(
 CAPTURED = (PERSON, APPLICATION, PLAN_ENROLLMENT)
 
 
-def _get(path: str, kind: str) -> Column:
-    return F.try_variant_get("_parsed", f"$[0].{path}", kind)
+def of_table(table: CapturedTable) -> Column:
+    return F.col("table_name") == table.name
 
 
-def _integer(path: str) -> Column:
-    return F.when(F.schema_of_variant(_get(path, "variant")) == "BIGINT", _get(path, "bigint"))
+def _once(value: Column) -> Column:
+    """A costly value as a generator. From a projection, Spark would copy it into every filter that uses it."""
+    return F.explode(F.array(value))
 
 
-def _typed_image(table: CapturedTable, side: str) -> Column:
-    """Dates are sent as days since 1970. A field that is absent or of the wrong type is null."""
-    fields = [
-        F.date_from_unix_date(_get(f"{side}.{name}", "int")) if kind == "date" else _get(f"{side}.{name}", kind)
-        for name, kind in table.columns.items()
-    ]
-    named = [value.alias(name) for name, value in zip(table.columns, fields, strict=True)]
-    is_object = _get(side, "struct<id: variant>").isNotNull()
-    return F.when(of_table(table) & is_object, F.struct(*named))
+def _parse(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
+    """Add ``_sent``, the value as a struct, or null unless it is one whole JSON object.
 
+    Ids, positions and times are null unless they are JSON integers. The rows' other fields are read as text.
+    """
+    text, size = F.col("msg_value"), F.octet_length("msg_value")
+    row = Table("row", {**{name: "string" for table in tables for name in table.fields}, "id": "bigint"}).ddl
+    source = "struct<schema: string, table: string, lsn: bigint>"
+    envelope = f"before: struct<{row}>, after: struct<{row}>, source: {source}, op: string, ts_ms: bigint, size: int"
+    # The parser ignores whatever follows a complete value. Parsing the text as part of a list exposes such remains.
+    listed = F.concat(F.lit('{"list":['), text, F.lit(',{"size":'), size.cast("string"), F.lit("}]}"))
+    parsed = F.from_json(listed, f"list array<struct<{envelope}>>, flaw string", _STRICT_JSON)
+    first, second = (F.get("_parsed.list", place) for place in (0, 1))
+    # A flaw is either broken syntax or just a value of the wrong type. Only those few texts are parsed again to tell.
+    size_read = F.when(F.col("_parsed.flaw").isNull(), second["size"]).otherwise(
+        F.try_variant_get(F.try_parse_json(listed), "$.list[1].size", "int")
+    )
+    rows = messages.withColumn("_parsed", _once(parsed))
+    return rows.withColumn("_sent", _once(F.when(size_read == size, first))).drop("_parsed")
 
-def of_table(table: CapturedTable) -> Column:
-    return F.col("table_name") == table.name
 
+def _typed_image(table: CapturedTable, side: str) -> Column:
+    """Dates are sent as days since 1970. A field that is absent or unreadable is null."""
+    image = F.col(f"_sent.{side}")
 
-def _computed_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns. Through a projection, Spark would copy them into every later filter that uses them."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
+    def field(name: str, kind: str) -> Column:
+        return F.date_from_unix_date(image[name].try_cast("int")) if kind == "date" else image[name].try_cast(kind)
 
+    fields = [field(name, kind).alias(name) for name, kind in table.columns.items()]
+    return F.when(of_table(table) & image.isNotNull(), F.struct(*fields))
 
-def decode(messages: DataFrame, tables: Sequence[CapturedTable] = CAPTURED) -> DataFrame:
-    """Add each message's ``disposition``, and for deliveries their table_name, op, lsn, id, ts_ms and row images.
 
-    ``full_before`` says whether the before image has every field of its table.
-    """
-    text = F.col("msg_value")
-    # The parser ignores whatever follows a complete value. Parsing the text as part of a list exposes such remains.
-    as_list = F.concat(F.lit("["), text, F.lit(","), F.octet_length(text).cast("string"), F.lit("]"))
-    ends_cleanly = F.try_variant_get("_parsed", "$[1]", "int") == F.octet_length(text)
-    op, source = _get("op", "string"), F.struct(_get("source.schema", "string"), _get("source.table", "string"))
+def decode(messages: DataFrame, tables: Sequence[CapturedTable] = CAPTURED) -> DataFrame:
+    """Add each message's ``disposition``, and for deliveries their table_name, op, lsn, id, ts_ms and row images."""
+    op, source = F.col("_sent.op"), F.col("_sent.source")
     header = {
-        "_whole": holds(text.rlike(r"\A\s*\{") & ends_cleanly),
-        "table_name": first_label({t.name: source == F.struct(F.lit(t.schema), F.lit(t.name)) for t in tables}),
+        "table_name": source["table"],
         "op": op,
-        "lsn": _integer("source.lsn"),
-        "id": F.when(op == DELETE, _integer("before.id")).when(op != TRUNCATE, _integer("after.id")),
-        "ts_ms": _integer("ts_ms"),
+        "lsn": source["lsn"],
+        "id": F.when(op == DELETE, F.col("_sent.before.id")).when(op != TRUNCATE, F.col("_sent.after.id")),
+        "ts_ms": F.col("_sent.ts_ms"),
     }
-    rows = _computed_once(_computed_once(messages, {"_parsed": F.try_parse_json(as_list)}), header)
-
-    valid = F.col("op").isin(*OPS) & all_present("lsn") & (all_present("id") | (F.col("op") == TRUNCATE))
+    captured = any_of((source["schema"] == table.schema) & (source["table"] == table.name) for table in tables)
+    valid = op.isin(*OPS) & header["lsn"].isNotNull() & (header["id"].isNotNull() | (op == TRUNCATE))
     dispositions = {
-        TOMBSTONE: text.isNull(),
-        MALFORMED: ~F.col("_whole"),
-        EXCLUDED: F.col("table_name").isNull(),
+        TOMBSTONE: F.col("msg_value").isNull(),
+        MALFORMED: F.col("_sent").isNull(),
+        EXCLUDED: ~holds(captured),
         INVALID: ~holds(valid),
         ACCEPTED: F.lit(True),
     }
     images = {f"{table.name}_{side}": _typed_image(table, side) for table in tables for side in ("before", "after")}
-    full_before = any_of(
-        of_table(table) & all_of(_get(f"before.{name}", "variant").isNotNull() for name in table.columns)
-        for table in tables
-    )
     return (
-        rows.withColumn("disposition", first_label(dispositions))
-        .withColumns({name: F.when(is_delivery(), F.col(name)) for name in header})
-        .withColumns({**images, "full_before": full_before})
-        .drop("_parsed", "_whole")
+        _parse(messages, tables)
+        .withColumn("disposition", _once(first_label(dispositions)))
+        .withColumns({name: F.when(is_delivery(), value) for name, value in header.items()})
+        .withColumns(images)
+        .drop("_sent")
     )
 
 
+def has_full_before(table: CapturedTable) -> Column:
+    """Whether a delivery's before image has every field of its table, if only as null."""
+    without_nulls = all_of(table.image("before")[name].isNotNull() for name in table.columns)
+    named = F.json_object_keys(F.get_json_object("msg_value", "$.before"))
+    names_all = F.size(F.array_except(F.lit(list(table.columns)), named)) == 0
+    return holds(table.image("before").isNotNull() & (without_nulls | names_all))
+
+
 def is_delivery() -> Column:
     return F.col("disposition") == ACCEPTED
 

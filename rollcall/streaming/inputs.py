@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import from_epoch_millis
 from rollcall.model import CHANGE_LOG
+from rollcall.sources.files import PARQUET_OPTIONS
 from rollcall.sources.tables import Table
 
 
@@ -48,10 +50,8 @@ def replay(table: Table, rows: DataFrame, order: str, folder: str, waves: int) -
     end of its input at each step is thereby stopped and resumed between waves.
     """
     cuts = rows.approxQuantile(order, [wave / waves for wave in range(1, waves)], 0.01) if waves > 1 else []
-    remaining = rows
-    for cut in sorted(set(cuts)):
-        remaining.where(F.col(order) <= int(cut)).write.mode("append").parquet(folder)
-        remaining = rows.where(F.col(order) > int(cut))
+    for low, high in pairwise([None, *sorted(set(map(int, cuts))), None]):
+        wave = rows if low is None else rows.where(F.col(order) > low)
+        wave = wave if high is None else wave.where(F.col(order) <= high)
+        wave.write.options(**PARQUET_OPTIONS).mode("append").parquet(folder)
         yield folder_stream(rows.sparkSession, table, folder)
-    remaining.write.mode("append").parquet(folder)
-    yield folder_stream(rows.sparkSession, table, folder)

@@ -21,6 +21,7 @@ from rollcall.streaming.envelope import (
     CapturedTable,
     deliveries,
     first_deliveries,
+    has_full_before,
     of_table,
 )
 from rollcall.streaming.sink import StreamJob
@@ -67,10 +68,11 @@ def column_changes(messages: DataFrame, tables: Sequence[CapturedTable] = CAPTUR
     def differences(table: CapturedTable) -> Column:
         old, new = table.image("before"), table.image("after")
         changed = [F.when(~old[n].eqNullSafe(new[n]), finding(F.lit(n), old[n], new[n])) for n in table.columns]
-        return F.when(of_table(table), F.array_compact(F.array(*changed)))
+        unknown = F.array(finding(*[F.lit(None)] * 3))
+        found = F.when(has_full_before(table), F.array_compact(F.array(*changed))).otherwise(unknown)
+        return F.when(of_table(table), found)
 
-    unknown = F.when(~F.col("full_before"), F.array(finding(*[F.lit(None)] * 3)))
-    findings = F.when(F.col("op") == UPDATE, F.coalesce(unknown, *map(differences, tables)))
+    findings = F.when(F.col("op") == UPDATE, F.coalesce(*map(differences, tables)))
     return first_deliveries(deliveries(messages, tables).withColumn("findings", findings), F.inline("findings"))
 
 

@@ -33,7 +33,7 @@ QUARANTINE = Table("change_quarantine", {"consumer": "string", **CHANGE_LOG.colu
 
 def decode_keeping_broken(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
     """Decode, and keep the text only of those messages that will be quarantined."""
-    return decode(messages, tables).withColumn("msg_value", F.when(is_broken(), F.col("msg_value"))).drop("full_before")
+    return decode(messages, tables).withColumn("msg_value", F.when(is_broken(), F.col("msg_value")))
 
 
 def quarantine(decoded: DataFrame, consumer: str) -> Append:

@@ -198,13 +198,15 @@ def change_log(random: Random, count: int) -> list[dict]:
     values = []
     for _ in range(count):
         table, op = random.choice(list(fields)), random.choice("rrccuuuuudd" * 4 + "tm")
-        row_id = random.choice([*ids, *[1] * 12, None, "2", 2.5])
+        row_id = random.choice([*ids, *[1] * 12, None, "2", 2.5, 2**70, {"id": 2}])
         lsn = random.choice([*range(30), None, "7", 7.5]) if op != "t" else random.randrange(24)
-        before = random.choice([None, {"id": row_id}, image(table, row_id), image(table, row_id)])
+        before = random.choice([None, {"id": row_id}, image(table, row_id), image(table, row_id)] * 4 + [[row_id], 5])
         after = None if op in "dt" else image(table, row_id)
         moment = random.choice([None, "soon", -1, 1_772_937_000_000, 1_778_000_000_000, 1_778_003_599_999])
         text = change(table, op, lsn, before, after, random.choice(["public"] * 20 + ["Public"]), moment)
-        values.append(random.choice([text] * 40 + [None, text[:-1], text + "}", f"[{text}]", f"{text},{text}", "", "7"]))
+        broken = [text[:-1], text[: random.randrange(len(text))], text.replace("null", "nul"), text.replace('"', "'")]
+        surplus = [text + "}", f"[{text}]", f"{text},{text}", text + ',"x":1', text + "]}", "7", "null"]
+        values.append(random.choice([text] * 60 + [None, f" {text}\n", *broken, *surplus]))
     values += random.sample(values, count // 5)
     keys = [None, "k1", "k1", *(f"k{number}" for number in range(70))]
     return [{**row, "msg_key": random.choice(keys)} for row in messages(*values, hours_apart=400 / len(values))]

@@ -33,7 +33,8 @@ EXTRACT = Table(
 )
 
 OUTBOUND_FILE = Table(
-    "outbound_file", {**typed("string", "report_id recon_month carrier_name logical_id"), **FLAG_COLUMNS, **VALUE_COLUMNS}
+    "outbound_file",
+    {**typed("string", "report_id recon_month carrier_name logical_id"), **FLAG_COLUMNS, **VALUE_COLUMNS},
 )
 
 DELIVERY_LOG = Table(
@@ -87,16 +88,16 @@ def deliver_report(warehouse: Warehouse, run: Run, outbox: str) -> Delivery:
         "processing_status": F.when(failed, ReportStatus.FAILED).otherwise(ReportStatus.SENT),
         **update_stamp(JOB, run.started_at),
     }
+    logged = pending.withColumn("folder", F.when(~failed, folder))
     writes = [
-        Append(DELIVERY_LOG, pending.withColumn("folder", F.when(~failed, folder)), {"sent": ~failed, "failed": failed}),
+        Append(DELIVERY_LOG, logged, {"sent": ~failed, "failed": failed}),
         Replace(REPORT, update_where(report, has_status(ReportStatus.PENDING), outcome), month),
     ]
+    # A carrier gets few files of even size. Spark still splits a large carrier over many tasks.
+    outgoing = pending.where(~failed).hint("rebalance", "carrier_name")
     staged, _ = concurrently(
         warehouse.spark,
-        [
-            lambda: warehouse.stage(*writes),
-            lambda: export_by_carrier(OUTBOUND_FILE, pending.where(~failed), folder, "csv"),
-        ],
+        [lambda: warehouse.stage(*writes), lambda: export_by_carrier(OUTBOUND_FILE, outgoing, folder, "csv")],
     )
     warehouse.publish(staged)
     return Delivery(folder, **staged[0].counts)

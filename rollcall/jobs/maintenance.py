@@ -1,4 +1,4 @@
-"""Single changes to the snapshot table, and a check of the sources before a load."""
+"""Single changes to the snapshot table, a check of the sources before a load, and upkeep of the files."""
 
 from __future__ import annotations
 
@@ -25,6 +25,8 @@ OVERLAY_JOB = "rollcall.feed_overlay"
 
 STORED_KEY = (*COVERAGE_KEY, "recon_month")
 
+MOST_WRITES_PER_PART = 20
+
 # The source columns that are copied into the snapshot, with the width that each must fit there.
 SOURCE_LIMITS = {
     (PROFILES, "profile_id"): Limits(
@@ -131,3 +133,15 @@ def screen_sources(warehouse: Warehouse) -> DataFrame:
         for (table, row_id), limits in SOURCE_LIMITS.items()
     }
     return labelled(violations, "table_name")
+
+
+def compact(warehouse: Warehouse, most_writes: int = MOST_WRITES_PER_PART) -> dict[str, int]:
+    """Rewrite the parts that consist of more than ``most_writes`` writes, as streams leave them, into large files.
+
+    No row changes. Returns the number of rows rewritten per table.
+    """
+    writes = []
+    for table in warehouse.tables().values():
+        if parts := [part for part, count in warehouse.folder_counts(table).items() if count > most_writes]:
+            writes.append(Replace(table, warehouse.read(table, parts).hint("rebalance", *table.partition_by), parts))
+    return {written.write.table.name: written.row_count for written in warehouse.commit(*writes)} if writes else {}

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 
 from rollcall.functions.stamps import update_stamp
 from rollcall.model import FEED, SNAPSHOT, SnapshotStatus
@@ -20,46 +23,66 @@ from rollcall.plans.states import awaits_report
 from rollcall.run import Run
 from rollcall.session import concurrently
 from rollcall.sources.tables import Catalog
-from rollcall.sources.warehouse import Append, Marks, Replace, Warehouse, parts_of
+from rollcall.sources.warehouse import Append, Marks, Parts, Replace, Warehouse, parts_of
 
 log = logging.getLogger(__name__)
 
 JOB = "rollcall.outbound_report"
 
 
-def _writes(warehouse: Warehouse, run: Run, with_report: bool) -> list[Append | Replace]:
-    """The writes that close what is due, after the one that reports it.
+@dataclass(frozen=True)
+class _Due:
+    """The parts of the feed and of the snapshot that hold rows which are due for the run's report.
 
     Late and requeued records can be from any month. Finding their parts from a few narrow columns first keeps all
     other parts out of the wide join and saves rewriting them.
     """
-    waiting = warehouse.read(FEED).where(awaits_report())
-    linked = warehouse.read(SNAPSHOT).join(reported_links(waiting), "seq_num", "semi")
-    due = linked.unionByName(open_snapshot(warehouse.read(SNAPSHOT, [run.month.key]), run.month))
-    feed_parts, snapshot_parts = concurrently(
-        warehouse.spark, [lambda: parts_of(FEED, waiting), lambda: parts_of(SNAPSHOT, due)]
-    )
-    unclosed = snapshot_parts and [part for part in snapshot_parts if part[-1] != SnapshotStatus.REPORTED]
-    feed, stamp = warehouse.read(FEED, feed_parts), update_stamp(JOB, run.started_at)
-    closing = [
-        Replace(FEED, close_feed(feed, stamp), feed_parts),
-        Replace(SNAPSHOT, close_snapshot(warehouse.read(SNAPSHOT, unclosed), feed, run.month, stamp), unclosed),
-    ]
-    if not with_report:
-        return closing
-    return [Append(REPORT, report_rows(feed, warehouse.read(SNAPSHOT, snapshot_parts), run, JOB)), *closing]
-
-
-def report_outbound(warehouse: Warehouse, run: Run, marks: Marks | None = None) -> dict[str, int]:
+
+    warehouse: Warehouse
+    run: Run
+    feed_parts: Parts
+    snapshot_parts: Parts
+
+    @classmethod
+    def find(cls, warehouse: Warehouse, run: Run) -> _Due:
+        waiting = warehouse.read(FEED).where(awaits_report())
+        linked = warehouse.read(SNAPSHOT).join(reported_links(waiting), "seq_num", "semi")
+        due = linked.unionByName(open_snapshot(warehouse.read(SNAPSHOT, [run.month.key]), run.month))
+        parts = concurrently(warehouse.spark, [lambda: parts_of(FEED, waiting), lambda: parts_of(SNAPSHOT, due)])
+        return cls(warehouse, run, *parts)
+
+    def report(self) -> Append:
+        feed, snapshot = self.warehouse.read(FEED, self.feed_parts), self.warehouse.read(SNAPSHOT, self.snapshot_parts)
+        return Append(REPORT, report_rows(feed, snapshot, self.run, JOB))
+
+    def close_out(self, close_linked: bool) -> list[Replace]:
+        unclosed = self.snapshot_parts and [part for part in self.snapshot_parts if part[-1] != SnapshotStatus.REPORTED]
+        feed, snapshot = self.warehouse.read(FEED, self.feed_parts), self.warehouse.read(SNAPSHOT, unclosed)
+        stamp = update_stamp(JOB, self.run.started_at)
+        return [
+            Replace(FEED, close_feed(feed, stamp), self.feed_parts),
+            Replace(SNAPSHOT, close_snapshot(snapshot, feed, self.run.month, stamp, close_linked), unclosed),
+        ]
+
+
+def draft_report(warehouse: Warehouse, run: Run) -> DataFrame:
+    """The rows that ``report_outbound`` would write now. Nothing is stored or closed."""
+    return _Due.find(warehouse, run).report().rows
+
+
+def report_outbound(
+    warehouse: Warehouse, run: Run, close_linked: bool = True, marks: Marks | None = None
+) -> dict[str, int]:
     """Report all that is due and close it in the same commit, so that a rerun finds nothing to report twice."""
-    reported = warehouse.commit(*_writes(warehouse, run, with_report=True), marks=marks)[0].row_count
+    due = _Due.find(warehouse, run)
+    reported = warehouse.commit(due.report(), *due.close_out(close_linked), marks=marks)[0].row_count
     log.info("%d rows reported for %s", reported, run.month.key)
     return {"reported": reported}
 
 
 def close_statuses(warehouse: Warehouse, run: Run) -> None:
     """Close the rows that are due without writing a report, for a month that was reported by other means."""
-    warehouse.commit(*_writes(warehouse, run, with_report=False))
+    warehouse.commit(*_Due.find(warehouse, run).close_out(close_linked=True))
 
 
 def count_plans(tables: Catalog, run: Run) -> Replace:

@@ -54,12 +54,15 @@ def with_components(
 
 
 def _merge_ties(few_links: DataFrame) -> DataFrame:
+    """Label the nodes of links that are known to be few, by merging their ties one after the other."""
+
     def absorb(groups: Column, tie: Column) -> Column:
         touched = F.filter(groups, lambda group: F.arrays_overlap(group, tie))
         others = F.filter(groups, lambda group: ~F.arrays_overlap(group, tie))
         return F.array_append(others, F.array_union(F.flatten(touched), tie))
 
-    ties = few_links.groupBy("tie").agg(F.collect_list("node").alias("nodes")).agg(F.collect_list("nodes").alias("ties"))
+    per_tie = few_links.groupBy("tie").agg(F.collect_list("node").alias("nodes"))
+    ties = per_tie.agg(F.collect_list("nodes").alias("ties"))
     groups = ties.select(F.explode(F.aggregate("ties", F.slice("ties", 1, 0), absorb)).alias("nodes"))
     return groups.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("component"))
 

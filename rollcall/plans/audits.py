@@ -27,6 +27,7 @@ from rollcall.operators.profiling import foreign_key_profile, key_profile, label
 from rollcall.plans.codes import Codes
 from rollcall.plans.comparison import pair_up
 from rollcall.plans.states import is_set
+from rollcall.plans.versions import any_version, current
 from rollcall.sources.tables import Catalog
 
 AUDITED_KEYS = {
@@ -85,5 +86,31 @@ def audit_links(feed: DataFrame, snapshot: DataFrame) -> DataFrame:
 def newest_rows(feed: DataFrame, snapshot: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` rows with the highest seq_num from each of the two tables."""
     sides = {SNAPSHOT.name: snapshot.withColumnRenamed("cov_str_dt", "cov_start_dt"), FEED.name: feed}
-    newest = {name: rows.select(PREVIEW_COLUMNS).orderBy(F.desc("seq_num")).limit(count) for name, rows in sides.items()}
-    return labelled(newest, "table_name")
+    ordered = {name: rows.select(PREVIEW_COLUMNS).orderBy(F.desc("seq_num")) for name, rows in sides.items()}
+    return labelled({name: rows.limit(count) for name, rows in ordered.items()}, "table_name")
+
+
+def audit_versions(tables: Catalog) -> DataFrame:
+    """Per kind of fact or contact, how many current members have no version, none current, one, or several.
+
+    Without a current version the snapshot has nulls for the member, and with several it has to choose among them.
+    """
+    sources = {PROFILES: ("NAME", "ATTR", "EMPLOYMENT", "ORG", "RELATION"), CONTACTS: ("PHONE", "EMAIL", "ADDRESS")}
+    kinds = [kind for of_table in sources.values() for kind in of_table]
+    versions = stack(tables.read(table).where(F.col("kind").isin(*of_table)) for table, of_table in sources.items())
+    per_member = versions.groupBy(MEMBER).agg(
+        *(F.sum(F.when(any_version(kind), current(kind).cast("int"))).alias(kind) for kind in kinds)
+    )
+    tallies = [
+        F.struct(
+            F.lit(kind).alias("kind"),
+            F.count("*").alias("members"),
+            F.count_if(F.col(kind).isNull()).alias("without_version"),
+            F.count_if(F.col(kind) == 0).alias("none_current"),
+            F.count_if(F.col(kind) == 1).alias("one_current"),
+            F.count_if(F.col(kind) > 1).alias("several_current"),
+        )
+        for kind in kinds
+    ]
+    members = tables.read(MEMBERS).where(F.col("effective_end_date").isNull())
+    return members.join(per_member, MEMBER, "left").agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))

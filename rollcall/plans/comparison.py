@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rollcall.functions.conditions import all_of, all_present
 from rollcall.functions.dates import closed_end
 from rollcall.functions.numbers import percent
-from rollcall.functions.text import first_label, same_text
+from rollcall.functions.text import first_label, folded, same_text
 from rollcall.model import MEMBER, SENT_FIELDS, FeedStatus
-from rollcall.plans.states import has_status, is_set
+from rollcall.plans.states import has_status, in_month, is_set
 from rollcall.run import Month
 
 
@@ -72,10 +72,19 @@ COMPARED_FIELDS = (
 )
 FIELDS = {field.name: field for field in COMPARED_FIELDS}
 
+# Fields in which two values that are a few edits apart are taken for spellings of the same thing.
+FREE_TEXT_FIELDS = ("first_na", "last_na", "addr_ln1", "addr_ln2", "addr_ln3", "city", "email")
+SPELLING_EDITS = 2
+
 
 def pair_up(feed: DataFrame, snapshot: DataFrame, how: str = "inner") -> DataFrame:
-    """Join feed rows, as ``feed``, to the snapshot rows that their links name, as ``snap``."""
-    return feed.alias("feed").join(snapshot.alias("snap"), F.col("feed.snap_rec_seq_num") == F.col("snap.seq_num"), how)
+    """Join feed rows, as ``feed``, to the snapshot rows that their links name, as ``snap``.
+
+    Many rows have no link. They are shuffled by their own seq_num, so that they do not all land in one task.
+    """
+    link = F.col("feed.snap_rec_seq_num")
+    names_row = link.isNotNull() & (F.coalesce(link, "feed.seq_num") == F.col("snap.seq_num"))
+    return feed.alias("feed").join(snapshot.alias("snap"), names_row, how)
 
 
 def linked_pairs(feed: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -130,6 +139,34 @@ def discrepancy_rates(feed: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def _likely_cause() -> Column:
+    stored, sent = folded("snap_value"), folded("feed_value")
+    stored_bare, sent_bare = (F.regexp_replace(text, r"[ \p{Punct}]", "") for text in (stored, sent))
+    is_prose = F.col("field").isin(*FREE_TEXT_FIELDS)
+    return first_label(
+        {
+            "MISSING_AT_CARRIER": sent == "",
+            "MISSING_IN_SNAPSHOT": stored == "",
+            "PUNCTUATION": stored_bare == sent_bare,
+            "CUT_OFF": stored.startswith(sent) | sent.startswith(stored),
+            "SPELLING": is_prose & (F.levenshtein(stored, sent, SPELLING_EDITS) >= 0),
+            "OTHER_VALUE": F.lit(True),
+        }
+    )
+
+
+def discrepancy_causes(feed: DataFrame, snapshot: DataFrame, month: Month) -> DataFrame:
+    """The month's discrepancies per carrier, field and likely cause, judged from the two values.
+
+    It tells what a carrier can mend with one change to its export, such as a field that it omits, formats or cuts
+    off, from what has to be cleared up member by member.
+    """
+    carrier = F.upper("feed.carrier_name").alias("carrier_name")
+    unequal = _unequal_fields(linked_pairs(feed.where(in_month(month)), snapshot), carrier)
+    causes = unequal.groupBy("carrier_name", "field", _likely_cause().alias("cause"))
+    return causes.agg(F.count("*").alias("discrepancies"))
+
+
 def recurring_discrepancies(feed: DataFrame, snapshot: DataFrame, month: Month) -> DataFrame:
     """The member, carrier and field combinations that disagree in ``month`` and did in some earlier month."""
     pairs = linked_pairs(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
 from rollcall.functions.dates import overlaps_month
+from rollcall.functions.numbers import percent
 from rollcall.functions.text import exact_key, first_label, folded, is_blank, names_where, unless_blank
 from rollcall.model import COVERAGE_KEY, MEMBER, FeedStatus, SnapshotStatus
 from rollcall.operators.graphs import with_components
@@ -44,6 +45,32 @@ def month_delta(snapshot: DataFrame, earlier: Month, later: Month) -> DataFrame:
     )
 
 
+def source_drift(snapshot: DataFrame, fresh: DataFrame, month: Month) -> DataFrame:
+    """Per carrier, how far the month's stored snapshot has fallen behind ``fresh`` rows taken from the sources now.
+
+    A coverage is unchanged if some stored and some fresh row of it agree on all tracked columns. The share of the
+    others tells whether the carrier's snapshot is worth taking again.
+    """
+    key = ["carrier_name", *COVERAGE_KEY]
+    values = [name for name in TRACKED_COLUMNS if name not in key]
+    in_force = snapshot.where(in_month(month) & lacks_status(SnapshotStatus.OBSOLETE))
+    rows = stack(
+        side.select(F.upper("carrier_name").alias("carrier_name"), *COVERAGE_KEY, *values, F.lit(is_new).alias("new"))
+        for side, is_new in ((in_force, False), (fresh, True))
+    )
+    old, new, same = F.col("old"), F.col("new"), F.col("same")
+    classes = {"unchanged": same, "changed": old & new & ~same, "dropped": ~new, "added": ~old}
+    return (
+        rows.groupBy(*key, *values)
+        .agg(F.bool_or(~new).alias("old"), F.bool_or(new).alias("new"))
+        .groupBy(*key)
+        .agg(F.bool_or(old & new).alias("same"), F.bool_or(old).alias("old"), F.bool_or(new).alias("new"))
+        .groupBy("carrier_name")
+        .agg(F.count("*").alias("coverages"), *(F.count_if(rule).alias(name) for name, rule in classes.items()))
+        .withColumn("drift_pct", percent(F.col("coverages") - F.col("unchanged"), "coverages"))
+    )
+
+
 def _covered(feed: DataFrame, snapshot: DataFrame, month: Month) -> tuple[DataFrame, DataFrame]:
     """The rows by which each side says that someone is covered in the month, with the carrier upper-cased."""
 

@@ -12,6 +12,7 @@ from rollcall.functions.conditions import all_of
 from rollcall.functions.dates import is_valid_period
 from rollcall.functions.text import column
 from rollcall.model import CODES, LEGACY_MEMBERS, MEMBER, MEMBERS, PROFILES
+from rollcall.operators.joins import lookup
 from rollcall.operators.ranking import Pick, first_per_key, pick_per_key
 from rollcall.plans.codes import ACTIVE_STATUSES, HISTORICAL_STATUSES, YES, Codes, code, is_retired
 from rollcall.plans.coverage import END, START, unsuperseded
@@ -66,12 +67,12 @@ def _fact_kinds() -> list[_Facts]:
     def same(names: str) -> dict[str, str]:
         return {name: name for name in names.split()}
 
+    attributes = same("ssn_tx csa_csf_num birth_date itprwy_code gender_code")
+    organization = {"member_type_code": code("member_type"), **same("organization_code")}
     return [
         _Facts("NAME", F.lit(True), same("first_name middle_name last_name")),
-        _Facts(
-            "ATTR", F.col("effective_end_date").isNull(), same("ssn_tx csa_csf_num birth_date itprwy_code gender_code")
-        ),
-        _Facts("ORG", ~is_retired("member_type"), {"member_type_code": code("member_type"), **same("organization_code")}),
+        _Facts("ATTR", F.col("effective_end_date").isNull(), attributes),
+        _Facts("ORG", ~is_retired("member_type"), organization),
     ]
 
 
@@ -96,11 +97,11 @@ def active_coverages(tables: Catalog, plans: DataFrame, carriers: Collection[str
     members = _needing_cover(tables.read(MEMBERS).where(F.col("appln_rtrd_cd").isNull()), codes)
     members = codes.keep_live(members, "appln_status_cd", ["SMT"], "ApplicationStatus")
     profiles = codes.attach(tables.read(PROFILES), "member_type")
-    rows = _coverages(plans, codes, ACTIVE_STATUSES, carriers).join(members, MEMBER)
+    rows = lookup(_coverages(plans, codes, ACTIVE_STATUSES, carriers), members, [MEMBER], "inner")
     for facts in _fact_kinds():
         values = [column(value).alias(name) for name, value in facts.flagged_values.items()]
         versions = profiles.where(any_version(facts.kind)).select(MEMBER, *values).distinct()
-        rows = rows.join(versions, MEMBER, "left").where(facts.admits_member())
+        rows = lookup(rows, versions, [MEMBER]).where(facts.admits_member())
     return rows.select(BASE_COLUMNS)
 
 
@@ -126,9 +127,9 @@ def historical_coverages(tables: Catalog, plans: DataFrame, carriers: Collection
         .withColumn("member_type_code", code("member_type"))
     )
     person = [MEMBER, "legacy_id", *(name for name in BASE_COLUMNS if name not in plans.columns)]
-    people = members.select(person).unionByName(legacy.select(person))
-    rows = _coverages(plans, codes, HISTORICAL_STATUSES, carriers).join(people, MEMBER)
     order = [F.desc_nulls_first("appln_id"), F.col("legacy_id").isNotNull(), F.desc(MEMBER), F.desc("legacy_id")]
+    people = members.select(person).unionByName(first_per_key(legacy.select(person), [MEMBER, "person_id"], order))
+    rows = _coverages(plans, codes, HISTORICAL_STATUSES, carriers).join(people, MEMBER)
     return first_per_key(rows, ["person_id", "enrt_cd", START, END], order).select(BASE_COLUMNS)
 
 

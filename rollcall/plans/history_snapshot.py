@@ -115,7 +115,7 @@ def with_carrier_codes(rows: DataFrame, tables: Catalog, codes: Codes) -> DataFr
     relations = codes.attach(tables.read(PROFILES).where(unended("RELATION")), "reln_cd").select(
         MEMBER, F.col("profile_id").alias("relation_id"), external_code("reln_cd", "Relationship").alias("relation")
     )
-    rows = codes.attach(rows.join(relations, MEMBER, "left"), "gender_code")
+    rows = codes.attach(lookup(rows, relations, [MEMBER]), "gender_code")
     return codes.flag_external(rows, "organization_code", "PayrollOfficeNumber", "known_office").withColumns(
         {
             "relationship_cd": F.when(F.col("is_primary") == "Y", SELF_RELATIONSHIP).otherwise(F.col("relation")),
@@ -156,7 +156,7 @@ def history_rows(
     # The widest values come last, so that they pass through the fewest shuffles.
     rows = with_household(base_coverages(tables, plans, carriers), tables, codes)
     rows = with_carrier_codes(rows, tables, codes)
-    rows = rows.join(home_phones_and_emails(tables.read(CONTACTS), codes), MEMBER, "left")
+    rows = lookup(rows, home_phones_and_emails(tables.read(CONTACTS), codes), [MEMBER])
     rows = with_addresses(rows, tables, codes)
     values = {
         "logical_id": F.col("logcl_appln_id_tx"),

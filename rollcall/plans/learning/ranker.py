@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,7 @@ from rollcall.plans.learning.classifier import Classifier, fit_classifier
 from rollcall.plans.learning.history import earlier, earlier_pairs
 from rollcall.plans.states import in_month, lacks_status
 from rollcall.run import Month
-from rollcall.scratch import materialize
-from rollcall.session import concurrently
+from rollcall.scratch import materialize_each
 
 EVIDENCE = """
     mem_ssn subscr_ssn annuitant first_na last_na dob sex_cd addr_ln1 phone email plan_cd cov_start_dt cov_end_dt
@@ -68,7 +66,7 @@ def _compared(records: DataFrame, rows: DataFrame, block_limit: int) -> DataFram
     A block of more than ``block_limit`` rows is built on a placeholder, which identifies nobody. It is divided by
     person and coverage, and the newest row stands for its copies.
     """
-    records, rows = concurrently(rows.sparkSession, [partial(materialize, side) for side in (records, rows)])
+    records, rows = materialize_each(records, rows)
     sought, known = _blocks(records, "feed"), _blocks(rows, "snap")
     crowded = crowded_keys(known, ["block"], block_limit)
     ids = ["feed_seq_num", "snap_seq_num"]

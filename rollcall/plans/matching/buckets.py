@@ -7,20 +7,27 @@ by tier and grade. A row is in a fixed number of buckets, so the work is linear
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import lookup
 from rollcall.operators.ranking import first_per_key
 from rollcall.plans.matching.policies import STAGE_COUNT, Policy, stage_bit
-from rollcall.scratch import materialize
+from rollcall.scratch import materialize, materialize_each
 
 _NEVER = 2**63 - 1
 
 
+def _name(hash_with: Callable[[Column], Column]) -> Column:
+    """A bucket's name: two independent 64-bit hashes, which leaves no real chance that two buckets share one."""
+    return F.struct(hash_with(F.lit(0)).alias("high"), hash_with(F.lit(1)).alias("low"))
+
+
 def _bucket(stages: Column) -> Column:
     values = [F.when(stages.bitwiseAND(stage_bit(stage)) != 0, F.col("facts")[stage]) for stage in range(STAGE_COUNT)]
-    return F.unhex(F.sha2(F.to_json(F.array("key", *values)), 256)).alias("bucket")
+    return _name(lambda seed: F.xxhash64(seed, stages, "key", *values)).alias("bucket")
 
 
 def wishes(keyed_records: DataFrame, policy: Policy) -> DataFrame:
@@ -54,7 +61,7 @@ def reserve_in_buckets(keyed_records: DataFrame, keyed_pool: DataFrame, policy:
     """
     wanted = wishes(sharing(keyed_records, keyed_pool, "key"), policy)
     held = materialize(sharing(contents(sharing(keyed_pool, keyed_records, "key"), policy), wanted, "bucket"))
-    wanted = materialize(sharing(wanted, held, "bucket"))
+    wanted, held = _without_twins(wanted, held)
     taken = held.select("snap_seq_num", F.lit(_NEVER).alias("feed_seq_num"), F.lit(0).alias("tier")).limit(0)
     while True:
         before, taken = taken, materialize(_choose_at_once(wanted, held, taken, policy))
@@ -62,6 +69,21 @@ def reserve_in_buckets(keyed_records: DataFrame, keyed_pool: DataFrame, policy:
             return taken
 
 
+def _without_twins(wanted: DataFrame, held: DataFrame) -> list[DataFrame]:
+    """Merge the buckets that hold the very same rows, as most do that are about one person.
+
+    They run empty together, so of a record's wishes for them only the best can ever count.
+    """
+    by_rows = _name(lambda seed: F.bit_xor(F.xxhash64(seed, "snap_seq_num")))
+    twins = materialize(held.groupBy("bucket").agg(by_rows.alias("rows")))
+    wanted, held = (
+        lookup(side, twins, ["bucket"], "inner").drop("bucket").withColumnRenamed("rows", "bucket")
+        for side in (wanted.hint("merge"), held)
+    )
+    best = first_per_key(wanted, ["feed_seq_num", "bucket"], ["tier", F.desc("grade")])
+    return materialize_each(best, held.distinct())
+
+
 def _choose_at_once(wanted: DataFrame, held: DataFrame, taken: DataFrame, policy: Policy) -> DataFrame:
     turn = F.col("feed_seq_num")
     last_to_go = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("until")))

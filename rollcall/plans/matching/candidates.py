@@ -25,7 +25,7 @@ from rollcall.run import Month
 
 def key_sizes(pool: DataFrame) -> DataFrame:
     """How many ``candidates`` each lookup key finds."""
-    return by_tier(pool).groupBy("key").agg(F.count("*").alias("candidates"))
+    return by_tier(pool).groupBy("key").agg(F.count("*").alias("candidates")).hint("merge")
 
 
 def first_tiers(records: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def first_tiers(records: DataFrame, sizes: DataFrame) -> DataFrame:
 
     All three are null for a record that finds nothing.
     """
-    found = lookup(by_tier(records), sizes.hint("merge"), ["key"], "inner")
+    found = lookup(by_tier(records), sizes, ["key"], "inner")
     return first_per_key(stack([found, records.drop("keys")]), ["feed_seq_num"], [F.asc_nulls_last("tier")])
 
 

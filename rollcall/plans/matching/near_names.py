@@ -31,7 +31,9 @@ def _people(rows: DataFrame) -> DataFrame:
     ).where(all_present("subscriber", "born"))
 
 
-def near_matches(feed: DataFrame, snapshot: DataFrame, month: Month, pair_limit: int = PAIRED_PEOPLE_LIMIT) -> DataFrame:
+def near_matches(
+    feed: DataFrame, snapshot: DataFrame, month: Month, pair_limit: int = PAIRED_PEOPLE_LIMIT
+) -> DataFrame:
     """For each record without candidates, the open row with the closest name and then the closest birth date.
 
     Copies of a person are compared once. Where one subscriber SSN has more than ``pair_limit`` people, as a

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +15,9 @@ from rollcall.operators.updates import update_by_key, update_where
 from rollcall.plans.codes import YES, Codes
 from rollcall.plans.matching.policies import LENIENT, STRICT, Policy
 from rollcall.plans.matching.records import REJECTION_COMMENT, lacks_mandatory_field, valid_feed
-from rollcall.plans.matching.reservation import match
+from rollcall.plans.matching.reservation import match_under_each
 from rollcall.plans.states import has_status, in_month, is_set
 from rollcall.run import Month
-from rollcall.session import concurrently
 from rollcall.sources.tables import Catalog
 
 
@@ -105,8 +103,8 @@ def write_back_member_ids(tables: Catalog, exact: DataFrame, snapshot: DataFrame
 def policy_differences(feed: DataFrame, snapshot: DataFrame, month: Month) -> DataFrame:
     """The records that end with another status, link or tie switch under the strict rule than under the lenient."""
 
-    def outcomes(policy: Policy) -> DataFrame:
-        settled = settle_feed(valid_feed(feed, month), match(feed, snapshot, month, policy), month, stamp={})
+    def outcomes(policy: Policy, matches: DataFrame) -> DataFrame:
+        settled = settle_feed(valid_feed(feed, month), matches, month, stamp={})
         outcome = F.struct(
             F.col("processing_status").alias(f"{policy.name}_status"),
             F.col("snap_rec_seq_num").alias(f"{policy.name}_snap_seq_num"),
@@ -114,6 +112,7 @@ def policy_differences(feed: DataFrame, snapshot: DataFrame, month: Month) -> Da
         )
         return settled.select(F.col("seq_num").alias("feed_seq_num"), outcome.alias(policy.name))
 
-    strict, lenient = concurrently(feed.sparkSession, [partial(outcomes, STRICT), partial(outcomes, LENIENT)])
+    policies = [STRICT, LENIENT]
+    strict, lenient = map(outcomes, policies, match_under_each(feed, snapshot, month, policies))
     differing = strict.join(lenient, "feed_seq_num").where(~F.col("strict").eqNullSafe(F.col("lenient")))
     return differing.select("feed_seq_num", "strict.*", "lenient.*")

@@ -7,6 +7,9 @@ result is exactly that of one pass over all records in order, however the data i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +17,10 @@ from rollcall.operators.graphs import with_components
 from rollcall.operators.joins import lookup, split_by_keys, stack
 from rollcall.plans.matching.buckets import reserve_in_buckets
 from rollcall.plans.matching.policies import FULL_GRADE, Policy
-from rollcall.plans.matching.records import TIERS, by_tier, match_pool, tier_name
+from rollcall.plans.matching.records import TIERS, by_tier, match_pool, match_records, tier_name
 from rollcall.run import Month
-from rollcall.scratch import materialize
+from rollcall.scratch import materialize, materialize_each
+from rollcall.session import concurrently
 
 FOLDED_GROUP_LIMIT = 1000
 
@@ -34,17 +38,39 @@ def match(
     A group of up to ``fold_limit`` rows is settled by a fold over an array. A larger one stays spread over the
     cluster and is settled by ``reserve_in_buckets``, with the same result.
     """
-    records, pool = _with_node(policy.records(feed, month)), _with_node(match_pool(snapshot, month))
-    groups = materialize(_group_nodes(records, pool))
-    crowded = groups.groupBy("component").agg(F.sum("rows").alias("rows")).where(F.col("rows") > fold_limit)
+    return match_under_each(feed, snapshot, month, [policy], fold_limit)[0]
+
+
+def match_under_each(
+    feed: DataFrame, snapshot: DataFrame, month: Month, policies: Sequence[Policy], fold_limit: int = FOLDED_GROUP_LIMIT
+) -> list[DataFrame]:
+    """The result of ``match`` under each of several policies. The groups do not depend on it, and are found once."""
+    pool = _with_node(match_pool(snapshot, month))
+    small, large = _split_by_size(_group_nodes(_with_node(match_records(feed, month)), pool), fold_limit)
+
+    def settle(policy: Policy) -> DataFrame:
+        records = _with_node(policy.records(feed, month))
+        folded = _fold_groups(records, pool, small, policy)
+        return folded if large is None else folded.unionByName(_settle_crowds(records, pool, large, policy))
+
+    return concurrently(feed.sparkSession, [partial(settle, policy) for policy in policies])
+
+
+def _split_by_size(nodes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes of the groups with up to ``limit`` rows, and those of larger groups if there are any."""
+    nodes = materialize(nodes)
+    crowded = nodes.groupBy("component").agg(F.sum("rows").alias("rows")).where(F.col("rows") > limit)
     if crowded.isEmpty():
-        return _fold_groups(records, pool, groups, policy)
+        return nodes, None
+    small, large = materialize_each(*split_by_keys(nodes, crowded.select("component")))
+    return small, large
 
-    small, large = (materialize(nodes) for nodes in split_by_keys(groups, crowded.select("component")))
-    keyed_records, keyed_pool = (by_tier(lookup(side, large, ["node"], "semi")) for side in (records, pool))
-    taken = reserve_in_buckets(materialize(keyed_records), materialize(keyed_pool), policy)
+
+def _settle_crowds(records: DataFrame, pool: DataFrame, nodes: DataFrame, policy: Policy) -> DataFrame:
+    sides = materialize_each(*(by_tier(lookup(side, nodes, ["node"], "semi")) for side in (records, pool)))
+    taken = reserve_in_buckets(*sides, policy)
     takers = taken.groupBy("feed_seq_num").agg((F.count("*") > 1).alias("tied"), F.max("snap_seq_num").alias("highest"))
-    return _fold_groups(records, pool, small, policy).unionByName(_matches(lookup(taken, takers, ["feed_seq_num"])))
+    return _matches(lookup(taken, takers, ["feed_seq_num"]))
 
 
 def _matches(taken: DataFrame) -> DataFrame:
@@ -76,6 +102,7 @@ def _group_nodes(records: DataFrame, pool: DataFrame) -> DataFrame:
 
 
 def _fold_groups(records: DataFrame, pool: DataFrame, groups: DataFrame, policy: Policy) -> DataFrame:
+    """Gather each small group in one row, and let its records take their turns there."""
     sides = [
         records.select("node", F.struct("feed_seq_num", "keys", "facts", "skipped", "enough").alias("record")),
         pool.select("node", F.struct("snap_seq_num", "keys", "facts").alias("candidate")),
@@ -88,9 +115,8 @@ def _fold_groups(records: DataFrame, pool: DataFrame, groups: DataFrame, policy:
         .agg(F.sort_array(F.collect_list("record")).alias("records"), F.collect_list("candidate").alias("free"))
     )
     no_takings = F.array().cast("array<struct<feed_seq_num: bigint, rank: int, survivors: array<bigint>>>")
-    settled = F.aggregate(
-        "records", F.struct("free", no_takings.alias("takings")), lambda state, record: _take_turn(state, record, policy)
-    )
+    start = F.struct("free", no_takings.alias("takings"))
+    settled = F.aggregate("records", start, lambda state, record: _take_turn(state, record, policy))
     return _matches(
         grouped.select(F.inline(settled["takings"])).select(
             "feed_seq_num",
@@ -140,7 +166,8 @@ def contention_groups(records: DataFrame, pool: DataFrame) -> DataFrame:
     rows = stack([records, pool]).drop("facts").withColumn("node", F.monotonically_increasing_id())
     rows = materialize(rows)
     on_both_sides = (F.count("feed_seq_num") > 0) & (F.count("snap_seq_num") > 0)
-    labelled = materialize(with_components(rows.drop("keys"), by_tier(rows).withColumnRenamed("key", "tie"), on_both_sides))
+    links = by_tier(rows).withColumnRenamed("key", "tie").hint("merge")
+    labelled = materialize(with_components(rows.drop("keys"), links, on_both_sides))
     groups = labelled.groupBy("component").agg(
         F.min("feed_seq_num").alias("group_id"),
         F.count("feed_seq_num").alias("feed_rows"),

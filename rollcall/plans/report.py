@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.conditions import all_present
+from rollcall.functions.conditions import all_of, all_present
 from rollcall.functions.dates import closed_end
+from rollcall.functions.numbers import percent
 from rollcall.functions.stamps import insert_stamp
 from rollcall.functions.text import unless_blank
 from rollcall.model import AUDIT_COLUMNS, MEMBER, FeedStatus, ReportStatus, SnapshotStatus
@@ -91,7 +92,8 @@ def report_rows(feed: DataFrame, snapshot: DataFrame, run: Run, job: str) -> Dat
         **dict.fromkeys(RECORD_FLAGS, F.lit(SNAPSHOT_ONLY)),
     }
     unclaimed = snapshot.where(in_month(run.month) & is_open()).join(reported_links(feed), "seq_num", "anti")
-    sides = [(pair_up(feed.where(awaits_report()), snapshot, "left"), with_record), (unclaimed.alias("snap"), without_record)]
+    records = pair_up(feed.where(awaits_report()), snapshot, "left")
+    sides = [(records, with_record), (unclaimed.alias("snap"), without_record)]
     rows = stack(side.select(*(value.alias(name) for name, value in values.items())) for side, values in sides)
 
     seq_nums = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("feed_seq_num", "snap_rec_seq_num")]
@@ -112,13 +114,37 @@ def close_feed(feed: DataFrame, stamp: Mapping[str, Column]) -> DataFrame:
     return update_where(feed, awaits_report(), {"processing_status": F.lit(FeedStatus.REPORTED), **stamp})
 
 
-def close_snapshot(snapshot: DataFrame, feed: DataFrame, month: Month, stamp: Mapping[str, Column]) -> DataFrame:
-    """Mark the snapshot rows that ``report_rows`` covers as reported. Tied rows that nothing links to stay pending."""
+def close_snapshot(
+    snapshot: DataFrame, feed: DataFrame, month: Month, stamp: Mapping[str, Column], close_linked: bool = True
+) -> DataFrame:
+    """Mark the snapshot rows that ``report_rows`` covers as reported. Tied rows that nothing links to stay pending.
+
+    Without ``close_linked`` only the snapshot-only rows are closed, and those that a record links to stay as they are.
+    """
     flagged = flag_existing(snapshot, reported_links(feed), ["seq_num"], "is_linked")
-    closing = (F.col("is_linked") | (in_month(month) & is_open())) & lacks_status(SnapshotStatus.REPORTED)
+    reported = F.when(F.col("is_linked"), close_linked).otherwise(in_month(month) & is_open())
+    closing = reported & lacks_status(SnapshotStatus.REPORTED)
     return update_where(flagged, closing, {"processing_status": F.lit(SnapshotStatus.REPORTED), **stamp})
 
 
+def report_summary(report: DataFrame) -> DataFrame:
+    """Per month and carrier, how many report rows agree throughout, differ somewhere, or have only one side."""
+    record = F.col(RECORD_FLAGS[0])
+    agrees = all_of(F.col(flag) == MATCH for flag in FLAG_COLUMNS)
+    classes = {
+        "agreeing": F.col("agrees"),
+        "discrepant": (record == MATCH) & ~F.col("agrees"),
+        "carrier_only": record == MISMATCH,
+        "snapshot_only": record == SNAPSHOT_ONLY,
+    }
+    return (
+        report.withColumn("agrees", agrees)
+        .groupBy("recon_month", "carrier_name")
+        .agg(F.count("*").alias("report_rows"), *(F.count_if(rule).alias(name) for name, rule in classes.items()))
+        .withColumn("agreeing_pct", percent("agreeing", "report_rows"))
+    )
+
+
 def plan_counts(feed: DataFrame, snapshot: DataFrame, month: Month) -> DataFrame:
     """The month's snapshot and feed row counts per carrier and plan, with the date of the last file reported."""
     feed = feed.where(in_month(month))

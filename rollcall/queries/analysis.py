@@ -21,6 +21,11 @@ def field_discrepancy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.discrepancy_rates(*feed_and_snapshot(spark, data_dir))
 
 
+def discrepancy_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month's discrepancies per carrier and field, by whether the value is missing, reformatted or another."""
+    return comparison.discrepancy_causes(*feed_and_snapshot(spark, data_dir), MONTH)
+
+
 def persistent_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member fields that a carrier has wrong this month, and not for the first time."""
     return comparison.recurring_discrepancies(*feed_and_snapshot(spark, data_dir), MONTH)

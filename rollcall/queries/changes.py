@@ -11,10 +11,11 @@ from rollcall.operators.profiling import labelled
 from rollcall.queries.context import MONTH, WAVES, cycle_run, tables_in, working_copy
 from rollcall.scratch import new_folder
 from rollcall.sources.warehouse import Warehouse
-from rollcall.streaming import enrollment_view, monitoring, replicas, routing, snapshot_refresh, versions
+from rollcall.streaming import enrollment_view, monitoring, readiness, replicas, routing, versions, weekly
 from rollcall.streaming.envelope import CAPTURED, DELETE, INSERT, PERSON, PLAN_ENROLLMENT, UPDATE
 from rollcall.streaming.inputs import replay
 from rollcall.streaming.sink import StreamJob
+from rollcall.streaming.snapshot_refresh import RefreshSnapshot
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,8 @@ def change_replica_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_weekly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the replicas week by week, and return what each merge did."""
     warehouse = working_copy(spark, data_dir)
-    replicas.merge_weekly(warehouse, _messages(spark, data_dir))
-    return warehouse.read(replicas.MERGE_LOG)
+    weekly.merge_weekly(warehouse, _messages(spark, data_dir))
+    return warehouse.read(weekly.MERGE_LOG)
 
 
 def change_version_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +64,15 @@ def change_version_history_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 def change_enrollment_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and return the live enrollments with their person and application."""
-    warehouse = working_copy(spark, data_dir)
-    _play(warehouse, data_dir, enrollment_view.follow_enrollments, enrollment_view.refresh_view)
-    return warehouse.read(enrollment_view.ENROLLMENT_VIEW).drop("bucket")
+    view = enrollment_view.EnrollmentView()
+    return view.read(_play(working_copy(spark, data_dir), data_dir, enrollment_view.follow_enrollments, view))
 
 
 def snapshot_refresh_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the month's snapshot from the stream, and return its rows with the enrollment that each stands for."""
-    warehouse = working_copy(spark, data_dir, SNAPSHOT)
-    _play(warehouse, data_dir, enrollment_view.follow_enrollments, snapshot_refresh.RefreshSnapshot(cycle_run()))
-    links = warehouse.read(snapshot_refresh.ENROLLMENT_LINKS).drop("recon_month")
+    refresh = RefreshSnapshot(cycle_run())
+    warehouse = _play(working_copy(spark, data_dir, SNAPSHOT), data_dir, enrollment_view.follow_enrollments, refresh)
+    links = refresh.keyed.read(warehouse).select("plan_enrt_id", "seq_num")
     return warehouse.read(SNAPSHOT, [MONTH.key]).join(links, "seq_num", "left")
 
 
@@ -100,3 +100,18 @@ def change_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each cause a percent or more of all messages."""
     return monitoring.hot_keys(_messages(spark, data_dir))
+
+
+def change_capture_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables and operations that the stream carries, whether or not anything here consumes them."""
+    return readiness.capture_inventory(_messages(spark, data_dir))
+
+
+def change_published_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that the stream carries for each captured table, against those declared for it."""
+    return readiness.published_columns(_messages(spark, data_dir))
+
+
+def change_before_image_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the old row each table's updates and deletes carry."""
+    return readiness.before_images(_messages(spark, data_dir))

@@ -1,5 +1,7 @@
 """The results of the change log queries, in DuckDB's SQL."""
 
+from rollcall.queries.month_sql import percent_sql
+
 
 def _integer(path: str) -> str:
     return f"if(json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> '$.{path}' AS BIGINT), NULL)"
@@ -110,13 +112,15 @@ SELECT date_trunc('hour', epoch_ms(ts_ms)) AS hour_start, table_name, op, count(
 FROM ({CHANGES}) WHERE ts_ms IS NOT NULL GROUP BY ALL
 """
 
+_DECLARED_FIELDS = """
+CASE table_name WHEN 'person' THEN ['id', 'first_name', 'last_name', 'birth_date', 'ssn', 'email']
+                WHEN 'application' THEN ['id', 'logical_id', 'status', 'revision']
+                ELSE ['id', 'appln_id', 'person_id', 'plan_cd', 'cov_start_dt', 'cov_end_dt', 'status'] END
+"""
+
 CHANGE_COLUMN_DIFFS = f"""
 WITH updated AS (
-    SELECT *, CASE table_name
-              WHEN 'person' THEN ['id', 'first_name', 'last_name', 'birth_date', 'ssn', 'email']
-              WHEN 'application' THEN ['id', 'logical_id', 'status', 'revision']
-              ELSE ['id', 'appln_id', 'person_id', 'plan_cd', 'cov_start_dt', 'cov_end_dt', 'status'] END AS fields,
-           coalesce(list_has_all(json_keys(old_row), fields), false) AS complete
+    SELECT *, {_DECLARED_FIELDS} AS fields, coalesce(list_has_all(json_keys(old_row), fields), false) AS complete
     FROM ({CHANGES}) WHERE op = 'u'
 )
 SELECT table_name, id, lsn, column_name, if(is_date, {_day("was")}::TEXT, was) AS old_value,
@@ -148,3 +152,30 @@ FROM change_log WHERE msg_key IS NOT NULL
 GROUP BY topic, msg_key
 HAVING count(*) * 100 >= (SELECT count(msg_key) FROM change_log)
 """
+
+CHANGE_CAPTURE_INVENTORY = f"""
+SELECT doc ->> '$.source.schema' AS source_schema, table_name AS source_table, op,
+       disposition <> 'EXCLUDED' AS captured, count(*) AS messages, min(lsn) AS first_lsn, max(lsn) AS last_lsn
+FROM ({JUDGED_MESSAGES}) WHERE disposition NOT IN ('TOMBSTONE', 'MALFORMED')
+GROUP BY ALL
+"""
+
+CHANGE_PUBLISHED_COLUMNS = f"""
+SELECT table_name, column_name, list_contains(declared_fields, column_name) AS declared,
+       count(*) FILTER (list_contains(sent, column_name)) AS deliveries, {percent_sql("deliveries")} AS sent_pct,
+       min(lsn) FILTER (list_contains(sent, column_name)) AS first_lsn,
+       max(lsn) FILTER (list_contains(sent, column_name)) AS last_lsn
+FROM (SELECT *, unnest(list_distinct(sent || declared_fields)) AS column_name
+      FROM (SELECT table_name, lsn, json_keys(new_row) AS sent, {_DECLARED_FIELDS} AS declared_fields
+            FROM ({DELIVERIES}) WHERE op IN ('r', 'c', 'u')))
+GROUP BY table_name, column_name, declared
+"""
+
+CHANGE_BEFORE_IMAGE_AUDIT = f"""
+SELECT table_name, op, count(*) AS deliveries,
+       count(*) FILTER (list_has_all(json_keys(old_row), {_DECLARED_FIELDS})) AS full_images,
+       count(*) FILTER (json_type(old_row) = 'OBJECT') - full_images AS partial_images,
+       deliveries - full_images - partial_images AS no_images
+FROM ({DELIVERIES}) WHERE op IN ('u', 'd')
+GROUP BY table_name, op
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,14 @@ def feed_and_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return tables.read(FEED), tables.read(SNAPSHOT)
 
 
-def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A new warehouse that starts out with the given tables of the folder."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.load(tables_in(spark, data_dir), *tables)
+def working_copy(spark: SparkSession, data_dir: str, *tables: Table, written: Sequence[Table] = ()) -> Warehouse:
+    """A new warehouse that starts out with some of the folder's tables.
+
+    Those in ``written`` are copied in full. The others are attached, so only the parts that a job changes are written.
+    """
+    source, warehouse = tables_in(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
+    if tables:
+        warehouse.attach(source, *tables)
+    if written:
+        warehouse.load(source, *written)
     return warehouse

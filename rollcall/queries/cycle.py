@@ -14,13 +14,13 @@ from rollcall.model import CODES, ENROLLMENTS, FEED, MEMBERS, SNAPSHOT, SPANS, S
 from rollcall.operators.profiling import labelled, row_counts
 from rollcall.plans.matching.policies import LENIENT, STRICT, Policy
 from rollcall.plans.matching.records import pending_feed
-from rollcall.plans.report import FLAG_COLUMNS, HEAD_COLUMNS, PLAN_COUNTS, REPORT, report_rows
+from rollcall.plans.report import FLAG_COLUMNS, HEAD_COLUMNS, PLAN_COUNTS, REPORT, report_summary
 from rollcall.plans.states import is_open
-from rollcall.queries.context import CYCLE_BATCH, MONTH, cycle_run, feed_and_snapshot, tables_in, working_copy
+from rollcall.queries.context import CYCLE_BATCH, MONTH, cycle_run, tables_in, working_copy
 from rollcall.run import Run
 from rollcall.scratch import new_folder
 from rollcall.sources.tables import Table
-from rollcall.sources.warehouse import Append, Replace, Staged, Warehouse
+from rollcall.sources.warehouse import Append, Staged, Warehouse, Write
 
 CYCLE_TABLES = (*SYSTEM_OF_RECORD, FEED, SNAPSHOT)
 
@@ -31,7 +31,7 @@ def _written_by(rows: DataFrame, job: str, run: Run) -> DataFrame:
 
 def master_snapshot_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the history snapshot for the carriers with pending records, and return the rows that it adds."""
-    warehouse, run = working_copy(spark, data_dir, *CYCLE_TABLES), cycle_run()
+    warehouse, run = working_copy(spark, data_dir, *SYSTEM_OF_RECORD, FEED, written=[SNAPSHOT]), cycle_run()
     master_snapshot.take_snapshot(warehouse, run)
     return _written_by(warehouse.read(SNAPSHOT, [MONTH.key]), master_snapshot.JOB, run)
 
@@ -71,7 +71,7 @@ def inbound_match_strict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_match_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match without touching the system of record, and return the month's snapshot rows with who took each."""
-    warehouse = working_copy(spark, data_dir, FEED, SNAPSHOT)
+    warehouse = working_copy(spark, data_dir, FEED, written=[SNAPSHOT])
     inbound.match_inbound(warehouse, cycle_run(), write_back=False)
     takers = warehouse.read(inbound.MATCH_LOG).select(F.col("snap_seq_num").alias("seq_num"), "feed_seq_num")
     return (
@@ -81,11 +81,10 @@ def snapshot_match_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unmatched_reprocess_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the retry batch, and return each row that was open with the record that it was paired with, if any."""
+def _retried_rows(spark: SparkSession, data_dir: str, with_birth_date: bool) -> DataFrame:
     warehouse = working_copy(spark, data_dir, FEED, SNAPSHOT)
     were_open = warehouse.read(SNAPSHOT).where(is_open())
-    reprocess.reprocess_unmatched(warehouse, cycle_run())
+    reprocess.reprocess_unmatched(warehouse, cycle_run(), with_birth_date)
     pairs = warehouse.read(reprocess.RETRY_LOG).select(
         F.col("snap_seq_num").alias("seq_num"), "feed_seq_num", "feed_recon_month"
     )
@@ -97,6 +96,16 @@ def unmatched_reprocess_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unmatched_reprocess_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the retry batch, and return each row that was open with the record that it was paired with, if any."""
+    return _retried_rows(spark, data_dir, with_birth_date=False)
+
+
+def unmatched_reprocess_by_birth_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retry batch with the birth date compared too, which tells apart dependents who share the primary's SSN."""
+    return _retried_rows(spark, data_dir, with_birth_date=True)
+
+
 def outbound_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the outbound batch, and return the report's keys and flags."""
     warehouse = working_copy(spark, data_dir, FEED, SNAPSHOT)
@@ -147,7 +156,7 @@ class StoppingWarehouse(Warehouse):
         super().__init__(spark, root)
         self._last_table = table
 
-    def stage(self, *writes: Append | Replace) -> list[Staged]:
+    def stage(self, *writes: Write) -> list[Staged]:
         if last := [write for write in writes if write.table is self._last_table]:
             super().stage(*last)
             raise PlannedStop(self._last_table.name)
@@ -184,14 +193,19 @@ def monthly_reconciliation_restart(spark: SparkSession, data_dir: str) -> DataFr
 
 def outbound_report_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the report per carrier, and return both sides' values as read back from the files."""
-    report = report_rows(*feed_and_snapshot(spark, data_dir), cycle_run(), outbound.JOB)
+    report = outbound.draft_report(working_copy(spark, data_dir, FEED, SNAPSHOT), cycle_run())
     return delivery.export_report(report, new_folder(spark, "report-extract")).drop(*FLAG_COLUMNS)
 
 
+def outbound_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, how many rows of the report that is due agree, differ, or have only one side."""
+    return report_summary(outbound.draft_report(working_copy(spark, data_dir, FEED, SNAPSHOT), cycle_run()))
+
+
 def report_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the carriers' outbound files, and return each report row as sent (S) or failed (F), with the reason."""
-    warehouse, run = working_copy(spark, data_dir), cycle_run()
-    warehouse.commit(Append(REPORT, report_rows(*feed_and_snapshot(spark, data_dir), run, outbound.JOB)))
+    warehouse, run = working_copy(spark, data_dir, FEED, SNAPSHOT), cycle_run()
+    warehouse.commit(Append(REPORT, outbound.draft_report(warehouse, run)))
     delivery.deliver_report(warehouse, run, new_folder(spark, "outbox"))
     failures = warehouse.read(delivery.DELIVERY_LOG).select("report_id", "failure_reason").dropna()
     return (

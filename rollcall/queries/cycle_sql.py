@@ -5,6 +5,7 @@ from rollcall.plans.report import SHOWN_FIELDS
 from rollcall.queries.analysis_sql import FIELD_AGREEMENTS
 from rollcall.queries.history_sql import history_sql
 from rollcall.queries.matching_sql import IS_OPEN, IS_PENDING, folded_sql
+from rollcall.queries.month_sql import percent_sql
 
 _TABLE_ORDER = ", ".join(name for name in SNAPSHOT.columns if name not in ("seq_num", "crtd_dt", *AUDIT_COLUMNS))
 
@@ -33,26 +34,31 @@ FROM (SELECT count(*) AS inserted_rows FROM ({inserted_sql("= 'QORV'")}))
 """
 
 
-def _retry_key(claim: str, start: str) -> str:
-    texts = ", ".join(map(folded_sql, ("mbr_ssn_num", claim, "plan_cd", start)))
+def _retry_key(*own_columns: str) -> str:
+    texts = ", ".join(map(folded_sql, ("mbr_ssn_num", "plan_cd", *own_columns)))
     return f"[logical_id, lower(carrier_name), {texts}, coalesce(cov_end_dt::TEXT, '9999-12-31')]"
 
 
-UNMATCHED_REPROCESS_BATCH = f"""
+def _retried_sql(*also_compared: str) -> str:
+    return f"""
 SELECT s.seq_num, f.seq_num AS feed_seq_num, f.recon_month AS feed_recon_month,
        if(f.seq_num IS NULL, s.matched_sw, 'Y') AS matched_sw,
        if(f.seq_num IS NULL, s.mul_match_sw, 'N') AS mul_match_sw,
        if(f.seq_num IS NULL, s.subscr_id, f.subscr_id) AS subscr_id, if(f.seq_num IS NULL, s.mbr_id, f.mbr_id) AS mbr_id
-FROM (SELECT *, {_retry_key("claim_num", "cov_str_dt")} AS agreement,
+FROM (SELECT *, {_retry_key("claim_num", "cov_str_dt", *also_compared)} AS agreement,
              row_number() OVER (PARTITION BY agreement ORDER BY seq_num) AS place
       FROM recon_snapshot WHERE {IS_OPEN}) s
-LEFT JOIN (SELECT *, {_retry_key("annuitant_num", "cov_start_dt")} AS agreement,
+LEFT JOIN (SELECT *, {_retry_key("annuitant_num", "cov_start_dt", *also_compared)} AS agreement,
                   row_number() OVER (PARTITION BY agreement ORDER BY seq_num DESC) AS place
            FROM carrier_feed
            WHERE processing_status = 'S' AND trim(logical_id, ' ') <> '' AND carrier_name IS NOT NULL) f
 USING (agreement, place)
 """
 
+
+UNMATCHED_REPROCESS_BATCH = _retried_sql()
+UNMATCHED_REPROCESS_BY_BIRTH_DATE = _retried_sql("birth_dt")
+
 REPORTED_PAIRS = f"""
 (FROM carrier_feed WHERE processing_status IN ('P', 'MI')) f
 FULL JOIN (SELECT *, recon_month = '202605' AND {IS_OPEN} AS is_due FROM recon_snapshot) s
@@ -88,6 +94,18 @@ FROM (SELECT f.seq_num AS feed_seq_num, s.seq_num AS snap_rec_seq_num, {_CARRIER
       FROM {REPORTED_PAIRS})
 """
 
+OUTBOUND_REPORT_SUMMARY = f"""
+SELECT '202605' AS recon_month, carrier_name, count(*) AS report_rows,
+       count(*) FILTER (record_flag = 'M' AND agrees) AS agreeing,
+       count(*) FILTER (record_flag = 'M' AND NOT agrees) AS discrepant,
+       count(*) FILTER (record_flag = 'N') AS carrier_only, count(*) FILTER (record_flag = 'F') AS snapshot_only,
+       {percent_sql("agreeing")} AS agreeing_pct
+FROM (SELECT {_CARRIER} AS carrier_name, {_RECORD_FLAG} AS record_flag,
+             {" AND ".join(FIELD_AGREEMENTS.values())} AS agrees
+      FROM {REPORTED_PAIRS})
+GROUP BY carrier_name
+"""
+
 STATUS_CLOSE_OUT = f"""
 SELECT 'carrier_feed' AS table_name, seq_num, processing_status AS old_status, 'S' AS new_status
 FROM carrier_feed WHERE processing_status IN ('P', 'MI')

@@ -1,6 +1,6 @@
 """The results of the history snapshot queries, in DuckDB's SQL."""
 
-from rollcall.queries.month_sql import BOTH_ADDRESSES, IS_CURRENT, PHONE_AS_NUMBER, SPANS_WITH_CARRIER
+from rollcall.queries.month_sql import BOTH_ADDRESSES, IS_CURRENT, PHONE_AS_NUMBER, SPANS_WITH_CARRIER, percent_sql
 
 
 def live_ids(codes: str, kind: str | None = None) -> str:
@@ -182,6 +182,30 @@ LEFT JOIN ({HOME_PHONE_AND_NEWEST_EMAIL}) USING (person_mbrsh_id)
 
 HISTORY_SNAPSHOT_ROWS = history_sql(1001, "IS NOT NULL")
 
+_TRACKED_COVERAGE = """
+upper(carrier_name) AS carrier, (person_mbrsh_id, plan_cd, cov_str_dt) AS coverage,
+to_json((cov_end_dt, first_na, last_na, birth_dt, mbr_ssn_num, claim_num, adr_str_1, city_na, zip_code)) AS facts
+"""
+
+SNAPSHOT_SOURCE_DRIFT = f"""
+WITH stored AS (
+    SELECT {_TRACKED_COVERAGE} FROM recon_snapshot
+    WHERE recon_month = '202605' AND processing_status IS DISTINCT FROM 'O'
+), fresh AS (
+    SELECT {_TRACKED_COVERAGE} FROM ({HISTORY_SNAPSHOT_ROWS})
+), compared AS (
+    SELECT coalesce(s.carrier, f.carrier) AS carrier_name, count(s.facts) AS stored_rows, count(f.facts) AS fresh_rows,
+           bool_or(s.facts = f.facts) AS same
+    FROM stored s
+    FULL JOIN fresh f ON s.carrier IS NOT DISTINCT FROM f.carrier AND s.coverage IS NOT DISTINCT FROM f.coverage
+    GROUP BY 1, coalesce(s.coverage, f.coverage)
+)
+SELECT carrier_name, count(*) AS coverages, count(*) FILTER (same) AS unchanged, count(*) FILTER (NOT same) AS changed,
+       count(*) FILTER (fresh_rows = 0) AS dropped, count(*) FILTER (stored_rows = 0) AS added,
+       {percent_sql("(coverages - unchanged)")} AS drift_pct
+FROM compared GROUP BY carrier_name
+"""
+
 CONTINUOUS_COVERAGE_START = f"""
 WITH RECURSIVE span AS (
     SELECT DISTINCT person_mbrsh_id, enrt_cd AS plan_cd, member_cov_start_dt::DATE AS first_day,

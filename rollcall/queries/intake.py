@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.jobs import ingest
 from rollcall.jobs.sequences import seq_num_after
-from rollcall.model import FEED, FILE_LINES, SENT_FIELDS
+from rollcall.model import FEED, FILE_LINES, SENT_FIELDS, SNAPSHOT
 from rollcall.operators.joins import stack
-from rollcall.queries.context import MONTH, WAVES, feed_and_snapshot, tables_in, working_copy
+from rollcall.queries.context import MONTH, WAVES, tables_in, working_copy
 from rollcall.scratch import new_folder
 from rollcall.sources.carrier_files import LINE_KEY, number_lines
 from rollcall.streaming import carriers
-from rollcall.streaming.inputs import replay
+from rollcall.streaming.inputs import replay, table_stream
 
 
 def feed_sequence_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def feed_sequence_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the carrier files into the feed, and return each record line as a feed row or with why it was rejected."""
-    warehouse = working_copy(spark, data_dir, FEED)
+    warehouse = working_copy(spark, data_dir, written=[FEED])
     ingest.ingest_lines(warehouse, tables_in(spark, data_dir).read(FILE_LINES))
     loaded = warehouse.read(FEED).join(warehouse.read(ingest.LINES_SEEN).select("seq_num", "line_no"), "seq_num")
     delivery = ["carrier_name", "recon_month", "file_process_dt"]
@@ -42,8 +42,7 @@ def carrier_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_triage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the feed against the snapshot as a stream, and return each pending record's prospects."""
-    warehouse, (feed, snapshot) = working_copy(spark, data_dir), feed_and_snapshot(spark, data_dir)
-    carriers.index_pool(warehouse, snapshot, MONTH)
-    for arriving in replay(FEED, feed, "seq_num", new_folder(spark, "landing"), WAVES):
-        carriers.triage_arriving_records(warehouse, arriving, MONTH).catch_up()
+    warehouse, tables = working_copy(spark, data_dir), tables_in(spark, data_dir)
+    carriers.index_pool(warehouse, tables.read(SNAPSHOT), MONTH)
+    carriers.triage_arriving_records(warehouse, table_stream(tables, FEED), MONTH).catch_up()
     return warehouse.read(carriers.TRIAGE)

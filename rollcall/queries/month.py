@@ -110,7 +110,7 @@ def feed_overlay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the month's load back out, and return every load's row count before and after."""
-    warehouse = working_copy(spark, data_dir, SNAPSHOT)
+    warehouse = working_copy(spark, data_dir, written=[SNAPSHOT])
     before = warehouse.read(SNAPSHOT).select(*LOAD_KEY, F.lit(1).alias("before"))
     deleted = maintenance.roll_back(warehouse, MONTH, LOAD_BATCH).found
     after = warehouse.read(SNAPSHOT).select(*LOAD_KEY, F.lit(1).alias("after"))
@@ -127,7 +127,7 @@ def snapshot_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_obsolete_marking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make two carriers' pending rows obsolete, and return the table's counts by month, carrier and status."""
-    warehouse = working_copy(spark, data_dir, SNAPSHOT)
+    warehouse = working_copy(spark, data_dir, written=[SNAPSHOT])
     maintenance.mark_obsolete(warehouse, MONTH, ["QORV", "ZELM"])
     return row_counts(warehouse.read(SNAPSHOT), "recon_month", "carrier_name", "processing_status")
 

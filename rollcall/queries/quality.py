@@ -69,3 +69,8 @@ def link_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many source rows refer to nothing, or to something that does not exist."""
     return audits.audit_orphans(tables_in(spark, data_dir))
+
+
+def source_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members lack a current version of each kind of fact or contact, or have several."""
+    return audits.audit_versions(tables_in(spark, data_dir))

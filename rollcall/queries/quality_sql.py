@@ -129,3 +129,20 @@ FROM {table}
         ("enrollment_plan", "plan_enrt", "plan_id, enrt_cd", "plan_catalog"),
     )
 )
+
+SOURCE_VERSION_AUDIT = "UNION ALL".join(
+    f"""
+SELECT '{kind}' AS kind, count(*) AS members, count(*) FILTER (versions = 0) AS without_version,
+       count(*) FILTER (versions > 0 AND unended = 0) AS none_current, count(*) FILTER (unended = 1) AS one_current,
+       count(*) FILTER (unended > 1) AS several_current
+FROM (SELECT count(v.kind) AS versions,
+             count(v.kind) FILTER (v.effective_end_date IS NULL AND v.detail_end_date IS NULL) AS unended
+      FROM person_mbrsh m LEFT JOIN {table} v ON v.person_mbrsh_id = m.person_mbrsh_id AND v.kind = '{kind}'
+      WHERE m.effective_end_date IS NULL GROUP BY m.person_mbrsh_id)
+"""
+    for table, kinds in (
+        ("person_profile", "NAME ATTR EMPLOYMENT ORG RELATION"),
+        ("person_contact", "PHONE EMAIL ADDRESS"),
+    )
+    for kind in kinds.split()
+)

@@ -6,10 +6,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.session import concurrently
 from rollcall.sources.files import PARQUET_OPTIONS, Files, TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
@@ -47,6 +49,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
+def materialize_each(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent results side by side."""
+    return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard what ``materialize`` wrote inside the block when it ends. Also works as a decorator."""

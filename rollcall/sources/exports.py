@@ -1,10 +1,11 @@
-"""Files for other parties, in one folder per carrier. Every format reads back exactly as it was written."""
+"""Files for other parties. Every format reads back exactly as it was written."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.sources.files import PARQUET_OPTIONS
 from rollcall.sources.tables import Table
 
 # In delimited files a null is an empty field, and an empty text is a pair of quotes.
@@ -16,18 +17,26 @@ _DELIMITED = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"parquet": {}, "json": {}, "csv": _DELIMITED}
+_WRITE_OPTIONS = {"parquet": PARQUET_OPTIONS, "json": {}, "csv": _DELIMITED}
 # Spark reads a quoted empty text as null unless the null marker is set to something else, here a non-character.
-_READ_OPTIONS = {**_WRITE_OPTIONS, "csv": {**_DELIMITED, "multiLine": "true", "nullValue": "￿"}}
+_READ_OPTIONS = {**_WRITE_OPTIONS, "csv": {**_DELIMITED, "multiLine": "true", "nullValue": "\uffff"}}
 
 FORMATS = tuple(_WRITE_OPTIONS)
 
 
 def export_by_carrier(table: Table, rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
-    """Write ``carrier=<name>`` folders under a new ``folder``. A large carrier is spread over several files."""
+    """Write ``carrier=<name>`` folders under a new ``folder``. Each task adds a file for each carrier that it has."""
     name = F.when(F.col("carrier_name") == "", "(empty)").otherwise(F.coalesce("carrier_name", F.lit("(none)")))
-    writer = table.shape(rows).withColumn("carrier", name).hint("rebalance", "carrier").write
-    writer.format(file_format).options(**_WRITE_OPTIONS[file_format]).partitionBy("carrier").save(folder)
+    writer = table.shape(rows).withColumn("carrier", name).write.partitionBy("carrier")
+    writer.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(folder)
+
+
+def export_rows(rows: DataFrame, folder: str, file_format: str = "parquet") -> int:
+    """Write rows to a new ``folder``, and return their number."""
+    observation = Observation()
+    writer = rows.observe(observation, F.count("*").alias("rows")).write
+    writer.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(folder)
+    return observation.get["rows"]
 
 
 def read_export(spark: SparkSession, table: Table, folder: str, file_format: str = "parquet") -> DataFrame:

@@ -1,9 +1,9 @@
-"""Updatable tables on plain Parquet.
+"""Write, then publish: how the jobs change Parquet tables without ever leaving one half-written.
 
-Parquet has no UPDATE, and overwriting a folder in place loses it if the job dies halfway. So a job writes the parts
-that it changes to new folders (``stage``), and then adds one small file that says which folders now make up each
-table (``publish``). Until that file exists nobody sees the new rows, and once it does all tables of the job have
-changed together. No stored file is ever altered or removed. One job at a time may write to a warehouse.
+Parquet has no UPDATE, and overwriting a folder in place loses it if the job dies halfway. So a job has Spark write
+the parts that it changes to new folders (``stage``), and then adds one small file that says which folders now make
+up each table (``publish``). Until that file exists nobody sees the new rows, and once it does all tables of the job
+have changed together. No stored file is ever altered or removed. One job at a time may write to a warehouse.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import json
 import re
 from collections.abc import Collection, Iterable, Mapping
 from copy import copy, deepcopy
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 from urllib.parse import quote, unquote
@@ -21,10 +21,11 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.conditions import all_of, any_of
 from rollcall.operators.profiling import few_values
 from rollcall.session import concurrently
 from rollcall.sources.files import PARQUET_OPTIONS, Files
-from rollcall.sources.tables import ParquetFolder, Table
+from rollcall.sources.tables import Catalog, ParquetFolder, Table
 
 # The folder name that Spark gives to a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -57,28 +58,70 @@ class Replace:
     counts: Mapping[str, Column] = field(default_factory=dict)
 
 
+Write = Append | Replace
+
+
 @dataclass(frozen=True)
 class Staged:
     """A write whose files are complete but not yet part of the table."""
 
-    write: Append | Replace
+    write: Write
     folders: Mapping[str, str]
     row_count: int
     counts: Mapping[str, int]
 
     def read(self) -> DataFrame:
+        """The rows that were written."""
         return _read_folders(self.write.rows.sparkSession, self.write.table, list(self.folders.values()))
 
 
+@dataclass
+class _Contents:
+    """Where a table's rows are: in ``folders`` per part, and in an ``attached`` source but for parts ``replaced``."""
+
+    table: Table
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    attached: str | None = None
+    replaced: list[str] = field(default_factory=list)
+
+    def without(self, parts: Parts) -> _Contents:
+        if parts is None:
+            return _Contents(self.table)
+        prefixes = _prefixes(parts)
+        kept = {name: folders for name, folders in self.folders.items() if not name.startswith(prefixes)}
+        return _Contents(self.table, kept, self.attached, sorted({*self.replaced, *prefixes}) if self.attached else [])
+
+    def read(self, spark: SparkSession, parts: Parts) -> DataFrame:
+        table, prefixes = self.table, _prefixes(parts)
+        folders = [folder for name, part in self.folders.items() if name.startswith(prefixes) for folder in part]
+        still_attached = [prefix for prefix in prefixes if not prefix.startswith(tuple(self.replaced))]
+        if not self.attached or not still_attached:
+            return _read_folders(spark, table, folders)
+        rows = _read_folders(spark, table, [self.attached])
+        if parts is not None:
+            rows = rows.where(_in_parts(table, still_attached))
+        if self.replaced:
+            rows = rows.where(~_in_parts(table, self.replaced))
+        return rows.union(_read_folders(spark, table, folders)) if folders else rows
+
+
 def _part_name(values: Iterable[Any]) -> str:
     return "".join(f"{'' if value in (None, _NO_VALUE) else quote(str(value), safe='')}/" for value in values)
 
 
-def _among(names: Iterable[str], parts: Parts) -> list[str]:
+def _prefixes(parts: Parts) -> tuple[str, ...]:
     if parts is None:
-        return list(names)
-    prefixes = tuple(_part_name(part if isinstance(part, tuple) else [part]) for part in parts)
-    return [name for name in names if name.startswith(prefixes)]
+        return ("",)
+    return tuple(_part_name(part if isinstance(part, tuple) else [part]) for part in parts)
+
+
+def _in_parts(table: Table, prefixes: Iterable[str]) -> Column:
+    """Whether a row belongs to one of the parts. The condition is never null, and it reaches the Parquet scan."""
+
+    def has_value(name: str, value: str) -> Column:
+        return F.col(name).eqNullSafe(unquote(value)) if value else F.col(name).isNull() | (F.col(name) == "")
+
+    return any_of(all_of(map(has_value, table.partition_by, prefix.split("/")[:-1])) for prefix in prefixes)
 
 
 def _read_folders(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
@@ -99,97 +142,118 @@ class Warehouse:
         self._files = Files(spark, self.root)
         commits = [name for name in self._files.names(f"{self.root}/_commits") if re.fullmatch(r"\d+\.json", name)]
         self.version = int(commits[-1].removesuffix(".json")) if commits else 0
-        self._state = {"tables": {}, "marks": {}}
-        if commits:
-            self._state = json.loads(self._files.read_text(self._commit_file(self.version)))
+        state = json.loads(self._files.read_text(self._commit_file(self.version))) if commits else {}
+        stored = [_Contents(Table(**contents.pop("table")), **contents) for contents in state.get("tables", [])]
+        self._tables = {contents.table.name: contents for contents in stored}
+        self._marks = state.get("marks", {})
+
+    def tables(self) -> dict[str, Table]:
+        """The tables that were ever written or attached, by name, as they were last declared."""
+        return {name: contents.table for name, contents in sorted(self._tables.items())}
 
     def read(self, table: Table, parts: Parts = None) -> DataFrame:
         """A table, or some of its parts. Later commits do not affect the result."""
-        stored = self._state["tables"].get(table.name, {})
-        return _read_folders(self.spark, table, [folder for name in _among(stored, parts) for folder in stored[name]])
+        return self._contents(table).read(self.spark, parts)
+
+    def folder_counts(self, table: Table) -> dict[tuple[str, ...], int]:
+        """For each written part of a table, how many separate writes it is made of."""
+        parts = self._contents(table).folders
+        return {tuple(map(unquote, name.split("/")[:-1])): len(folders) for name, folders in parts.items()}
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A small value that was published together with data, such as how far a job has come."""
-        return self._state["marks"].get(name, default)
+        return self._marks.get(name, default)
 
-    def stage(self, *writes: Append | Replace) -> list[Staged]:
+    def stage(self, *writes: Write) -> list[Staged]:
         """Write the rows, side by side, without changing any table."""
         return concurrently(self.spark, [partial(self._write, write) for write in writes])
 
     def preview(self, staged: Iterable[Staged]) -> Warehouse:
         """The warehouse as it will read once the staged writes, in the given order, are published."""
         after = copy(self)
-        after._state = deepcopy(self._state)
+        after._tables = deepcopy(self._tables)
         for item in staged:
-            parts = after._state["tables"].setdefault(item.write.table.name, {})
+            contents = after._contents(item.write.table)
             if isinstance(item.write, Replace):
-                for name in _among(parts, item.write.parts):
-                    del parts[name]
+                contents = contents.without(item.write.parts)
             for name, folder in item.folders.items():
-                parts.setdefault(name, []).append(folder)
+                contents.folders.setdefault(name, []).append(folder)
+            after._tables[item.write.table.name] = contents
         return after
 
     def publish(self, staged: Iterable[Staged], marks: Marks | None = None) -> None:
         """Make staged writes and marks take effect at once."""
-        state = self.preview(staged)._state
-        state["marks"].update(marks or {})
-        self._record(state)
+        self._record(self.preview(staged)._tables, {**self._marks, **(marks or {})})
 
-    def commit(self, *writes: Append | Replace, marks: Marks | None = None) -> list[Staged]:
+    def commit(self, *writes: Write, marks: Marks | None = None) -> list[Staged]:
         """Stage and publish."""
         staged = self.stage(*writes)
         self.publish(staged, marks)
         return staged
 
-    def load(self, source: ParquetFolder, *tables: Table) -> None:
-        """Take tables over from a folder. Partitioned ones are copied into parts; others are read where they lie."""
-        copies = self.stage(*(Replace(table, source.read(table)) for table in tables if table.partition_by))
-        state = self.preview(copies)._state
-        for table in tables:
-            if not table.partition_by:
-                location = source.location(table)
-                state["tables"][table.name] = {"": [Files(self.spark, location).absolute(location)]}
-        self._record(state)
+    def load(self, source: Catalog, *tables: Table) -> None:
+        """Copy tables into the warehouse, in place of any of the same name."""
+        self.commit(*(Replace(table, source.read(table)) for table in tables))
+
+    def attach(self, source: ParquetFolder, *tables: Table) -> None:
+        """Take tables over without copying them. Their files are read where they lie, and must stay as they are.
+
+        A part that a job changes is written to the warehouse as usual, and from then on read from there.
+        """
+        files = Files(self.spark, str(source.root))
+        attached = {table.name: _Contents(table, attached=files.absolute(source.location(table))) for table in tables}
+        self._record({**self._tables, **attached}, self._marks)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or never published writes. They can go once no job is running."""
         used = {
             re.sub(r"(/by_\w+=[^/]*)+$", "", folder)
-            for parts in self._state["tables"].values()
-            for folders in parts.values()
+            for contents in self._tables.values()
+            for folders in contents.folders.values()
             for folder in folders
         }
         tables = [f"{self.root}/{name}" for name in self._files.names(self.root) if not name.startswith("_")]
         writes = [self._files.absolute(f"{table}/{name}") for table in tables for name in self._files.names(table)]
         return [folder for folder in writes if folder not in used and re.search(r"/v\d+-[0-9a-f]{12}$", folder)]
 
-    def _write(self, write: Append | Replace) -> Staged:
+    def _contents(self, table: Table) -> _Contents:
+        return replace(self._tables.get(table.name, _Contents(table)), table=table)
+
+    def _write(self, write: Write) -> Staged:
         table = write.table
         folder = self._files.absolute(f"{self.root}/{table.name}/v{self.version + 1}-{uuid4().hex[:12]}")
-        observation = Observation()
-        counters = [F.count_if(condition).alias(name) for name, condition in write.counts.items()]
-        rows = table.shape(write.rows.observe(observation, F.count("*").alias("_all"), *counters))
         # Partitioning by copies keeps the real columns, with their types and their empty texts, inside the files.
-        copies = {f"by_{name}": F.col(name) for name in table.partition_by}
-        rows.withColumns(copies).write.options(**PARQUET_OPTIONS).partitionBy(*copies).parquet(folder)
+        labels = {f"by_{name}": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in table.partition_by}
+        counters = [F.count("*").alias("_all"), *(F.count_if(rule).alias(name) for name, rule in write.counts.items())]
+        observation = Observation()
+        # Every row is copied once more by what follows an observation, so it comes last unless it needs other columns.
+        if write.counts:
+            rows = table.shape(write.rows.observe(observation, *counters)).withColumns(labels)
+        else:
+            rows = table.shape(write.rows).withColumns(labels).observe(observation, *counters)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*labels).parquet(folder)
         counts = dict(observation.get)
         row_count = counts.pop("_all")
-        found = {(): folder} if row_count else {}
-        for label in copies:
+        return Staged(write, self._parts_in(folder, labels) if row_count else {}, row_count, counts)
+
+    def _parts_in(self, folder: str, labels: Iterable[str]) -> dict[str, str]:
+        found = {(): folder}
+        for label in labels:
             found = {
                 (*values, unquote(name.partition("=")[2])): f"{parent}/{name}"
                 for values, parent in found.items()
                 for name in self._files.names(parent)
                 if name.startswith(f"{label}=")
             }
-        return Staged(write, {_part_name(values): path for values, path in found.items()}, row_count, counts)
+        return {_part_name(values): path for values, path in found.items()}
 
-    def _record(self, state: dict) -> None:
+    def _record(self, tables: dict[str, _Contents], marks: dict[str, Any]) -> None:
+        state = {"tables": list(map(asdict, tables.values())), "marks": marks}
         try:
             self._files.create_text(self._commit_file(self.version + 1), json.dumps(state, indent=1))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.root} has moved on from version {self.version}") from error
-        self._state, self.version = state, self.version + 1
+        self._tables, self._marks, self.version = tables, marks, self.version + 1
 
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"

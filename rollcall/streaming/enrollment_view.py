@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.conditions import any_of
-from rollcall.operators.joins import flag_existing, stack
-from rollcall.operators.profiling import few_values
+from rollcall.operators.joins import lookup, stack
 from rollcall.scratch import materialize
 from rollcall.sources.tables import Table, typed
-from rollcall.sources.warehouse import Replace, Staged, Warehouse
-from rollcall.streaming.envelope import APPLICATION, PERSON, PLAN_ENROLLMENT, of_table
-from rollcall.streaming.replicas import decode_for_merge, live_rows, plan_merge, replica_table
+from rollcall.sources.warehouse import Staged, Warehouse
+from rollcall.streaming.envelope import APPLICATION, CAPTURED, PERSON, PLAN_ENROLLMENT, TRUNCATE, of_table
+from rollcall.streaming.keyed import COMMIT_NO, KeyedTable
+from rollcall.streaming.replicas import apply_changes, current_rows, decode_for_replicas, live_rows, replica_of
 from rollcall.streaming.routing import quarantine
 from rollcall.streaming.sink import StreamJob
 
@@ -26,52 +25,74 @@ VIEW_COLUMNS = {
     "birth_date": "date",
     **typed("string", "logical_id application_status"),
 }
-ENROLLMENT_VIEW = Table("enrollment_view", {**VIEW_COLUMNS, "bucket": "int"}, partition_by=["bucket"])
-
-# Stages the changes to one derived table, given the enrollments that a batch affects.
-Refresh = Callable[[Warehouse, DataFrame], list[Staged]]
-
-
-def _affected_enrollments(replicas: Warehouse, batch: DataFrame, everything: bool) -> DataFrame:
-    enrollments = replicas.read(replica_table(PLAN_ENROLLMENT)).drop("lsn", "msg_seq")
-    enrollments = enrollments.withColumnsRenamed({"id": "plan_enrt_id", "status": "enrollment_status"})
-    if not everything:
-        references = {"plan_enrt_id": PLAN_ENROLLMENT, "person_id": PERSON, "appln_id": APPLICATION}
-        flagged = enrollments
-        for key, table in references.items():
-            changed = batch.where(of_table(table)).select(F.col("id").alias(key))
-            flagged = flag_existing(flagged, changed, [key], f"{key}_changed")
-        enrollments = flagged.where(any_of(F.col(f"{key}_changed") for key in references)).select(enrollments.columns)
-    people = live_rows(replicas, PERSON).select(F.col("id").alias("person_id"), *PERSON.fields)
-    applications = live_rows(replicas, APPLICATION).select(
-        F.col("id").alias("appln_id"), "logical_id", F.col("status").alias("application_status")
+
+
+class Follower(Protocol):
+    """Something that is derived from the joined enrollments, and keeps what it knows of each in a ``keyed`` table."""
+
+    keyed: KeyedTable
+
+    def stage(self, warehouse: Warehouse, affected: DataFrame) -> list[Staged]:
+        """Stage the changes that follow from the enrollments that a batch affects."""
+
+
+class EnrollmentView:
+    """One row per live enrollment. One whose person or application is missing stays, with nulls."""
+
+    keyed = KeyedTable(
+        Table("enrollment_view", {**VIEW_COLUMNS, "live": "boolean", COMMIT_NO: "bigint"}), ["plan_enrt_id"]
+    )
+
+    def stage(self, warehouse: Warehouse, affected: DataFrame) -> list[Staged]:
+        return warehouse.stage(self.keyed.upsert(warehouse, affected))
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The view as it now stands."""
+        return self.keyed.read(warehouse).where("live").select(*VIEW_COLUMNS)
+
+
+def _affected_ids(before: Warehouse, batch: DataFrame) -> DataFrame:
+    """The enrollments that a batch changes, and those that have ever referred to a person or application in it."""
+    stored = before.read(replica_of(PLAN_ENROLLMENT).table)
+    referring = [
+        lookup(stored, batch.where(of_table(table)).select(F.col("id").alias(key)).distinct(), [key], "semi")
+        for key, table in (("person_id", PERSON), ("appln_id", APPLICATION))
+    ]
+    return stack(rows.select("id") for rows in (batch.where(of_table(PLAN_ENROLLMENT)), *referring))
+
+
+def _joined(replicas: Warehouse, ids: DataFrame | None) -> DataFrame:
+    """The enrollments with these ids, or all, as they stand. Only their own people and applications are looked up."""
+    renamed = {"id": "plan_enrt_id", "status": "enrollment_status"}
+    enrollments = current_rows(replicas, PLAN_ENROLLMENT, ids).drop("lsn", "msg_seq").withColumnsRenamed(renamed)
+    person_ids = application_ids = None
+    if ids is not None:
+        enrollments = materialize(enrollments)
+        person_ids, application_ids = (enrollments.select(F.col(key).alias("id")) for key in ("person_id", "appln_id"))
+    people = live_rows(replicas, PERSON, person_ids).select(
+        F.col("id").alias("person_id"), *PERSON.fields, F.lit(True).alias("has_person")
     )
-    return (
-        enrollments.join(applications, "appln_id", "left")
-        .join(people.withColumn("has_person", F.lit(True)), "person_id", "left")
-        .fillna(False, ["has_person"])
+    applications = live_rows(replicas, APPLICATION, application_ids).select(
+        F.col("id").alias("appln_id"), "logical_id", F.col("status").alias("application_status")
     )
+    joined = lookup(lookup(enrollments, applications, ["appln_id"]), people, ["person_id"])
+    return joined.fillna(False, ["has_person"])
 
 
-def follow_enrollments(warehouse: Warehouse, messages: DataFrame, *refreshes: Refresh) -> StreamJob:
-    """Keep the replicas current, and with them the tables that ``refreshes`` derive from the joined enrollments.
+def follow_enrollments(warehouse: Warehouse, messages: DataFrame, *followers: Follower) -> StreamJob:
+    """Keep the replicas current, and with them the tables that ``followers`` derive from the joined enrollments.
 
-    Each refresh gets the enrollments that changed or whose person or application did, or all of them after a
+    Each follower gets the enrollments that changed or whose person or application did, or all of them after a
     truncate, as they now stand. Those that are gone come with ``live`` false.
     """
 
     def stage(batch: DataFrame) -> list[Staged]:
-        merge = plan_merge(warehouse, batch)
-        staged = warehouse.stage(*merge.writes, quarantine(batch, "enrollments"))
-        affected = materialize(_affected_enrollments(warehouse.preview(staged), batch, merge.truncated))
-        return staged + [item for refresh in refreshes for item in refresh(warehouse, affected)]
-
-    return StreamJob("enrollments", warehouse, decode_for_merge(messages), stage)
-
+        upserts = [apply_changes(warehouse, batch, table) for table in CAPTURED]
+        staged = warehouse.stage(*upserts, quarantine(batch, "enrollments"))
+        truncates = not batch.where(F.col("op") == TRUNCATE).isEmpty()
+        ids = None if truncates else materialize(_affected_ids(warehouse, batch))
+        affected = _joined(warehouse.preview(staged), ids)
+        return staged + [item for follower in followers for item in follower.stage(warehouse, affected)]
 
-def refresh_view(warehouse: Warehouse, affected: DataFrame) -> list[Staged]:
-    """Replace the affected enrollments in the view. One whose person or application is missing stays, with nulls."""
-    buckets = few_values(affected, "bucket")
-    others = warehouse.read(ENROLLMENT_VIEW, buckets).join(affected, "plan_enrt_id", "anti")
-    rows = stack([others, ENROLLMENT_VIEW.shape(affected.where("live"))])
-    return warehouse.stage(Replace(ENROLLMENT_VIEW, rows.hint("rebalance", "bucket"), buckets))
+    keyed = [*map(replica_of, CAPTURED), *(follower.keyed for follower in followers)]
+    return StreamJob("enrollments", warehouse, decode_for_replicas(messages), stage, keyed)

@@ -7,7 +7,7 @@ one *change*, and the one that arrived first counts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,9 @@ CHANGE_KEY = ("table_name", "id", "lsn")
 
 TOMBSTONE, MALFORMED, EXCLUDED, INVALID, ACCEPTED = "TOMBSTONE", "MALFORMED", "EXCLUDED", "INVALID", "ACCEPTED"
 
+# The columns that replicas and histories store beside a captured table's own fields.
+_RESERVED_NAMES = frozenset("id lsn msg_seq live op from_lsn to_lsn ended_by commit_no".split())
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
@@ -34,6 +37,10 @@ class CapturedTable:
     fields: Mapping[str, str]
     schema: str = "public"
 
+    def __post_init__(self) -> None:
+        if clashing := _RESERVED_NAMES.intersection(self.fields):
+            raise ValueError(f"{self.name} cannot have fields named {', '.join(sorted(clashing))}")
+
     @property
     def columns(self) -> dict[str, str]:
         return {"id": "bigint", **self.fields}
@@ -60,9 +67,15 @@ CAPTURED = (PERSON, APPLICATION, PLAN_ENROLLMENT)
 
 
 def of_table(table: CapturedTable) -> Column:
+    """Whether a decoded row is a delivery of this table."""
     return F.col("table_name") == table.name
 
 
+def per_table(tables: Sequence[CapturedTable], value: Callable[[CapturedTable], Column]) -> Column:
+    """For each delivery, the value that is defined for its own table."""
+    return F.coalesce(*(F.when(of_table(table), value(table)) for table in tables))
+
+
 def _once(value: Column) -> Column:
     """A costly value as a generator. From a projection, Spark would copy it into every filter that uses it."""
     return F.explode(F.array(value))
@@ -110,12 +123,11 @@ def decode(messages: DataFrame, tables: Sequence[CapturedTable] = CAPTURED) -> D
         "id": F.when(op == DELETE, F.col("_sent.before.id")).when(op != TRUNCATE, F.col("_sent.after.id")),
         "ts_ms": F.col("_sent.ts_ms"),
     }
-    captured = any_of((source["schema"] == table.schema) & (source["table"] == table.name) for table in tables)
     valid = op.isin(*OPS) & header["lsn"].isNotNull() & (header["id"].isNotNull() | (op == TRUNCATE))
     dispositions = {
         TOMBSTONE: F.col("msg_value").isNull(),
         MALFORMED: F.col("_sent").isNull(),
-        EXCLUDED: ~holds(captured),
+        EXCLUDED: ~is_captured(source["schema"], source["table"], tables),
         INVALID: ~holds(valid),
         ACCEPTED: F.lit(True),
     }
@@ -129,11 +141,29 @@ def decode(messages: DataFrame, tables: Sequence[CapturedTable] = CAPTURED) -> D
     )
 
 
+def headers(messages: DataFrame) -> DataFrame:
+    """The source_schema, source_table, op and lsn of every whole message, whether or not its table is captured."""
+    source = F.col("_sent.source")
+    whole = _parse(messages, ()).where(F.col("_sent").isNotNull())
+    return whole.select(
+        source["schema"].alias("source_schema"), source["table"].alias("source_table"), "_sent.op", "_sent.source.lsn"
+    )
+
+
+def is_captured(schema: Column, name: Column, tables: Sequence[CapturedTable]) -> Column:
+    """Whether a source schema and table name are exactly those of one of ``tables``; never null."""
+    return holds(any_of((schema == table.schema) & (name == table.name) for table in tables))
+
+
+def fields_sent(side: str) -> Column:
+    """The names of all fields in a message's ``before`` or ``after`` row, declared or not; null if it has none."""
+    return F.json_object_keys(F.get_json_object("msg_value", f"$.{side}"))
+
+
 def has_full_before(table: CapturedTable) -> Column:
     """Whether a delivery's before image has every field of its table, if only as null."""
     without_nulls = all_of(table.image("before")[name].isNotNull() for name in table.columns)
-    named = F.json_object_keys(F.get_json_object("msg_value", "$.before"))
-    names_all = F.size(F.array_except(F.lit(list(table.columns)), named)) == 0
+    names_all = F.size(F.array_except(F.lit(list(table.columns)), fields_sent("before"))) == 0
     return holds(table.image("before").isNotNull() & (without_nulls | names_all))
 
 

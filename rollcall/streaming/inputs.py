@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import from_epoch_millis
 from rollcall.model import CHANGE_LOG
 from rollcall.sources.files import PARQUET_OPTIONS
-from rollcall.sources.tables import Table
+from rollcall.sources.tables import ParquetFolder, Table
 
+# A backlog is worked off in batches of this size, so that a failure never costs more than one of them.
+BATCH_BOUND = {"maxBytesPerTrigger": str(64 << 30)}
 
-def folder_stream(spark: SparkSession, table: Table, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """The rows of Parquet files as they land in a folder. ``maxBytesPerTrigger`` in ``options`` bounds a batch."""
-    return spark.readStream.schema(table.ddl).options(**(options or {})).parquet(folder)
+
+def folder_stream(
+    spark: SparkSession, table: Table, folder: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The rows of Parquet files as they land in a folder. ``options`` replace the default bound on a batch."""
+    return spark.readStream.schema(table.ddl).options(**(options or BATCH_BOUND)).parquet(folder)
+
+
+def table_stream(tables: ParquetFolder, table: Table, options: Mapping[str, str] | None = None) -> DataFrame:
+    """A stored table as a stream: the files that it has now, and then any that are added to it."""
+    # A stream is read from a folder or from a pattern. The pattern also serves a table that is a single file.
+    parent, _, name = tables.location(table).rpartition("/")
+    return folder_stream(tables.spark, table, f"{parent}/{{{name}}}", options)
 
 
 def kafka_messages(

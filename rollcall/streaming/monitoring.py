@@ -22,7 +22,7 @@ from rollcall.streaming.envelope import (
     deliveries,
     first_deliveries,
     has_full_before,
-    of_table,
+    per_table,
 )
 from rollcall.streaming.sink import StreamJob
 
@@ -69,10 +69,9 @@ def column_changes(messages: DataFrame, tables: Sequence[CapturedTable] = CAPTUR
         old, new = table.image("before"), table.image("after")
         changed = [F.when(~old[n].eqNullSafe(new[n]), finding(F.lit(n), old[n], new[n])) for n in table.columns]
         unknown = F.array(finding(*[F.lit(None)] * 3))
-        found = F.when(has_full_before(table), F.array_compact(F.array(*changed))).otherwise(unknown)
-        return F.when(of_table(table), found)
+        return F.when(has_full_before(table), F.array_compact(F.array(*changed))).otherwise(unknown)
 
-    findings = F.when(F.col("op") == UPDATE, F.coalesce(*map(differences, tables)))
+    findings = F.when(F.col("op") == UPDATE, per_table(tables, differences))
     return first_deliveries(deliveries(messages, tables).withColumn("findings", findings), F.inline("findings"))
 
 

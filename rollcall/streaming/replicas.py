@@ -1,123 +1,67 @@
 """Replicas of the captured tables, in which the change with the highest log position wins whenever it arrives.
 
-A replica is stored in buckets by a hash of the id, and a merge rewrites only the buckets that it has changes for.
-A deleted row stays as a marker and each table's truncates are kept, so that a late update cannot revive a row.
+A deleted row stays as a marker, and the latest truncate as a marker without an id, so that a late update cannot
+revive a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.conditions import all_present
-from rollcall.functions.dates import day_of
-from rollcall.operators.joins import stack
-from rollcall.operators.profiling import row_counts
-from rollcall.scratch import materialize, scratch_scope
+from rollcall.functions.conditions import all_present, holds
 from rollcall.sources.tables import Table, typed
-from rollcall.sources.warehouse import Append, Replace, Staged, Warehouse
-from rollcall.streaming.envelope import CAPTURED, DELETE, TRUNCATE, CapturedTable, deliveries, of_table
+from rollcall.sources.warehouse import Append, Staged, Warehouse
+from rollcall.streaming.envelope import CAPTURED, DELETE, TRUNCATE, CapturedTable, of_table
+from rollcall.streaming.keyed import KeyedTable
 from rollcall.streaming.routing import decode_keeping_broken, quarantine
 from rollcall.streaming.sink import StreamJob
 
-DEFAULT_BUCKETS = 4
-
-TRUNCATES = Table("replica_truncate", {"table_name": "string", "lsn": "bigint"})
-MERGE_LOG = Table(
-    "replica_merge_log",
-    {"table_name": "string", "week_start": "date", **typed("bigint", "deliveries inserted updated deleted live_rows")},
-)
-
-
-def set_buckets(warehouse: Warehouse, buckets: int) -> None:
-    """Choose the number of buckets for all keyed tables, before the first merge. Aim at a few gigabytes in each."""
-    if warehouse.mark("buckets", buckets) != buckets:
-        raise ValueError(f"this warehouse already uses {warehouse.mark('buckets')} buckets")
-    if warehouse.mark("buckets") is None:
-        warehouse.publish([], {"buckets": buckets})
-
-
-def bucket_of(warehouse: Warehouse, row_id: str = "id") -> Column:
-    """The bucket of an id. The first use fixes the number of buckets, if ``set_buckets`` has not."""
-    set_buckets(warehouse, warehouse.mark("buckets", DEFAULT_BUCKETS))
-    return F.pmod(F.xxhash64(row_id), warehouse.mark("buckets")).cast("int")
-
-
-def replica_table(table: CapturedTable) -> Table:
-    state = {**typed("bigint", "lsn msg_seq"), "live": "boolean", "bucket": "int"}
-    return Table(f"replica_{table.name}", {**table.columns, **state}, partition_by=["bucket"])
-
-
-def live_rows(warehouse: Warehouse, table: CapturedTable, buckets: Iterable[int] | None = None) -> DataFrame:
-    """A replica's current rows, each with the log position of its last change."""
-    return warehouse.read(replica_table(table), buckets).where("live").select("id", "lsn", *table.fields)
-
-
-@dataclass(frozen=True)
-class Merge:
-    """The writes that merge a set of deliveries, the deliveries per table, and whether a newer truncate was one."""
-
-    writes: list[Append | Replace]
-    deliveries: dict[CapturedTable, int]
-    truncated: bool
-
-
-def plan_merge(warehouse: Warehouse, decoded: DataFrame, tables: Sequence[CapturedTable] = CAPTURED) -> Merge:
-    """Work out which buckets the deliveries among ``decoded`` touch, and how those are to be rewritten."""
-    truncate = F.when(F.col("op") == TRUNCATE, F.col("lsn"))
-    bucket = F.when(all_present("id"), bucket_of(warehouse))
-    known = warehouse.read(TRUNCATES).withColumnRenamed("lsn", "known")
-    summary = (
-        stack([decoded.select("table_name", "op", truncate.alias("sent"), bucket.alias("bucket")), known])
-        .groupBy("table_name")
-        .agg(F.count("op"), F.collect_set("bucket"), F.max("known"), F.greatest(F.max("sent"), F.max("known")))
-    )
-    by_name = {name: rest for name, *rest in summary.collect()}
-    writes, counts, new_truncates = [], {}, []
-    for table in tables:
-        count, buckets, cut_before, cut = by_name.get(table.name, (0, [], None, None))
-        if count:
-            counts[table] = count
-            writes.append(_merged(warehouse, table, decoded, buckets if cut == cut_before else None, cut))
-        if cut != cut_before:
-            new_truncates.append((table.name, cut))
-    if new_truncates:
-        writes.append(Append(TRUNCATES, TRUNCATES.literal(warehouse.spark, new_truncates)))
-    return Merge(writes, counts, bool(new_truncates))
-
-
-def _merged(
-    warehouse: Warehouse, table: CapturedTable, decoded: DataFrame, buckets: list[int] | None, cut: int | None
-) -> Replace:
-    replica, live, lsn = replica_table(table), F.col("live"), F.col("lsn")
-    survives = F.lit(True) if cut is None else lsn >= cut
-    # Markers from before a truncate are no longer needed, since the truncate itself turns late changes away.
-    stored = warehouse.read(replica, buckets).where(live | survives).withColumn("lsn_before", F.when(live, lsn))
-    changes = decoded.where(of_table(table) & all_present("id")).select(
-        "id",
-        "lsn",
-        "msg_seq",
-        (F.col("op") != DELETE).alias("live"),
-        *(table.image("after")[name].alias(name) for name in table.fields),
-    )
-    latest = F.max_by(F.struct("lsn", "msg_seq", "live", *table.fields), F.struct(lsn, F.bitwise_not("msg_seq")))
-    rows = (
-        stack([stored, changes])
-        .groupBy("id")
-        .agg(latest.alias("latest"), F.max("lsn_before").alias("lsn_before"))
-        .select("id", "lsn_before", "latest.*", bucket_of(warehouse).alias("bucket"))
-        .withColumn("live", live & survives)
-        .withColumns({name: F.when(live, F.col(name)) for name in table.fields})
-    )
-    was_live = all_present("lsn_before")
-    counts = {"inserted": live & ~was_live, "updated": live & (lsn != F.col("lsn_before")), "deleted": ~live & was_live}
-    return Replace(replica, rows.hint("rebalance", "bucket"), buckets, counts)
-
-
-def decode_for_merge(messages: DataFrame, tables: Sequence[CapturedTable] = CAPTURED) -> DataFrame:
+
+def replica_of(table: CapturedTable) -> KeyedTable:
+    """The stored replica: each id's winning change, and whether that left the row ``live``."""
+    columns = {**table.columns, **typed("bigint", "lsn msg_seq"), "live": "boolean"}
+    return KeyedTable(Table(f"replica_{table.name}", columns), ["id"], version="lsn", arrival=["msg_seq"])
+
+
+def as_replica_rows(decoded: DataFrame, table: CapturedTable) -> DataFrame:
+    """A table's deliveries in the form in which its replica stores them."""
+    live = ~F.col("op").isin(DELETE, TRUNCATE)
+    fields = [F.when(live, table.image("after")[name]).alias(name) for name in table.fields]
+    return decoded.where(of_table(table)).select("id", *fields, "lsn", "msg_seq", live.alias("live"))
+
+
+def last_truncate(warehouse: Warehouse, table: CapturedTable) -> DataFrame:
+    """One row with the log position of the latest truncate that the replica has seen, or null."""
+    return replica_of(table).stored(warehouse).where(F.col("id").isNull()).select(F.max("lsn"))
+
+
+def outlives(truncate: Column) -> Column:
+    """Whether a replica row is no marker and is not from before the ``truncate``, a log position or null."""
+    return F.col("live") & ~holds(F.col("lsn") < truncate)
+
+
+def current_rows(warehouse: Warehouse, table: CapturedTable, ids: DataFrame | None = None) -> DataFrame:
+    """The state of every known id, or of the given ones. ``live`` is false if the row was deleted or truncated."""
+    rows = replica_of(table).read(warehouse, ids).where(all_present("id"))
+    return rows.withColumn("live", outlives(last_truncate(warehouse, table).scalar()))
+
+
+def live_rows(warehouse: Warehouse, table: CapturedTable, ids: DataFrame | None = None) -> DataFrame:
+    """The rows that the captured table now holds, each with the log position of its last change."""
+    return current_rows(warehouse, table, ids).where("live").select("id", "lsn", *table.fields)
+
+
+def apply_changes(warehouse: Warehouse, decoded: DataFrame, table: CapturedTable) -> Append:
+    """The write that applies a table's deliveries. It reads nothing stored, and a repeat changes no row."""
+    replica = replica_of(table)
+    return replica.upsert(warehouse, replica.newest(as_replica_rows(decoded, table)))
+
+
+def decode_for_replicas(messages: DataFrame, tables: Sequence[CapturedTable] = CAPTURED) -> DataFrame:
+    """Decoded messages without the before images, which a replica has no use for."""
     return decode_keeping_broken(messages, tables).drop(*(f"{table.name}_before" for table in tables))
 
 
@@ -125,29 +69,8 @@ def replicate(warehouse: Warehouse, messages: DataFrame, tables: Sequence[Captur
     """Keep the replicas current from a stream of messages, and quarantine the broken ones."""
 
     def stage(batch: DataFrame) -> list[Staged]:
-        return warehouse.stage(*plan_merge(warehouse, batch, tables).writes, quarantine(batch, "replicas"))
-
-    return StreamJob("replicas", warehouse, decode_for_merge(messages, tables), stage)
-
-
-@scratch_scope()
-def merge_weekly(warehouse: Warehouse, messages: DataFrame, tables: Sequence[CapturedTable] = CAPTURED) -> None:
-    """Merge stored messages into the replicas by their week of arrival, Monday to Sunday, and log each merge.
-
-    A week that was merged before is passed over unless it has gained deliveries since.
-    """
-    monday = F.trunc(day_of("arrived_at"), "week").cast("string").alias("week")
-    images = [table.image("after") for table in tables]
-    delivered = materialize(deliveries(messages, tables).select(monday, "msg_seq", "table_name", "op", "lsn", "id", *images))
-    sizes = {table: live_rows(warehouse, table).count() for table in tables}
-    for week, count in sorted(row_counts(delivered, "week").collect()):
-        if count <= warehouse.mark(f"merged/{week}", 0):
-            continue
-        merge = plan_merge(warehouse, delivered.where(F.col("week") == week), tables)
-        staged, entries = warehouse.stage(*merge.writes), []
-        for (table, delivery_count), written in zip(merge.deliveries.items(), staged, strict=False):
-            inserted, updated, deleted = (written.counts[name] for name in ("inserted", "updated", "deleted"))
-            sizes[table] += inserted - deleted
-            entries.append((table.name, week, delivery_count, inserted, updated, deleted, sizes[table]))
-        staged += warehouse.stage(Append(MERGE_LOG, MERGE_LOG.literal(warehouse.spark, entries)))
-        warehouse.publish(staged, {f"merged/{week}": count})
+        upserts = [apply_changes(warehouse, batch, table) for table in tables]
+        return warehouse.stage(*upserts, quarantine(batch, "replicas"))
+
+    keyed = [replica_of(table) for table in tables]
+    return StreamJob("replicas", warehouse, decode_for_replicas(messages, tables), stage, keyed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.scratch import materialize, scratch_scope
 from rollcall.sources.warehouse import Staged, Warehouse
+from rollcall.streaming.keyed import UPSERTS_PER_COMPACTION, KeyedTable, compact_keyed
 
 
 @dataclass(frozen=True)
@@ -17,13 +18,16 @@ class StreamJob:
     """A stream, and the function that stages each of its batches.
 
     A batch's writes are published together with its number. If the job dies after that commit but before Spark has
-    saved its own progress, the batch comes again, is recognized by its number, and changes nothing.
+    saved its own progress, the batch comes again, is recognized by its number, and changes nothing. The
+    ``keyed`` tables that the job upserts are compacted between batches, once every ``compact_after`` upserts.
     """
 
     name: str
     warehouse: Warehouse
     rows: DataFrame
     stage: Callable[[DataFrame], list[Staged]]
+    keyed: Sequence[KeyedTable] = ()
+    compact_after: int = UPSERTS_PER_COMPACTION
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Run a batch ``every`` interval, or else end once the input is used up."""
@@ -37,8 +41,10 @@ class StreamJob:
 
     @scratch_scope()
     def apply(self, batch: DataFrame, number: int) -> None:
+        """Store one batch, unless it was stored before."""
         # The stored batch can be read many times, and by the ordinary session, which adapts its plans to skew.
         rows = materialize(batch, self.warehouse.spark)
         progress = f"stream/{self.name}"
         if number > self.warehouse.mark(progress, -1):
             self.warehouse.publish(self.stage(rows), {progress: number})
+        compact_keyed(self.warehouse, self.keyed, self.compact_after)

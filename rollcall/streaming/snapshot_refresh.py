@@ -11,7 +11,7 @@ date, and from then on by a link table.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from rollcall.functions.stamps import update_stamp
 from rollcall.functions.text import clip, exact_key, folded, unless_blank
 from rollcall.jobs.sequences import next_seq_num
 from rollcall.model import SNAPSHOT, SNAPSHOT_WIDTHS, SnapshotStatus
-from rollcall.operators.joins import lookup, stack
+from rollcall.operators.joins import flag_existing, lookup, stack
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.ranking import first_per_key
 from rollcall.operators.updates import update_by_key
@@ -31,17 +31,13 @@ from rollcall.plans.month_snapshot import new_row_values
 from rollcall.plans.states import lacks_status
 from rollcall.run import LOOKBACK_YEARS, Run
 from rollcall.scratch import materialize
+from rollcall.session import concurrently
 from rollcall.sources.tables import Table, typed
-from rollcall.sources.warehouse import Append, Replace, Staged, Warehouse
+from rollcall.sources.warehouse import Append, Replace, Staged, Warehouse, parts_of
+from rollcall.streaming.keyed import COMMIT_NO, KeyedTable
 
 JOB = "rollcall.snapshot_refresh"
 
-ENROLLMENT_LINKS = Table(
-    "snapshot_enrollment_link",
-    {"recon_month": "string", **typed("bigint", "plan_enrt_id seq_num")},
-    partition_by=["recon_month"],
-)
-
 # Any two of these identify a person within an application, so that one of them may have been corrected since.
 _PERSON_TRAITS = ("mbr_ssn_num", "birth_dt", "first_na")
 # How much of the coverage a stored row shares, best first. A row that shares none only lends its member's details.
@@ -67,79 +63,101 @@ def _current_values() -> dict[str, Column]:
     }
 
 
-def _by_traits(rows: DataFrame, row_id: str) -> DataFrame:
-    def key(names: tuple[str, ...]) -> Column:
-        values = [unless_blank(folded(F.col(name).cast("string"))) for name in names]
-        return exact_key(F.lit(" ".join(names)), "appln_id", *values)
-
+def _by_traits(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per row and ``key`` by which it can be recognized, with the ``distance`` that sharing it means."""
+    traits = {name: unless_blank(folded(F.col(name).cast("string"))) for name in _PERSON_TRAITS + _COVERAGE_TRAITS[0]}
+    ways = product(enumerate(_COVERAGE_TRAITS), combinations(_PERSON_TRAITS, 2))
     keys = [
-        F.struct(F.lit(distance).alias("distance"), key(person + coverage).alias("key"))
-        for distance, coverage in enumerate(_COVERAGE_TRAITS)
-        for person in combinations(_PERSON_TRAITS, 2)
+        F.struct(F.lit(distance).alias("distance"), exact_key(F.lit(way), "appln_id", *person, *coverage).alias("key"))
+        for way, ((distance, coverage), person) in enumerate(ways)
     ]
-    return rows.select(row_id, F.inline(F.array(*keys))).where(all_present("key"))
+    return rows.withColumns(traits).select(*columns, F.inline(F.array(*keys))).where(all_present("key"))
 
 
-def _base_rows(wanted: DataFrame, snapshot: DataFrame, links: DataFrame) -> DataFrame:
-    """The seq_num of the row that each enrollment starts from, and whether it ``owns`` or only borrows from it."""
-    newcomers = wanted.join(links, "plan_enrt_id", "anti").where("belongs")
-    nearby = lookup(snapshot, newcomers.select("appln_id").distinct(), ["appln_id"], "semi")
-    offers = _by_traits(nearby.where(lacks_status(SnapshotStatus.OBSOLETE)), "seq_num").drop("distance")
-    offers = offers.join(links.select("seq_num", F.lit(True).alias("taken")), "seq_num", "left")
-    offers = first_per_key(offers, ["key"], [F.asc_nulls_first("taken"), F.desc("seq_num")])
-    found = lookup(_by_traits(newcomers, "plan_enrt_id"), offers, ["key"], "inner")
-    closest = materialize(first_per_key(found, ["plan_enrt_id"], ["distance", "taken", F.desc("seq_num")]))
-    adoptable = closest.where(F.col("taken").isNull() & (F.col("distance") < _COVERAGE_TRAITS.index(())))
-    adopted = first_per_key(adoptable, ["seq_num"], ["distance", "plan_enrt_id"])
-    owned = stack(rows.select("plan_enrt_id", "seq_num", F.lit(True).alias("owns")) for rows in (links, adopted))
-    borrowed = closest.join(adopted, "plan_enrt_id", "anti")
-    return owned.unionByName(borrowed.select("plan_enrt_id", "seq_num", F.lit(False).alias("owns")))
+def _closest_rows(newcomers: DataFrame, snapshot: DataFrame, links: DataFrame) -> DataFrame:
+    """For each enrollment without a link, the row in force that is most like it, one not yet ``taken`` if possible."""
+    in_force = snapshot.where(lacks_status(SnapshotStatus.OBSOLETE))
+    nearby = lookup(in_force, newcomers.select("appln_id").distinct(), ["appln_id"], "semi")
+    offers = _by_traits(flag_existing(nearby, links, ["seq_num"], "taken"), "seq_num", "taken").drop("distance")
+    offers = first_per_key(offers, ["key"], ["taken", F.desc("seq_num")])
+    found = lookup(_by_traits(newcomers, "plan_enrt_id"), offers.hint("merge"), ["key"], "inner")
+    return first_per_key(found.drop("key"), ["plan_enrt_id"], ["distance", "taken", F.desc("seq_num")])
 
 
 @dataclass(frozen=True)
 class RefreshSnapshot:
-    """A refresh for ``follow_enrollments`` that maintains the run's month. New rows get the run's batch id."""
+    """A follower for ``follow_enrollments`` that maintains the run's month. New rows get the run's batch id."""
 
     run: Run
     years: int = LOOKBACK_YEARS
 
-    def __call__(self, warehouse: Warehouse, affected: DataFrame) -> list[Staged]:
-        month, values = [self.run.month.key], _current_values()
-        snapshot, links = warehouse.read(SNAPSHOT, month), warehouse.read(ENROLLMENT_LINKS, month)
+    @property
+    def keyed(self) -> KeyedTable:
+        """The links: the seq_num of the row that last stood for each enrollment in the month."""
+        columns = typed("bigint", f"plan_enrt_id seq_num {COMMIT_NO}")
+        return KeyedTable(Table(f"snapshot_enrollment_link_{self.run.month.key}", columns), ["plan_enrt_id"])
+
+    def stage(self, warehouse: Warehouse, affected: DataFrame) -> list[Staged]:
+        """Supersede the rows that are out of date, add current ones, and link each enrollment to its row."""
+        snapshot = warehouse.read(SNAPSHOT, [self.run.month.key])
+        decided, first_seq_num = concurrently(
+            warehouse.spark,
+            [lambda: self._decide(warehouse, affected, snapshot), lambda: next_seq_num(warehouse, SNAPSHOT)],
+        )
+
+        def supersede() -> list[Staged]:
+            outdated = decided.where("in_force AND NOT stays")
+            parts, stamp = parts_of(SNAPSHOT, outdated.select("base.*")), update_stamp(JOB, self.run.started_at)
+            changes = outdated.select("seq_num", F.lit(SnapshotStatus.OBSOLETE).alias("processing_status"))
+            rows = update_by_key(warehouse.read(SNAPSHOT, parts), changes, ["seq_num"], stamp=stamp)
+            return warehouse.stage(Replace(SNAPSHOT, rows, parts))
+
+        def add() -> list[Staged]:
+            added = self._new_rows(decided.where("belongs AND NOT stays"), snapshot)
+            added = number_rows(added, ["plan_enrt_id"], "seq_num", first_seq_num)
+            links = stack(rows.select("plan_enrt_id", "seq_num") for rows in (decided.where("stays"), added))
+            return warehouse.stage(Append(SNAPSHOT, added), self.keyed.upsert(warehouse, links))
+
+        superseded, added = concurrently(warehouse.spark, [supersede, add])
+        return superseded + added
+
+    def _decide(self, warehouse: Warehouse, affected: DataFrame, snapshot: DataFrame) -> DataFrame:
+        """Each enrollment's current values and its ``base`` row, with three verdicts.
+
+        They are whether it ``belongs`` in the snapshot, whether its row is ``in_force``, and whether that ``stays``.
+        """
+        values = _current_values()
         belongs = (
             F.col("live")
             & F.col("has_person")
             & F.col("enrollment_status").isin(*ACTIVE_STATUSES, *HISTORICAL_STATUSES)
             & within_lookback("cov_end_dt", self.run.recon_date, self.years)
         )
-        wanted = affected.select(
-            "plan_enrt_id", holds(belongs).alias("belongs"), *(value.alias(name) for name, value in values.items())
-        )
+        columns = [holds(belongs).alias("belongs"), *(value.alias(name) for name, value in values.items())]
+        wanted = materialize(affected.select("plan_enrt_id", *columns))
 
-        base, in_force = F.col("base"), F.col("in_force")
+        base = F.col("base")
         up_to_date = all_of(F.col(name).eqNullSafe(base[name]) for name in values)
         is_obsolete = base.isNull() | base["processing_status"].eqNullSafe(SnapshotStatus.OBSOLETE)
-        decided = materialize(
-            wanted.join(_base_rows(wanted, snapshot, links), "plan_enrt_id", "left")
+        return materialize(
+            wanted.join(self._base_rows(warehouse, wanted, snapshot), "plan_enrt_id", "left")
             .join(snapshot.select("seq_num", F.struct("*").alias("base")), "seq_num", "left")
             .withColumn("logical_id", F.coalesce("logical_id", base["logical_id"]))
             .withColumn("in_force", holds(F.col("owns")) & ~is_obsolete)
-            .withColumn("stays", F.col("belongs") & in_force & up_to_date)
+            .withColumn("stays", F.col("belongs") & F.col("in_force") & up_to_date)
         )
 
-        superseded = decided.where(in_force & ~F.col("stays")).select(
-            "seq_num", F.lit(SnapshotStatus.OBSOLETE).alias("processing_status")
-        )
-        stored = update_by_key(snapshot, superseded, ["seq_num"], stamp=update_stamp(JOB, self.run.started_at))
-        added = self._new_rows(decided.where("belongs AND NOT stays"), snapshot)
-        added = number_rows(added, ["plan_enrt_id"], "seq_num", next_seq_num(warehouse, SNAPSHOT))
-        relinked = stack(rows.select("plan_enrt_id", "seq_num") for rows in (decided.where("stays"), added))
-        all_links = stack([links.join(relinked, "plan_enrt_id", "anti"), relinked])
-        return warehouse.stage(
-            Replace(SNAPSHOT, stored, month),
-            Append(SNAPSHOT, added),
-            Replace(ENROLLMENT_LINKS, all_links.withColumn("recon_month", F.lit(self.run.month.key)), month),
-        )
+    def _base_rows(self, warehouse: Warehouse, wanted: DataFrame, snapshot: DataFrame) -> DataFrame:
+        """The seq_num of the row that each enrollment starts from, and whether it ``owns`` or only borrows from it."""
+        links = self.keyed.read(warehouse, wanted.select("plan_enrt_id"))
+        newcomers = wanted.join(links, "plan_enrt_id", "anti").where("belongs")
+        # An outdated link names an obsolete row, so all links ever made tell which rows in force are taken.
+        closest = materialize(_closest_rows(newcomers, snapshot, warehouse.read(self.keyed.table)))
+        adoptable = closest.where(~F.col("taken") & (F.col("distance") < _COVERAGE_TRAITS.index(())))
+        adopted = first_per_key(adoptable, ["seq_num"], ["distance", "plan_enrt_id"])
+        owned = stack(rows.select("plan_enrt_id", "seq_num", F.lit(True).alias("owns")) for rows in (links, adopted))
+        borrowed = closest.join(adopted, "plan_enrt_id", "anti")
+        return owned.unionByName(borrowed.select("plan_enrt_id", "seq_num", F.lit(False).alias("owns")))
 
     def _new_rows(self, due: DataFrame, snapshot: DataFrame) -> DataFrame:
         """Copies of the base rows with current values. Under a new plan, the carrier is that plan's usual one."""

@@ -6,28 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
-from rollcall.operators.joins import split_by_keys, stack
+from rollcall.operators.joins import stack
 from rollcall.operators.ordering import LEAST, fold_preceding
 from rollcall.operators.profiling import few_values
 from rollcall.operators.ranking import first_per_key
-from rollcall.session import concurrently
 from rollcall.sources.tables import Table, typed
-from rollcall.sources.warehouse import Append, Replace, Staged, Warehouse
+from rollcall.sources.warehouse import Append, Staged, Warehouse
 from rollcall.streaming.envelope import DELETE, TRUNCATE, CapturedTable, deliveries
-from rollcall.streaming.replicas import bucket_of
+from rollcall.streaming.keyed import COMMIT_NO, KeyedTable
 from rollcall.streaming.sink import StreamJob
 
 LISTED_TRUNCATES_LIMIT = 100
 
 
-def _history_table(table: CapturedTable) -> Table:
-    columns = {**typed("bigint", "id from_lsn to_lsn msg_seq"), **typed("string", "op ended_by"), "bucket": "int"}
-    return Table(f"history_{table.name}", {**columns, **table.fields}, partition_by=["bucket"])
+def history_of(table: CapturedTable) -> KeyedTable:
+    """The stored history: a row per change, deletes included."""
+    columns = {**typed("bigint", "id from_lsn to_lsn msg_seq"), **typed("string", "op ended_by"), COMMIT_NO: "bigint"}
+    return KeyedTable(Table(f"history_{table.name}", {**columns, **table.fields}), ["id", "from_lsn"])
 
 
 def versions(warehouse: Warehouse, table: CapturedTable) -> DataFrame:
     """Every version of every row, with the position and op of what ended it; both null while it is in force."""
-    stored = warehouse.read(_history_table(table)).where(F.col("op") != DELETE)
+    stored = history_of(table).read(warehouse).where(F.col("op") != DELETE)
     return stored.select("id", "from_lsn", "to_lsn", "ended_by", *table.fields)
 
 
@@ -55,23 +55,20 @@ def track_versions(warehouse: Warehouse, messages: DataFrame, table: CapturedTab
     """Keep the table's history current. A late change takes its place by position and shortens the version before.
 
     A batch works out again only the versions of the ids that it changes, or all versions if it has a new truncate.
+    Of those, it writes the ones that are new or now end differently.
     """
-    history, truncates = _history_table(table), Table(f"history_{table.name}_truncate", {"from_lsn": "bigint"})
+    history, truncates = history_of(table), Table(f"history_{table.name}_truncate", {"from_lsn": "bigint"})
 
     def stage(batch: DataFrame) -> list[Staged]:
-        changes = batch.where(all_present("id")).withColumn("bucket", bucket_of(warehouse))
         cuts = batch.where(F.col("op") == TRUNCATE).select("from_lsn").subtract(warehouse.read(truncates))
-        (new_cuts,), buckets = concurrently(
-            warehouse.spark, [lambda: warehouse.stage(Append(truncates, cuts)), lambda: few_values(changes, "bucket")]
-        )
-        if new_cuts.row_count:
-            buckets, untouched, touched = None, history.empty(warehouse.spark), warehouse.read(history)
-        else:
-            untouched, touched = split_by_keys(warehouse.read(history, buckets), changes.select("id").distinct())
-        distinct = first_per_key(stack([touched, changes]), ["id", "from_lsn"], ["msg_seq"])
-        rows = stack([untouched, with_ends(distinct, warehouse.preview([new_cuts]).read(truncates))])
-        return [new_cuts, *warehouse.stage(Replace(history, rows.hint("rebalance", "bucket"), buckets))]
+        (new_cuts,) = warehouse.stage(Append(truncates, cuts))
+        changes, end = batch.where(all_present("id")), F.struct("to_lsn", "ended_by")
+        stored = history.read(warehouse, None if new_cuts.row_count else changes.select("id"))
+        known = stack([stored.withColumn("stored_end", end), changes])
+        distinct = first_per_key(known, history.keys, ["msg_seq", F.desc_nulls_last(COMMIT_NO)])
+        rows = with_ends(distinct, warehouse.preview([new_cuts]).read(truncates))
+        return [new_cuts, *warehouse.stage(history.upsert(warehouse, rows.where(~end.eqNullSafe(F.col("stored_end")))))]
 
     fields = [table.image("after")[name].alias(name) for name in table.fields]
     rows = deliveries(messages, [table]).select("id", F.col("lsn").alias("from_lsn"), "msg_seq", "op", *fields)
-    return StreamJob(history.name, warehouse, rows, stage)
+    return StreamJob(history.table.name, warehouse, rows, stage, [history])

@@ -181,7 +181,7 @@ def change_log(random: Random, count: int) -> list[dict]:
     days, ids = [None, -400, 20_454, 20_600], range(1, 25)
     fields = {
         "person": {"first_name": FIRST_NAMES, "last_name": LAST_NAMES, "birth_date": days, "ssn": SSNS, "email": CLAIMS},
-        "application": {"logical_id": ["L1", "L2", None], "status": ["SMT", "DRAFT"], "revision": [1, 2]},
+        "application": {"logical_id": ["L1", "L2", None], "status": ["SMT", "DRAFT"], "revision": [1, 2, 2**40]},
         "plan_enrollment": {
             "appln_id": [*ids, None],
             "person_id": [*ids, None],

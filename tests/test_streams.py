@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from rollcall.model import CHANGE_LOG, SNAPSHOT
 from rollcall.queries import changes, changes_sql
 from rollcall.sources.tables import ParquetFolder
 from rollcall.sources.warehouse import Warehouse
-from rollcall.streaming import enrollment_view, monitoring, replicas, routing, versions
+from rollcall.streaming import enrollment_view, monitoring, replicas, routing, versions, weekly
 from rollcall.streaming.envelope import PERSON, PLAN_ENROLLMENT
 from rollcall.streaming.inputs import as_messages, folder_stream
 from rollcall.streaming.snapshot_refresh import RefreshSnapshot
@@ -54,14 +55,25 @@ def test_late_updates_revive_nothing_but_later_inserts_do(warehouse, arrive):
     assert by_key(warehouse.read(routing.QUARANTINE), "msg_value", "disposition") == {'{"cut': "MALFORMED"}
 
 
-def test_a_merge_rewrites_only_the_buckets_that_change(warehouse, arrive):
-    replicas.set_buckets(warehouse, 8)
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, warehouse, arrive):
+    stored = replicas.replica_of(PERSON).table
     replicas.replicate(warehouse, arrive(*(upsert("person", 1, row_id) for row_id in range(99)))).catch_up()
-    before = set(warehouse.read(replicas.replica_table(PERSON)).inputFiles())
-    replicas.replicate(warehouse, arrive(upsert("person", 2, 5))).catch_up()
-    assert (len(before), len(before - set(warehouse.read(replicas.replica_table(PERSON)).inputFiles()))) == (8, 1)
-    with pytest.raises(ValueError):
-        replicas.set_buckets(warehouse, 9)
+    before = set(warehouse.read(stored).inputFiles())
+    replicas.replicate(warehouse, arrive(upsert("person", 3, 5), upsert("person", 2, 5))).catch_up()
+    after = set(warehouse.read(stored).inputFiles())
+    assert before < after
+    assert by_key(spark.read.parquet(*after - before), "id", "lsn") == {5: 3}
+
+
+def test_compaction_leaves_one_row_per_id_and_still_turns_late_changes_away(warehouse, arrive):
+    def after(*values) -> dict:
+        replace(replicas.replicate(warehouse, arrive(*values)), compact_after=1).catch_up()
+        return by_key(replicas.live_rows(warehouse, PERSON), "id", "lsn")
+
+    after(upsert("person", 1, 1), upsert("person", 11, 2), upsert("person", 12, 3), change("person", "t", 2))
+    assert after(delete("person", 20, 2), upsert("person", 21, 3), change("person", "t", 10)) == {3: 21}
+    assert by_key(warehouse.read(replicas.replica_of(PERSON).table), "id", "lsn") == {None: 10, 1: 1, 2: 20, 3: 21}
+    assert after(upsert("person", 9, 1), upsert("person", 19, 2)) == {3: 21}
 
 
 @pytest.mark.parametrize("commit_succeeds", [True, False], ids=["after_commit", "before_commit"])
@@ -100,7 +112,8 @@ def test_a_publication_shows_its_listed_columns_or_else_all():
 def test_a_version_ends_at_the_next_change_or_truncate(spark, spread_out, list_limit):
     rows = [(1, 1, "c"), (1, 5, "d"), (2, 2, "c"), (2, 7, "c"), (2, 8, "u"), (3, 9, "c")]
     truncates = spark.createDataFrame([(5,), (9,)], "from_lsn bigint")
-    ended = versions.with_ends(spark.createDataFrame(rows, "id bigint, from_lsn bigint, op string"), truncates, list_limit)
+    changed = spark.createDataFrame(rows, "id bigint, from_lsn bigint, op string")
+    ended = versions.with_ends(changed, truncates, list_limit)
     expected = {1: (5, "d"), 5: (9, "t"), 2: (5, "t"), 7: (8, "u"), 8: (9, "t"), 9: (None, None)}
     assert by_key(ended, "from_lsn", "to_lsn", "ended_by") == expected
 
@@ -112,6 +125,7 @@ def test_a_late_change_shortens_a_stored_version(warehouse, arrive):
         versions.track_versions(warehouse, arrive(*values), PLAN_ENROLLMENT).catch_up()
     expected = [(0, 1, 4), (0, 4, 9), (0, 9, None), *((row_id, 1, None) for row_id in range(1, 20))]
     assert bag(versions.versions(warehouse, PLAN_ENROLLMENT), "id", "from_lsn", "to_lsn") == Counter(expected)
+    assert versions.history_of(PLAN_ENROLLMENT).stored(warehouse).count() == len(expected) + 1
 
 
 def test_view_and_snapshot_follow_changes_to_any_of_the_three_tables(warehouse_of, arrive):
@@ -135,10 +149,10 @@ def test_view_and_snapshot_follow_changes_to_any_of_the_three_tables(warehouse_o
     warehouse = warehouse_of({SNAPSHOT: [{**stored, "seq_num": 1}, stranger]})
 
     def after(*values) -> tuple[dict, dict]:
-        refreshes = enrollment_view.refresh_view, RefreshSnapshot(RUN)
-        enrollment_view.follow_enrollments(warehouse, arrive(*values), *refreshes).catch_up()
+        joined = enrollment_view.EnrollmentView()
+        enrollment_view.follow_enrollments(warehouse, arrive(*values), joined, RefreshSnapshot(RUN)).catch_up()
         in_force = warehouse.read(SNAPSHOT).where("processing_status = 'P' AND person_mbrsh_id = 3")
-        view = by_key(warehouse.read(enrollment_view.ENROLLMENT_VIEW), "plan_enrt_id", "last_name", "logical_id")
+        view = by_key(joined.read(warehouse), "plan_enrt_id", "last_name", "logical_id")
         return view, by_key(in_force, "seq_num", "last_na", "logical_id", "carrier_name")
 
     assert after(upsert("plan_enrollment", 1, 7, **covered), upsert("person", 2, 9, **ana)) == (
@@ -146,7 +160,8 @@ def test_view_and_snapshot_follow_changes_to_any_of_the_three_tables(warehouse_o
         {1: ("Vale", "L1", "QORV")},
     )
     assert after(upsert("application", 3, 5, logical_id="L2")) == ({7: ("Vale", "L2")}, {3: ("Vale", "L2", "QORV")})
-    assert after(upsert("person", 4, 9, **ana | {"last_name": "Ost"})) == ({7: ("Ost", "L2")}, {4: ("Ost", "L2", "QORV")})
+    renamed = {**ana, "last_name": "Ost"}
+    assert after(upsert("person", 4, 9, **renamed)) == ({7: ("Ost", "L2")}, {4: ("Ost", "L2", "QORV")})
     assert after(delete("plan_enrollment", 5, 7), upsert("plan_enrollment", 6, 8, **covered | {"plan_cd": "B2"})) == (
         {8: ("Ost", "L2")},
         {5: ("Ost", "L2", "ZELM")},
@@ -169,15 +184,17 @@ def test_after_a_refresh_each_enrollment_has_one_current_row(spark, data_dir):
     assert_same(current.select(connection.sql(expected).columns), connection, expected)
 
 
-def test_merging_the_weeks_again_changes_nothing(spark, warehouse, tangled_dir):
-    log = ParquetFolder(spark, tangled_dir).read(CHANGE_LOG)
-    replicas.merge_weekly(warehouse, log)
+def test_weeks_merged_in_separate_runs_give_the_same_log_and_merging_again_nothing(spark, warehouse, tangled_dir):
+    log, expected = ParquetFolder(spark, tangled_dir).read(CHANGE_LOG), database(tangled_dir)
+    assert weekly.merge_weekly(warehouse, log.where("arrived_at < '2026-05-11'")) == ["2026-04-27", "2026-05-04"]
+    assert weekly.merge_weekly(warehouse, log) == ["2026-05-11"]
     version = warehouse.version
-    replicas.merge_weekly(warehouse, log)
+    assert weekly.merge_weekly(warehouse, log) == []
     assert warehouse.version == version
+    assert_same(warehouse.read(weekly.MERGE_LOG), expected, changes_sql.CHANGE_WEEKLY_MERGE)
     people = replicas.live_rows(warehouse, PERSON)
-    expected = f"SELECT {', '.join(people.columns)} FROM ({changes_sql.CHANGE_REPLICA_STREAM}) WHERE table_name = 'person'"
-    assert_same(people, database(tangled_dir), expected)
+    replica = f"({changes_sql.CHANGE_REPLICA_STREAM}) WHERE table_name = 'person'"
+    assert_same(people, expected, f"SELECT {', '.join(people.columns)} FROM {replica}")
 
 
 def test_kafka_records_become_messages(spark):

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction, which is true if there are no conditions."""
     return reduce(and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction, which is false if there are no conditions."""
     return reduce(or_, conditions, F.lit(False))
 
 

@@ -18,14 +18,17 @@ _EPOCH = datetime(1970, 1, 1)
 
 
 def date_literal(value: date) -> Column:
+    """A date constant. Passing it as text keeps the machine's time zone out of it."""
     return F.lit(value.isoformat()).cast("date")
 
 
 def time_literal(value: datetime) -> Column:
+    """A constant time without a zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_of(moment: Column | str) -> Column:
+    """The calendar day of a time."""
     return column(moment).cast("date")
 
 

@@ -11,8 +11,10 @@ from rollcall.functions.dates import time_literal
 
 
 def update_stamp(job: str, at: datetime) -> dict[str, Column]:
+    """The audit values of a changed row."""
     return {"updated_by": F.lit(job), "updated_dt": time_literal(at)}
 
 
 def insert_stamp(job: str, at: datetime) -> dict[str, Column]:
+    """The audit values of a new row."""
     return {"created_by": F.lit(job), "created_dt": time_literal(at), **update_stamp(job, at)}

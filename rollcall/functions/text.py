@@ -19,6 +19,7 @@ def trimmed(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
+    """Whether the text is null or only spaces; never null."""
     return trimmed(text) == ""
 
 
@@ -38,6 +39,7 @@ def same_text(left: Column | str, right: Column | str) -> Column:
 
 
 def clip(text: Column | str, width: int) -> Column:
+    """The first ``width`` code points, for a column whose declared width that is."""
     return F.substring(text, 1, width)
 
 

@@ -40,6 +40,8 @@ OVERWIDE_VALUES = Table(
 
 @dataclass(frozen=True)
 class GateFailure:
+    """The first gate that a load failed, with what was measured and what was required."""
+
     gate: str
     value: Decimal
     limit: Decimal
@@ -67,6 +69,7 @@ class PreparedLoad:
     first_seq_num: int
 
     def new_rows(self) -> DataFrame:
+        """The rows that this load adds, without any that the month keeps."""
         return self.month.read().where(F.col("seq_num") >= self.first_seq_num)
 
 

@@ -225,6 +225,8 @@ SELF_RELATIONSHIP = "18"
 
 
 class SnapshotStatus:
+    """A snapshot row stays pending, matched or not, until it is reported or a newer snapshot supersedes it."""
+
     PENDING = "P"
     REPORTED = "I"
     OBSOLETE = "O"
@@ -232,6 +234,8 @@ class SnapshotStatus:
 
 
 class FeedStatus:
+    """A feed row is reported whether it was matched or stayed pending. A retry can make it pending again."""
+
     PENDING = "P"
     REJECTED = "R"
     MATCHED = "MI"
@@ -241,6 +245,8 @@ class FeedStatus:
 
 
 class ReportStatus:
+    """A report row is pending until it is delivered to its carrier."""
+
     PENDING = "P"
     SENT = "S"
     FAILED = "F"

@@ -43,6 +43,7 @@ class Codes:
         return rows.join(wanted.select(F.col("reference_data_id").alias(id_column)), id_column, "semi")
 
     def live(self, kind: str | None = None) -> DataFrame:
+        """The entries that are not retired, of all types or of one."""
         live = self._table.where(F.col("effective_end_date").isNull())
         return live if kind is None else live.where(F.col("reference_type") == kind)
 

@@ -26,6 +26,7 @@ class Field:
 
     @property
     def kind(self) -> str:
+        """The type in which the field is compared and reported, which is the carrier's."""
         return SENT_FIELDS[self.feed_column]
 
     @property
@@ -93,6 +94,7 @@ def linked_pairs(feed: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def is_discrepant() -> Column:
+    """Whether a pair disagrees on any compared field."""
     return ~all_of(field.agrees() for field in COMPARED_FIELDS)
 
 

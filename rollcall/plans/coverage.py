@@ -45,6 +45,7 @@ ENROLLED_PLANS = Table(
 
 
 def unsuperseded(rows: DataFrame) -> DataFrame:
+    """The spans, enrollments or legacy members that no later version has replaced."""
     return rows.where(F.col("effv_end_dt").isNull()).drop("effv_end_dt")
 
 

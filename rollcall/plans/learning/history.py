@@ -10,6 +10,7 @@ from rollcall.run import Month
 
 
 def earlier(rows: DataFrame, month: Month) -> DataFrame:
+    """The feed or snapshot rows from before ``month``."""
     return rows.where(F.col("recon_month") < month.key)
 
 

@@ -43,6 +43,7 @@ def settle_feed(feed: DataFrame, matches: DataFrame, month: Month, stamp: Mappin
 
 
 def with_carrier_ids(matches: DataFrame, feed: DataFrame) -> DataFrame:
+    """Add the subscriber id and the member id that each match's record carries."""
     return matches.join(feed.select(F.col("seq_num").alias("feed_seq_num"), "subscr_id", "mbr_id"), "feed_seq_num")
 
 

@@ -20,6 +20,7 @@ STAGE_COUNT = len(STAGES)
 
 
 def stage_bit(stage: int) -> int:
+    """The bit that stands for a stage in a grade."""
     return 1 << (STAGE_COUNT - 1 - stage)
 
 
@@ -32,6 +33,8 @@ FULL_GRADE = leading(STAGE_COUNT)
 
 
 class Policy(ABC):
+    """A rule by which a record ranks its candidates, and decides whether to take the best."""
+
     name: str
     # The grades that a candidate can get, and the values that a record's ``skipped`` stages can have.
     grades: tuple[int, ...]

@@ -24,6 +24,7 @@ REJECTION_COMMENT = "Missing mandatory fields"
 
 
 def pending_feed(feed: DataFrame, month: Month) -> DataFrame:
+    """The month's carrier records that await matching, valid or not."""
     return feed.where(in_month(month) & has_status(FeedStatus.PENDING))
 
 
@@ -37,6 +38,7 @@ def _missing() -> dict[str, Column]:
 
 
 def lacks_mandatory_field() -> Column:
+    """Whether a record has no first name, subscriber SSN, birth date or coverage start."""
     return any_of(_missing().values())
 
 
@@ -52,10 +54,12 @@ def validate(pending: DataFrame) -> DataFrame:
 
 
 def valid_feed(feed: DataFrame, month: Month) -> DataFrame:
+    """The month's pending records that have all mandatory fields."""
     return pending_feed(feed, month).where(~lacks_mandatory_field())
 
 
 def open_snapshot(snapshot: DataFrame, month: Month) -> DataFrame:
+    """The month's snapshot rows that a record may still take."""
     return snapshot.where(in_month(month) & is_open())
 
 
@@ -97,6 +101,7 @@ def by_tier(rows: DataFrame) -> DataFrame:
 
 
 def tier_name(tier: Column) -> Column:
+    """The name of a tier that is counted from 0."""
     return F.get(F.lit(list(TIERS)), tier)
 
 

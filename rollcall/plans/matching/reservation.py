@@ -145,8 +145,8 @@ def _take_turn(state: Column, record: Column, policy: Policy) -> Column:
         return F.when(other["rank"] > best["rank"], other).when(other["rank"] == best["rank"], both).otherwise(best)
 
     def take(best: Column) -> Column:
-        rank, survivors = best["rank"], best["survivors"]
-        taking = F.struct(record["feed_seq_num"].alias("feed_seq_num"), rank.alias("rank"), survivors.alias("survivors"))
+        taker, rank, survivors = record["feed_seq_num"], best["rank"], best["survivors"]
+        taking = F.struct(taker.alias("feed_seq_num"), rank.alias("rank"), survivors.alias("survivors"))
         after = F.struct(
             F.filter(state["free"], lambda row: ~F.array_contains(survivors, row["snap_seq_num"])).alias("free"),
             F.array_append(state["takings"], taking).alias("takings"),

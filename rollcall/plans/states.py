@@ -13,10 +13,12 @@ from rollcall.run import Month
 
 
 def in_month(month: Month) -> Column:
+    """Whether a row is of the month; null if it has none."""
     return F.col("recon_month") == month.key
 
 
 def in_batch(month: Month, batch_id: int) -> Column:
+    """Whether a snapshot row came with this load."""
     return in_month(month) & (F.col("batch_run_id") == batch_id)
 
 
@@ -26,6 +28,7 @@ def of_carriers(carriers: Collection[str] | None) -> Column:
 
 
 def has_status(*statuses: str) -> Column:
+    """Whether the status is one of these; null if there is none."""
     return F.col("processing_status").isin(*statuses)
 
 
@@ -35,10 +38,12 @@ def lacks_status(*statuses: str) -> Column:
 
 
 def is_clear(switch: str) -> Column:
+    """Whether a switch is null or N."""
     return F.col(switch).isNull() | (F.col(switch) == "N")
 
 
 def is_set(switch: str) -> Column:
+    """Whether a switch is Y; never null."""
     return F.col(switch).eqNullSafe("Y")
 
 

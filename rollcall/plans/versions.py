@@ -12,6 +12,7 @@ PHONE_DIGITS = 15
 
 
 def any_version(kind: str) -> Column:
+    """A member's versions of one kind, ended or not."""
     return (F.col("kind") == kind) & F.col(MEMBER).isNotNull()
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.jobs import analyses
 from rollcall.model import MEMBERS, PROFILES, SNAPSHOT
 from rollcall.plans import comparison, follow_up
-from rollcall.plans.learning import ranker, risk, weights
-from rollcall.plans.states import in_month
+from rollcall.plans.learning import weights
 from rollcall.queries.context import MONTH, feed_and_snapshot, tables_in
 
 
@@ -69,11 +69,9 @@ def match_weight_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_match_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links for this month's records, proposed by a model of earlier months' links."""
-    feed, snapshot = feed_and_snapshot(spark, data_dir)
-    return ranker.propose_links(ranker.fit_ranker(feed, snapshot, MONTH), feed, snapshot, MONTH)
+    return analyses.proposed_links(tables_in(spark, data_dir), MONTH)
 
 
 def discrepancy_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each of this month's snapshot rows will disagree with its carrier's record."""
-    feed, snapshot = feed_and_snapshot(spark, data_dir)
-    return risk.discrepancy_risks(risk.fit_risk_model(feed, snapshot, MONTH), snapshot.where(in_month(MONTH)))
+    return analyses.discrepancy_risks(tables_in(spark, data_dir), MONTH)

@@ -161,13 +161,16 @@ GROUP BY ALL
 """
 
 CHANGE_PUBLISHED_COLUMNS = f"""
+WITH new_image AS (
+    SELECT table_name, lsn, json_keys(new_row) AS sent, {_DECLARED_FIELDS} AS declared_fields
+    FROM ({DELIVERIES}) WHERE op IN ('r', 'c', 'u')
+)
 SELECT table_name, column_name, list_contains(declared_fields, column_name) AS declared,
        count(*) FILTER (list_contains(sent, column_name)) AS deliveries, {percent_sql("deliveries")} AS sent_pct,
        min(lsn) FILTER (list_contains(sent, column_name)) AS first_lsn,
        max(lsn) FILTER (list_contains(sent, column_name)) AS last_lsn
-FROM (SELECT *, unnest(list_distinct(sent || declared_fields)) AS column_name
-      FROM (SELECT table_name, lsn, json_keys(new_row) AS sent, {_DECLARED_FIELDS} AS declared_fields
-            FROM ({DELIVERIES}) WHERE op IN ('r', 'c', 'u')))
+FROM new_image
+JOIN (SELECT DISTINCT table_name, unnest(sent || declared_fields) AS column_name FROM new_image) USING (table_name)
 GROUP BY table_name, column_name, declared
 """
 

@@ -23,18 +23,22 @@ WAVES = 2
 
 
 def load_run() -> Run:
+    """A month load that starts now."""
     return Run.of(LOAD_BATCH, month=MONTH)
 
 
 def cycle_run(batch_id: int = CYCLE_BATCH) -> Run:
+    """A run of the cycle that starts now, for the month before the as-of date."""
     return Run.of(batch_id, as_of=AS_OF)
 
 
 def tables_in(spark: SparkSession, data_dir: str) -> ParquetFolder:
+    """The folder as a catalog, in a session that has the library's settings."""
     return ParquetFolder(tune(spark), data_dir)
 
 
 def feed_and_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The folder's whole feed and snapshot."""
     tables = tables_in(spark, data_dir)
     return tables.read(FEED), tables.read(SNAPSHOT)
 

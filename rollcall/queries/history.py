@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.jobs import master_snapshot
-from rollcall.model import CODES, CONTACTS, ENROLLMENTS, PLAN_CATALOG, SNAPSHOT, SPANS, SYSTEM_OF_RECORD
+from rollcall.jobs import analyses, master_snapshot
+from rollcall.model import CODES, CONTACTS, ENROLLMENTS, PLAN_CATALOG, SPANS, SYSTEM_OF_RECORD
 from rollcall.plans import coverage, history_base
 from rollcall.plans.codes import Codes
-from rollcall.plans.follow_up import source_drift
 from rollcall.plans.history_snapshot import home_phones_and_emails, member_addresses, member_codes
 from rollcall.queries.context import MONTH, load_run, tables_in, working_copy
 
@@ -53,7 +52,7 @@ def history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier, how many coverages a new history snapshot would add to the stored month, drop or change."""
-    return source_drift(tables_in(spark, data_dir).read(SNAPSHOT), history_snapshot(spark, data_dir), MONTH)
+    return analyses.source_drift(tables_in(spark, data_dir), MONTH)
 
 
 def continuous_coverage_start(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,14 @@ LIVE_ACTIVE = live_ids("ACT", "EnrollmentStatus")
 LIVE_HISTORICAL = live_ids("DEN_INI CNC SUSP", "EnrollmentStatus")
 IS_VALID_PERIOD = "(member_cov_end_dt IS NULL OR member_cov_end_dt >= member_cov_start_dt)"
 
+# Written with DISTINCT ON, this gets extra rows from DuckDB's optimizer when an outer query filters on the status.
 ENROLLED_PLAN_PRELOAD = f"""
-SELECT DISTINCT ON (person_mbrsh_id, enrt_cd, member_cov_start_dt, member_cov_end_dt)
-       person_mbrsh_id, enrt_cd, member_cov_start_dt, member_cov_end_dt, plan_enrt_id, member_enrt_status_cd,
+SELECT person_mbrsh_id, enrt_cd, member_cov_start_dt, member_cov_end_dt, plan_enrt_id, member_enrt_status_cd,
        issuer_assigned_member_id, issuer_assigned_subscriber_id, carrier_name
 FROM ({SPANS_WITH_CARRIER})
 WHERE (member_cov_end_dt >= '2019-05-01') IS NOT FALSE
-ORDER BY plan_enrt_id DESC, span_id DESC
+QUALIFY row_number() OVER (PARTITION BY person_mbrsh_id, enrt_cd, member_cov_start_dt, member_cov_end_dt
+                           ORDER BY plan_enrt_id DESC, span_id DESC) = 1
 """
 
 BASE_COLUMNS = """

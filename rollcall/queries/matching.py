@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.jobs import inbound
+from rollcall.jobs import analyses, inbound
 from rollcall.model import CODES, ENROLLMENTS, FEED, MEMBERS, SPANS
-from rollcall.plans.matching import candidates, narrowing, near_names, outcomes, records, reservation
+from rollcall.plans.matching import candidates, narrowing, near_names, outcomes, records
 from rollcall.queries.context import MONTH, cycle_run, feed_and_snapshot, tables_in, working_copy
 from rollcall.scratch import materialize
 from rollcall.sources.tables import Table
@@ -28,14 +28,10 @@ def feed_driving_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.driving_keys(tables_in(spark, data_dir).read(FEED))
 
 
-def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    feed, snapshot = feed_and_snapshot(spark, data_dir)
-    return records.match_records(feed, MONTH), records.match_pool(snapshot, MONTH)
-
-
 def tiered_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's candidates by SSN, else by claim number, else by name and birth date."""
-    return candidates.tiered_candidates(*_both_sides(spark, data_dir))
+    feed, snapshot = feed_and_snapshot(spark, data_dir)
+    return candidates.tiered_candidates(records.match_records(feed, MONTH), records.match_pool(snapshot, MONTH))
 
 
 def logical_id_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +61,7 @@ def match_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_contention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of records that compete for the same snapshot rows."""
-    return reservation.contention_groups(*_both_sides(spark, data_dir))
+    return analyses.contention_groups(tables_in(spark, data_dir), MONTH)
 
 
 def near_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

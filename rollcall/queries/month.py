@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall import cli
 from rollcall.functions.conditions import holds
 from rollcall.functions.dates import time_literal
 from rollcall.functions.numbers import total
@@ -17,9 +18,19 @@ from rollcall.plans.codes import Codes
 from rollcall.plans.quality import COMPLETENESS, LOAD_KEY, STANDARD_GATES, gates_with
 from rollcall.plans.states import in_batch, in_month
 from rollcall.queries.context import LOAD_BATCH, MONTH, load_run, tables_in, working_copy
+from rollcall.sources.tables import Table, typed
 
 LOAD_TABLES = (MEMBERS, PROFILES, CONTACTS, SPANS, ENROLLMENTS, PLAN_CATALOG, CODES, FEED, SNAPSHOT)
 
+LOAD_SUMMARY = Table(
+    "load_summary",
+    {
+        "recon_month": "string",
+        **typed("bigint", "batch_run_id inserted_count updated_count row_count"),
+        **dict.fromkeys(COMPLETENESS, "decimal(5,2)"),
+    },
+)
+
 
 def latest_plan_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is covered in the month, and under which plan and carrier."""
@@ -68,16 +79,12 @@ def month_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add a snapshot to the month, as ``load-month --no-replace --validate`` does, and return what that reports."""
-    warehouse, run = working_copy(spark, data_dir, *LOAD_TABLES), load_run()
-    result = month_load.load_month(warehouse, run, replace=False)
-    counts = {"batch_run_id": run.batch_id, "inserted_count": result.inserted, "updated_count": result.overlaid}
-    return month_load.validate_load(warehouse, run).select(
-        F.lit(MONTH.key).alias("recon_month"),
-        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
-        "row_count",
-        *COMPLETENESS,
-    )
+    """Add a snapshot to the month through the command line, and return the counts and validation that it reports."""
+    root = working_copy(spark, data_dir, *LOAD_TABLES).root
+    command = f"load-month --month {MONTH.key} --batch-id {LOAD_BATCH} --no-replace --validate"
+    result = cli.launch(["--warehouse", root, *command.split()], spark)
+    measures = [result["validation"][name] for name in ("row_count", *COMPLETENESS)]
+    return LOAD_SUMMARY.literal(spark, [(MONTH.key, LOAD_BATCH, result["inserted"], result["overlaid"], *measures)])
 
 
 def gated_month_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ class Month:
 
     @classmethod
     def of(cls, day: date) -> Month:
+        """The month that a day is in."""
         return cls(f"{day:%Y%m}")
 
     @property
@@ -45,6 +46,7 @@ class Month:
         return first.replace(day=calendar.monthrange(first.year, first.month)[1])
 
     def shift(self, months: int) -> Month:
+        """The month that is ``months`` later, or earlier if that is negative."""
         return Month.of(add_months(self.first_day, months))
 
 

@@ -21,6 +21,7 @@ class Files:
         return self._system.exists(self._path(path))
 
     def absolute(self, path: str) -> str:
+        """The path with its scheme, so that it means the same from any working folder."""
         return self._system.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str) -> list[str]:
@@ -30,6 +31,7 @@ class Files:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
     def read_text(self, path: str) -> str:
+        """The whole of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -49,6 +51,7 @@ class Files:
             raise FileExistsError(path)
 
     def temporary_folder(self, parent: str) -> TemporaryFolder:
+        """Make a new folder under ``parent``."""
         return TemporaryFolder(self, parent)
 
 
@@ -62,5 +65,6 @@ class TemporaryFolder:
         self._system.deleteOnExit(self._own)
 
     def discard(self) -> None:
+        """Remove this folder, which the same run made."""
         self._system.delete(self._own, True)
         self._system.cancelDeleteOnExit(self._own)

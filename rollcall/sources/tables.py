@@ -26,6 +26,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark's readers take it."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
     def shape(self, rows: DataFrame, values: Mapping[str, Column] | None = None) -> DataFrame:
@@ -37,6 +38,7 @@ class Table:
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form that Spark plans away."""
         return self.shape(spark.range(0).select()).limit(0)
 
     def literal(self, spark: SparkSession, rows: Sequence[Sequence[Any]]) -> DataFrame:

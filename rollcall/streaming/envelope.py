@@ -168,14 +168,17 @@ def has_full_before(table: CapturedTable) -> Column:
 
 
 def is_delivery() -> Column:
+    """Whether a decoded message is a readable change to a captured table."""
     return F.col("disposition") == ACCEPTED
 
 
 def is_broken() -> Column:
+    """Whether a decoded message should have been a delivery but cannot be read."""
     return F.col("disposition").isin(MALFORMED, INVALID)
 
 
 def deliveries(messages: DataFrame, tables: Sequence[CapturedTable] = CAPTURED) -> DataFrame:
+    """The decoded messages that are deliveries, repeats included."""
     return decode(messages, tables).where(is_delivery())
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import percent, total
@@ -50,6 +50,7 @@ def published_columns(messages: DataFrame, tables: Sequence[CapturedTable] = CAP
         .where(F.col("op").isin(READ, INSERT, UPDATE))
         .groupBy("table_name", fields_sent("after").alias("sent"))
         .agg(F.count("*").alias("rows"), F.min("lsn").alias("first_lsn"), F.max("lsn").alias("last_lsn"))
+        .withColumn("table_rows", F.sum("rows").over(Window.partitionBy("table_name")))
     )
     declared, name = per_table(tables, lambda table: F.lit(list(table.columns))), F.col("column_name")
     is_sent = F.array_contains("sent", name)
@@ -59,7 +60,7 @@ def published_columns(messages: DataFrame, tables: Sequence[CapturedTable] = CAP
         .groupBy("table_name", name, F.array_contains(declared, name).alias("declared"))
         .agg(
             carrying.alias("deliveries"),
-            percent(carrying, F.sum("rows")).alias("sent_pct"),
+            percent(carrying, F.max("table_rows")).alias("sent_pct"),
             F.min(F.when(is_sent, F.col("first_lsn"))).alias("first_lsn"),
             F.max(F.when(is_sent, F.col("last_lsn"))).alias("last_lsn"),
         )

@@ -37,6 +37,7 @@ def decode_keeping_broken(messages: DataFrame, tables: Sequence[CapturedTable])
 
 
 def quarantine(decoded: DataFrame, consumer: str) -> Append:
+    """The write that keeps a batch's malformed and invalid messages, with their text."""
     return Append(QUARANTINE, decoded.where(is_broken()).withColumn("consumer", F.lit(consumer)))
 
 
@@ -78,12 +79,14 @@ class Publication:
             raise ValueError(f"operations are among {OPS}")
 
     def visible_tables(self) -> list[CapturedTable]:
+        """The published tables with only their published columns."""
         return [
             replace(t, fields={n: kind for n, kind in t.fields.items() if n in self.columns.get(t.name, t.fields)})
             for t in self.tables
         ]
 
     def output(self, table_name: str) -> Table:
+        """Where a table's published changes go, with a before and an after column per field."""
         table = next(table for table in self.visible_tables() if table.name == table_name)
         images = {f"{side}_{name}": kind for side in _SIDES for name, kind in table.fields.items()}
         return Table(f"published_{self.name}_{table_name}", {**typed("bigint", "id lsn"), "op": "string", **images})

@@ -29,6 +29,11 @@ class StreamJob:
     keyed: Sequence[KeyedTable] = ()
     compact_after: int = UPSERTS_PER_COMPACTION
 
+    @property
+    def batches_stored(self) -> int:
+        """How many batches the job has published over all its runs."""
+        return self.warehouse.mark(f"stream/{self.name}", 0)
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Run a batch ``every`` interval, or else end once the input is used up."""
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.apply)
@@ -44,7 +49,6 @@ class StreamJob:
         """Store one batch, unless it was stored before."""
         # The stored batch can be read many times, and by the ordinary session, which adapts its plans to skew.
         rows = materialize(batch, self.warehouse.spark)
-        progress = f"stream/{self.name}"
-        if number > self.warehouse.mark(progress, -1):
-            self.warehouse.publish(self.stage(rows), {progress: number})
+        if number >= self.batches_stored:
+            self.warehouse.publish(self.stage(rows), {f"stream/{self.name}": number + 1})
         compact_keyed(self.warehouse, self.keyed, self.compact_after)

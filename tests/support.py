@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from rollcall.model import CHANGE_LOG, FEED, FILE_LINES, SNAPSHOT, SYSTEM_OF_RECORD
+from rollcall.model import CHANGE_LOG, FEED, FILE_LINES, SENT_FIELDS, SNAPSHOT, SYSTEM_OF_RECORD
 from rollcall.run import Month, Run
 
 TABLES = (*SYSTEM_OF_RECORD, SNAPSHOT, FEED, FILE_LINES, CHANGE_LOG)
@@ -67,15 +67,21 @@ def assert_same(rows: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str
     assert not surplus and not missing, f"{expected.columns}\nsurplus: {surplus[:3]}\nmissing: {missing[:3]}"
 
 
+def line_of(**fields: str) -> str:
+    """A line of a carrier file in which all other fields are empty."""
+    return "|".join(fields.get(name, "") for name in SENT_FIELDS)
+
+
 def change(table: str, op: str, lsn, before=None, after=None, schema="public", ts_ms=1_778_000_000_000) -> str:
     source = {"schema": schema, "table": table, "lsn": lsn}
-    return json.dumps({"before": before, "after": after, "source": source, "op": op, "ts_ms": ts_ms}, ensure_ascii=False)
+    envelope = {"before": before, "after": after, "source": source, "op": op, "ts_ms": ts_ms}
+    return json.dumps(envelope, ensure_ascii=False)
 
 
 def messages(*values: str | None, hours_apart: float = 1) -> list[dict]:
     """Change log rows that arrive in the given order."""
-    first = datetime(2026, 5, 1)
+    first, step = datetime(2026, 5, 1), timedelta(hours=hours_apart)
     return [
-        {"msg_seq": number, "topic": "t", "msg_value": value, "arrived_at": first + timedelta(hours=number * hours_apart)}
+        {"msg_seq": number, "topic": "t", "msg_value": value, "arrived_at": first + number * step}
         for number, value in enumerate(values, start=1)
     ]

@@ -105,7 +105,7 @@ def _system_of_record(random: Random) -> dict:
         "member_cov_end_dt": _at_any_time(ENDS),
         "member_enrt_status_cd": ids("EnrollmentStatus", "AccountStatus", favour_first=3),
     }
-    catalog = [("A1", 1, "QORV"), ("A1", 1, "QORV"), ("A1", 2, "OXBR"), ("B2", 1, "ZELM"), ("B2", 2, "QORV"), ("B2", 3, None)]
+    catalog = [("A1", 1, "QORV")] * 2 + [("A1", 2, "OXBR"), ("B2", 1, "ZELM"), ("B2", 2, "QORV"), ("B2", 3, None)]
     profiles = _rows(random, model.PROFILES, 550, shared)
     contacts = _rows(random, model.CONTACTS, 550, shared)
     kinds = ["NAME", "NAME", "ATTR", "ATTR", "EMPLOYMENT", "ORG", "RELATION"]
@@ -149,17 +149,18 @@ def feed_and_snapshot(random: Random, count: int) -> dict:
     snapshot = _rows(random, model.SNAPSHOT, count, shared | stored)
     feed = _rows(random, model.FEED, count, shared | sent)
     # Half of each side are near copies of a few coverages, so that rows also agree at every stage.
-    copied = "logical_id carrier_name first_na last_na birth_dt mbr_ssn_num claim_num plan_cd cov_str_dt cov_end_dt".split()
+    copied = "logical_id carrier_name first_na last_na birth_dt mbr_ssn_num claim_num plan_cd cov_str_dt cov_end_dt"
     originals = [dict(row) for row in snapshot[: count // 12]]
     for rows, renamed in ((snapshot, {}), (feed, {"claim_num": "annuitant_num", "cov_str_dt": "cov_start_dt"})):
         for row in rows[: count // 2]:
             original = random.choice(originals)
-            row.update({renamed.get(name, name): original[name] for name in copied if random.random() < 0.95})
+            row.update({renamed.get(name, name): original[name] for name in copied.split() if random.random() < 0.95})
     return {model.SNAPSHOT: snapshot, model.FEED: feed}
 
 
 def _file_lines(random: Random) -> list[dict]:
-    days = ["2026-02-28", "", "9999-12-31"] * 12 + ["2026-02-29", "2026-5-01", "01/05/2026", " 2026-05-01", "2026-05-01T"]
+    bad_days = ["2026-02-29", "2026-5-01", "01/05/2026", " 2026-05-01", "2026-05-01T"]
+    days = ["2026-02-28", "", "9999-12-31"] * 12 + bad_days
     choices = {"date": days, "string": ["x", "", " y ", '"', "900000001"] * 3 + ["900-00-0001"]}
     lines = []
     for name in ("b.txt", "B.txt", "é.txt"):
@@ -179,8 +180,9 @@ def _file_lines(random: Random) -> list[dict]:
 
 def change_log(random: Random, count: int) -> list[dict]:
     days, ids = [None, -400, 20_454, 20_600], range(1, 25)
+    names = {"first_name": FIRST_NAMES, "last_name": LAST_NAMES}
     fields = {
-        "person": {"first_name": FIRST_NAMES, "last_name": LAST_NAMES, "birth_date": days, "ssn": SSNS, "email": CLAIMS},
+        "person": {**names, "birth_date": days, "ssn": SSNS, "email": CLAIMS},
         "application": {"logical_id": ["L1", "L2", None], "status": ["SMT", "DRAFT"], "revision": [1, 2, 2**40]},
         "plan_enrollment": {
             "appln_id": [*ids, None],
@@ -193,7 +195,8 @@ def change_log(random: Random, count: int) -> list[dict]:
     }
 
     def image(table: str, row_id) -> dict:
-        return {"id": row_id, "first_name": "stray", **{n: random.choice(values) for n, values in fields[table].items()}}
+        drawn = {name: random.choice(values) for name, values in fields[table].items()}
+        return {"id": row_id, "first_name": "stray", **drawn}
 
     values = []
     for _ in range(count):

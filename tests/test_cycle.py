@@ -18,7 +18,7 @@ from rollcall.queries.context import cycle_run
 from rollcall.sources.tables import ParquetFolder
 from rollcall.sources.warehouse import Warehouse
 from tests.serial_matcher import run_inbound
-from tests.support import RUN, RUN_COLUMNS, arrow_table, assert_same, bag, database, fetch
+from tests.support import RUN, RUN_COLUMNS, arrow_table, assert_same, bag, by_key, database, fetch
 
 
 def serial_inbound(connection, policy: str) -> tuple[list[dict], list[dict]]:
@@ -26,7 +26,8 @@ def serial_inbound(connection, policy: str) -> tuple[list[dict], list[dict]]:
 
 
 def replace_table(connection, table, rows: list[dict]) -> None:
-    connection.register("replacement", arrow_table(table, [{name: row[name] for name in table.columns} for row in rows]))
+    stored = [{name: row[name] for name in table.columns} for row in rows]
+    connection.register("replacement", arrow_table(table, stored))
     connection.execute(f"CREATE OR REPLACE TABLE {table.name} AS FROM replacement")
 
 
@@ -113,7 +114,8 @@ def test_strict_inbound_writes_all_tables_and_stamps_only_what_it_changes(spark,
     warehouse.load(ParquetFolder(spark, tangled_dir), *cycle.CYCLE_TABLES)
     counts = inbound.match_inbound(warehouse, RUN, STRICT)
     expected = database(tangled_dir)
-    rejected = f"SELECT seq_num, missing_fields FROM ({matching_sql.FEED_MANDATORY_VALIDATION}) WHERE processing_status = 'R'"
+    validated = matching_sql.FEED_MANDATORY_VALIDATION
+    rejected = f"SELECT seq_num, missing_fields FROM ({validated}) WHERE processing_status = 'R'"
     assert_same(warehouse.read(inbound.FEED_ERRORS).select("seq_num", "missing_fields"), expected, rejected)
     assert counts["rejected"] == len(fetch(expected, rejected))
 
@@ -124,6 +126,17 @@ def test_strict_inbound_writes_all_tables_and_stamps_only_what_it_changes(spark,
     assert_same(stamped, expected, "SELECT seq_num FROM (FROM carrier_feed EXCEPT FROM feed_before)")
 
 
+@pytest.mark.parametrize(("close_linked", "linked_status"), [(True, "I"), (False, "P")])
+def test_the_report_closes_linked_rows_only_if_asked_and_unlinked_ties_never(warehouse_of, close_linked, linked_status):
+    pending = {"recon_month": "202605", "processing_status": "P"}
+    switches = {1: {"matched_sw": "Y"}, 2: {"mul_match_sw": "Y"}, 3: {}}
+    snapshot = [{**pending, **values, "seq_num": number} for number, values in switches.items()]
+    warehouse = warehouse_of({SNAPSHOT: snapshot, FEED: [{**pending, "seq_num": 1, "snap_rec_seq_num": 1}]})
+    assert report_outbound(warehouse, RUN, close_linked) == {"reported": 2}
+    assert by_key(warehouse.read(SNAPSHOT), "seq_num", "processing_status") == {1: linked_status, 2: "P", 3: "I"}
+    assert report_outbound(warehouse, RUN, close_linked) == {"reported": 0}
+
+
 def test_the_whole_cycle_gives_the_expected_report(spark, sample_dir):
     report = """
         SELECT r.*, s.plan_cd AS snap_plan_cd, s.cov_str_dt AS snap_cov_str_dt

@@ -67,16 +67,18 @@ def test_match_weights_equal_a_fit_over_every_pair(spark, data_dir):
     for _ in range(25):
         same = [1 / (1 + (1 - share) * likelihood(pair, u) / (share * likelihood(pair, m))) for pair in pairs]
         share, m, u = clamp(sum(same) / len(same)), rates(same), rates([1 - chance for chance in same])
-    fitted = by_key(analysis.match_weight_estimation(spark, data_dir), "field", "m", "u", "match_share", "agreement_ratio")
-    assert fitted == {name: pytest.approx((m[n], u[n], share, m[n] / u[n])) for n, name in enumerate(weights.IDENTITY_FIELDS)}
+    fitted = analysis.match_weight_estimation(spark, data_dir)
+    assert by_key(fitted, "field", "m", "u", "match_share", "agreement_ratio") == {
+        name: pytest.approx((m[n], u[n], share, m[n] / u[n])) for n, name in enumerate(weights.IDENTITY_FIELDS)
+    }
 
 
 def share_predicted_right(predictions: dict, data_dir: str) -> float:
     connection = database(data_dir)
-    coverage = dict(connection.sql("SELECT seq_num, (person_mbrsh_id, plan_cd, cov_str_dt) FROM recon_snapshot").fetchall())
-    links = connection.sql(
-        f"SELECT DISTINCT feed_seq_num, snap_seq_num FROM ({analysis_sql.FIELD_COMPARISONS}) WHERE recon_month = '202605'"
-    ).fetchall()
+    coverages = "SELECT seq_num, (person_mbrsh_id, plan_cd, cov_str_dt) FROM recon_snapshot"
+    coverage = dict(connection.sql(coverages).fetchall())
+    compared = f"({analysis_sql.FIELD_COMPARISONS}) WHERE recon_month = '202605'"
+    links = connection.sql(f"SELECT DISTINCT feed_seq_num, snap_seq_num FROM {compared}").fetchall()
     return sum(coverage.get(predictions[record]) == coverage[row] for record, row in links) / len(links)
 
 
@@ -102,7 +104,8 @@ def test_risk_separates_held_out_discrepancies_and_is_repeatable(spark, sample_d
         WHERE recon_month = '202605' GROUP BY feed_seq_num, snap_seq_num
     """
     pairs = database(sample_dir).sql(outcomes).fetchall()
-    clean, discrepant = (np.array([risks[row] for row, agrees in pairs if agrees is wanted]) for wanted in (True, False))
+    clean = np.array([risks[row] for row, agrees in pairs if agrees])
+    discrepant = np.array([risks[row] for row, agrees in pairs if not agrees])
     assert (np.sign(discrepant[:, None] - clean).mean() + 1) / 2 >= 0.58
 
 

@@ -44,7 +44,8 @@ def test_only_plain_digits_become_numbers(check):
 
 
 def test_exact_keys_cannot_be_confused_by_their_content(check):
-    cases = {("a", "b", "a", "b"): True, ("a1:", "b", "a", "1:b"): False, ("", "ab", "ab", ""): False, ("a", None) * 2: None}
+    cases = {("a", "b", "a", "b"): True, ("a1:", "b", "a", "1:b"): False, ("", "ab", "ab", ""): False}
+    cases["a", None, "a", None] = None
     check(lambda a, b, c, d: text.exact_key(string(a), string(b)) == text.exact_key(string(c), string(d)), cases)
 
 
@@ -61,7 +62,8 @@ def test_a_period_overlaps_a_month_by_calendar_days(check):
 
 def test_dates_must_be_real_and_written_in_full(check):
     rejected = ["2026-02-29", "2026-5-01", "2026-05-01 ", "2026-05-01T00", "0000-01-01", "20260501"]
-    check(lambda value: dates.parse_iso_date(string(value)), {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(rejected)})
+    cases = {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(rejected)}
+    check(lambda value: dates.parse_iso_date(string(value)), cases)
 
 
 def test_epoch_conversions_ignore_the_session_zone(check):

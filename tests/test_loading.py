@@ -2,34 +2,21 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from rollcall import cli
 from rollcall.jobs import delivery, ingest, maintenance, month_load
 from rollcall.jobs.outbound import report_outbound
 from rollcall.jobs.sequences import next_seq_num
-from rollcall.model import (
-    CONTACTS,
-    ENROLLMENTS,
-    FEED,
-    FILE_LINES,
-    MEMBERS,
-    PLAN_CATALOG,
-    PROFILES,
-    SENT_FIELDS,
-    SNAPSHOT,
-    SPANS,
-)
+from rollcall.model import CONTACTS, ENROLLMENTS, FEED, FILE_LINES, MEMBERS, PLAN_CATALOG, PROFILES, SNAPSHOT, SPANS
 from rollcall.plans.quality import STANDARD_GATES, gates_with, judge_gates
 from rollcall.plans.report import REPORT
 from rollcall.queries import cycle, cycle_sql, month, month_sql
 from rollcall.sources.exports import read_export
-from rollcall.sources.tables import ParquetFolder, Table
+from rollcall.sources.tables import ParquetFolder
 from rollcall.sources.warehouse import Warehouse
 from tests.support import MAY, RUN, RUN_COLUMNS, assert_same, bag, by_key, database
 
@@ -145,7 +132,8 @@ def test_screening_keeps_every_source_row_exactly_once(spark, warehouse, tangled
     warehouse.load(ParquetFolder(spark, tangled_dir), PROFILES, CONTACTS)
     maintenance.screen_sources(warehouse)
     for table in (PROFILES, CONTACTS):
-        fit, unfit = (bag(warehouse.read(Table(f"{table.name}_{kind}", table.columns))) for kind in ("conforming", "offending"))
+        stored = [warehouse.tables()[f"{table.name}_{kind}"] for kind in ("conforming", "offending")]
+        fit, unfit = (bag(warehouse.read(part)) for part in stored)
         assert fit and unfit and fit + unfit == bag(warehouse.read(table))
 
 
@@ -182,31 +170,3 @@ def test_delivery_settles_the_whole_report(spark, tangled_dir):
     settled = cycle.report_delivery(spark, tangled_dir).where("processing_status IN ('S', 'F')")
     keys = f"SELECT feed_seq_num, snap_rec_seq_num FROM ({cycle_sql.OUTBOUND_REPORT_BATCH})"
     assert_same(settled.select("feed_seq_num", "snap_rec_seq_num"), database(tangled_dir), keys)
-
-
-@pytest.mark.parametrize(
-    "arguments", ["--batch-id 1", "--month 202605", "--month 2026-05 --batch-id 1", "--month 202605 --batch-id x1"]
-)
-def test_the_command_line_refuses_a_missing_or_malformed_month_or_batch(arguments):
-    with pytest.raises(SystemExit) as refusal:
-        cli.main(["--warehouse", "unused", "load-month", *arguments.split()])
-    assert refusal.value.code == 2
-
-
-def test_a_month_from_the_command_line(folder_of, tmp_path, capsys):
-    def run(arguments: str, status: int = 0) -> dict:
-        assert cli.main(["--warehouse", str(tmp_path / "warehouse"), *arguments.split()]) == status
-        return json.loads(capsys.readouterr().out)
-
-    line = {"first_na": "Ana", "birth_dt": "1980-01-01", "subscr_ssn_num": "900000001", "cov_start_dt": "2026-01-01"}
-    (tmp_path / "sent.txt").write_text("header\n" + "|".join(line.get(name, "") for name in SENT_FIELDS) + "\ncut|off\n")
-    run(f"import {folder_of(ONE_MEMBER).root}")
-    assert run("load-month --month 202605 --batch-id 1 --gated", status=1)["failure"]["gate"] == "inserted_count"
-    assert run("load-month --month 202605 --batch-id 1")["inserted"] == 1
-    assert run("load-month --month 202605 --batch-id 1 --no-replace --validate")["validation"]["row_count"] == 2
-    assert run(f"ingest {tmp_path}/sent.txt --month 202605 --carrier QORV") == {"loaded": 1, "rejected": 1}
-    assert run("match --as-of 2026-06-01 --batch-id 2") == {"rejected": 0, "matched": 0, "outside": 0}
-    assert run("retry --as-of 2026-06-01 --batch-id 2") == {"paired": 0}
-    assert run("report --as-of 2026-06-01 --batch-id 2") == {"reported": 3}
-    assert run(f"export {tmp_path}/extract --month 202605 --format csv") == {"exported": 3}
-    assert run("rollback --month 202605 --batch-id 1") == {"found": 2, "remaining": 0}

@@ -141,7 +141,8 @@ def test_policy_comparison_lists_exactly_the_differences(spark, data_dir):
         }
         for policy in ("strict", "lenient")
     )
-    expected = Counter((number, *strict[number], *lenient[number]) for number in strict if strict[number] != lenient[number])
+    differing = [number for number in strict if strict[number] != lenient[number]]
+    expected = Counter((number, *strict[number], *lenient[number]) for number in differing)
     assert bag(matching.match_policy_comparison(spark, data_dir)) == expected
 
 

@@ -20,15 +20,16 @@ from tests.support import bag, by_key
 def skewed(spark):
     random = Random(1)
     rows = [
-        (number * number, random.choice(["hot", "hot", None, f"k{number % 40}"]), random.choice([None, random.randrange(999)]))
-        for number in range(1500)
+        (n * n, random.choice(["hot", "hot", None, f"k{n % 40}"]), random.choice([None, random.randrange(999)]))
+        for n in range(1500)
     ]
     return rows, spark.createDataFrame(random.sample(rows, len(rows)), "id bigint, key string, value bigint")
 
 
 def test_rows_are_numbered_in_order_without_gaps(skewed, spread_out):
     rows, frame = skewed
-    assert by_key(number_rows(frame, ["id"], "n", 2**40), "id", "n") == {row[0]: 2**40 + n for n, row in enumerate(rows)}
+    expected = {row[0]: 2**40 + place for place, row in enumerate(rows)}
+    assert by_key(number_rows(frame, ["id"], "n", 2**40), "id", "n") == expected
     assert number_rows(frame.limit(0), ["id"], "n").count() == 0
 
 
@@ -52,7 +53,8 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, co
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(200_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id")))
+    mostly_hot = F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id"))
+    rows = spark.range(200_000, numPartitions=8).withColumn("key", mostly_hot)
     sizes = rows.groupBy("key").count()
 
     def was_split(joined) -> bool:
@@ -100,8 +102,8 @@ def test_components_of_a_long_chain_and_a_huge_tie_take_few_passes(spark, monkey
     links = spark.createDataFrame([*chain, *star, (4000, "alone")], "node bigint, tie string")
     passes, materialize = [], graphs.materialize
     monkeypatch.setattr(graphs, "materialize", lambda rows: passes.append(rows) or materialize(rows))
-    labels = by_key(graphs.with_components(spark.range(4002).toDF("node"), links, fold_limit=fold_limit), "node", "component")
-    groups = {}
+    labelled = graphs.with_components(spark.range(4002).toDF("node"), links, fold_limit=fold_limit)
+    labels, groups = by_key(labelled, "node", "component"), {}
     for node in sorted(labels):
         groups.setdefault(labels[node], []).append(node)
     assert list(groups.values()) == [list(range(1000)), list(range(1000, 4000)), [4000], [4001]]

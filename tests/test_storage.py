@@ -10,11 +10,14 @@ from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rollcall.jobs.extract import IncompleteExtractError, extract_snapshot
+from rollcall.jobs.maintenance import compact
 from rollcall.model import SNAPSHOT
+from rollcall.operators.ordering import number_rows
 from rollcall.scratch import materialize, scratch_scope, shared_folder
 from rollcall.sources.carrier_files import read_carrier_files
 from rollcall.sources.database import Database
@@ -36,24 +39,60 @@ def stored_ids(warehouse: Warehouse, parts=None) -> list[int]:
     return sorted(row.id for row in Warehouse(warehouse.spark, warehouse.root).read(THINGS, parts).collect())
 
 
-def test_partition_values_of_any_kind_survive(warehouse, things):
-    warehouse.commit(Append(THINGS, things(*ROWS)))
-    assert bag(warehouse.read(THINGS)) == Counter(ROWS)
-    assert stored_ids(warehouse, ["01"]) == [1, 2]
-    for row in ROWS:
-        assert stored_ids(warehouse, parts_of(THINGS, things(row))) == [row[0]]
+@pytest.fixture(params=[Warehouse.load, Warehouse.attach], ids=["copied", "attached"])
+def filled(request, spark, warehouse, things, tmp_path) -> Warehouse:
+    things(*ROWS).write.parquet(str(tmp_path / "things.parquet"))
+    request.param(warehouse, ParquetFolder(spark, str(tmp_path)), THINGS)
+    return warehouse
 
 
-def test_replacing_a_part_empties_it_and_leaves_the_others(warehouse, things):
-    warehouse.commit(Append(THINGS, things(*ROWS)))
-    earlier = warehouse.read(THINGS)
-    warehouse.commit(Replace(THINGS, things((1, "01", "S")), [("01", "P")]))
-    assert (stored_ids(warehouse, [("01", "P")]), stored_ids(warehouse, [("01", "S")])) == ([], [1, 2])
-    warehouse.commit(Replace(THINGS, things(), ["01"]))
-    assert stored_ids(warehouse) == [3, 4, 5, 6]
+def test_partition_values_of_any_kind_survive(filled, things):
+    assert bag(filled.read(THINGS)) == Counter(ROWS)
+    assert stored_ids(filled, ["01"]) == [1, 2]
+    assert stored_ids(filled, []) == []
+    for row in ROWS:
+        assert stored_ids(filled, parts_of(THINGS, things(row))) == [row[0]]
+
+
+def test_replacing_a_part_empties_it_and_leaves_the_others(filled, things):
+    earlier = filled.read(THINGS)
+    filled.commit(Replace(THINGS, things((1, "01", "S")), [("01", "P")]))
+    assert (stored_ids(filled, [("01", "P")]), stored_ids(filled, [("01", "S")])) == ([], [1, 2])
+    filled.commit(Replace(THINGS, things(), ["01"]))
+    assert stored_ids(filled) == [3, 4, 5, 6]
+    filled.commit(Replace(THINGS, things(), [None]), Append(THINGS, things((7, "01", "P"))))
+    assert stored_ids(filled) == [3, 6, 7]
+    filled.commit(Replace(THINGS, things(ROWS[0])))
+    assert stored_ids(filled) == [1]
     assert bag(earlier) == Counter(ROWS)
 
 
+def test_compaction_merges_the_files_of_much_written_parts_and_changes_no_row(filled, things):
+    log, added = Table("log", THINGS.columns), [(number, "01", "P") for number in (7, 8, 9)]
+    for row in added:
+        filled.commit(Append(THINGS, things(row)), Append(log, things(row)))
+    reopened = Warehouse(filled.spark, filled.root)
+    assert compact(reopened, most_writes=2) == {"log": 3, "things": 4}
+    assert (bag(reopened.read(THINGS)), bag(reopened.read(log))) == (Counter(ROWS + added), Counter(added))
+    assert len(reopened.read(THINGS, [("01", "P")]).inputFiles()) == len(reopened.read(log).inputFiles()) == 1
+    assert compact(reopened, most_writes=2) == {}
+
+
+def test_tasks_that_fail_midway_and_are_retried_neither_repeat_nor_miscount_a_row(spark, warehouse, spread_out):
+    def fail_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made to fail")
+
+    numbers = Table("numbers", {"id": "bigint", "n": "bigint"})
+    shaky = spark.range(0, 3000, 3, numPartitions=4).mapInArrow(fail_once, "id bigint")
+    numbered = number_rows(shaky, ["id"], "n", start=0).mapInArrow(fail_once, numbers.ddl)
+    (written,) = warehouse.commit(Append(numbers, numbered, {"even": F.col("n") % 2 == 0}))
+    assert (written.row_count, written.counts) == (1000, {"even": 500})
+    assert bag(warehouse.read(numbers)) == Counter((3 * number, number) for number in range(1000))
+
+
 def test_a_commit_with_one_failing_write_changes_nothing(warehouse, things):
     warehouse.commit(Append(THINGS, things(*ROWS)))
     failing = things(ROWS[0]).withColumn("id", F.raise_error("made to fail"))
@@ -90,7 +129,8 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
 
 def test_lines_of_split_files_are_numbered_in_file_order(spark, tmp_path, spread_out, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    texts = {name: [f"{name} line {n}" * (n % 7 > 0) for n in range(1, count)] for name, count in (("a", 300), ("b", 90))}
+    sizes = {"a": 300, "b": 90}
+    texts = {name: [f"{name} line {n}" * (n % 7 > 0) for n in range(1, size)] for name, size in sizes.items()}
     for (name, lines), ending in zip(texts.items(), ("\n", "\r\n"), strict=True):
         (tmp_path / name).write_bytes(ending.join([*lines, ""]).encode())
     lines = read_carrier_files(spark, str(tmp_path), "QORV", MAY, date(2026, 6, 1))
@@ -102,8 +142,10 @@ def test_lines_of_split_files_are_numbered_in_file_order(spark, tmp_path, spread
 def test_exports_lose_nothing(spark, tmp_path, file_format):
     table = Table("export", {"first": "string", "carrier_name": "string", "day": "date", "last": "string"})
     # Deliberately awkward texts, made up for this test.
-    texts = [None, "", " ", " 007 ", '"', '""', 'a"b', "a|b", "a\\", '\\"', "two\nlines", "cr\r\nlf", "cr\r", "é", "#x"]
-    rows = [(text, carrier, day, text) for text in texts for carrier in ("A", "B/C", "", None) for day in (None, date.max)]
+    texts = [None, "", " ", " 007 ", '"', '""', 'a"b', "a|b", "a\\", '\\"']
+    texts += ["two\nlines", "cr\r\nlf", "cr\r", "é", "#x"]
+    carriers = ["A", "B/C", "", None]
+    rows = [(text, carrier, day, text) for text in texts for carrier in carriers for day in (None, date.max)]
     export_by_carrier(table, table.literal(spark, rows), str(tmp_path / "out"), file_format)
     assert bag(read_export(spark, table, str(tmp_path / "out"), file_format)) == Counter(rows)
     folders = list((tmp_path / "out").glob("carrier=*"))
@@ -130,11 +172,12 @@ def test_clustered_keys_are_read_in_even_ranges(spark, embedded_database):
     assert max(bag(rows.select(F.spark_partition_id())).values()) <= 101
 
 
-def test_the_snapshot_is_extracted_unchanged_or_not_at_all(spark, warehouse, tangled_dir, embedded_database, monkeypatch):
+def test_the_snapshot_is_extracted_whole_or_not_at_all(spark, warehouse, tangled_dir, embedded_database, monkeypatch):
     (database, execute), snapshot = embedded_database, ParquetFolder(spark, tangled_dir).read(SNAPSHOT)
     database.append(Table("stored", SNAPSHOT.columns), snapshot)
     others = ", ".join(f'"{name}"' for name in SNAPSHOT.columns if name != "recon_month")
-    execute(f'CREATE VIEW recon_snapshot AS SELECT CAST("recon_month" AS VARCHAR(6)) AS "recon_month", {others} FROM stored')
+    month = 'CAST("recon_month" AS VARCHAR(6)) AS "recon_month"'
+    execute(f"CREATE VIEW recon_snapshot AS SELECT {month}, {others} FROM stored")
     extract_snapshot(warehouse, database, rows_per_task=200)
     assert bag(warehouse.read(SNAPSHOT)) == bag(snapshot)
 

@@ -15,7 +15,7 @@ from rollcall.queries import changes, changes_sql
 from rollcall.sources.tables import ParquetFolder
 from rollcall.sources.warehouse import Warehouse
 from rollcall.streaming import enrollment_view, monitoring, replicas, routing, versions, weekly
-from rollcall.streaming.envelope import PERSON, PLAN_ENROLLMENT
+from rollcall.streaming.envelope import PERSON, PLAN_ENROLLMENT, CapturedTable
 from rollcall.streaming.inputs import as_messages, folder_stream
 from rollcall.streaming.snapshot_refresh import RefreshSnapshot
 from tests.support import RUN, arrow_table, assert_same, bag, by_key, change, database, messages
@@ -100,6 +100,11 @@ def test_routed_rows_are_typed(warehouse, arrive):
     assert dispositions == {1: "ACCEPTED", 2: "EXCLUDED", 3: "TOMBSTONE"}
 
 
+def test_a_field_cannot_take_the_name_of_a_replica_column():
+    with pytest.raises(ValueError, match="lsn"):
+        CapturedTable("ledger", {"lsn": "bigint"})
+
+
 def test_a_publication_shows_its_listed_columns_or_else_all():
     listed = routing.Publication("p", [PERSON], columns={"person": ["id", "email"]})
     assert list(listed.output("person").columns) == ["id", "lsn", "op", "before_email", "after_email"]

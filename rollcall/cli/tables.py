@@ -10,18 +10,21 @@ from rollcall.jobs import extract, maintenance
 from rollcall.jobs.analyses import ANALYSES, export_analysis
 from rollcall.model import CHANGE_LOG, FEED, FILE_LINES, SNAPSHOT, SYSTEM_OF_RECORD
 from rollcall.session import concurrently
-from rollcall.sources.database import Database
+from rollcall.sources.database import Database, DatabaseCatalog
 from rollcall.sources.tables import ParquetFolder
 from rollcall.sources.warehouse import Warehouse
 
 PASSWORD_VARIABLE = "ROLLCALL_DB_PASSWORD"
 INPUT_TABLES = {table.name: table for table in (*SYSTEM_OF_RECORD, SNAPSHOT, FEED, FILE_LINES, CHANGE_LOG)}
 
+TABLES = option("--tables", nargs="+", choices=INPUT_TABLES, default=[table.name for table in SYSTEM_OF_RECORD])
+CONNECTION = (option("url", help=f"a JDBC URL; the password is read from {PASSWORD_VARIABLE}"), option("--user"))
+
 
 @command(
     "import",
     option("folder"),
-    option("--tables", nargs="+", choices=INPUT_TABLES, default=[table.name for table in SYSTEM_OF_RECORD]),
+    TABLES,
     switch("--in-place", "read the files where they lie instead of copying them; they must then stay unchanged"),
 )
 def import_tables(warehouse: Warehouse, options: Namespace) -> Result:
@@ -31,17 +34,23 @@ def import_tables(warehouse: Warehouse, options: Namespace) -> Result:
     return {"tables": options.tables}
 
 
-@command(
-    "extract",
-    option("url", help=f"a JDBC URL; the password is read from {PASSWORD_VARIABLE}"),
-    option("--user"),
-    option("--table", default=SNAPSHOT.name),
-)
-def extract_database(warehouse: Warehouse, options: Namespace) -> Result:
-    """Copy the snapshot table out of a relational database."""
+def _database(options: Namespace) -> Database:
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(options.url, {name: value for name, value in login.items() if value})
-    return {"loads": extract.extract_snapshot(warehouse, database, options.table).count()}
+    return Database(options.url, {name: value for name, value in login.items() if value})
+
+
+@command("import-database", *CONNECTION, TABLES)
+def import_database(warehouse: Warehouse, options: Namespace) -> Result:
+    """Copy tables, by default the system of record, from like-named tables or views of a relational database."""
+    source = DatabaseCatalog(warehouse.spark, _database(options))
+    warehouse.load(source, *(INPUT_TABLES[name] for name in options.tables))
+    return {"tables": options.tables}
+
+
+@command("extract", *CONNECTION, option("--table", default=SNAPSHOT.name))
+def extract_snapshot(warehouse: Warehouse, options: Namespace) -> Result:
+    """Copy the snapshot table out of a relational database, and check the copy against the database's own counts."""
+    return {"loads": extract.extract_snapshot(warehouse, _database(options), options.table).count()}
 
 
 @command("tables", switch("--columns", "list each table's columns and types instead of counting its rows"))
@@ -76,4 +85,4 @@ def compact(warehouse: Warehouse, options: Namespace) -> Result:
     return {"rewritten": maintenance.compact(warehouse, options.most_writes), "unused": warehouse.unused_folders()}
 
 
-COMMANDS = (import_tables, extract_database, list_tables, show_rows, analyze, compact)
+COMMANDS = (import_tables, import_database, extract_snapshot, list_tables, show_rows, analyze, compact)

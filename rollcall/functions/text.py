@@ -33,6 +33,11 @@ def folded(text: Column | str) -> Column:
     return F.lower(trimmed(text))
 
 
+def folded_or_null(text: Column | str) -> Column:
+    """The folded text, or null if it is blank, for comparisons in which a blank agrees with nothing."""
+    return F.lower(F.nullif(F.trim(text), F.lit("")))
+
+
 def same_text(left: Column | str, right: Column | str) -> Column:
     """Whether two texts agree once folded; never null. Identical values skip the folding."""
     return column(left).eqNullSafe(column(right)) | (folded(left) == folded(right))

@@ -11,15 +11,11 @@ from rollcall.jobs.outbound import count_plans, report_outbound
 from rollcall.jobs.reprocess import reprocess_unmatched
 from rollcall.plans.matching.policies import LENIENT, Policy
 from rollcall.run import LOOKBACK_YEARS, Run
-from rollcall.sources.warehouse import Marks, Warehouse
+from rollcall.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _store_plan_counts(warehouse: Warehouse, run: Run, marks: Marks) -> dict[str, int]:
-    return {"plans": warehouse.commit(count_plans(warehouse, run), marks=marks)[0].row_count}
-
-
 def reconcile(
     warehouse: Warehouse, run: Run, carrier: str | None = None, policy: Policy = LENIENT, years: int = LOOKBACK_YEARS
 ) -> dict[str, dict[str, int]]:
@@ -33,7 +29,7 @@ def reconcile(
         "match": partial(match_inbound, policy=policy),
         "retry": reprocess_unmatched,
         "report": report_outbound,
-        "plan_counts": _store_plan_counts,
+        "plan_counts": count_plans,
     }
     counts = {}
     for name, batch in batches.items():

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
 from rollcall.functions.stamps import insert_stamp
-from rollcall.jobs.sequences import next_seq_num
 from rollcall.model import FEED, FILE_LINES, FeedStatus
 from rollcall.operators.joins import lookup
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.profiling import few_values
 from rollcall.run import utc_now
 from rollcall.scratch import scratch_scope
-from rollcall.session import concurrently
 from rollcall.sources.carrier_files import BAD_DATE, FIELD_COUNT, LINE_KEY, TOO_WIDE, holds_record, parse_lines
 from rollcall.sources.tables import Table, typed
 from rollcall.sources.warehouse import Append, Replace, Staged, Warehouse
@@ -37,9 +35,7 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, at: datetime) -> list[St
 
     A file may come in pieces and any line may come again. Rows are numbered file by file in the order received.
     """
-    files, first_seq_num = concurrently(
-        warehouse.spark, [lambda: few_values(lines, "source_file_name"), lambda: next_seq_num(warehouse, FEED)]
-    )
+    files, first_seq_num = few_values(lines, "source_file_name"), warehouse.next_number(FEED)
     seen = warehouse.read(LINES_SEEN)
     if files is not None:
         seen = seen.where(F.col("source_file_name").isin(files))

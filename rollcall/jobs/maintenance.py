@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.stamps import update_stamp
-from rollcall.jobs.sequences import next_seq_num, retire_below
 from rollcall.model import CONTACTS, COVERAGE_KEY, FEED, PROFILES, SNAPSHOT, SNAPSHOT_WIDTHS, SnapshotStatus
 from rollcall.operators.conformance import Limits
 from rollcall.operators.profiling import few_values, labelled
@@ -18,8 +17,9 @@ from rollcall.plans.month_snapshot import overlay_feed
 from rollcall.plans.states import has_status, in_batch, in_month, of_carriers
 from rollcall.plans.versions import PHONE_DIGITS
 from rollcall.run import Month, Run
+from rollcall.sources.parts import Parts
 from rollcall.sources.tables import Table
-from rollcall.sources.warehouse import Append, Parts, Replace, Warehouse
+from rollcall.sources.warehouse import Append, Replace, Warehouse
 
 OVERLAY_JOB = "rollcall.feed_overlay"
 
@@ -72,8 +72,7 @@ def roll_back(warehouse: Warehouse, month: Month, batch_id: int, preview: bool =
     if preview or not found:
         return Rollback(found, found)
     rest = delete_where(warehouse.read(SNAPSHOT, [month.key]), in_batch(month, batch_id))
-    marks = retire_below(SNAPSHOT, next_seq_num(warehouse, SNAPSHOT))
-    warehouse.commit(Replace(SNAPSHOT, rest, [month.key]), marks=marks)
+    warehouse.commit(Replace(SNAPSHOT, rest, [month.key]))
     return Rollback(found, count())
 
 

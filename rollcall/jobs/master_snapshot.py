@@ -11,7 +11,6 @@ from rollcall.functions.conditions import all_present
 from rollcall.functions.dates import date_literal
 from rollcall.functions.stamps import insert_stamp
 from rollcall.jobs.maintenance import obsoleted
-from rollcall.jobs.sequences import next_seq_num
 from rollcall.model import AUDIT_COLUMNS, COVERAGE_KEY, FEED, SNAPSHOT, SnapshotStatus
 from rollcall.operators.joins import stack
 from rollcall.operators.ordering import number_rows
@@ -83,7 +82,7 @@ def take_snapshot(
         [
             lambda: carriers_due(warehouse, run) if carrier is None else [carrier],
             lambda: warehouse.stage(Replace(ENROLLED_PLANS, enrolled_plans(warehouse, run.recon_date, years)))[0],
-            lambda: next_seq_num(warehouse, SNAPSHOT),
+            lambda: warehouse.next_number(SNAPSHOT),
         ],
     )
     stored = obsoleted(warehouse.read(SNAPSHOT, pending), run.month, carriers, SnapshotStatus.PENDING)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.stamps import update_stamp
-from rollcall.jobs.sequences import next_seq_num, retire_below
 from rollcall.model import FEED, SNAPSHOT, SNAPSHOT_WIDTHS
 from rollcall.operators.conformance import Limits
 from rollcall.operators.updates import UPDATED
@@ -80,7 +79,7 @@ def prepare_load(warehouse: Warehouse, run: Run, replace: bool = True) -> Prepar
     With ``replace`` the month's stored rows, of all carriers and batches, are left out. Without it they stay,
     nothing is deduplicated, and those of the same batch are overlaid too.
     """
-    month, first = [run.month.key], next_seq_num(warehouse, SNAPSHOT)
+    month, first = [run.month.key], warehouse.next_number(SNAPSHOT)
     rows = month_snapshot(warehouse, run, JOB, first)
     if not replace:
         rows = warehouse.read(SNAPSHOT, month).unionByName(rows)
@@ -100,7 +99,7 @@ def publish_load(warehouse: Warehouse, load: PreparedLoad, gates: Sequence[Gate]
         return LoadResult(**load.month.counts, failure=GateFailure(failed.gate, failed.gate_value, failed.gate_limit))
     too_wide = Limits(SNAPSHOT_WIDTHS).violations(load.new_rows(), "recon_month", "batch_run_id", "seq_num")
     (overwide,) = warehouse.stage(Append(OVERWIDE_VALUES, too_wide))
-    warehouse.publish([load.month, overwide], retire_below(SNAPSHOT, load.first_seq_num))
+    warehouse.publish([load.month, overwide])
     log.info("loaded %s: %s, %d values too wide", load.run.month.key, load.month.counts, overwide.row_count)
     return LoadResult(**load.month.counts)
 

@@ -22,8 +22,8 @@ from rollcall.plans.report import (
 from rollcall.plans.states import awaits_report
 from rollcall.run import Run
 from rollcall.session import concurrently
-from rollcall.sources.tables import Catalog
-from rollcall.sources.warehouse import Append, Marks, Parts, Replace, Warehouse, parts_of
+from rollcall.sources.parts import Parts, parts_of
+from rollcall.sources.warehouse import Append, Marks, Replace, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +85,8 @@ def close_statuses(warehouse: Warehouse, run: Run) -> None:
     warehouse.commit(*_Due.find(warehouse, run).close_out(close_linked=True))
 
 
-def count_plans(tables: Catalog, run: Run) -> Replace:
-    """The write that replaces the month's plan counts."""
-    return Replace(PLAN_COUNTS, plan_counts(tables.read(FEED), tables.read(SNAPSHOT), run.month), [run.month.key])
+def count_plans(warehouse: Warehouse, run: Run, marks: Marks | None = None) -> dict[str, int]:
+    """Replace the month's counts of snapshot and feed rows per carrier and plan."""
+    month = [run.month.key]
+    counts = plan_counts(warehouse.read(FEED, month), warehouse.read(SNAPSHOT, month), run.month)
+    return {"plans": warehouse.commit(Replace(PLAN_COUNTS, counts, month), marks=marks)[0].row_count}

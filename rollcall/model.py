@@ -141,6 +141,7 @@ SNAPSHOT = Table(
         **{f"home_{name}": "string" for name in ADDRESS_WIDTHS},
     },
     partition_by=MONTH_AND_STATUS,
+    sequence="seq_num",
 )
 
 # The declared widths of the snapshot's text columns, in characters.
@@ -198,6 +199,7 @@ FEED = Table(
         **AUDIT_COLUMNS,
     },
     partition_by=MONTH_AND_STATUS,
+    sequence="seq_num",
 )
 
 FILE_LINES = Table(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.conditions import all_present
 from rollcall.functions.dates import overlaps_month
 from rollcall.functions.numbers import percent
-from rollcall.functions.text import exact_key, first_label, folded, is_blank, names_where, unless_blank
+from rollcall.functions.text import exact_key, first_label, folded, folded_or_null, is_blank, names_where
 from rollcall.model import COVERAGE_KEY, MEMBER, FeedStatus, SnapshotStatus
 from rollcall.operators.graphs import with_components
 from rollcall.operators.joins import flag_existing, lookup, stack
@@ -154,7 +154,7 @@ def person_clusters(members: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Two belong together if they share a person_id, or a birth date and first name with either SSN or last name.
     """
-    first, last, ssn = (unless_blank(folded(name)) for name in ("first_na", "last_na", "mbr_ssn_num"))
+    first, last, ssn = map(folded_or_null, ("first_na", "last_na", "mbr_ssn_num"))
     ties = F.array(
         exact_key(F.lit("id"), "person_id"),
         exact_key(F.lit("ssn"), "birth_dt", first, ssn),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
 from rollcall.functions.dates import closed_end
-from rollcall.functions.text import exact_key, folded, unless_blank
+from rollcall.functions.text import exact_key, folded_or_null
 from rollcall.model import COVERAGE_KEY, SnapshotStatus
 from rollcall.operators.joins import crowded_keys, lookup, split_by_keys
 from rollcall.operators.ranking import first_per_key
@@ -38,11 +38,13 @@ PAIRED_BLOCK_LIMIT = 200
 
 
 def _evidence(rows: DataFrame, side: str, *also: Column) -> DataFrame:
-    """``<side>_seq_num``, and in the struct ``<side>`` the month, carrier and evidence as folded text or null."""
+    """``<side>_seq_num``, and in the struct ``<side>`` the month, carrier and evidence, with text folded."""
 
     def value(name: str) -> Column:
         source = F.col(FIELDS[name].feed_column if side == "feed" else FIELDS[name].snapshot_column)
-        return unless_blank(folded((closed_end(source) if name == "cov_end_dt" else source).cast("string"))).alias(name)
+        if FIELDS[name].kind != "date":
+            return folded_or_null(source.cast("string")).alias(name)
+        return (closed_end(source) if name == "cov_end_dt" else source).alias(name)
 
     scope = exact_key("recon_month", F.lower("carrier_name")).alias("scope")
     return rows.select(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_of
-from rollcall.functions.text import folded, unless_blank
+from rollcall.functions.text import folded_or_null
 from rollcall.operators.joins import crowded_keys, split_by_keys
 from rollcall.plans.comparison import FIELDS
 from rollcall.plans.matching.candidates import in_households
@@ -31,7 +31,7 @@ _LEAST_CHANCE, _GREATEST_CHANCE = 0.0001, 0.9999
 
 
 def _identities(rows: DataFrame, columns: list[str]) -> DataFrame:
-    values = F.array(*(unless_blank(folded(F.col(name).cast("string"))) for name in columns))
+    values = F.array(*(folded_or_null(F.col(name).cast("string")) for name in columns))
     return in_households(rows, values.alias("values"))
 
 

@@ -16,7 +16,7 @@ from rollcall.plans.matching.policies import LENIENT, STRICT, Policy
 from rollcall.plans.matching.records import pending_feed
 from rollcall.plans.report import FLAG_COLUMNS, HEAD_COLUMNS, PLAN_COUNTS, REPORT, report_summary
 from rollcall.plans.states import is_open
-from rollcall.queries.context import CYCLE_BATCH, MONTH, cycle_run, tables_in, working_copy
+from rollcall.queries.context import CYCLE_BATCH, MONTH, cycle_run, working_copy
 from rollcall.run import Run
 from rollcall.scratch import new_folder
 from rollcall.sources.tables import Table
@@ -131,8 +131,8 @@ def status_close_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_enrollment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return both sides' row counts per carrier and plan."""
-    warehouse = working_copy(spark, data_dir)
-    warehouse.commit(outbound.count_plans(tables_in(spark, data_dir), cycle_run()))
+    warehouse = working_copy(spark, data_dir, FEED, SNAPSHOT)
+    outbound.count_plans(warehouse, cycle_run())
     return warehouse.read(PLAN_COUNTS)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.jobs import ingest
-from rollcall.jobs.sequences import seq_num_after
 from rollcall.model import FEED, FILE_LINES, SENT_FIELDS, SNAPSHOT
 from rollcall.operators.joins import stack
 from rollcall.queries.context import MONTH, WAVES, tables_in, working_copy
@@ -17,8 +16,8 @@ from rollcall.streaming.inputs import replay, table_stream
 
 def feed_sequence_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seq_num that each incoming line gets, following on from the feed's highest."""
-    tables = tables_in(spark, data_dir)
-    return number_lines(tables.read(FILE_LINES), seq_num_after(tables.read(FEED)))
+    first_seq_num = working_copy(spark, data_dir, FEED).next_number(FEED)
+    return number_lines(tables_in(spark, data_dir).read(FILE_LINES), first_seq_num)
 
 
 def carrier_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

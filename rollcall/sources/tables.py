@@ -18,11 +18,15 @@ def typed(kind: str, names: str) -> dict[str, str]:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their Spark types, and the columns by which it is stored in parts."""
+    """A table's name, its columns with their Spark types, and the columns by which it is stored in parts.
+
+    ``sequence`` names the bigint column, if any, in which new rows get numbers that the table has never held.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: Sequence[str] = ()
+    sequence: str | None = None
 
     @property
     def ddl(self) -> str:

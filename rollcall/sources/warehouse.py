@@ -10,29 +10,22 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Iterable, Mapping
-from copy import copy, deepcopy
+from collections.abc import Iterable, Mapping
+from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
-from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.conditions import all_of, any_of
-from rollcall.operators.profiling import few_values
 from rollcall.session import concurrently
 from rollcall.sources.files import PARQUET_OPTIONS, Files
+from rollcall.sources.parts import Contents, Parts, part_folders, part_labels, read_folders
 from rollcall.sources.tables import Catalog, ParquetFolder, Table
 
-# The folder name that Spark gives to a null or empty partition value.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 Marks = Mapping[str, Any]
-# Some parts of a table, each given by its first partition value or by a tuple of leading values. None means all.
-Parts = Collection[Any] | None
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -68,69 +61,12 @@ class Staged:
     write: Write
     folders: Mapping[str, str]
     row_count: int
+    highest_number: int
     counts: Mapping[str, int]
 
     def read(self) -> DataFrame:
         """The rows that were written."""
-        return _read_folders(self.write.rows.sparkSession, self.write.table, list(self.folders.values()))
-
-
-@dataclass
-class _Contents:
-    """Where a table's rows are: in ``folders`` per part, and in an ``attached`` source but for parts ``replaced``."""
-
-    table: Table
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    attached: str | None = None
-    replaced: list[str] = field(default_factory=list)
-
-    def without(self, parts: Parts) -> _Contents:
-        if parts is None:
-            return _Contents(self.table)
-        prefixes = _prefixes(parts)
-        kept = {name: folders for name, folders in self.folders.items() if not name.startswith(prefixes)}
-        return _Contents(self.table, kept, self.attached, sorted({*self.replaced, *prefixes}) if self.attached else [])
-
-    def read(self, spark: SparkSession, parts: Parts) -> DataFrame:
-        table, prefixes = self.table, _prefixes(parts)
-        folders = [folder for name, part in self.folders.items() if name.startswith(prefixes) for folder in part]
-        still_attached = [prefix for prefix in prefixes if not prefix.startswith(tuple(self.replaced))]
-        if not self.attached or not still_attached:
-            return _read_folders(spark, table, folders)
-        rows = _read_folders(spark, table, [self.attached])
-        if parts is not None:
-            rows = rows.where(_in_parts(table, still_attached))
-        if self.replaced:
-            rows = rows.where(~_in_parts(table, self.replaced))
-        return rows.union(_read_folders(spark, table, folders)) if folders else rows
-
-
-def _part_name(values: Iterable[Any]) -> str:
-    return "".join(f"{'' if value in (None, _NO_VALUE) else quote(str(value), safe='')}/" for value in values)
-
-
-def _prefixes(parts: Parts) -> tuple[str, ...]:
-    if parts is None:
-        return ("",)
-    return tuple(_part_name(part if isinstance(part, tuple) else [part]) for part in parts)
-
-
-def _in_parts(table: Table, prefixes: Iterable[str]) -> Column:
-    """Whether a row belongs to one of the parts. The condition is never null, and it reaches the Parquet scan."""
-
-    def has_value(name: str, value: str) -> Column:
-        return F.col(name).eqNullSafe(unquote(value)) if value else F.col(name).isNull() | (F.col(name) == "")
-
-    return any_of(all_of(map(has_value, table.partition_by, prefix.split("/")[:-1])) for prefix in prefixes)
-
-
-def _read_folders(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(*folders) if folders else table.empty(spark)
-
-
-def parts_of(table: Table, rows: DataFrame) -> Parts:
-    """The parts of the table that these rows are in, or belong in."""
-    return few_values(rows, F.struct(*table.partition_by))
+        return read_folders(self.write.rows.sparkSession, self.write.table, list(self.folders.values()))
 
 
 class Warehouse:
@@ -143,7 +79,7 @@ class Warehouse:
         commits = [name for name in self._files.names(f"{self.root}/_commits") if re.fullmatch(r"\d+\.json", name)]
         self.version = int(commits[-1].removesuffix(".json")) if commits else 0
         state = json.loads(self._files.read_text(self._commit_file(self.version))) if commits else {}
-        stored = [_Contents(Table(**contents.pop("table")), **contents) for contents in state.get("tables", [])]
+        stored = [Contents(Table(**contents.pop("table")), **contents) for contents in state.get("tables", [])]
         self._tables = {contents.table.name: contents for contents in stored}
         self._marks = state.get("marks", {})
 
@@ -157,8 +93,18 @@ class Warehouse:
 
     def folder_counts(self, table: Table) -> dict[tuple[str, ...], int]:
         """For each written part of a table, how many separate writes it is made of."""
-        parts = self._contents(table).folders
-        return {tuple(map(unquote, name.split("/")[:-1])): len(folders) for name, folders in parts.items()}
+        return self._contents(table).folder_counts()
+
+    def next_number(self, table: Table) -> int:
+        """The first sequence number above all that a table holds or has held, so that no old link names a new row.
+
+        Each write notes its highest number. Only an attached source has to be read for it.
+        """
+        contents = self._contents(table)
+        if not contents.attached:
+            return contents.highest_number + 1
+        highest = F.greatest(F.max(table.sequence), F.lit(contents.highest_number))
+        return read_folders(self.spark, table, [contents.attached]).agg(highest).first()[0] + 1
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A small value that was published together with data, such as how far a job has come."""
@@ -171,14 +117,12 @@ class Warehouse:
     def preview(self, staged: Iterable[Staged]) -> Warehouse:
         """The warehouse as it will read once the staged writes, in the given order, are published."""
         after = copy(self)
-        after._tables = deepcopy(self._tables)
+        after._tables = dict(self._tables)
         for item in staged:
             contents = after._contents(item.write.table)
             if isinstance(item.write, Replace):
                 contents = contents.without(item.write.parts)
-            for name, folder in item.folders.items():
-                contents.folders.setdefault(name, []).append(folder)
-            after._tables[item.write.table.name] = contents
+            after._tables[item.write.table.name] = contents.plus(item.folders, item.highest_number)
         return after
 
     def publish(self, staged: Iterable[Staged], marks: Marks | None = None) -> None:
@@ -200,54 +144,42 @@ class Warehouse:
 
         A part that a job changes is written to the warehouse as usual, and from then on read from there.
         """
-        files = Files(self.spark, str(source.root))
-        attached = {table.name: _Contents(table, attached=files.absolute(source.location(table))) for table in tables}
+        files, attached = Files(self.spark, str(source.root)), {}
+        for table in tables:
+            location = files.absolute(source.location(table))
+            if not files.exists(location):
+                raise FileNotFoundError(location)
+            attached[table.name] = replace(self._contents(table).without(None), attached=location)
         self._record({**self._tables, **attached}, self._marks)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or never published writes. They can go once no job is running."""
-        used = {
-            re.sub(r"(/by_\w+=[^/]*)+$", "", folder)
-            for contents in self._tables.values()
-            for folders in contents.folders.values()
-            for folder in folders
-        }
+        used = {folder for contents in self._tables.values() for folder in contents.writes()}
         tables = [f"{self.root}/{name}" for name in self._files.names(self.root) if not name.startswith("_")]
         writes = [self._files.absolute(f"{table}/{name}") for table in tables for name in self._files.names(table)]
         return [folder for folder in writes if folder not in used and re.search(r"/v\d+-[0-9a-f]{12}$", folder)]
 
-    def _contents(self, table: Table) -> _Contents:
-        return replace(self._tables.get(table.name, _Contents(table)), table=table)
+    def _contents(self, table: Table) -> Contents:
+        return replace(self._tables.get(table.name, Contents(table)), table=table)
 
     def _write(self, write: Write) -> Staged:
-        table = write.table
+        table, observation = write.table, Observation()
         folder = self._files.absolute(f"{self.root}/{table.name}/v{self.version + 1}-{uuid4().hex[:12]}")
-        # Partitioning by copies keeps the real columns, with their types and their empty texts, inside the files.
-        labels = {f"by_{name}": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in table.partition_by}
-        counters = [F.count("*").alias("_all"), *(F.count_if(rule).alias(name) for name, rule in write.counts.items())]
-        observation = Observation()
+        labels = part_labels(table)
+        measures = [F.count("*").alias("_rows"), *(F.count_if(rule).alias(name) for name, rule in write.counts.items())]
+        if table.sequence:
+            measures.append(F.max(table.sequence).alias("_highest"))
         # Every row is copied once more by what follows an observation, so it comes last unless it needs other columns.
         if write.counts:
-            rows = table.shape(write.rows.observe(observation, *counters)).withColumns(labels)
+            rows = table.shape(write.rows.observe(observation, *measures)).withColumns(labels)
         else:
-            rows = table.shape(write.rows).withColumns(labels).observe(observation, *counters)
+            rows = table.shape(write.rows).withColumns(labels).observe(observation, *measures)
         rows.write.options(**PARQUET_OPTIONS).partitionBy(*labels).parquet(folder)
         counts = dict(observation.get)
-        row_count = counts.pop("_all")
-        return Staged(write, self._parts_in(folder, labels) if row_count else {}, row_count, counts)
-
-    def _parts_in(self, folder: str, labels: Iterable[str]) -> dict[str, str]:
-        found = {(): folder}
-        for label in labels:
-            found = {
-                (*values, unquote(name.partition("=")[2])): f"{parent}/{name}"
-                for values, parent in found.items()
-                for name in self._files.names(parent)
-                if name.startswith(f"{label}=")
-            }
-        return {_part_name(values): path for values, path in found.items()}
-
-    def _record(self, tables: dict[str, _Contents], marks: dict[str, Any]) -> None:
+        row_count, highest = counts.pop("_rows"), counts.pop("_highest", None) or 0
+        return Staged(write, part_folders(self._files, folder, labels) if row_count else {}, row_count, highest, counts)
+
+    def _record(self, tables: dict[str, Contents], marks: dict[str, Any]) -> None:
         state = {"tables": list(map(asdict, tables.values())), "marks": marks}
         try:
             self._files.create_text(self._commit_file(self.version + 1), json.dumps(state, indent=1))

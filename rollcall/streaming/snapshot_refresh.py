@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.conditions import all_of, all_present, holds
 from rollcall.functions.dates import within_lookback
 from rollcall.functions.stamps import update_stamp
-from rollcall.functions.text import clip, exact_key, folded, unless_blank
-from rollcall.jobs.sequences import next_seq_num
+from rollcall.functions.text import clip, exact_key, folded_or_null
 from rollcall.model import SNAPSHOT, SNAPSHOT_WIDTHS, SnapshotStatus
 from rollcall.operators.joins import flag_existing, lookup, stack
 from rollcall.operators.ordering import number_rows
@@ -32,8 +31,9 @@ from rollcall.plans.states import lacks_status
 from rollcall.run import LOOKBACK_YEARS, Run
 from rollcall.scratch import materialize
 from rollcall.session import concurrently
+from rollcall.sources.parts import parts_of
 from rollcall.sources.tables import Table, typed
-from rollcall.sources.warehouse import Append, Replace, Staged, Warehouse, parts_of
+from rollcall.sources.warehouse import Append, Replace, Staged, Warehouse
 from rollcall.streaming.keyed import COMMIT_NO, KeyedTable
 
 JOB = "rollcall.snapshot_refresh"
@@ -65,7 +65,7 @@ def _current_values() -> dict[str, Column]:
 
 def _by_traits(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per row and ``key`` by which it can be recognized, with the ``distance`` that sharing it means."""
-    traits = {name: unless_blank(folded(F.col(name).cast("string"))) for name in _PERSON_TRAITS + _COVERAGE_TRAITS[0]}
+    traits = {name: folded_or_null(F.col(name).cast("string")) for name in _PERSON_TRAITS + _COVERAGE_TRAITS[0]}
     ways = product(enumerate(_COVERAGE_TRAITS), combinations(_PERSON_TRAITS, 2))
     keys = [
         F.struct(F.lit(distance).alias("distance"), exact_key(F.lit(way), "appln_id", *person, *coverage).alias("key"))
@@ -100,10 +100,7 @@ class RefreshSnapshot:
     def stage(self, warehouse: Warehouse, affected: DataFrame) -> list[Staged]:
         """Supersede the rows that are out of date, add current ones, and link each enrollment to its row."""
         snapshot = warehouse.read(SNAPSHOT, [self.run.month.key])
-        decided, first_seq_num = concurrently(
-            warehouse.spark,
-            [lambda: self._decide(warehouse, affected, snapshot), lambda: next_seq_num(warehouse, SNAPSHOT)],
-        )
+        decided = self._decide(warehouse, affected, snapshot)
 
         def supersede() -> list[Staged]:
             outdated = decided.where("in_force AND NOT stays")
@@ -114,7 +111,7 @@ class RefreshSnapshot:
 
         def add() -> list[Staged]:
             added = self._new_rows(decided.where("belongs AND NOT stays"), snapshot)
-            added = number_rows(added, ["plan_enrt_id"], "seq_num", first_seq_num)
+            added = number_rows(added, ["plan_enrt_id"], "seq_num", warehouse.next_number(SNAPSHOT))
             links = stack(rows.select("plan_enrt_id", "seq_num") for rows in (decided.where("stays"), added))
             return warehouse.stage(Append(SNAPSHOT, added), self.keyed.upsert(warehouse, links))
 

@@ -10,7 +10,6 @@ import pytest
 
 from rollcall.jobs import delivery, ingest, maintenance, month_load
 from rollcall.jobs.outbound import report_outbound
-from rollcall.jobs.sequences import next_seq_num
 from rollcall.model import CONTACTS, ENROLLMENTS, FEED, FILE_LINES, MEMBERS, PLAN_CATALOG, PROFILES, SNAPSHOT, SPANS
 from rollcall.plans.quality import STANDARD_GATES, gates_with, judge_gates
 from rollcall.plans.report import REPORT
@@ -99,7 +98,7 @@ def test_rollback_removes_one_batch_and_never_frees_its_numbers(warehouse_of):
     assert maintenance.roll_back(warehouse, MAY, 1001) == maintenance.Rollback(1, 0)
     assert maintenance.roll_back(warehouse, MAY, 1001) == maintenance.Rollback(0, 0)
     assert seq_nums(warehouse) == [1, 2, 3]
-    assert next_seq_num(warehouse, SNAPSHOT) == 5
+    assert warehouse.next_number(SNAPSHOT) == 5
 
 
 @pytest.mark.parametrize(

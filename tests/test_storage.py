@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 
 from rollcall.jobs.extract import IncompleteExtractError, extract_snapshot
 from rollcall.jobs.maintenance import compact
-from rollcall.model import SNAPSHOT
+from rollcall.model import SNAPSHOT, SPANS
 from rollcall.operators.ordering import number_rows
 from rollcall.scratch import materialize, scratch_scope, shared_folder
 from rollcall.sources.carrier_files import read_carrier_files
-from rollcall.sources.database import Database
+from rollcall.sources.database import Database, DatabaseCatalog
 from rollcall.sources.exports import FORMATS, export_by_carrier, read_export
+from rollcall.sources.parts import parts_of
 from rollcall.sources.tables import ParquetFolder, Table
-from rollcall.sources.warehouse import Append, ConcurrentCommitError, Replace, Warehouse, parts_of
+from rollcall.sources.warehouse import Append, ConcurrentCommitError, Replace, Warehouse
 from tests.support import MAY, bag, by_key
 
-THINGS = Table("things", {"id": "bigint", "month": "string", "status": "string"}, partition_by=["month", "status"])
+THINGS = Table("things", {"id": "bigint", "month": "string", "status": "string"}, ["month", "status"], sequence="id")
 ROWS = [(1, "01", "P"), (2, "01", "S"), (3, "011", "P"), (4, None, None), (5, "", "P"), (6, "a/b=%é *", "P")]
 
 
@@ -67,6 +68,20 @@ def test_replacing_a_part_empties_it_and_leaves_the_others(filled, things):
     assert bag(earlier) == Counter(ROWS)
 
 
+def test_numbers_go_on_from_the_highest_that_was_ever_stored(filled, things):
+    filled.commit(Replace(THINGS, things(), parts_of(THINGS, things(ROWS[-1]))))
+    assert filled.next_number(THINGS) == 7
+    filled.commit(Append(THINGS, things((2**40, "02", "P"))))
+    filled.commit(Replace(THINGS, things(), ["02"]))
+    assert Warehouse(filled.spark, filled.root).next_number(THINGS) == 2**40 + 1
+
+
+def test_a_source_that_does_not_exist_cannot_be_attached(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warehouse.attach(ParquetFolder(spark, str(tmp_path)), THINGS)
+    assert warehouse.next_number(THINGS) == 1
+
+
 def test_compaction_merges_the_files_of_much_written_parts_and_changes_no_row(filled, things):
     log, added = Table("log", THINGS.columns), [(number, "01", "P") for number in (7, 8, 9)]
     for row in added:
@@ -172,6 +187,13 @@ def test_clustered_keys_are_read_in_even_ranges(spark, embedded_database):
     assert max(bag(rows.select(F.spark_partition_id())).values()) <= 101
 
 
+def test_the_system_of_record_can_be_loaded_from_a_database(spark, warehouse, sample_dir, embedded_database):
+    database, spans = embedded_database[0], ParquetFolder(spark, sample_dir).read(SPANS)
+    database.append(SPANS, spans)
+    warehouse.load(DatabaseCatalog(spark, database, rows_per_task=1000), SPANS)
+    assert bag(warehouse.read(SPANS)) == bag(spans)
+
+
 def test_the_snapshot_is_extracted_whole_or_not_at_all(spark, warehouse, tangled_dir, embedded_database, monkeypatch):
     (database, execute), snapshot = embedded_database, ParquetFolder(spark, tangled_dir).read(SNAPSHOT)
     database.append(Table("stored", SNAPSHOT.columns), snapshot)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 from argparse import Namespace
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from rollcall.cli.options import FORMAT, MONTH, Result, command, option, switch, whole_number
 from rollcall.jobs import extract, maintenance
@@ -11,14 +14,27 @@ from rollcall.jobs.analyses import ANALYSES, export_analysis
 from rollcall.model import CHANGE_LOG, FEED, FILE_LINES, SNAPSHOT, SYSTEM_OF_RECORD
 from rollcall.session import concurrently
 from rollcall.sources.database import Database, DatabaseCatalog
+from rollcall.sources.exports import export_rows
 from rollcall.sources.tables import ParquetFolder
 from rollcall.sources.warehouse import Warehouse
+from rollcall.streaming.enrollment_view import EnrollmentView
+from rollcall.streaming.envelope import CAPTURED
+from rollcall.streaming.replicas import live_rows, replica_of
+from rollcall.streaming.versions import history_of, versions
 
 PASSWORD_VARIABLE = "ROLLCALL_DB_PASSWORD"
 INPUT_TABLES = {table.name: table for table in (*SYSTEM_OF_RECORD, SNAPSHOT, FEED, FILE_LINES, CHANGE_LOG)}
 
+# The tables whose files also hold outdated and deleted rows, each with the way to read its current ones.
+UPSERTED_TABLES = {
+    **{replica_of(table).table.name: partial(live_rows, table=table) for table in CAPTURED},
+    **{history_of(table).table.name: partial(versions, table=table) for table in CAPTURED},
+    EnrollmentView.keyed.table.name: EnrollmentView().read,
+}
+
 TABLES = option("--tables", nargs="+", choices=INPUT_TABLES, default=[table.name for table in SYSTEM_OF_RECORD])
 CONNECTION = (option("url", help=f"a JDBC URL; the password is read from {PASSWORD_VARIABLE}"), option("--user"))
+WHERE = option("--where", default="true", help="a condition in Spark SQL")
 
 
 @command(
@@ -29,8 +45,11 @@ CONNECTION = (option("url", help=f"a JDBC URL; the password is read from {PASSWO
 )
 def import_tables(warehouse: Warehouse, options: Namespace) -> Result:
     """Take tables, by default the system of record, over from a folder of <name>.parquet files."""
+    source, tables = ParquetFolder(warehouse.spark, options.folder), [INPUT_TABLES[name] for name in options.tables]
+    if missing := [f"{table.name}.{name}" for table in tables for name in source.missing_columns(table)]:
+        raise SystemExit(f"the files lack these columns: {', '.join(missing)}")
     take_over = warehouse.attach if options.in_place else warehouse.load
-    take_over(ParquetFolder(warehouse.spark, options.folder), *(INPUT_TABLES[name] for name in options.tables))
+    take_over(source, *tables)
     return {"tables": options.tables}
 
 
@@ -53,26 +72,37 @@ def extract_snapshot(warehouse: Warehouse, options: Namespace) -> Result:
     return {"loads": extract.extract_snapshot(warehouse, _database(options), options.table).count()}
 
 
-@command("tables", switch("--columns", "list each table's columns and types instead of counting its rows"))
+def _current_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    tables = warehouse.tables()
+    if name not in tables:
+        raise SystemExit(f"there is no table {name}; the warehouse has {', '.join(tables) or 'none'}")
+    return UPSERTED_TABLES[name](warehouse) if name in UPSERTED_TABLES else warehouse.read(tables[name])
+
+
+@command("tables", switch("--columns", "list each table's stored columns and types instead of counting its rows"))
 def list_tables(warehouse: Warehouse, options: Namespace) -> Result:
     """List the tables with their row counts."""
     tables = warehouse.tables()
     if options.columns:
         return {name: table.columns for name, table in tables.items()}
-    counts = concurrently(warehouse.spark, [warehouse.read(table).count for table in tables.values()])
+    counts = concurrently(warehouse.spark, [_current_rows(warehouse, name).count for name in tables])
     return dict(zip(tables, counts, strict=True))
 
 
-@command("show", option("table"), option("--rows", type=whole_number, default=20), option("--where", default="true"))
+@command("show", option("table"), WHERE, option("--rows", type=whole_number, default=20))
 def show_rows(warehouse: Warehouse, options: Namespace) -> Result:
-    """Show a few rows of a table, optionally those that meet a condition in Spark SQL."""
-    tables = warehouse.tables()
-    if options.table not in tables:
-        raise SystemExit(f"there is no table {options.table}; the warehouse has {', '.join(tables) or 'none'}")
-    rows = warehouse.read(tables[options.table]).where(options.where).take(options.rows)
+    """Show a few rows of a table."""
+    rows = _current_rows(warehouse, options.table).where(options.where).take(options.rows)
     return {"rows": [row.asDict(recursive=True) for row in rows]}
 
 
+@command("dump", option("table"), option("folder"), WHERE, FORMAT)
+def dump_rows(warehouse: Warehouse, options: Namespace) -> Result:
+    """Write a table as it now stands to a new folder, for tools that read plain files."""
+    rows = _current_rows(warehouse, options.table).where(options.where)
+    return {"rows": export_rows(rows, options.folder, options.format)}
+
+
 @command("analyze", option("name", choices=ANALYSES), option("folder"), MONTH, FORMAT)
 def analyze(warehouse: Warehouse, options: Namespace) -> Result:
     """Write a check, work list or model result to a new folder. No table changes."""
@@ -85,4 +115,4 @@ def compact(warehouse: Warehouse, options: Namespace) -> Result:
     return {"rewritten": maintenance.compact(warehouse, options.most_writes), "unused": warehouse.unused_folders()}
 
 
-COMMANDS = (import_tables, import_database, extract_snapshot, list_tables, show_rows, analyze, compact)
+COMMANDS = (import_tables, import_database, extract_snapshot, list_tables, show_rows, dump_rows, analyze, compact)

@@ -87,26 +87,31 @@ def take_snapshot(
     )
     stored = obsoleted(warehouse.read(SNAPSHOT, pending), run.month, carriers, SnapshotStatus.PENDING)
 
-    def stage_stored() -> Staged:
-        return warehouse.stage(Replace(SNAPSHOT, stored, pending, {"obsoleted": F.col(UPDATED)}))[0]
-
-    def stage_new() -> Staged:
-        history = history_rows(warehouse, plans.read(), run, JOB, carriers)
-        longest_first = [F.desc_nulls_first("cov_end_dt"), *map(F.asc_nulls_last, history.columns)]
-        new = absent_rows(history, stored.where(has_status(SnapshotStatus.PENDING)), COVERAGE_KEY, longest_first)
-        new = number_rows(new, [F.asc_nulls_last(name) for name in COVERAGE_KEY], "seq_num", first_seq_num)
-        return warehouse.stage(Append(SNAPSHOT, new))[0]
-
-    kept, added = concurrently(warehouse.spark, [stage_stored, stage_new])
-    source = FOUND_IN_FEED if carrier is None else NAMED_BY_CALLER
-    audit = _audit_rows(run, carriers, source, stored.where(UPDATED), added.read())
-    warehouse.publish([plans, kept, added, *warehouse.stage(Append(SNAPSHOT_AUDIT, audit))], marks)
+    def stage_stored() -> list[Staged]:
+        return warehouse.stage(Replace(SNAPSHOT, stored, pending, {"obsoleted": F.col(UPDATED)}))
+
+    def stage_new() -> list[Staged]:
+        new = _new_coverages(history_rows(warehouse, plans.read(), run, JOB, carriers), stored, first_seq_num)
+        source = FOUND_IN_FEED if carrier is None else NAMED_BY_CALLER
+        audit = _audit_rows(run, carriers, source, stored.where(UPDATED), new)
+        return warehouse.stage(Append(SNAPSHOT, new), Append(SNAPSHOT_AUDIT, audit))
+
+    (kept,), (added, audited) = concurrently(warehouse.spark, [stage_stored, stage_new])
+    warehouse.publish([plans, kept, added, audited], marks)
     counts = {**kept.counts, "inserted": added.row_count}
     log.info("snapshot of %s for %d carriers: %s", run.month.key, len(carriers), counts)
     return counts
 
 
+def _new_coverages(history: DataFrame, stored: DataFrame, first_seq_num: int) -> DataFrame:
+    """One history row per coverage that is not stored as pending, numbered in the order of the coverages."""
+    longest_first = [F.desc_nulls_first("cov_end_dt"), *map(F.asc_nulls_last, history.columns)]
+    new = absent_rows(history, stored.where(has_status(SnapshotStatus.PENDING)), COVERAGE_KEY, longest_first)
+    return number_rows(new, [F.asc_nulls_last(name) for name in COVERAGE_KEY], "seq_num", first_seq_num)
+
+
 def _audit_rows(run: Run, carriers: list[str], source: str, superseded: DataFrame, inserted: DataFrame) -> DataFrame:
+    """One row per carrier of the run, with how many of its rows were made obsolete and how many inserted."""
     names = F.explode(F.lit(carriers).cast("array<string>")).alias("carrier_name")
     events = [
         inserted.sparkSession.range(1, numPartitions=1).select(names),

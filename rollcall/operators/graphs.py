@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import crowded_keys, lookup, split_by_keys
+from rollcall.operators.joins import lookup, split_crowded
 from rollcall.scratch import materialize
 
 FOLDED_LINKS_LIMIT = 1000
@@ -73,11 +73,9 @@ def lowest_reachable(steps: DataFrame, keys: Sequence[str], fold_limit: int = FO
     Steps must be distinct, lead strictly downward and have no nulls. A key with up to ``fold_limit`` steps is
     solved in one sweep over an array. A larger one is spread over the cluster and solved by pointer jumping.
     """
-    crowded = crowded_keys(steps, keys, fold_limit)
-    if crowded is None:
-        return _sweep(steps, keys)
-    few, many = split_by_keys(steps, crowded)
-    return _sweep(few, keys).unionByName(_jump(materialize(many), keys))
+    few, many = split_crowded(steps, keys, fold_limit)
+    swept = _sweep(few, keys)
+    return swept if many is None else swept.unionByName(_jump(materialize(many), keys))
 
 
 def _sweep(steps: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -37,10 +37,9 @@ def flag_existing(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     return lookup(rows, found, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys that more than ``limit`` rows share, nulls equal, or None if there is no such key."""
-    crowded = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
-    return None if crowded.isEmpty() else crowded
+def sharing(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
+    """The rows whose value in the column ``name`` also occurs in ``others``, which is never broadcast."""
+    return lookup(rows, others.select(name).distinct().hint("merge"), [name], "semi")
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,6 +48,15 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return outside, inside
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key at most ``limit`` rows share, nulls equal, and the other rows if there are any.
+
+    It lets an operator use a quick method where groups are known to be small, and a spread-out one for the rest.
+    """
+    crowded = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+    return (rows, None) if crowded.isEmpty() else split_by_keys(rows, crowded)
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

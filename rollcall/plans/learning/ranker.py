@@ -11,14 +11,14 @@ from rollcall.functions.conditions import all_present
 from rollcall.functions.dates import closed_end
 from rollcall.functions.text import exact_key, folded_or_null
 from rollcall.model import COVERAGE_KEY, SnapshotStatus
-from rollcall.operators.joins import crowded_keys, lookup, split_by_keys
+from rollcall.operators.joins import lookup, split_crowded, stack
 from rollcall.operators.ranking import first_per_key
 from rollcall.plans.comparison import FIELDS
 from rollcall.plans.learning.classifier import Classifier, fit_classifier
 from rollcall.plans.learning.history import earlier, earlier_pairs
 from rollcall.plans.states import in_month, lacks_status
 from rollcall.run import Month
-from rollcall.scratch import materialize_each
+from rollcall.scratch import materialize, materialize_each
 
 EVIDENCE = """
     mem_ssn subscr_ssn annuitant first_na last_na dob sex_cd addr_ln1 phone email plan_cd cov_start_dt cov_end_dt
@@ -59,26 +59,38 @@ def _blocks(rows: DataFrame, side: str) -> DataFrame:
 
     coverage = F.xxhash64(*(f"{side}.{name}" for name in SAME_COVERAGE)).alias("coverage")
     blocks = F.explode(F.array(*map(key, BLOCKS))).alias("block")
-    return rows.select(f"{side}_seq_num", coverage, blocks).where(all_present("block"))
+    return rows.select(f"{side}_seq_num", side, coverage, blocks).where(all_present("block"))
 
 
-def _compared(records: DataFrame, rows: DataFrame, block_limit: int) -> DataFrame:
-    """Each record with its candidates, and per evidence field whether it is the same, close, different or unknown.
+def _candidates(sought: DataFrame, known: DataFrame, block_limit: int) -> DataFrame:
+    """The pairs of seq_num values that share a block, some of them more than once.
 
-    A block of more than ``block_limit`` rows is built on a placeholder, which identifies nobody. It is divided by
-    person and coverage, and the newest row stands for its copies.
+    In a block of more than ``block_limit`` rows, the newest of identical rows stands for the others, which could only
+    tie with it. A block that is still too large is built on a placeholder, which identifies nobody. It is divided by
+    person and coverage.
     """
+
+    def paired(rows: DataFrame, *keys: str) -> DataFrame:
+        rows = rows.select(*keys, "snap_seq_num").hint("merge")
+        return lookup(sought, rows, keys, "inner").select("feed_seq_num", "snap_seq_num")
+
+    def newest_per(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max("snap_seq_num").alias("snap_seq_num"))
+
+    few, many = split_crowded(known, ["block"], block_limit)
+    found = [paired(few, "block")]
+    if many is not None:
+        few, many = split_crowded(materialize(newest_per(many, "block", "coverage", "snap")), ["block"], block_limit)
+        found.append(paired(few, "block"))
+    if many is not None:
+        found.append(paired(newest_per(many, "block", "coverage"), "block", "coverage"))
+    return stack(found)
+
+
+def _compared(records: DataFrame, rows: DataFrame, block_limit: int) -> DataFrame:
+    """Each record with its candidates, and per evidence field whether it is the same, close, different or unknown."""
     records, rows = materialize_each(records, rows)
-    sought, known = _blocks(records, "feed"), _blocks(rows, "snap")
-    crowded = crowded_keys(known, ["block"], block_limit)
-    ids = ["feed_seq_num", "snap_seq_num"]
-    if crowded is None:
-        pairs = sought.join(known.hint("merge"), "block").select(ids)
-    else:
-        few, many = split_by_keys(known, crowded)
-        newest = many.groupBy("block", "coverage").agg(F.max("snap_seq_num").alias("snap_seq_num"))
-        divided = lookup(sought, newest, ["block", "coverage"], "inner")
-        pairs = sought.join(few.hint("merge"), "block").select(ids).union(divided.select(ids))
+    pairs = _candidates(_blocks(records, "feed"), _blocks(rows, "snap"), block_limit)
 
     def agreement(name: str) -> Column:
         sent, stored = F.col(f"feed.{name}"), F.col(f"snap.{name}")

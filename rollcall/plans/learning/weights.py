@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_of
 from rollcall.functions.text import folded_or_null
-from rollcall.operators.joins import crowded_keys, split_by_keys
+from rollcall.operators.joins import sharing, split_crowded
 from rollcall.plans.comparison import FIELDS
 from rollcall.plans.matching.candidates import in_households
 from rollcall.plans.matching.records import open_snapshot, pending_feed
@@ -80,11 +80,9 @@ def pattern_counts(
     fields = [FIELDS[name] for name in IDENTITY_FIELDS]
     sent = _identities(pending_feed(feed, month), [field.feed_column for field in fields])
     stored = _identities(open_snapshot(snapshot, month), [field.snapshot_column for field in fields])
-    crowded = crowded_keys(stored, ["household"], pair_limit)
-    if crowded is None:
-        return _count_by_pairing(sent, stored)
-    (few_sent, many_sent), (few_stored, many_stored) = split_by_keys(sent, crowded), split_by_keys(stored, crowded)
-    return _count_by_pairing(few_sent, few_stored) + _count_by_subsets(many_sent, many_stored)
+    few, many = split_crowded(stored, ["household"], pair_limit)
+    counts = _count_by_pairing(sent, few)
+    return counts if many is None else counts + _count_by_subsets(sharing(sent, many, "household"), many)
 
 
 def match_weights(feed: DataFrame, snapshot: DataFrame, month: Month, iterations: int = 25) -> DataFrame:

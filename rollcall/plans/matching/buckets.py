@@ -7,16 +7,19 @@ by tier and grade. A row is in a fixed number of buckets, so the work is linear
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import lookup, sharing
 from rollcall.operators.ranking import first_per_key
 from rollcall.plans.matching.policies import STAGE_COUNT, Policy, stage_bit
 from rollcall.scratch import materialize, materialize_each
 
+log = logging.getLogger(__name__)
+
 _NEVER = 2**63 - 1
 
 
@@ -46,11 +49,6 @@ def contents(keyed_pool: DataFrame, policy: Policy) -> DataFrame:
     return keyed_pool.withColumn("tested", F.explode(F.lit(tested))).select("snap_seq_num", _bucket(F.col("tested")))
 
 
-def sharing(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
-    """The rows whose value in the column ``name`` also occurs in ``others``."""
-    return lookup(rows, others.select(name).distinct().hint("merge"), [name], "semi")
-
-
 def reserve_in_buckets(keyed_records: DataFrame, keyed_pool: DataFrame, policy: Policy) -> DataFrame:
     """Which record takes each snapshot row, and by which tier, when records take turns by feed_seq_num.
 
@@ -65,7 +63,9 @@ def reserve_in_buckets(keyed_records: DataFrame, keyed_pool: DataFrame, policy:
     taken = held.select("snap_seq_num", F.lit(_NEVER).alias("feed_seq_num"), F.lit(0).alias("tier")).limit(0)
     while True:
         before, taken = taken, materialize(_choose_at_once(wanted, held, taken, policy))
-        if before.unionByName(taken).groupBy(*taken.columns).count().where("count = 1").isEmpty():
+        differences = before.unionByName(taken).groupBy(*taken.columns).count().where("count = 1").count()
+        log.info("a pass over the crowded groups made or withdrew %d takings", differences)
+        if not differences:
             return taken
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import lookup
-from rollcall.plans.matching.buckets import contents, sharing, wishes
+from rollcall.operators.joins import lookup, sharing
+from rollcall.plans.matching.buckets import contents, wishes
 from rollcall.plans.matching.candidates import first_tiers, key_sizes
 from rollcall.plans.matching.policies import LENIENT, STAGE_COUNT, STRICT, Policy
 from rollcall.plans.matching.records import STAGES, by_tier, match_pool

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
 from rollcall.functions.text import exact_key, folded
-from rollcall.operators.joins import crowded_keys, lookup, split_by_keys
+from rollcall.operators.joins import lookup, sharing, split_crowded
 from rollcall.operators.ranking import first_per_key
-from rollcall.plans.matching.buckets import sharing
 from rollcall.plans.matching.records import by_tier, match_pool, match_records, open_snapshot, valid_feed
 from rollcall.run import Month
 from rollcall.scratch import materialize
@@ -48,12 +47,10 @@ def near_matches(
         .groupBy("subscriber", F.col("name").alias("known_name"), F.col("born").alias("known_born"))
         .agg(F.max("seq_num").alias("snap_seq_num"))
     )
-    crowded = crowded_keys(known, ["subscriber"], pair_limit)
-    if crowded is None:
-        pairs = sought.join(known, "subscriber")
-    else:
-        few, many = split_by_keys(known, crowded)
-        pairs = sought.join(few, "subscriber").unionByName(_likely_pairs(sharing(sought, crowded, "subscriber"), many))
+    few, many = split_crowded(known, ["subscriber"], pair_limit)
+    pairs = sought.join(few, "subscriber")
+    if many is not None:
+        pairs = pairs.unionByName(_likely_pairs(sharing(sought, many, "subscriber"), many))
     distances = {
         "name_distance": F.levenshtein("name", "known_name", MAX_NAME_DISTANCE),
         "birth_gap_days": F.abs(F.col("born") - F.col("known_born")),
@@ -98,5 +95,5 @@ def _likely_pairs(sought: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("piece", F.substring("name", begin + shift + 1, end - begin))
         .withColumn("band", F.explode(F.sequence(band("born") - 1, band("born") + 1)))
     )
-    joined = probes.join(pieces, ["subscriber", "band", "length", "index", "piece"])
+    joined = probes.join(pieces.hint("merge"), ["subscriber", "band", "length", "index", "piece"])
     return joined.select(*_PERSON, "known_name", "known_born", "snap_seq_num")

@@ -148,7 +148,7 @@ def report_summary(report: DataFrame) -> DataFrame:
 def plan_counts(feed: DataFrame, snapshot: DataFrame, month: Month) -> DataFrame:
     """The month's snapshot and feed row counts per carrier and plan, with the date of the last file reported."""
     feed = feed.where(in_month(month))
-    file_date = feed.where(has_status(FeedStatus.REPORTED)).agg(F.max_by("file_process_dt", "seq_num").cast("string"))
+    file_date = feed.where(has_status(FeedStatus.REPORTED)).agg(F.max_by("file_process_dt", "seq_num"))
     plan = [F.upper("carrier_name").alias("carrier_name"), F.upper(F.trim(unless_blank("plan_cd"))).alias("plan_cd")]
     counted = snapshot.where(in_month(month) & lacks_status(SnapshotStatus.OBSOLETE))
     counts = (
@@ -157,8 +157,8 @@ def plan_counts(feed: DataFrame, snapshot: DataFrame, month: Month) -> DataFrame
         .agg(F.count("stored").alias("snapshot_count"), F.count("sent").alias("feed_count"))
     )
     constants = {
-        "recon_month": month.key,
-        "file_process_dt": file_date.first()[0],
-        "processing_status": ReportStatus.PENDING,
+        "recon_month": F.lit(month.key),
+        "file_process_dt": file_date.scalar(),
+        "processing_status": F.lit(ReportStatus.PENDING),
     }
-    return PLAN_COUNTS.shape(counts, {name: F.lit(value) for name, value in constants.items()})
+    return PLAN_COUNTS.shape(counts, constants)

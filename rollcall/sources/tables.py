@@ -70,3 +70,8 @@ class ParquetFolder:
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self.location(table))
+
+    def missing_columns(self, table: Table) -> list[str]:
+        """The declared columns that the table's files lack. ``read`` would give nulls for them without a word."""
+        stored = {name.lower() for name in self.spark.read.parquet(self.location(table)).columns}
+        return [name for name in table.columns if name not in stored]

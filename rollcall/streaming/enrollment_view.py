@@ -94,5 +94,7 @@ def follow_enrollments(warehouse: Warehouse, messages: DataFrame, *followers: Fo
         affected = _joined(warehouse.preview(staged), ids)
         return staged + [item for follower in followers for item in follower.stage(warehouse, affected)]
 
-    keyed = [*map(replica_of, CAPTURED), *(follower.keyed for follower in followers)]
-    return StreamJob("enrollments", warehouse, decode_for_replicas(messages), stage, keyed)
+    # Progress is kept per set of followers, so that a new one starts from the first message.
+    derived = [follower.keyed for follower in followers]
+    name = "-".join(["enrollments", *sorted(keyed.table.name for keyed in derived)])
+    return StreamJob(name, warehouse, decode_for_replicas(messages), stage, [*map(replica_of, CAPTURED), *derived])

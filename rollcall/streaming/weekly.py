@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
-from rollcall.functions.dates import day_of
+from rollcall.functions.dates import day_of, time_literal
 from rollcall.operators.joins import stack
+from rollcall.operators.profiling import row_counts
 from rollcall.scratch import materialize, scratch_scope
 from rollcall.session import concurrently
 from rollcall.sources.tables import Table
@@ -72,29 +73,41 @@ class _Replica:
         return replica.upsert(warehouse, rows, effects)
 
 
+def _monday() -> Column:
+    return F.trunc(day_of("arrived_at"), "week").cast("string")
+
+
+def _weeks_due(warehouse: Warehouse, messages: DataFrame) -> dict[str, int]:
+    """The weeks, oldest first, that have more messages than when they were last merged, and how many."""
+    counts = sorted(row_counts(messages, _monday()).collect())
+    return {week: count for week, count in counts if count > warehouse.mark(f"merged/{week}", 0)}
+
+
+def _deliveries_in(messages: DataFrame, weeks: list[str], tables: Sequence[CapturedTable]) -> DataFrame:
+    """Decode only these weeks. The lower bound lets the scan skip the files of earlier ones."""
+    since = F.col("arrived_at") >= time_literal(datetime.fromisoformat(min(weeks)))
+    columns = ["msg_seq", "table_name", "op", "lsn", "id", *(table.image("after") for table in tables)]
+    return deliveries(messages.where(since & _monday().isin(weeks)), tables).select(_monday().alias("week"), *columns)
+
+
 @scratch_scope()
 def merge_weekly(warehouse: Warehouse, messages: DataFrame, tables: Sequence[CapturedTable] = CAPTURED) -> list[str]:
     """Merge stored messages into the replicas by their week of arrival, and return the Mondays of the weeks merged.
 
-    Each week is one commit. One that was merged before is passed over unless it has gained deliveries since.
+    Each week is one commit. One that was merged before is passed over unless it has gained messages since.
     """
-    spark, monday = warehouse.spark, F.trunc(day_of("arrived_at"), "week").cast("string").alias("week")
-    columns = [monday, "msg_seq", "table_name", "op", "lsn", "id", *(table.image("after") for table in tables)]
-    decode = partial(materialize, deliveries(messages, tables).select(*columns))
+    spark, due = warehouse.spark, _weeks_due(warehouse, messages)
+    if not due:
+        return []
+    decode = partial(materialize, _deliveries_in(messages, list(due), tables))
     delivered, *measured = concurrently(spark, [decode, *(partial(_Replica.measure, warehouse, t) for t in tables)])
     replicas = {replica.table.name: replica for replica in measured}
-    arrivals = delivered.groupBy("week", "table_name").agg(
-        F.count("*").alias("deliveries"), F.max(F.when(F.col("op") == TRUNCATE, F.col("lsn"))).alias("truncate")
-    )
-    merged = []
-    for week, group in groupby(sorted(arrivals.collect()), key=lambda arrived: arrived.week):
-        per_table, progress = list(group), f"merged/{week}"
-        count = sum(arrived.deliveries for arrived in per_table)
-        if count > warehouse.mark(progress, 0):
-            merges = [partial(replicas[each.table_name].merge, warehouse, delivered, each) for each in per_table]
-            staged, entries = zip(*concurrently(spark, merges), strict=True)
-            logged = warehouse.stage(Append(MERGE_LOG, MERGE_LOG.literal(spark, entries)))
-            warehouse.publish([*staged, *logged], {progress: count})
-            merged.append(week)
+    truncate = F.max(F.when(F.col("op") == TRUNCATE, F.col("lsn"))).alias("truncate")
+    arrivals = delivered.groupBy("week", "table_name").agg(F.count("*").alias("deliveries"), truncate).collect()
+    for week, message_count in due.items():
+        of_week = [arrived for arrived in arrivals if arrived.week == week]
+        merged = concurrently(spark, [partial(replicas[a.table_name].merge, warehouse, delivered, a) for a in of_week])
+        logged = warehouse.stage(Append(MERGE_LOG, MERGE_LOG.literal(spark, [entry for _, entry in merged])))
+        warehouse.publish([*(written for written, _ in merged), *logged], {f"merged/{week}": message_count})
     compact_keyed(warehouse, map(replica_of, tables))
-    return merged
+    return list(due)

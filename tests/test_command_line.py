@@ -101,7 +101,7 @@ def test_streams_resume_where_they_stopped(run, landed):
     published = {"id": 1, "lsn": 1, "op": "c", "before_email": None, "after_email": "e"}
     assert run("show published_mail_person") == {"rows": [published]}
     assert run(f"merge-weekly {folder}") == {"weeks": ["2026-04-27"]}
-    assert run(f"refresh-snapshot --month 202605 --batch-id 1 --folder {folder}") == {"batches": 1}
+    assert [row["email"] for row in run("show replica_person")["rows"]] == ["e"]
 
     line = {"source_file_name": "sent.txt", "line_no": 2, "line_text": line_of(**STRANGER)}
     run(f"watch-lines {landed(FILE_LINES, [line, line])}")
@@ -111,6 +111,22 @@ def test_streams_resume_where_they_stopped(run, landed):
     assert run("show feed_triage") == {"rows": [{"seq_num": 1, "outcome": "REJECTED", "candidates": 0}]}
 
 
+def test_a_refresh_that_starts_after_the_view_still_sees_every_message(run, landed):
+    enrolled = change("plan_enrollment", "c", 2, after={"id": 7, "person_id": 1, "status": "ACT"})
+    folder = landed(CHANGE_LOG, messages(change("person", "c", 1, after={"id": 1, "first_name": "Ana"}), enrolled))
+    run(f"follow view --folder {folder}")
+    run(f"refresh-snapshot --month 202605 --batch-id 1 --folder {folder}")
+    assert [row["first_na"] for row in run("show recon_snapshot")["rows"]] == ["Ana"]
+    assert [row["first_name"] for row in run("show enrollment_view")["rows"]] == ["Ana"]
+
+
+def test_files_that_lack_a_declared_column_are_not_imported(run, tmp_path):
+    pq.write_table(arrow_table(SPANS, []).drop_columns("effv_end_dt"), tmp_path / "coverage_span.parquet")
+    with pytest.raises(SystemExit, match="effv_end_dt"):
+        run(f"import {tmp_path} --tables coverage_span")
+    assert run("tables") == {}
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_an_analysis_of_empty_tables_has_only_its_fixed_rows(warehouse, name):
     fixed_rows = {"keys": 5, "orphans": 6, "versions": 8, "distinct-members": 1}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollcall.model import FEED, SNAPSHOT
 from rollcall.plans.comparison import FIELDS
 from rollcall.plans.learning import ranker, weights
+from rollcall.plans.learning.classifier import Classifier
 from rollcall.queries import analysis, analysis_sql, changes, changes_sql, matching_sql, quality, quality_sql
 from rollcall.queries.context import feed_and_snapshot
 from tests.support import MAY, by_key, database
@@ -95,6 +96,16 @@ def test_the_ranker_still_predicts_when_a_third_of_all_rows_share_an_ssn(spark,
     assert share_predicted_right(by_key(proposals, "feed_seq_num", "predicted_seq_num"), sample_dir) >= 0.9
 
 
+def test_a_flood_of_copies_hides_no_row_from_a_record_with_a_typo(folder_of):
+    # This person and SSN are made up for the test.
+    person = {"recon_month": "202605", "carrier_name": "QORV", "mbr_ssn_num": "900000001"}
+    snapshot = [{**person, "seq_num": number, "first_na": "Bo" if number % 2 else "Valeria"} for number in range(1000)]
+    tables = folder_of({SNAPSHOT: snapshot, FEED: [{**person, "seq_num": 1, "first_na": "Valerie"}]})
+    model = Classifier(0.0, {"first_na": {"close": 1.0}})
+    proposals = ranker.propose_links(model, tables.read(FEED), tables.read(SNAPSHOT), MAY)
+    assert by_key(proposals, "feed_seq_num", "predicted_seq_num") == {1: 998}
+
+
 def test_risk_separates_held_out_discrepancies_and_is_repeatable(spark, sample_dir):
     risks, again = (by_key(analysis.discrepancy_risk_model(spark, sample_dir), "seq_num", "risk") for _ in range(2))
     assert risks == again

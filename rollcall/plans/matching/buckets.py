@@ -85,6 +85,7 @@ def _without_twins(wanted: DataFrame, held: DataFrame) -> list[DataFrame]:
 
 
 def _choose_at_once(wanted: DataFrame, held: DataFrame, taken: DataFrame, policy: Policy) -> DataFrame:
+    """One pass. Each record claims its best bucket that ``taken`` leaves filled, and the earliest claim wins a row."""
     turn = F.col("feed_seq_num")
     last_to_go = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("until")))
     # A bucket has a row until the turn that takes its last one, and several until the turn that takes the one before.

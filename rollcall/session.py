@@ -23,6 +23,8 @@ RUNTIME_SETTINGS = {
 
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The jobs handle personal data and run unattended, so they serve no web page. Use the event log to study a run.
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression doubles the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

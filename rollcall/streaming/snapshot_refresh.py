@@ -11,7 +11,7 @@ date, and from then on by a link table.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations, product
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ _PERSON_TRAITS = ("mbr_ssn_num", "birth_dt", "first_na")
 # How much of the coverage a stored row shares, best first. A row that shares none only lends its member's details.
 _COVERAGE_TRAITS = (("cov_str_dt", "plan_cd"), ("cov_str_dt",), ())
 
+# What a new row never takes over from the row before it, and what it takes over only under the same plan.
 _MATCH_STATE = ("matched_sw", "mapped_sw", "mul_match_sw", "comments", "error_cd")
 _CARRIER_STATE = ("subscr_id", "mbr_id", "extnd_cov_end_dt")
 
@@ -64,14 +65,18 @@ def _current_values() -> dict[str, Column]:
 
 
 def _by_traits(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per row and ``key`` by which it can be recognized, with the ``distance`` that sharing it means."""
+    """One row per row and ``key`` that recognizes it within its application, with the ``distance`` that this means."""
     traits = {name: folded_or_null(F.col(name).cast("string")) for name in _PERSON_TRAITS + _COVERAGE_TRAITS[0]}
-    ways = product(enumerate(_COVERAGE_TRAITS), combinations(_PERSON_TRAITS, 2))
+
+    def key(names: tuple[str, ...]) -> Column:
+        return F.when(all_present(*names), F.xxhash64(F.lit(" ".join(names)), *names))
+
     keys = [
-        F.struct(F.lit(distance).alias("distance"), exact_key(F.lit(way), "appln_id", *person, *coverage).alias("key"))
-        for way, ((distance, coverage), person) in enumerate(ways)
+        F.struct(F.lit(distance).alias("distance"), key(person + coverage).alias("key"))
+        for distance, coverage in enumerate(_COVERAGE_TRAITS)
+        for person in combinations(_PERSON_TRAITS, 2)
     ]
-    return rows.withColumns(traits).select(*columns, F.inline(F.array(*keys))).where(all_present("key"))
+    return rows.withColumns(traits).select(*columns, "appln_id", F.inline(F.array(*keys))).where(all_present("key"))
 
 
 def _closest_rows(newcomers: DataFrame, snapshot: DataFrame, links: DataFrame) -> DataFrame:
@@ -79,9 +84,9 @@ def _closest_rows(newcomers: DataFrame, snapshot: DataFrame, links: DataFrame) -
     in_force = snapshot.where(lacks_status(SnapshotStatus.OBSOLETE))
     nearby = lookup(in_force, newcomers.select("appln_id").distinct(), ["appln_id"], "semi")
     offers = _by_traits(flag_existing(nearby, links, ["seq_num"], "taken"), "seq_num", "taken").drop("distance")
-    offers = first_per_key(offers, ["key"], ["taken", F.desc("seq_num")])
-    found = lookup(_by_traits(newcomers, "plan_enrt_id"), offers.hint("merge"), ["key"], "inner")
-    return first_per_key(found.drop("key"), ["plan_enrt_id"], ["distance", "taken", F.desc("seq_num")])
+    offers = first_per_key(offers, ["key", "appln_id"], ["taken", F.desc("seq_num")])
+    found = lookup(_by_traits(newcomers, "plan_enrt_id"), offers.hint("merge"), ["key", "appln_id"], "inner")
+    return first_per_key(found.drop("key", "appln_id"), ["plan_enrt_id"], ["distance", "taken", F.desc("seq_num")])
 
 
 @dataclass(frozen=True)

@@ -91,7 +91,8 @@ def take_snapshot(
         return warehouse.stage(Replace(SNAPSHOT, stored, pending, {"obsoleted": F.col(UPDATED)}))
 
     def stage_new() -> list[Staged]:
-        new = _new_coverages(history_rows(warehouse, plans.read(), run, JOB, carriers), stored, first_seq_num)
+        history = history_rows(warehouse, plans.read(), run, JOB, carriers, every_combination=False)
+        new = _new_coverages(history, stored, first_seq_num)
         source = FOUND_IN_FEED if carrier is None else NAMED_BY_CALLER
         audit = _audit_rows(run, carriers, source, stored.where(UPDATED), new)
         return warehouse.stage(Append(SNAPSHOT, new), Append(SNAPSHOT_AUDIT, audit))

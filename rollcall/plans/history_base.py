@@ -87,8 +87,10 @@ def _needing_cover(members: DataFrame, codes: Codes) -> DataFrame:
     return codes.keep_live(members, "is_cover_required_code", [YES])
 
 
-def active_coverages(tables: Catalog, plans: DataFrame, carriers: Collection[str] | None = None) -> DataFrame:
-    """The active coverages of submitted applications, once per distinct combination of usable fact versions.
+def active_coverages(
+    tables: Catalog, plans: DataFrame, profiles: DataFrame, carriers: Collection[str] | None = None
+) -> DataFrame:
+    """The active coverages of submitted applications, once per distinct combination of usable ``profiles``.
 
     ``plans`` is the result of ``enrolled_plans``, so its rows are distinct. Versions are made distinct before they
     are combined, which keeps copies from multiplying and spares the wide result a shuffle of its own.
@@ -96,7 +98,7 @@ def active_coverages(tables: Catalog, plans: DataFrame, carriers: Collection[str
     codes = Codes(tables.read(CODES))
     members = _needing_cover(tables.read(MEMBERS).where(F.col("appln_rtrd_cd").isNull()), codes)
     members = codes.keep_live(members, "appln_status_cd", ["SMT"], "ApplicationStatus")
-    profiles = codes.attach(tables.read(PROFILES), "member_type")
+    profiles = codes.attach(profiles, "member_type")
     rows = lookup(_coverages(plans, codes, ACTIVE_STATUSES, carriers), members, [MEMBER], "inner")
     for facts in _fact_kinds():
         values = [column(value).alias(name) for name, value in facts.flagged_values.items()]
@@ -131,8 +133,3 @@ def historical_coverages(tables: Catalog, plans: DataFrame, carriers: Collection
     people = members.select(person).unionByName(first_per_key(legacy.select(person), [MEMBER, "person_id"], order))
     rows = _coverages(plans, codes, HISTORICAL_STATUSES, carriers).join(people, MEMBER)
     return first_per_key(rows, ["person_id", "enrt_cd", START, END], order).select(BASE_COLUMNS)
-
-
-def base_coverages(tables: Catalog, plans: DataFrame, carriers: Collection[str] | None = None) -> DataFrame:
-    """Active and historical coverages together. A row of ``plans`` has one status, so no row is in both."""
-    return active_coverages(tables, plans, carriers).unionByName(historical_coverages(tables, plans, carriers))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
@@ -21,11 +21,11 @@ from rollcall.model import (
     SNAPSHOT,
     SNAPSHOT_WIDTHS,
 )
-from rollcall.operators.joins import lookup
-from rollcall.operators.ranking import Pick, pick_per_key
-from rollcall.plans.codes import NO, YES, Codes, external_code, live_code
+from rollcall.operators.joins import lookup, stack
+from rollcall.operators.ranking import Pick, first_per_key, pick_per_key
+from rollcall.plans.codes import NO, YES, Codes, code, external_code, is_retired, live_code
 from rollcall.plans.coverage import END, START
-from rollcall.plans.history_base import base_coverages
+from rollcall.plans.history_base import active_coverages, historical_coverages
 from rollcall.plans.month_snapshot import new_row_values
 from rollcall.plans.versions import any_version, current, phone_as_number, unended
 from rollcall.run import Run
@@ -110,17 +110,22 @@ def with_addresses(rows: DataFrame, tables: Catalog, codes: Codes) -> DataFrame:
     return lookup(rows, _addresses_by_owner(tables.read(CONTACTS), codes), ["owner_id"])
 
 
-def with_carrier_codes(rows: DataFrame, tables: Catalog, codes: Codes) -> DataFrame:
+def _with_payroll_office(rows: DataFrame, codes: Codes) -> DataFrame:
+    """Set payroll_office_number to the organization code if the carriers know that office, and else to null."""
+    flagged = codes.flag_external(rows, "organization_code", "PayrollOfficeNumber", "known_office")
+    return flagged.withColumn("payroll_office_number", F.when(F.col("known_office"), F.col("organization_code")))
+
+
+def with_carrier_codes(rows: DataFrame, profiles: DataFrame, codes: Codes) -> DataFrame:
     """Translate sex, payroll office and relationship. A row is repeated for each unended relationship."""
-    relations = codes.attach(tables.read(PROFILES).where(unended("RELATION")), "reln_cd").select(
+    relations = codes.attach(profiles.where(unended("RELATION")), "reln_cd").select(
         MEMBER, F.col("profile_id").alias("relation_id"), external_code("reln_cd", "Relationship").alias("relation")
     )
     rows = codes.attach(lookup(rows, relations, [MEMBER]), "gender_code")
-    return codes.flag_external(rows, "organization_code", "PayrollOfficeNumber", "known_office").withColumns(
+    return _with_payroll_office(rows, codes).withColumns(
         {
             "relationship_cd": F.when(F.col("is_primary") == "Y", SELF_RELATIONSHIP).otherwise(F.col("relation")),
             "sex_cd": F.coalesce(external_code("gender_code", "Gender"), F.lit(UNKNOWN_SEX)),
-            "payroll_office_number": F.when(F.col("known_office"), F.col("organization_code")),
         }
     )
 
@@ -140,29 +145,66 @@ def member_codes(tables: Catalog) -> DataFrame:
     office = Pick(any_version("ORG"), ["profile_id"], {"organization_code": "organization_code"})
     facts = pick_per_key(tables.read(PROFILES), [MEMBER], _newest_attributes(), office)
     members = with_household(tables.read(MEMBERS).join(facts, MEMBER, "left"), tables, codes)
-    return with_carrier_codes(members, tables, codes).select(
+    return with_carrier_codes(members, tables.read(PROFILES), codes).select(
         MEMBER, "relation_id", "is_primary", "relationship_cd", "subscr_ssn_num", "sex_cd", "payroll_office_number"
     )
 
 
+def _clipped_names() -> dict[str, Column]:
+    return {f"{part}_na": clip(f"{part}_name", SNAPSHOT_WIDTHS[f"{part}_na"]) for part in ("first", "middle", "last")}
+
+
+def _least_versions(profiles: DataFrame, codes: Codes) -> DataFrame:
+    """All attribute versions, and each member's usable name, organization and relationship that sorts first.
+
+    Each of those three kinds fills snapshot columns of its own, so the row that sorts first among all combinations is
+    made of the versions that sort first.
+    """
+
+    def first(versions: DataFrame, *values: Column) -> DataFrame:
+        return first_per_key(versions, [MEMBER], [value.asc_nulls_last() for value in values]).select(profiles.columns)
+
+    organizations = _with_payroll_office(codes.attach(profiles.where(any_version("ORG")), "member_type"), codes)
+    relations = codes.attach(profiles.where(unended("RELATION")), "reln_cd")
+    by_kind = {
+        "ATTR": profiles.where(any_version("ATTR")),
+        "NAME": first(profiles.where(any_version("NAME")), *_clipped_names().values()),
+        "ORG": first(organizations, is_retired("member_type"), code("member_type"), F.col("payroll_office_number")),
+        "RELATION": first(relations, external_code("reln_cd", "Relationship")),
+    }
+    # With its kind as a constant, Spark leaves a branch out wherever another kind is asked for.
+    return stack(versions.withColumn("kind", F.lit(kind)) for kind, versions in by_kind.items())
+
+
 def history_rows(
-    tables: Catalog, plans: DataFrame, run: Run, job: str, carriers: Collection[str] | None = None
+    tables: Catalog,
+    plans: DataFrame,
+    run: Run,
+    job: str,
+    carriers: Collection[str] | None = None,
+    every_combination: bool = True,
 ) -> DataFrame:
     """Snapshot rows, not yet numbered, for every coverage in ``plans`` that is active or once was.
 
     ``plans`` is the stored result of ``enrolled_plans``. Without ``carriers``, all named carriers are taken.
+
+    A coverage has a row per combination of its member's versions. A caller that keeps only the row that sorts first by
+    the snapshot's columns should turn ``every_combination`` off, so that those which cannot be it are never formed.
     """
-    codes = Codes(tables.read(CODES))
+    codes, profiles = Codes(tables.read(CODES)), tables.read(PROFILES)
+    if not every_combination:
+        profiles = _least_versions(profiles, codes)
+    # A row of the plans has one status, so no coverage is both active and historical.
+    rows = stack([active_coverages(tables, plans, profiles, carriers), historical_coverages(tables, plans, carriers)])
     # The widest values come last, so that they pass through the fewest shuffles.
-    rows = with_household(base_coverages(tables, plans, carriers), tables, codes)
-    rows = with_carrier_codes(rows, tables, codes)
+    rows = with_carrier_codes(with_household(rows, tables, codes), profiles, codes)
     rows = lookup(rows, home_phones_and_emails(tables.read(CONTACTS), codes), [MEMBER])
     rows = with_addresses(rows, tables, codes)
     values = {
         "logical_id": F.col("logcl_appln_id_tx"),
         "subscr_id": F.col("issuer_assigned_subscriber_id"),
         "mbr_id": F.col("issuer_assigned_member_id"),
-        **{f"{part}_na": clip(f"{part}_name", SNAPSHOT_WIDTHS[f"{part}_na"]) for part in ("first", "middle", "last")},
+        **_clipped_names(),
         "birth_dt": day_of("birth_date"),
         "mbr_ssn_num": F.col("ssn_tx"),
         "claim_num": F.col("csa_csf_num"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.jobs import analyses, master_snapshot
-from rollcall.model import CODES, CONTACTS, ENROLLMENTS, PLAN_CATALOG, SPANS, SYSTEM_OF_RECORD
+from rollcall.model import CODES, CONTACTS, ENROLLMENTS, PLAN_CATALOG, PROFILES, SPANS, SYSTEM_OF_RECORD
 from rollcall.plans import coverage, history_base
 from rollcall.plans.codes import Codes
 from rollcall.plans.history_snapshot import home_phones_and_emails, member_addresses, member_codes
@@ -20,7 +20,8 @@ def enrolled_plan_preload(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active coverages of submitted applications, with their members' facts."""
     tables = tables_in(spark, data_dir)
-    return history_base.active_coverages(tables, coverage.enrolled_plans(tables, MONTH.first_day))
+    plans = coverage.enrolled_plans(tables, MONTH.first_day)
+    return history_base.active_coverages(tables, plans, tables.read(PROFILES))
 
 
 def historical_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:

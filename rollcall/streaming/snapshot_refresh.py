@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.conditions import all_of, all_present, holds
 from rollcall.functions.dates import within_lookback
 from rollcall.functions.stamps import update_stamp
-from rollcall.functions.text import clip, exact_key, folded_or_null
+from rollcall.functions.text import clip, folded_or_null
 from rollcall.model import SNAPSHOT, SNAPSHOT_WIDTHS, SnapshotStatus
 from rollcall.operators.joins import flag_existing, lookup, stack
 from rollcall.operators.ordering import number_rows

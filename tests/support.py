@@ -12,10 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from rollcall.model import CHANGE_LOG, FEED, FILE_LINES, SENT_FIELDS, SNAPSHOT, SYSTEM_OF_RECORD
+from rollcall import model
 from rollcall.run import Month, Run
 
-TABLES = (*SYSTEM_OF_RECORD, SNAPSHOT, FEED, FILE_LINES, CHANGE_LOG)
+TABLES = (*model.SYSTEM_OF_RECORD, model.SNAPSHOT, model.FEED, model.FILE_LINES, model.CHANGE_LOG)
 MAY = Month("202605")
 RUN = Run.of(1001, month=MAY, started_at=datetime(2026, 6, 2, 3, 4, 5))
 RUN_COLUMNS = ("crtd_dt", "created_by", "created_dt", "updated_by", "updated_dt")
@@ -67,9 +67,23 @@ def assert_same(rows: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str
     assert not surplus and not missing, f"{expected.columns}\nsurplus: {surplus[:3]}\nmissing: {missing[:3]}"
 
 
+def covered_member(*versions: dict) -> dict:
+    """A system of record with one member, who has these profile versions and is actively covered by QORV."""
+    codes = [(1, "YesNo", "YES"), (2, "ApplicationStatus", "SMT"), (3, "EnrollmentStatus", "ACT")]
+    member, active = {"person_mbrsh_id": 1}, {"member_cov_start_dt": datetime(2026, 1, 1), "member_enrt_status_cd": 3}
+    return {
+        model.CODES: [{"reference_data_id": n, "reference_type": t, "reference_code": c} for n, t, c in codes],
+        model.MEMBERS: [{**member, "appln_id": 1, "appln_status_cd": 2, "is_cover_required_code": 1}],
+        model.PROFILES: [{**member, **version, "profile_id": number} for number, version in enumerate(versions)],
+        model.SPANS: [{**member, **active, "span_id": 1, "plan_enrt_id": 1}],
+        model.ENROLLMENTS: [{"plan_enrt_id": 1, "enrt_cd": "A1", "plan_id": 1}],
+        model.PLAN_CATALOG: [{"enrt_cd": "A1", "plan_id": 1, "issuer_id": 1, "carrier_name": "QORV"}],
+    }
+
+
 def line_of(**fields: str) -> str:
     """A line of a carrier file in which all other fields are empty."""
-    return "|".join(fields.get(name, "") for name in SENT_FIELDS)
+    return "|".join(fields.get(name, "") for name in model.SENT_FIELDS)
 
 
 def change(table: str, op: str, lsn, before=None, after=None, schema="public", ts_ms=1_778_000_000_000) -> str:

@@ -4,30 +4,18 @@ from __future__ import annotations
 
 import json
 import shlex
-from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from rollcall import cli
 from rollcall.jobs.analyses import ANALYSES
-from rollcall.model import CHANGE_LOG, CODES, ENROLLMENTS, FEED, FILE_LINES, MEMBERS, PLAN_CATALOG, PROFILES, SPANS
-from tests.support import MAY, arrow_table, change, line_of, messages
-
-CODE_NAMES = {1: ("YesNo", "YES"), 2: ("ApplicationStatus", "SMT"), 3: ("EnrollmentStatus", "ACT")}
-ANA = {"person_mbrsh_id": 1}
-ACTIVE = {"member_cov_start_dt": datetime(2026, 1, 1), "member_enrt_status_cd": 3}
-SOURCES = {
-    CODES: [{"reference_data_id": n, "reference_type": t, "reference_code": c} for n, (t, c) in CODE_NAMES.items()],
-    MEMBERS: [{**ANA, "appln_id": 1, "appln_status_cd": 2, "is_cover_required_code": 1}],
-    PROFILES: [
-        {**ANA, "profile_id": 1, "kind": "NAME", "first_name": "Ana", "last_name": "é" * 31},
-        {**ANA, "profile_id": 2, "kind": "ATTR", "ssn_tx": "900000001"},
-    ],
-    SPANS: [{**ANA, **ACTIVE, "span_id": 1, "plan_enrt_id": 1}],
-    ENROLLMENTS: [{"plan_enrt_id": 1, "enrt_cd": "A1", "plan_id": 1}],
-    PLAN_CATALOG: [{"enrt_cd": "A1", "plan_id": 1, "issuer_id": 1, "carrier_name": "QORV"}],
-}
+from rollcall.model import CHANGE_LOG, FEED, FILE_LINES, SPANS
+from tests.support import MAY, arrow_table, change, covered_member, line_of, messages
+
+SOURCES = covered_member(
+    {"kind": "NAME", "first_name": "Ana", "last_name": "é" * 31}, {"kind": "ATTR", "ssn_tx": "900000001"}
+)
 STRANGER = {"first_na": "Ana", "birth_dt": "1980-01-01", "subscr_ssn_num": "900000001", "cov_start_dt": "2026-01-01"}
 
 

@@ -18,7 +18,7 @@ from rollcall.queries.context import cycle_run
 from rollcall.sources.tables import ParquetFolder
 from rollcall.sources.warehouse import Warehouse
 from tests.serial_matcher import run_inbound
-from tests.support import RUN, RUN_COLUMNS, arrow_table, assert_same, bag, by_key, database, fetch
+from tests.support import RUN, RUN_COLUMNS, arrow_table, assert_same, bag, by_key, covered_member, database, fetch
 
 
 def serial_inbound(connection, policy: str) -> tuple[list[dict], list[dict]]:
@@ -85,6 +85,14 @@ def test_master_snapshot_adds_each_coverage_once_with_one_stamp(spark, tangled_d
     assert None not in stamp
 
 
+def test_a_member_with_a_billion_combinations_of_versions_gets_one_row(warehouse_of):
+    names = [{"kind": "NAME", "first_name": f"n{(number + 7) % 1000:03}"} for number in range(1000)]
+    offices = [{"kind": "ORG", "organization_code": str(number)} for number in range(1000)]
+    warehouse = warehouse_of(covered_member(*names, *offices, *[{"kind": "RELATION"}] * 1000))
+    take_snapshot(warehouse, RUN, carrier="QORV")
+    assert by_key(warehouse.read(SNAPSHOT), "seq_num", "first_na") == {1: "n000"}
+
+
 def test_a_carrier_rerun_supersedes_the_run_before(spark, tangled_dir):
     audit = cycle.carrier_snapshot_rerun(spark, tangled_dir)
     assert_same(audit.drop("snapshot_run_dt"), database(tangled_dir), cycle_sql.CARRIER_RERUN_COUNTS)

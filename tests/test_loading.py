@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from rollcall.jobs import delivery, ingest, maintenance, month_load
 from rollcall.jobs.outbound import report_outbound
-from rollcall.model import CONTACTS, ENROLLMENTS, FEED, FILE_LINES, MEMBERS, PLAN_CATALOG, PROFILES, SNAPSHOT, SPANS
+from rollcall.model import CONTACTS, FEED, FILE_LINES, PROFILES, SNAPSHOT
 from rollcall.plans.quality import STANDARD_GATES, gates_with, judge_gates
 from rollcall.plans.report import REPORT
 from rollcall.queries import cycle, cycle_sql, month, month_sql
 from rollcall.sources.exports import read_export
 from rollcall.sources.tables import ParquetFolder
 from rollcall.sources.warehouse import Warehouse
-from tests.support import MAY, RUN, RUN_COLUMNS, assert_same, bag, by_key, database
+from tests.support import MAY, RUN, RUN_COLUMNS, assert_same, bag, by_key, covered_member, database
 
 STORED = [
     {"seq_num": 1, "recon_month": "202604", "batch_run_id": 1001},
@@ -25,14 +25,7 @@ STORED = [
     {"seq_num": 3, "recon_month": "202605", "batch_run_id": None, "processing_status": "I"},
     {"seq_num": 4, "recon_month": "202605", "batch_run_id": 1001, "processing_status": "P"},
 ]
-ONE_MEMBER = {
-    MEMBERS: [{"person_mbrsh_id": 1, "appln_id": 1}],
-    PROFILES: [{"profile_id": 1, "person_mbrsh_id": 1, "kind": "NAME", "last_name": "é" * 31}],
-    SPANS: [{"span_id": 1, "person_mbrsh_id": 1, "plan_enrt_id": 1, "member_cov_start_dt": datetime(2026, 1, 1)}],
-    ENROLLMENTS: [{"plan_enrt_id": 1, "enrt_cd": "A1", "plan_id": 1}],
-    PLAN_CATALOG: [{"enrt_cd": "A1", "plan_id": 1, "issuer_id": 1, "carrier_name": "QORV"}],
-    SNAPSHOT: STORED,
-}
+ONE_MEMBER = {**covered_member({"kind": "NAME", "last_name": "é" * 31}), SNAPSHOT: STORED}
 
 
 def seq_nums(warehouse: Warehouse) -> list[int]:

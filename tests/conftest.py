@@ -18,8 +18,6 @@ def spark():
         # As on a cluster, a task that fails is tried again.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
-        # Thousands of short jobs never repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_of, all_present
 from rollcall.scratch import materialize
 
+BLOCK_PAIRS = 50_000
+
 
 def lookup(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_equal: bool = False
@@ -31,6 +33,47 @@ def lookup(
     return rows.join(entries.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    condition: Column | None = None,
+    block_pairs: int = BLOCK_PAIRS,
+) -> DataFrame:
+    """An inner join of many rows to many, in which no task pairs up the whole of a large key.
+
+    Adaptive execution splits a join by the size of its input, and so misses a key with few rows and many pairs.
+    Here both sides are counted, and a key with more than ``block_pairs`` pairs is cut into a grid of blocks of about
+    that many. A left row goes to every block of one grid row, and a right row to every block of one grid column.
+    """
+    left, right = (side.where(all_present(*keys)) for side in (left, right))
+    both = stack(side.select(*keys, F.lit(side is left).alias("_left")) for side in (left, right))
+    lefts, rights = F.count_if("_left").cast("double"), F.count_if(~F.col("_left"))
+    blocks = F.ceil(lefts * rights / block_pairs)
+    height = F.least(F.ceil(F.sqrt(F.try_divide(blocks * lefts, rights))), blocks)
+    counted = both.groupBy(*keys).agg(blocks.alias("_blocks"), height.alias("_height")).where(F.col("_blocks") > 1)
+    grids = materialize(counted.select(*keys, "_height", F.ceil(F.col("_blocks") / F.col("_height")).alias("_width")))
+    block = [*keys, "_grid_row", "_grid_column"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def placed(side: DataFrame, own: tuple[str, str], across: tuple[str, str]) -> DataFrame:
+        own_count, across_count = (F.coalesce(extent, F.lit(1)) for _, extent in (own, across))
+        places = lookup(side, grids, keys).select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), own_count).alias(own[0]),
+            F.explode(F.sequence(F.lit(0), across_count - 1)).alias(across[0]),
+        )
+        # A stated number of partitions keeps adaptive execution from merging blocks whose input is small.
+        return places.repartition(partitions, *block)
+
+    if grids.isEmpty():
+        joined = left.join(right, list(keys))
+    else:
+        rows, columns = ("_grid_row", "_height"), ("_grid_column", "_width")
+        joined = placed(left, rows, columns).join(placed(right, columns, rows), block).drop(*block[-2:])
+    return joined if condition is None else joined.where(condition)
+
+
 def flag_existing(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean that says whether ``others`` has the row's key. A key with a null is never found."""
     found = others.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -142,7 +142,8 @@ def _scanned_chunks(texts: DataFrame, pattern: str, chunk_chars: int, overlap_ch
     cut = F.regexp_extract_all("text", F.lit(overlapping), 1)
     # As a generator's output, the digest is taken once per text and not once per chunk.
     chunks = texts.select("id", "text", F.explode(F.array(F.sha2("text", 256))).alias("digest"))
-    chunks = chunks.select("id", "digest", F.posexplode(cut).alias("number", "chunk")).repartition("id", "digest", "number")
+    chunks = chunks.select("id", "digest", F.posexplode(cut).alias("number", "chunk"))
+    chunks = chunks.repartition("id", "digest", "number")
     own = F.substring("chunk", 1, chunk_chars).cast("binary").alias("own")
     scanned = chunks.select("id", "digest", "number", own, map_texts(scan, "chunk", "array<int>").alias("lengths"))
     gathered = scanned.groupBy("id", "digest").agg(
@@ -188,11 +189,11 @@ class _PieceIds(dict):
     """The ids of each piece, packed as little-endian 32-bit integers. Pieces seen lately are not merged again."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._merge = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._merger = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _CACHED_PIECES:
             self.clear()
-        ids = self._merge(piece)
+        ids = self._merger.encode_ordinary(piece)
         packed = self[piece] = pack(f"<{len(ids)}i", *ids)
         return packed

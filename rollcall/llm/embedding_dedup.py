@@ -119,7 +119,8 @@ def _coded(distinct: DataFrame, matching: VectorMatching) -> DataFrame:
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         coder = BinaryCoder(matching.seed)
         for vectors, planes in batches:
-            kinds, kind_of = np.unique(np.column_stack([pc.list_value_length(vectors), planes]), axis=0, return_inverse=True)
+            shapes = np.column_stack([pc.list_value_length(vectors), planes])
+            kinds, kind_of = np.unique(shapes, axis=0, return_inverse=True)
             parts = [
                 encode_alike(coder, unit_rows(_matrix(vectors.filter(kind_of == kind))), int(planes))
                 for kind, (_, planes) in enumerate(kinds)

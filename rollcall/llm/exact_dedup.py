@@ -35,18 +35,18 @@ def exact_duplicates(
     any other. Rows that repeat both id and text all count, and share one verdict. The columns in ``carry`` are passed
     through; all others are ignored.
     """
-    text = utf8(text_col)
-    carried = [F.col(name).alias(f"carried_{place}") for place, name in enumerate(carry)]
-    rows = docs.select(F.col(id_col).alias("id"), *carried, F.length(text).cast("long").alias("group"), text.alias("rest"))
-    own_columns, settled, width = rows.columns[:-2], [], first_digit_bytes
+    carried = [f"carried_{place}" for place in range(len(carry))]
+    rows = docs.select(id_col, *carry, utf8(text_col)).toDF("id", *carried, "rest")
+    rows = rows.withColumn("group", F.length("rest").cast("long"))
+    settled, width = [], first_digit_bytes
     while True:
-        rows = stored(_split(rows, own_columns, width))
+        rows = stored(_split(rows, ["id", *carried], width))
         settled.append(rows.where(F.col("group").isNull()))
         rows = rows.where(F.col("group").isNotNull()).drop("keep_id", "group_size")
         if rows.isEmpty():
             break
         width = min(width * DIGIT_GROWTH, MAX_DIGIT_BYTES)
-    verdicts = stack(settled).select("id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")), *own_columns[1:])
+    verdicts = stack(settled).selectExpr("id", "keep_id", "group_size", "id <=> keep_id", *carried)
     return verdicts.toDF(id_col, "keep_id", "group_size", "kept", *carry)
 
 

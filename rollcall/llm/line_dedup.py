@@ -142,8 +142,9 @@ def _open_pairs(followers: DataFrame, roots: DataFrame, candidates: DataFrame, m
     """
     members = followers.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     parts = members.groupBy("bucket", "root").count()
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("n"))
-    members = stored(lookup(members, largest.where("n > 1").drop("n"), ["bucket"], "inner"))
+    largest = F.max(F.struct("count", "root"))["root"].alias("main")
+    divided = parts.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    members = stored(lookup(members, divided, ["bucket"], "inner"))
     sketched = stored(sketches(candidates.join(members, "node", "semi"), "node", matching.shingle_chars))
     members = members.join(sketched, "node")
 

@@ -22,6 +22,7 @@ from rollcall.sources.tables import Table
 
 # A weight for each source by name, or weights that are dealt out in turn to the sources in code point order.
 Weights = Mapping[str | None, float] | Sequence[float]
+_NAMED_WEIGHTS = Table("weights", {"source": "string", "weight": "double"})
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,7 +89,7 @@ def mix_sources(
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
-        named = Table("weights", {"source": "string", "weight": "double"}).literal(sources.sparkSession, weights.items())
+        named = _NAMED_WEIGHTS.literal(sources.sparkSession, list(weights.items()))
         return lookup(sources, named, ["source"], nulls_equal=True).fillna(0, ["weight"])
     numbered = number_rows(sources, [F.asc_nulls_last("source")], "weight", start=0)
     return numbered.withColumn("weight", F.lit([float(weight) for weight in weights])[F.col("weight") % len(weights)])

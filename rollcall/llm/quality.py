@@ -118,12 +118,11 @@ def fit_quality_model(
         others = [(label, bytes(passage)) for _, fold, label, passage in passages if fold != left_out]
         return Dictionaries.train(others, dictionary_bytes)
 
-    unseen = stack(
-        sample.where(F.col("fold") == fold).select(map_texts(trained_without(fold).advantages, "text", "double"), "label")
-        .toDF("advantage", "label")
-        for fold in range(_FOLDS)
-    )
-    advantages, outcomes = (column.to_numpy() for column in unseen.toArrow())
+    def measured(fold: int) -> DataFrame:
+        advantage = map_texts(trained_without(fold).advantages, "text", "double")
+        return sample.where(F.col("fold") == fold).select(advantage.alias("advantage"), "label")
+
+    advantages, outcomes = (column.to_numpy() for column in stack(map(measured, range(_FOLDS))).toArrow())
     weights = np.array([totals.get(label, 0) for label in (BAD, GOOD)]) / np.bincount(outcomes, minlength=2).clip(1)
     return QualityModel(trained_without(None), *rising_curve(advantages, outcomes, weights[outcomes]))
 

@@ -115,7 +115,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     left, right = (cells.toDF(side, f"{side}_distances", "cell") for side in ("left", "right"))
     widest_gap = F.array_max(F.zip_with("left_distances", "right_distances", lambda ours, theirs: F.abs(ours - theirs)))
     survivors = spread_join(left, right, ["cell"], (F.col("left") < F.col("right")) & (widest_gap <= max_distance))
-    return survivors.where(F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= max_distance).select("left", "right")
+    distance = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
+    return survivors.where(distance <= max_distance).select("left", "right")
 
 
 def _cells(distances: Column, max_distance: int, rows: int) -> Column:

@@ -40,6 +40,10 @@ _ANY = 0
 _COUNTING_SLICE_BYTES = 5 << 20
 BROADCAST_TERMS = 1_000_000
 
+_CONTEXT_COUNTS = "context long, suffix long, depth long, count long"
+_FOLLOWER_COUNTS = "state int, token long, count long"
+_TERM_SUMS = "n_tokens long, n_known long, root_sum double, state_sum double, rare_keys array<long>"
+
 
 @dataclass(frozen=True)
 class TreeShape:
@@ -85,8 +89,8 @@ class SuffixTree:
         common = self.terms.where(F.col("count") >= cutoff).select("key", "term").toArrow()
         shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common])
         texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
-        sums = "n_tokens long, n_known long, root_sum double, state_sum double, rare_keys array<long>"
-        scored = texts.mapInArrow(partial(_sum_terms, self.depth, self.back_offs, shared), f"id {texts.dtypes[0][1]}, {sums}")
+        columns = f"id {dict(texts.dtypes)['id']}, {_TERM_SUMS}"
+        scored = texts.mapInArrow(partial(_sum_terms, self.depth, self.back_offs, shared), columns)
         scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
 
         of_root, term = F.col("of_root"), F.col("term")
@@ -124,7 +128,7 @@ def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape(), text_col: s
     """
     spark, texts = docs.sparkSession, docs.select(utf8(text_col).alias("text"))
     states = _candidate_contexts(texts, shape)
-    counts = texts.mapInArrow(partial(_count_followers, shape.max_depth, states.index), "state int, token long, count long")
+    counts = texts.mapInArrow(partial(_count_followers, shape.max_depth, states.index), _FOLLOWER_COUNTS)
     counts = counts.groupBy("state", "token").agg(F.sum("count").alias("count"))
     of_root, is_total = F.col("state") == 0, F.col("token") == _ANY
     counts = stored(counts.where(of_root | (F.col("count") >= shape.min_count)))
@@ -135,7 +139,8 @@ def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape(), text_col: s
     states = states[states.seen >= shape.min_context_share * tokens]
 
     def with_states(rows: DataFrame, columns: pd.DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(spark.createDataFrame(pa.Table.from_pandas(columns, preserve_index=False))), "state")
+        table = spark.createDataFrame(pa.Table.from_pandas(columns, preserve_index=False))
+        return rows.join(F.broadcast(table), "state")
 
     share = F.when(of_root, (F.col("count") + 1) / (tokens + distinct_tokens + 1))
     share = share.otherwise((F.col("count") - shape.discount) / F.col("seen"))
@@ -150,7 +155,8 @@ def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape(), text_col: s
     corrections = corrections.select(F.col("token").bitwiseXOR(F.col("context")), correction, "count", of_root)
     vocabulary = counts.where(of_root & ~is_total).select("token", F.log10(F.col("count") + 1), "count", of_root)
     terms = vocabulary.union(corrections).toDF("key", "term", "count", "of_root")
-    return SuffixTree(tokens, distinct_tokens, max(states.depth, default=0), states.set_index("context").back_off, terms)
+    depth, back_offs = max(states.depth, default=0), states.set_index("context").back_off
+    return SuffixTree(tokens, distinct_tokens, depth, back_offs, terms)
 
 
 def _candidate_contexts(texts: DataFrame, shape: TreeShape) -> pd.DataFrame:
@@ -185,7 +191,8 @@ def _retained(states: pd.DataFrame, steps: DataFrame, shape: TreeShape) -> pd.Da
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts in one run, and how many each text has."""
-    runs = [np.fromiter(map(xxhash.xxh64_intdigest, [*lower_words(t), _END_WORD]), np.uint64) for t in texts.to_pylist()]
+    words = ([*lower_words(text), _END_WORD] for text in texts.to_pylist())
+    runs = [np.fromiter(map(xxhash.xxh64_intdigest, run), np.uint64) for run in words]
     return np.concatenate(runs).view(np.int64), np.array([len(run) for run in runs])
 
 
@@ -206,9 +213,6 @@ def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield batch[part], *_tokens(batch["text"][part])
 
 
-_CONTEXT_COUNTS = "context long, suffix long, depth long, count long"
-
-
 def _count_contexts(depth: int, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, tokens, lengths in _token_runs(batches):
         suffixes = np.full(len(tokens), _ROOT)

@@ -52,8 +52,9 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary, in_one_go):
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark, vocabulary):
     letter = vocabulary.ranks[b"a"]
-    lists = spark.createDataFrame([([letter] * 2,), ([],), (None,), ([letter, None],), ([-1],), ([10**6],)], "ids array<int>")
-    assert [row[0] for row in lists.coalesce(1).select(decode("ids", vocabulary)).collect()] == [b"aa", b"", *[None] * 4]
+    rows = [(ids,) for ids in ([letter, letter], [], None, [letter, None], [-1], [10**6])]
+    decoded = spark.createDataFrame(rows, "ids array<int>").coalesce(1).select(decode("ids", vocabulary))
+    assert [row[0] for row in decoded.collect()] == [b"aa", b"", None, None, None, None]
 
 
 def test_an_empty_table_gives_no_rows(spark, vocabulary):

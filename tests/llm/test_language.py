@@ -8,8 +8,8 @@ from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
 
 
 def identified(spark, filters, rows) -> list:
-    docs = documents(spark, rows)
-    return docs.select("doc_id", "text", filters.identify("text").alias("is")).select("doc_id", "text", "is.*").collect()
+    docs = documents(spark, rows).withColumn("found", filters.identify("text"))
+    return docs.select("doc_id", "text", "found.*").collect()
 
 
 @pytest.fixture(scope="module")

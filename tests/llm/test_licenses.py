@@ -13,10 +13,13 @@ def rewrapped(text: str, width: int, margin: str) -> str:
     return "\r\n".join(margin + line for line in textwrap.wrap(text, width))
 
 
+RESPELT_MIT = TEXTS["MIT"].upper().replace("SUBLICENSE", "SUB-LICENCE").replace(" AND ", " & ")
+FILE_HEADER = textwrap.indent(TEXTS["Apache-2.0"].replace("http", "https"), "# ")
+
 # The holders in these copyright lines are made up. Each text comes with its licences and the scope of its match.
 CASES = [
     (f"The MIT Licence\n\nCopyright (c) 2019 Example Widgets\n\n{TEXTS['MIT']}", ["MIT"], "text"),
-    (rewrapped(TEXTS["MIT"].upper().replace("SUBLICENSE", "SUB-LICENCE").replace(" AND ", " & "), 30, " * "), ["MIT"], "text"),
+    (rewrapped(RESPELT_MIT, 30, " * "), ["MIT"], "text"),
     (TEXTS["MIT"].replace("The above ", "The above\n"), ["MIT"], "text"),
     (
         "© 2001 Ann Example. All rights reserved.\n"
@@ -24,7 +27,7 @@ CASES = [
         ["BSD-3-Clause"],
         "text",
     ),
-    (textwrap.indent(TEXTS["Apache-2.0"].replace("http", "https"), "# ") + "\n\nimport ka\n", ["Apache-2.0"], "paragraph"),
+    (FILE_HEADER + "\n\nimport ka\n", ["Apache-2.0"], "paragraph"),
     (LONG_TEXT + "\nReleased under the MIT License.", ["MIT"], "line"),
     ("ka\nThis work is licensed under the GNU General Public License, version 3.\nri", ["GPL-3.0-only"], "line"),
     ("// SPDX-License-Identifier: GPL-2.0-or-later\nka", ["GPL-2.0-or-later"], "line"),

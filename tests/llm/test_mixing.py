@@ -39,7 +39,7 @@ def test_each_source_ends_within_a_document_of_its_target(mix):
 def test_every_stretch_of_the_mix_is_in_proportion(mix):
     mixed, sent = mix.documents().collect(), Counter()
     assert list(mixed[0].asDict()) == mix.docs.columns
-    assert Counter(row.doc_id for row in mixed) == {row.doc_id: row.copies for row in mix.report().where("copies > 0").collect()}
+    assert Counter(row.doc_id for row in mixed) == Counter(dict(mix.report().select("doc_id", "copies").collect()))
     for row in mixed:
         sent[row.source] += len(row.text.split())
         assert all(abs(sent[source] - sent.total() * target / 4500) < 2 * LONGEST for source, target in TARGETS.items())

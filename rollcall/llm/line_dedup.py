@@ -1,4 +1,4 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. Only Spark's own functions are used.
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Equal lines are merged first. Each distinct line gets a MinHash signature of its character shingles, and lines that
 agree in a whole band of it share a bucket. Lines of a bucket are linked if their exact Jaccard similarity is high
@@ -6,16 +6,20 @@ enough, union-find joins the links, and of each component only the line that com
 
 A bucket is not paired up. Its lines are compared with its leader, which settles a group of variants with one
 comparison each. Only lines that this leaves in different components are then compared with each other.
+
+The arithmetic on shingles comes from one of two modules with the same functions. With ``shingles``, the default, the
+whole job is made of Spark's own functions. ``shingles_numpy`` needs Python on the executors and is much faster.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from types import ModuleType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.shingles import band_buckets, jaccard, jaccard_bound, shingle_set, sketches
+from rollcall.llm import shingles
 from rollcall.llm.steps import stored, stored_result
 from rollcall.llm.texts import WORD, document_key, keyed_once
 from rollcall.llm.union_find import find_roots, smallest_connected, united
@@ -33,6 +37,7 @@ class LineMatching:
     similarity: float = 0.8
     bands: int = 10
     band_rows: int = 4
+    arithmetic: ModuleType = shingles
 
     @property
     def recall(self) -> float:
@@ -102,7 +107,8 @@ def _distinct_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
         .select("high", "low", "copies", "first.*")
     )
     keys = [name for name in distinct.columns if name != "line"]
-    signed = band_buckets(distinct, keys, matching.shingle_chars, matching.bands, matching.band_rows)
+    shape = matching.shingle_chars, matching.bands, matching.band_rows
+    signed = matching.arithmetic.band_buckets(distinct, keys, *shape)
     # Much-repeated lines get the lowest numbers, and so lead their buckets: they are what the others are variants of.
     node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), _NUMBER_BITS)
     return signed.select(node.alias("node"), F.struct("id", "content", "line_no").alias("place"), "buckets")
@@ -112,7 +118,9 @@ def _followers(lines: DataFrame) -> DataFrame:
     """Each ``bucket`` has its lowest node as its ``leader``. These are its other nodes."""
     members = lines.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    return lookup(members, shared.drop("size"), ["bucket"], "inner").where(F.col("node") != F.col("leader"))
+    # Few buckets are shared, so hashing those spares the sort of all members.
+    leaders = shared.drop("size").hint("shuffle_hash")
+    return lookup(members, leaders, ["bucket"], "inner").where(F.col("node") != F.col("leader"))
 
 
 def _texts_of(nodes: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -130,8 +138,7 @@ def _similar(pairs: DataFrame, candidates: DataFrame, matching: LineMatching) ->
     pairs = pairs.distinct()
     for side in sides:
         pairs = lookup(pairs, candidates.toDF(side, f"{side}_line"), [side], "inner")
-    sets = pairs.withColumns({f"{side}_set": shingle_set(f"{side}_line", matching.shingle_chars) for side in sides})
-    measured = stored(sets.select(*sides, jaccard("left_set", "right_set").alias("similarity")))
+    measured = stored(matching.arithmetic.similarities(pairs, sides, matching.shingle_chars))
     return measured.where(F.col("similarity") >= matching.similarity).select(*sides)
 
 
@@ -145,14 +152,14 @@ def _open_pairs(followers: DataFrame, roots: DataFrame, candidates: DataFrame, m
     largest = F.max(F.struct("count", "root"))["root"].alias("main")
     divided = parts.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
     members = stored(lookup(members, divided, ["bucket"], "inner"))
-    sketched = stored(sketches(candidates.join(members, "node", "semi"), "node", matching.shingle_chars))
-    members = members.join(sketched, "node")
+    sketches = matching.arithmetic.sketches(candidates.join(members, "node", "semi"), "node", matching.shingle_chars)
+    members = members.join(stored(sketches), "node")
 
     def as_side(rows: DataFrame, side: str) -> DataFrame:
         return rows.select("bucket", "node", "root", "sketch").toDF("bucket", side, f"{side}_root", f"{side}_sketch")
 
     possible = (F.col("left_root") != F.col("right_root")) & (
-        jaccard_bound("left_sketch", "right_sketch") >= matching.similarity
+        shingles.jaccard_bound("left_sketch", "right_sketch") >= matching.similarity
     )
     outside = members.where(F.col("root") != F.col("main"))
     pairs = spread_join(as_side(outside, "left"), as_side(members, "right"), ["bucket"], possible)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Spark walks to a substring from the start of its string, so lines are first cut into pieces of so many shingles.
 _PIECE_SHINGLES = 16
-_BITMAP_WORDS = 32
+BITMAP_WORDS = 32
 
 
 def _pieces(line: Column | str, size: int) -> Column:
@@ -25,7 +25,7 @@ def _shingle_count(piece: Column | str, size: int) -> Column:
     return F.greatest(F.length(piece) - (size - 1), F.lit(1))
 
 
-def shingle_set(line: Column | str, size: int) -> Column:
+def _shingle_set(line: Column | str, size: int) -> Column:
     """The distinct shingles of a line, each as its 64-bit hash."""
 
     def of_piece(piece: Column) -> Column:
@@ -35,10 +35,11 @@ def shingle_set(line: Column | str, size: int) -> Column:
     return F.array_distinct(F.flatten(F.transform(_pieces(line, size), of_piece)))
 
 
-def jaccard(ours: Column | str, theirs: Column | str) -> Column:
-    """The Jaccard similarity of two shingle sets."""
-    union = F.size(F.array_union(ours, theirs))
-    return (F.size(ours) + F.size(theirs) - union) / union
+def similarities(pairs: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Per row with a ``left_line`` and a ``right_line``: its ``keys``, and the Jaccard ``similarity`` of the two."""
+    sets = pairs.withColumns({"ours": _shingle_set("left_line", size), "theirs": _shingle_set("right_line", size)})
+    union = F.size(F.array_union("ours", "theirs"))
+    return sets.select(*keys, ((F.size("ours") + F.size("theirs") - union) / union).alias("similarity"))
 
 
 def band_buckets(lines: DataFrame, keys: Sequence[str], size: int, bands: int, band_rows: int) -> DataFrame:
@@ -61,16 +62,16 @@ def band_buckets(lines: DataFrame, keys: Sequence[str], size: int, bands: int, b
 
 def sketches(lines: DataFrame, key: str, size: int) -> DataFrame:
     """Per ``key`` with a ``line``: a ``sketch`` that holds its number of shingles, and a bitmap with a bit for each."""
-    shingles = lines.select(key, F.explode(shingle_set("line", size)).alias("shingle"))
+    shingles = lines.select(key, F.explode(_shingle_set("line", size)).alias("shingle"))
     bits = shingles.select(
-        key, F.pmod("shingle", F.lit(_BITMAP_WORDS)).alias("word"), F.expr("1L << int(shingle >>> 58)").alias("bit")
+        key, F.pmod("shingle", F.lit(BITMAP_WORDS)).alias("word"), F.expr("1L << int(shingle >>> 58)").alias("bit")
     )
-    words = (F.expr(f"bit_or(if(word = {word}, bit, 0L))").alias(f"bits_{word}") for word in range(_BITMAP_WORDS))
+    words = (F.expr(f"bit_or(if(word = {word}, bit, 0L))").alias(f"bits_{word}") for word in range(BITMAP_WORDS))
     return bits.groupBy(key).agg(F.struct(F.count("*").alias("shingles"), *words).alias("sketch"))
 
 
 def jaccard_bound(ours: str, theirs: str) -> Column:
     """The highest similarity that two sketches allow: each bit in which they differ needs a shingle that one lacks."""
-    unshared = F.expr(" + ".join(f"bit_count({ours}.bits_{w} ^ {theirs}.bits_{w})" for w in range(_BITMAP_WORDS)))
+    unshared = F.expr(" + ".join(f"bit_count({ours}.bits_{w} ^ {theirs}.bits_{w})" for w in range(BITMAP_WORDS)))
     total = F.col(f"{ours}.shingles") + F.col(f"{theirs}.shingles")
     return 2 * total / (total + unshared) - 1 + 1e-12

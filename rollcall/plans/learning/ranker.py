@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,30 +12,34 @@ from rollcall.functions.conditions import all_present
 from rollcall.functions.dates import closed_end
 from rollcall.functions.text import exact_key, folded_or_null
 from rollcall.model import COVERAGE_KEY, SnapshotStatus
-from rollcall.operators.joins import lookup, split_crowded, stack
+from rollcall.operators.joins import lookup
 from rollcall.operators.ranking import first_per_key
 from rollcall.plans.comparison import FIELDS
 from rollcall.plans.learning.classifier import Classifier, fit_classifier
 from rollcall.plans.learning.history import earlier, earlier_pairs
 from rollcall.plans.states import in_month, lacks_status
 from rollcall.run import Month
-from rollcall.scratch import materialize, materialize_each
+from rollcall.scratch import materialize_each
 
 EVIDENCE = """
     mem_ssn subscr_ssn annuitant first_na last_na dob sex_cd addr_ln1 phone email plan_cd cov_start_dt cov_end_dt
 """.split()
 
-# A snapshot row is a candidate if it shares one of these sets of values with the record. No field is in all of them,
-# so no single error hides a row.
-BLOCKS = (
+# A record looks rows up under two kinds of keys, and each key finds the newest row that has it. So a record has a
+# fixed number of candidates, however many rows share an SSN or a name.
+#
+# The close keys are all these fields, and all but any one of them: no single error hides a row.
+CLOSE_FIELDS = ("mem_ssn", "subscr_ssn", "first_na", "last_na", "dob", "plan_cd", "cov_start_dt", "cov_end_dt")
+# The loose keys, for records with several errors, join one way to know a person to one way to know a coverage.
+PERSON_KEYS = (
     ("mem_ssn",),
+    ("mem_ssn", "first_sound"),
     ("subscr_ssn", "dob"),
     ("subscr_ssn", "first_na"),
     ("annuitant", "dob"),
     ("first_na", "last_na", "dob"),
 )
-SAME_COVERAGE = ("first_na", "last_na", "dob", "plan_cd", "cov_start_dt")
-PAIRED_BLOCK_LIMIT = 200
+COVERAGE_KEYS = (("plan_cd", "cov_start_dt"), ("cov_start_dt",), ())
 
 
 def _evidence(rows: DataFrame, side: str, *also: Column) -> DataFrame:
@@ -52,45 +57,24 @@ def _evidence(rows: DataFrame, side: str, *also: Column) -> DataFrame:
     )
 
 
-def _blocks(rows: DataFrame, side: str) -> DataFrame:
-    def key(names: Sequence[str]) -> Column:
-        values = [f"{side}.{name}" for name in ("scope", *names)]
-        return F.when(all_present(*values), F.xxhash64(F.lit(" ".join(names)), *values))
-
-    coverage = F.xxhash64(*(f"{side}.{name}" for name in SAME_COVERAGE)).alias("coverage")
-    blocks = F.explode(F.array(*map(key, BLOCKS))).alias("block")
-    return rows.select(f"{side}_seq_num", side, coverage, blocks).where(all_present("block"))
-
-
-def _candidates(sought: DataFrame, known: DataFrame, block_limit: int) -> DataFrame:
-    """The pairs of seq_num values that share a block, some of them more than once.
+def _by_key(rows: DataFrame, side: str) -> DataFrame:
+    """One row per row and ``key`` that it has. A close key may hold nulls, and a loose one may not."""
 
-    In a block of more than ``block_limit`` rows, the newest of identical rows stands for the others, which could only
-    tie with it. A block that is still too large is built on a placeholder, which identifies nobody. It is divided by
-    person and coverage.
-    """
-
-    def paired(rows: DataFrame, *keys: str) -> DataFrame:
-        rows = rows.select(*keys, "snap_seq_num").hint("merge")
-        return lookup(sought, rows, keys, "inner").select("feed_seq_num", "snap_seq_num")
-
-    def newest_per(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.max("snap_seq_num").alias("snap_seq_num"))
+    def key(names: Sequence[str]) -> Column:
+        return F.xxhash64(F.lit(" ".join(names)), "scope", *names)
 
-    few, many = split_crowded(known, ["block"], block_limit)
-    found = [paired(few, "block")]
-    if many is not None:
-        few, many = split_crowded(materialize(newest_per(many, "block", "coverage", "snap")), ["block"], block_limit)
-        found.append(paired(few, "block"))
-    if many is not None:
-        found.append(paired(newest_per(many, "block", "coverage"), "block", "coverage"))
-    return stack(found)
+    close = map(key, [CLOSE_FIELDS, *combinations(CLOSE_FIELDS, len(CLOSE_FIELDS) - 1)])
+    loose = (F.when(all_present(*who, *what), key(who + what)) for who, what in product(PERSON_KEYS, COVERAGE_KEYS))
+    values = rows.select(f"{side}_seq_num", f"{side}.*").withColumn("first_sound", F.soundex("first_na"))
+    keys = F.explode(F.array(*close, *loose)).alias("key")
+    return values.where(all_present("scope")).select(f"{side}_seq_num", keys).where(all_present("key"))
 
 
-def _compared(records: DataFrame, rows: DataFrame, block_limit: int) -> DataFrame:
+def _compared(records: DataFrame, rows: DataFrame) -> DataFrame:
     """Each record with its candidates, and per evidence field whether it is the same, close, different or unknown."""
     records, rows = materialize_each(records, rows)
-    pairs = _candidates(_blocks(records, "feed"), _blocks(rows, "snap"), block_limit)
+    newest = _by_key(rows, "snap").groupBy("key").agg(F.max("snap_seq_num").alias("snap_seq_num"))
+    pairs = lookup(_by_key(records, "feed"), newest.hint("merge"), ["key"], "inner").drop("key")
 
     def agreement(name: str) -> Column:
         sent, stored = F.col(f"feed.{name}"), F.col(f"snap.{name}")
@@ -103,24 +87,20 @@ def _compared(records: DataFrame, rows: DataFrame, block_limit: int) -> DataFram
     return pairs.where("feed.scope = snap.scope").withColumns({n: agreement(n) for n in EVIDENCE}).drop("feed", "snap")
 
 
-def fit_ranker(
-    feed: DataFrame, snapshot: DataFrame, month: Month, block_limit: int = PAIRED_BLOCK_LIMIT
-) -> Classifier:
+def fit_ranker(feed: DataFrame, snapshot: DataFrame, month: Month) -> Classifier:
     """Learn from the months before ``month`` to tell a record's linked coverage from its other candidates."""
     linked = F.struct(*(f"snap.{name}" for name in COVERAGE_KEY)).alias("linked")
     records = _evidence(earlier_pairs(feed, snapshot, month).select("feed.*", linked), "feed", F.col("linked"))
     rows = earlier(snapshot, month).where(lacks_status(SnapshotStatus.OBSOLETE))
-    pairs = _compared(records, _evidence(rows, "snap", F.struct(*COVERAGE_KEY).alias("offered")), block_limit)
+    pairs = _compared(records, _evidence(rows, "snap", F.struct(*COVERAGE_KEY).alias("offered")))
     return fit_classifier(pairs.withColumn("is_linked", F.col("linked") == F.col("offered")), EVIDENCE, "is_linked")
 
 
-def propose_links(
-    model: Classifier, feed: DataFrame, snapshot: DataFrame, month: Month, block_limit: int = PAIRED_BLOCK_LIMIT
-) -> DataFrame:
+def propose_links(model: Classifier, feed: DataFrame, snapshot: DataFrame, month: Month) -> DataFrame:
     """For every feed row of the month, its likeliest snapshot row and the model's confidence; null if it has none."""
     records = _evidence(feed.where(in_month(month)), "feed")
     rows = _evidence(snapshot.where(in_month(month) & lacks_status(SnapshotStatus.OBSOLETE)), "snap")
-    scored = _compared(records, rows, block_limit).withColumn("score", model.probability())
+    scored = _compared(records, rows).withColumn("score", model.probability())
     best = first_per_key(scored, ["feed_seq_num"], [F.desc("score"), F.desc("snap_seq_num")])
     return records.join(best, "feed_seq_num", "left").select(
         "feed_seq_num", F.col("snap_seq_num").alias("predicted_seq_num"), "score"

@@ -92,7 +92,7 @@ def test_the_ranker_predicts_held_out_links(spark, sample_dir):
 def test_the_ranker_still_predicts_when_a_third_of_all_rows_share_an_ssn(spark, sample_dir):
     placeholder = F.when(F.xxhash64("birth_dt") % 3 == 0, "000000000").otherwise(F.col("mbr_ssn_num"))
     sides = [side.withColumn("mbr_ssn_num", placeholder) for side in feed_and_snapshot(spark, sample_dir)]
-    proposals = ranker.propose_links(ranker.fit_ranker(*sides, MAY, block_limit=30), *sides, MAY, block_limit=30)
+    proposals = ranker.propose_links(ranker.fit_ranker(*sides, MAY), *sides, MAY)
     assert share_predicted_right(by_key(proposals, "feed_seq_num", "predicted_seq_num"), sample_dir) >= 0.9
 
 
@@ -106,6 +106,23 @@ def test_a_flood_of_copies_hides_no_row_from_a_record_with_a_typo(folder_of):
     assert by_key(proposals, "feed_seq_num", "predicted_seq_num") == {1: 998}
 
 
+def test_one_wrong_field_hides_no_row_however_many_share_the_ssn(folder_of):
+    # These people and this SSN are made up for the test. Each carrier is a block of another size.
+    feed, snapshot, expected = [], [], {}
+    for size in (200, 201, 5000):
+        block = {"recon_month": "202605", "carrier_name": str(size), "mbr_ssn_num": "000000000", "plan_cd": "A1"}
+        rows = [{**block, "seq_num": size * 10_000 + n, "first_na": "Ana", "last_na": f"V{n}"} for n in range(size)]
+        for error in ({"plan_cd": "Z9"}, {"first_na": "Ena"}):
+            expected[len(feed)] = rows[7]["seq_num"]
+            feed.append({**rows[7], **error, "seq_num": len(feed)})
+        snapshot += rows
+    tables = folder_of({SNAPSHOT: snapshot, FEED: feed})
+    model = Classifier(0.0, dict.fromkeys(ranker.EVIDENCE, {"same": 1.0, "close": 0.25, "different": 0.1}))
+    model.weights["last_na"] = {"same": 3.0}
+    proposals = ranker.propose_links(model, tables.read(FEED), tables.read(SNAPSHOT), MAY)
+    assert by_key(proposals, "feed_seq_num", "predicted_seq_num") == expected
+
+
 def test_risk_separates_held_out_discrepancies_and_is_repeatable(spark, sample_dir):
     risks, again = (by_key(analysis.discrepancy_risk_model(spark, sample_dir), "seq_num", "risk") for _ in range(2))
     assert risks == again

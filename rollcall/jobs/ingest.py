@@ -4,47 +4,72 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
 from rollcall.functions.stamps import insert_stamp
 from rollcall.model import FEED, FILE_LINES, FeedStatus
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import lookup, stack
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.profiling import few_values
+from rollcall.operators.ranking import first_per_key
 from rollcall.run import utc_now
 from rollcall.scratch import scratch_scope
-from rollcall.sources.carrier_files import BAD_DATE, FIELD_COUNT, LINE_KEY, TOO_WIDE, holds_record, parse_lines
+from rollcall.sources.carrier_files import (
+    BAD_DATE,
+    FIELD_COUNT,
+    FILE_KEY,
+    LINE_KEY,
+    TOO_WIDE,
+    holds_record,
+    parse_lines,
+)
 from rollcall.sources.tables import Table, typed
 from rollcall.sources.warehouse import Append, Replace, Staged, Warehouse
 
 JOB = "rollcall.file_ingest"
 
+# Why a line is set aside when the same line of the same file has already come with another text.
+CHANGED = "CHANGED"
+
 # Every line that was ever read, with the feed row that it became, if any.
-LINES_SEEN = Table("carrier_line_seen", {"source_file_name": "string", **typed("bigint", "line_no seq_num")})
+LINES_SEEN = Table(
+    "carrier_line_seen", {**dict.fromkeys(FILE_KEY, "string"), **typed("bigint", "line_no text_hash seq_num")}
+)
 
 REJECTED_LINES = Table("carrier_line_quarantine", {**FILE_LINES.columns, "reject_reason": "string"})
 
-_COUNTS = typed("bigint", "line_count skipped loaded bad_field_count bad_date too_wide")
-LOAD_LOG = Table("carrier_file_load_log", {"source_file_name": "string", **_COUNTS})
+LINE_COUNTS = typed("bigint", "line_count skipped loaded bad_field_count bad_date too_wide changed")
+LOAD_LOG = Table("carrier_file_load_log", {**dict.fromkeys(FILE_KEY, "string"), **LINE_COUNTS})
+
+
+def _unseen(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each new text once per place in a file, and whether it ``is_changed`` from the first that came for the place."""
+    place, arrival = [*FILE_KEY, "line_no"], [F.desc("is_seen"), F.asc_nulls_last("file_process_dt"), "line_text"]
+    incoming = FILE_LINES.shape(lines).withColumns({"text_hash": F.xxhash64("line_text"), "is_seen": F.lit(False)})
+    rows = stack([seen.drop("seq_num").withColumn("is_seen", F.lit(True)), incoming])
+    rows = rows.withColumn("is_changed", F.row_number().over(Window.partitionBy(*place).orderBy(*arrival)) > 1)
+    return first_per_key(rows, [*place, "text_hash"], ["is_changed", *arrival]).where("NOT is_seen").drop("is_seen")
 
 
 def stage_lines(warehouse: Warehouse, lines: DataFrame, at: datetime) -> list[Staged]:
     """Stage the lines not seen before: as feed rows, in quarantine, and in their files' counts.
 
-    A file may come in pieces and any line may come again. Rows are numbered file by file in the order received.
+    A file is known by carrier, month and name. It may come in pieces and any line may come again; one that comes
+    again with another text is quarantined. Rows are numbered file by file in the order received.
     """
     files, first_seq_num = few_values(lines, "source_file_name"), warehouse.next_number(FEED)
     seen = warehouse.read(LINES_SEEN)
     if files is not None:
         seen = seen.where(F.col("source_file_name").isin(files))
-    new = FILE_LINES.shape(lines).distinct().join(seen, list(LINE_KEY), "anti")
     received = lines.groupBy("source_file_name").agg(F.min("file_process_dt").alias("received"))
-    order = [~holds_record(), F.asc_nulls_last("received"), *LINE_KEY]
-    parsed = parse_lines(number_rows(lookup(new, received, ["source_file_name"]), order, "seq_num", first_seq_num))
+    new = lookup(_unseen(lines, seen), received, ["source_file_name"])
+    order = [~holds_record(), F.asc_nulls_last("received"), *LINE_KEY, *FILE_KEY, "text_hash"]
+    parsed = parse_lines(number_rows(new, order, "seq_num", first_seq_num))
 
     reason = F.col("reject_reason")
+    parsed = parsed.withColumn("reject_reason", F.when(holds_record() & F.col("is_changed"), CHANGED).otherwise(reason))
     loaded = holds_record() & reason.isNull()
     classes = {
         "line_count": F.lit(True),
@@ -53,15 +78,16 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, at: datetime) -> list[St
         "bad_field_count": reason == FIELD_COUNT,
         "bad_date": reason == BAD_DATE,
         "too_wide": reason == TOO_WIDE,
+        "changed": reason == CHANGED,
     }
-    counts = parsed.groupBy("source_file_name").agg(*(F.count_if(rule).alias(name) for name, rule in classes.items()))
-    totals = counts.unionByName(warehouse.read(LOAD_LOG)).groupBy("source_file_name")
+    counts = parsed.groupBy(*FILE_KEY).agg(*(F.count_if(rule).alias(name) for name, rule in classes.items()))
+    totals = counts.unionByName(warehouse.read(LOAD_LOG)).groupBy(*FILE_KEY)
     pending = {"processing_status": F.lit(FeedStatus.PENDING), **insert_stamp(JOB, at)}
     return warehouse.stage(
         Append(FEED, parsed.where(loaded).withColumns(pending)),
         Append(REJECTED_LINES, parsed.where(all_present("reject_reason"))),
         Append(LINES_SEEN, parsed.withColumn("seq_num", F.when(loaded, F.col("seq_num")))),
-        Replace(LOAD_LOG, totals.agg(*(F.sum(name).alias(name) for name in _COUNTS))),
+        Replace(LOAD_LOG, totals.agg(*(F.sum(name).alias(name) for name in LINE_COUNTS))),
     )
 
 

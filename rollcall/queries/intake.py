@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.jobs import ingest
 from rollcall.model import FEED, FILE_LINES, SENT_FIELDS, SNAPSHOT
@@ -32,11 +33,12 @@ def carrier_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the carrier files as a stream that is stopped in the middle of them, and return the load log."""
+    """Stage the carrier files as a stream that is stopped in the middle of them, and return the counts per name."""
     warehouse, lines = working_copy(spark, data_dir), tables_in(spark, data_dir).read(FILE_LINES)
     for arriving in replay(FILE_LINES, lines, "line_no", new_folder(spark, "landing"), WAVES):
         carriers.stage_arriving_lines(warehouse, arriving).catch_up()
-    return warehouse.read(ingest.LOAD_LOG)
+    totals = [F.sum(name).alias(name) for name in ingest.LINE_COUNTS if name != "changed"]
+    return warehouse.read(ingest.LOAD_LOG).groupBy("source_file_name").agg(*totals)
 
 
 def feed_triage_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from rollcall.model import FILE_LINES, SENT_FIELDS, SNAPSHOT_WIDTHS
 from rollcall.operators.ordering import number_rows, number_within
 from rollcall.run import Month
 
+# Carriers reuse file names, among each other and from month to month.
+FILE_KEY = ("carrier_name", "recon_month", "source_file_name")
 LINE_KEY = ("source_file_name", "line_no")
 FIELD_COUNT, BAD_DATE, TOO_WIDE = "FIELD_COUNT", "BAD_DATE", "TOO_WIDE"
 
@@ -23,10 +25,11 @@ def read_carrier_files(spark: SparkSession, path: str, carrier: str, month: Mont
     lines = spark.read.text(path).select(
         F.col("value").alias("line_text"),
         F.col("_metadata.file_name").alias("source_file_name"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place_in_block"),
     )
-    numbered = number_within(lines, ["source_file_name"], ["block", "place_in_block"], "line_no")
+    numbered = number_within(lines, ["path"], ["block", "place_in_block"], "line_no")
     delivery = {"carrier_name": F.lit(carrier), "recon_month": F.lit(month.key)}
     return FILE_LINES.shape(numbered, {**delivery, "file_process_dt": date_literal(received)})
 

@@ -14,10 +14,11 @@ from rollcall.model import CONTACTS, FEED, FILE_LINES, PROFILES, SNAPSHOT
 from rollcall.plans.quality import STANDARD_GATES, gates_with, judge_gates
 from rollcall.plans.report import REPORT
 from rollcall.queries import cycle, cycle_sql, month, month_sql
+from rollcall.sources.carrier_files import FILE_KEY, read_carrier_files
 from rollcall.sources.exports import read_export
 from rollcall.sources.tables import ParquetFolder
 from rollcall.sources.warehouse import Warehouse
-from tests.support import MAY, RUN, RUN_COLUMNS, assert_same, bag, by_key, covered_member, database
+from tests.support import MAY, RUN, RUN_COLUMNS, assert_same, bag, by_key, covered_member, database, line_of
 
 STORED = [
     {"seq_num": 1, "recon_month": "202604", "batch_run_id": 1001},
@@ -134,8 +135,31 @@ def test_loading_a_file_again_adds_only_its_new_lines(spark, warehouse, tangled_
     first, second = (ingest.ingest_lines(warehouse, part) for part in (lines.where("line_no < 20"), lines))
     assert ingest.ingest_lines(warehouse, lines) == {"loaded": 0, "rejected": 0}
     assert len(by_key(warehouse.read(FEED), "seq_num", "mbr_id")) == first["loaded"] + second["loaded"]
-    staged = by_key(warehouse.read(FEED).groupBy("source_file_name").count(), "source_file_name", "count")
-    assert by_key(warehouse.read(ingest.LOAD_LOG), "source_file_name", "loaded") == staged
+    staged = bag(warehouse.read(FEED).groupBy(*FILE_KEY).count())
+    assert bag(warehouse.read(ingest.LOAD_LOG).where("loaded > 0"), *FILE_KEY, "loaded") == staged
+
+
+def test_a_file_is_known_by_carrier_month_and_name(spark, warehouse, tmp_path):
+    def load(carrier: str, delivered_for, **folders: str) -> tuple[int, int]:
+        inbox = tmp_path / f"inbox{warehouse.version}"
+        for folder, members in folders.items():
+            (inbox / folder).mkdir(parents=True)
+            lines = ["header", *(line_of(mbr_id=member) for member in members)]
+            (inbox / folder / "members.txt").write_text("\n".join(lines))
+        lines = read_carrier_files(spark, f"{inbox}/*", carrier, delivered_for, date(2026, 6, 1 + warehouse.version))
+        return tuple(ingest.ingest_lines(warehouse, lines).values())
+
+    assert load("QORV", MAY, only="ab") == load("ZELM", MAY, only="cd") == (2, 0)
+    assert load("QORV", MAY.shift(1), only="ef") == (2, 0)
+    assert load("QORV", MAY, only="ab") == (0, 0)
+    assert load("QORV", MAY, only="aXg") == (1, 1)
+    assert load("QORV", MAY, only="aXg") == (0, 0)
+    assert load("VYNX", MAY, one="h", other="ij") == (2, 1)
+    assert bag(warehouse.read(FEED), "mbr_id") == Counter(zip("abcdefghj"))
+    quarantined = bag(warehouse.read(ingest.REJECTED_LINES), "line_no", "line_text", "reject_reason")
+    assert quarantined == Counter([(3, line_of(mbr_id="X"), "CHANGED"), (2, line_of(mbr_id="i"), "CHANGED")])
+    logged = warehouse.read(ingest.LOAD_LOG).where(f"recon_month = '{MAY.key}'")
+    assert by_key(logged, "carrier_name", "loaded", "changed") == {"QORV": (3, 1), "ZELM": (2, 0), "VYNX": (2, 1)}
 
 
 def test_each_report_row_is_sent_once_or_failed(spark, warehouse_of, tmp_path):

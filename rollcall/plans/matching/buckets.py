@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from rollcall.operators.joins import lookup, sharing
 from rollcall.operators.ranking import first_per_key
 from rollcall.plans.matching.policies import STAGE_COUNT, Policy, stage_bit
+from rollcall.plans.matching.sweeps import Sweeper, earliest_per
 from rollcall.scratch import materialize, materialize_each
 
 log = logging.getLogger(__name__)
 
 _NEVER = 2**63 - 1
+_PLAIN_PASSES = 3
 
 
 def _name(hash_with: Callable[[Column], Column]) -> Column:
@@ -54,19 +57,27 @@ def reserve_in_buckets(keyed_records: DataFrame, keyed_pool: DataFrame, policy:
 
     All records choose at once, each among the rows that no earlier record took in the pass before. The first record
     is right from the first pass, and any record is right one pass after those that it depends on. A pass that
-    changes nothing has therefore reached the result of taking turns. The number of passes is the length of the
-    longest chain of records that displace one another, not the number of records.
+    changes nothing has therefore reached the result of taking turns.
+
+    A chain of records that displace one another would take a pass per link. So if the first few passes do not settle
+    everything, each is followed by a ``sweep``, which carries thousands of links at a time.
     """
     wanted = wishes(sharing(keyed_records, keyed_pool, "key"), policy)
     held = materialize(sharing(contents(sharing(keyed_pool, keyed_records, "key"), policy), wanted, "bucket"))
     wanted, held = _without_twins(wanted, held)
     taken = held.select("snap_seq_num", F.lit(_NEVER).alias("feed_seq_num"), F.lit(0).alias("tier")).limit(0)
-    while True:
-        before, taken = taken, materialize(_choose_at_once(wanted, held, taken, policy))
+    sweeper = None
+    for passes in count(1):
+        filled = _still_filled(wanted, held, taken)
+        before, taken = taken, materialize(_choose_at_once(filled, held, policy))
         differences = before.unionByName(taken).groupBy(*taken.columns).count().where("count = 1").count()
         log.info("a pass over the crowded groups made or withdrew %d takings", differences)
         if not differences:
-            return taken
+            break
+        if passes >= _PLAIN_PASSES:
+            sweeper = sweeper or Sweeper.of(wanted, held, policy)
+            taken = materialize(sweeper.sweep(filled, taken))
+    return taken
 
 
 def _without_twins(wanted: DataFrame, held: DataFrame) -> list[DataFrame]:
@@ -84,8 +95,8 @@ def _without_twins(wanted: DataFrame, held: DataFrame) -> list[DataFrame]:
     return materialize_each(best, held.distinct())
 
 
-def _choose_at_once(wanted: DataFrame, held: DataFrame, taken: DataFrame, policy: Policy) -> DataFrame:
-    """One pass. Each record claims its best bucket that ``taken`` leaves filled, and the earliest claim wins a row."""
+def _still_filled(wanted: DataFrame, held: DataFrame, taken: DataFrame) -> DataFrame:
+    """The wishes for buckets that ``taken`` leaves a row in at the record's turn, and whether it is a ``lone`` one."""
     turn = F.col("feed_seq_num")
     last_to_go = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("until")))
     # A bucket has a row until the turn that takes its last one, and several until the turn that takes the one before.
@@ -97,12 +108,12 @@ def _choose_at_once(wanted: DataFrame, held: DataFrame, taken: DataFrame, policy
         .groupBy("bucket")
         .agg(F.max("until").alias("any_until"), F.when(F.count("*") == 2, F.min("until")).alias("several_until"))
     )
-    still_filled = lookup(wanted, lasts, ["bucket"], "inner").where(turn <= F.col("any_until"))
     lone = F.col("several_until").isNull() | (turn > F.col("several_until"))
-    claims = (
-        first_per_key(still_filled, ["feed_seq_num"], ["tier", F.desc("grade")])
-        .where(policy.accepts(F.col("grade"), lone, F.col("enough")))
-        .groupBy("bucket")
-    )
-    earliest = [F.min(turn).alias("feed_seq_num"), F.min_by("tier", turn).alias("tier")]
-    return lookup(held, claims.agg(*earliest), ["bucket"], "inner").groupBy("snap_seq_num").agg(*earliest)
+    return lookup(wanted, lasts, ["bucket"], "inner").where(turn <= F.col("any_until")).withColumn("lone", lone)
+
+
+def _choose_at_once(filled: DataFrame, held: DataFrame, policy: Policy) -> DataFrame:
+    """One pass. Each record claims the best of its ``filled`` buckets, and the earliest claim wins a row."""
+    best = first_per_key(filled, ["feed_seq_num"], ["tier", F.desc("grade")])
+    claims = earliest_per(best.where(policy.accepts(F.col("grade"), F.col("lone"), F.col("enough"))), "bucket")
+    return earliest_per(lookup(held, claims, ["bucket"], "inner"), "snap_seq_num")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import pytest
 
 from rollcall.model import FEED, SNAPSHOT
+from rollcall.plans.matching import buckets
 from rollcall.plans.matching.narrowing import narrow_leniently, narrow_strictly
 from rollcall.plans.matching.near_names import near_matches
 from rollcall.plans.matching.policies import LENIENT, STRICT
@@ -16,7 +17,7 @@ from rollcall.plans.matching.reservation import match
 from rollcall.plans.matching.retry import retry_pairs
 from rollcall.queries import matching, matching_sql
 from tests.serial_matcher import run_inbound, take_turns
-from tests.support import MAY, assert_same, bag, by_key, database, fetch
+from tests.support import MAY, arrow_table, assert_same, bag, by_key, database, fetch
 from tests.tangled import feed_and_snapshot
 
 both_policies = pytest.mark.parametrize("policy", [LENIENT, STRICT], ids=lambda policy: policy.name)
@@ -76,6 +77,33 @@ def test_a_flood_of_copies_under_one_ssn_is_matched_exactly(folder_of, policy):
     assert by_key(matches, "snap_seq_num", "feed_seq_num", "tied", "linked") == expected
 
 
+def test_long_chains_of_displaced_records_take_few_passes(folder_of, monkeypatch):
+    """Each record prefers the row that the one before it is left with."""
+    passes, choose = [], buckets._choose_at_once
+    monkeypatch.setattr(buckets, "_choose_at_once", lambda *arguments: passes.append(1) or choose(*arguments))
+    feed, snapshot = [], []
+    for length in (501, 5000):
+        for link in range(length):
+            day = date(2000, 1, 1) + timedelta(link)
+            shared = {"carrier_name": str(length), "cov_end_dt": day}
+            feed.append(record(len(feed), cov_start_dt=day - timedelta(1), **shared))
+            snapshot.append(stored(len(snapshot), cov_str_dt=day, **shared))
+    short_chain = (arrow_table(table, rows[:501]).to_pylist() for table, rows in ((FEED, feed), (SNAPSHOT, snapshot)))
+    in_turn = take_turns(*short_chain, LENIENT.name)
+    assert [list(in_turn[number].survivors) for number in range(501)] == [[number] for number in range(501)]
+    tables = folder_of({FEED: feed, SNAPSHOT: snapshot})
+    matches = match(tables.read(FEED), tables.read(SNAPSHOT), MAY, LENIENT)
+    assert bag(matches) == Counter((number, number, "SSN", False, True) for number in range(len(feed)))
+    assert len(passes) <= 6
+
+
+@both_policies
+def test_sweeps_in_short_stretches_equal_taking_turns(folder_of, monkeypatch, policy):
+    monkeypatch.setattr(buckets, "_PLAIN_PASSES", 1)
+    monkeypatch.setattr("rollcall.plans.matching.sweeps.STRETCH_RECORDS", 30)
+    assert_matches_serially(folder_of(feed_and_snapshot(Random(6), 150)), policy, fold_limit=5)
+
+
 @pytest.mark.parametrize(
     ("policy", "expected"),
     [(LENIENT, {1: 1, 7: 3, 9: 3, 11: 4, 21: 5, 22: 6, 32: 7}), (STRICT, {1: 1, 7: 3, 9: 3, 21: 5})],

@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rollcall.model import CHANGE_LOG, FEED, MEMBERS, PROFILES, SNAPSHOT
+from rollcall.jobs import month_load
+from rollcall.model import CHANGE_LOG, COVERAGE_KEY, FEED, MEMBERS, PROFILES, SNAPSHOT
+from rollcall.operators.joins import lookup, stack
+from rollcall.operators.ranking import first_per_key
 from rollcall.plans import audits, comparison, coverage, follow_up, quality, report
-from rollcall.plans.history_snapshot import history_rows
+from rollcall.plans.history_snapshot import history_rows, longest_first
 from rollcall.plans.learning import ranker, risk, weights
 from rollcall.plans.matching import narrowing, near_names, outcomes, records, reservation
+from rollcall.plans.month_snapshot import month_snapshot, overlay_feed
 from rollcall.plans.states import in_month
 from rollcall.run import Month, Run
-from rollcall.scratch import materialize, scratch_scope
+from rollcall.scratch import materialize_each, scratch_scope
 from rollcall.sources.exports import export_rows
 from rollcall.sources.tables import Catalog, Table
 from rollcall.streaming import monitoring, readiness
@@ -34,10 +39,24 @@ def _of_catalog(plan: Callable[[Catalog], DataFrame]) -> Analysis:
 
 
 def source_drift(tables: Catalog, month: Month) -> DataFrame:
-    """Per carrier, how many coverages a new history snapshot would add to the stored month, drop or change."""
-    trial = Run.of(0, month=month)
-    plans = materialize(coverage.enrolled_plans(tables, trial.recon_date))
-    return follow_up.source_drift(tables.read(SNAPSHOT), history_rows(tables, plans, trial, __name__), month)
+    """Per carrier, how many coverages a new snapshot would add to the stored month, drop or change.
+
+    The new one is of the kind that the carrier last got: a month snapshot after a month load, else a history snapshot.
+    """
+    trial, snapshot, carrier = Run.of(0, month=month), tables.read(SNAPSHOT), ["carrier_name"]
+    loads = follow_up.latest_loads(follow_up.in_force(snapshot, month))
+    loads, plans = materialize_each(loads, coverage.enrolled_plans(tables, trial.recon_date))
+    by_month = F.col("latest_job").eqNullSafe(month_load.JOB)
+    fresh = []
+    if not loads.where(by_month).isEmpty():
+        # A month load takes all carriers, so it also stands for those that had nobody at the time.
+        by_history = loads.where(~by_month)
+        rows = overlay_feed(month_snapshot(tables, trial, __name__), tables.read(FEED), trial, stamp={})
+        fresh.append(lookup(rows.withColumn(*carrier, F.upper(*carrier)), by_history, carrier, "anti"))
+        plans = lookup(plans.withColumn(*carrier, F.upper(*carrier)), by_history, carrier, "semi")
+    history = history_rows(tables, plans, trial, __name__, every_combination=False)
+    fresh.append(first_per_key(history, [*carrier, *COVERAGE_KEY], longest_first(history)))
+    return follow_up.source_drift(snapshot, stack(fresh), month)
 
 
 def contention_groups(tables: Catalog, month: Month) -> DataFrame:
@@ -69,6 +88,7 @@ ANALYSES: dict[str, Analysis] = {
     "versions": _of_catalog(audits.audit_versions),
     "links": _of_all_months(audits.audit_links, FEED, SNAPSHOT),
     "source-drift": source_drift,
+    "mended": _of_month(report.mended_discrepancies, report.REPORT),
     "monthly-members": coverage.monthly_member_counts,
     "continuous-coverage": _of_catalog(coverage.continuous_starts),
     "double-coverage": _of_catalog(coverage.double_coverages),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.stamps import update_stamp
@@ -76,18 +76,18 @@ def roll_back(warehouse: Warehouse, month: Month, batch_id: int, preview: bool =
     return Rollback(found, count())
 
 
-def obsoleted(snapshot: DataFrame, month: Month, carriers: Collection[str], status: str) -> DataFrame:
-    """The snapshot with the month's rows in ``status`` made obsolete for exactly these carriers, case included."""
-    superseded = in_month(month) & has_status(status) & of_carriers(carriers)
+def obsoleted(snapshot: DataFrame, month: Month, is_due: Column, status: str) -> DataFrame:
+    """The snapshot with the month's rows in ``status`` made obsolete for the carriers that are due."""
+    superseded = in_month(month) & has_status(status) & is_due
     return update_where(snapshot, superseded, {"processing_status": F.lit(SnapshotStatus.OBSOLETE)})
 
 
 def mark_obsolete(
     warehouse: Warehouse, month: Month, carriers: Collection[str], status: str = SnapshotStatus.PENDING
 ) -> int:
-    """Make the carriers' rows obsolete ahead of a rerun, and return how many there were."""
+    """Make the rows of exactly these carriers, case included, obsolete ahead of a rerun, and return their number."""
     parts = [(month.key, status)]
-    return _update(warehouse, parts, obsoleted(warehouse.read(SNAPSHOT, parts), month, carriers, status))
+    return _update(warehouse, parts, obsoleted(warehouse.read(SNAPSHOT, parts), month, of_carriers(carriers), status))
 
 
 def merge_feed(warehouse: Warehouse, run: Run) -> int:

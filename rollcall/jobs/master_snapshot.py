@@ -11,17 +11,16 @@ from rollcall.functions.conditions import all_present
 from rollcall.functions.dates import date_literal
 from rollcall.functions.stamps import insert_stamp
 from rollcall.jobs.maintenance import obsoleted
-from rollcall.model import AUDIT_COLUMNS, COVERAGE_KEY, FEED, SNAPSHOT, SnapshotStatus
-from rollcall.operators.joins import stack
+from rollcall.model import AUDIT_COLUMNS, COVERAGE_KEY, FEED, SNAPSHOT, SNAPSHOT_ORIGINS, SnapshotStatus
+from rollcall.operators.joins import lookup, stack
 from rollcall.operators.ordering import number_rows
-from rollcall.operators.profiling import few_values
 from rollcall.operators.updates import UPDATED, absent_rows
 from rollcall.plans.coverage import ENROLLED_PLANS, enrolled_plans
-from rollcall.plans.history_snapshot import history_rows
+from rollcall.plans.history_snapshot import history_rows, longest_first
 from rollcall.plans.matching.records import pending_feed
 from rollcall.plans.states import has_status
 from rollcall.run import LOOKBACK_YEARS, Run
-from rollcall.scratch import scratch_scope
+from rollcall.scratch import materialize, scratch_scope
 from rollcall.session import concurrently
 from rollcall.sources.tables import Table, typed
 from rollcall.sources.warehouse import Append, Marks, Replace, Staged, Warehouse
@@ -55,16 +54,16 @@ def build_history(
     warehouse: Warehouse, run: Run, years: int = LOOKBACK_YEARS, carriers: list[str] | None = None
 ) -> DataFrame:
     """Preload the enrolled plans, and return the history snapshot for ``carriers``, or for all, without storing it."""
-    return history_rows(warehouse, preload_plans(warehouse, run, years), run, JOB, carriers)
+    rows = history_rows(warehouse, preload_plans(warehouse, run, years), run, JOB, carriers)
+    return rows.drop(*SNAPSHOT_ORIGINS.columns)
 
 
-def carriers_due(warehouse: Warehouse, run: Run) -> list[str]:
-    """The carriers that have pending records for the month, upper-cased."""
+def carriers_due(warehouse: Warehouse, run: Run, carrier: str | None = None) -> DataFrame:
+    """The ``carrier_name`` given, or else those that have pending records for the month, upper-cased."""
+    if carrier is not None:
+        return warehouse.spark.range(1, numPartitions=1).select(F.lit(carrier).alias("carrier_name"))
     pending = pending_feed(warehouse.read(FEED, [run.month.key]), run.month).where(all_present("carrier_name"))
-    carriers = few_values(pending, F.upper("carrier_name"))
-    if carriers is None:
-        raise ValueError(f"the feed for {run.month.key} names implausibly many carriers")
-    return carriers
+    return materialize(pending.select(F.upper("carrier_name").alias("carrier_name")).distinct())
 
 
 @scratch_scope()
@@ -80,42 +79,42 @@ def take_snapshot(
     carriers, plans, first_seq_num = concurrently(
         warehouse.spark,
         [
-            lambda: carriers_due(warehouse, run) if carrier is None else [carrier],
+            lambda: carriers_due(warehouse, run, carrier),
             lambda: warehouse.stage(Replace(ENROLLED_PLANS, enrolled_plans(warehouse, run.recon_date, years)))[0],
             lambda: warehouse.next_number(SNAPSHOT),
         ],
     )
-    stored = obsoleted(warehouse.read(SNAPSHOT, pending), run.month, carriers, SnapshotStatus.PENDING)
+    stored = lookup(warehouse.read(SNAPSHOT, pending), carriers.withColumn("is_due", F.lit(True)), ["carrier_name"])
+    stored = obsoleted(stored, run.month, F.col("is_due"), SnapshotStatus.PENDING)
 
     def stage_stored() -> list[Staged]:
         return warehouse.stage(Replace(SNAPSHOT, stored, pending, {"obsoleted": F.col(UPDATED)}))
 
     def stage_new() -> list[Staged]:
-        history = history_rows(warehouse, plans.read(), run, JOB, carriers, every_combination=False)
+        plans_due = lookup(plans.read(), carriers, ["carrier_name"], "semi")
+        history = history_rows(warehouse, plans_due, run, JOB, every_combination=False)
         new = _new_coverages(history, stored, first_seq_num)
         source = FOUND_IN_FEED if carrier is None else NAMED_BY_CALLER
         audit = _audit_rows(run, carriers, source, stored.where(UPDATED), new)
-        return warehouse.stage(Append(SNAPSHOT, new), Append(SNAPSHOT_AUDIT, audit))
+        return warehouse.stage(Append(SNAPSHOT, new), Append(SNAPSHOT_ORIGINS, new), Append(SNAPSHOT_AUDIT, audit))
 
-    (kept,), (added, audited) = concurrently(warehouse.spark, [stage_stored, stage_new])
-    warehouse.publish([plans, kept, added, audited], marks)
+    (kept,), (added, origins, audited) = concurrently(warehouse.spark, [stage_stored, stage_new])
+    warehouse.publish([plans, kept, added, origins, audited], marks)
     counts = {**kept.counts, "inserted": added.row_count}
-    log.info("snapshot of %s for %d carriers: %s", run.month.key, len(carriers), counts)
+    log.info("snapshot of %s for %d carriers: %s", run.month.key, audited.row_count, counts)
     return counts
 
 
 def _new_coverages(history: DataFrame, stored: DataFrame, first_seq_num: int) -> DataFrame:
     """One history row per coverage that is not stored as pending, numbered in the order of the coverages."""
-    longest_first = [F.desc_nulls_first("cov_end_dt"), *map(F.asc_nulls_last, history.columns)]
-    new = absent_rows(history, stored.where(has_status(SnapshotStatus.PENDING)), COVERAGE_KEY, longest_first)
+    new = absent_rows(history, stored.where(has_status(SnapshotStatus.PENDING)), COVERAGE_KEY, longest_first(history))
     return number_rows(new, [F.asc_nulls_last(name) for name in COVERAGE_KEY], "seq_num", first_seq_num)
 
 
-def _audit_rows(run: Run, carriers: list[str], source: str, superseded: DataFrame, inserted: DataFrame) -> DataFrame:
+def _audit_rows(run: Run, carriers: DataFrame, source: str, superseded: DataFrame, inserted: DataFrame) -> DataFrame:
     """One row per carrier of the run, with how many of its rows were made obsolete and how many inserted."""
-    names = F.explode(F.lit(carriers).cast("array<string>")).alias("carrier_name")
     events = [
-        inserted.sparkSession.range(1, numPartitions=1).select(names),
+        carriers,
         superseded.select("carrier_name", F.lit(1).alias("obsoleted_rows")),
         inserted.select("carrier_name", F.lit(1).alias("inserted_rows")),
     ]

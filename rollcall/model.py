@@ -144,6 +144,9 @@ SNAPSHOT = Table(
     sequence="seq_num",
 )
 
+# The enrollment and the person that each snapshot row was taken from.
+SNAPSHOT_ORIGINS = Table("snapshot_origin", typed("bigint", "seq_num plan_enrt_id person_id"))
+
 # The declared widths of the snapshot's text columns, in characters.
 SNAPSHOT_WIDTHS = {
     "recon_month": 6,

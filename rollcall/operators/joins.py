@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -51,29 +52,46 @@ def spread_join(
     lefts, rights = F.count_if("_left").cast("double"), F.count_if(~F.col("_left"))
     blocks = F.ceil(lefts * rights / block_pairs)
     height = F.least(F.ceil(F.sqrt(F.try_divide(blocks * lefts, rights))), blocks)
-    counted = both.groupBy(*keys).agg(blocks.alias("_blocks"), height.alias("_height")).where(F.col("_blocks") > 1)
-    grids = materialize(counted.select(*keys, "_height", F.ceil(F.col("_blocks") / F.col("_height")).alias("_width")))
-    block = [*keys, "_grid_row", "_grid_column"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def placed(side: DataFrame, own: tuple[str, str], across: tuple[str, str]) -> DataFrame:
-        own_count, across_count = (F.coalesce(extent, F.lit(1)) for _, extent in (own, across))
-        places = lookup(side, grids, keys).select(
-            *side.columns,
-            F.pmod(F.xxhash64(*side.columns), own_count).alias(own[0]),
-            F.explode(F.sequence(F.lit(0), across_count - 1)).alias(across[0]),
-        )
-        # A stated number of partitions keeps adaptive execution from merging blocks whose input is small.
-        return places.repartition(partitions, *block)
-
-    if grids.isEmpty():
-        joined = left.join(right, list(keys))
-    else:
-        rows, columns = ("_grid_row", "_height"), ("_grid_column", "_width")
-        joined = placed(left, rows, columns).join(placed(right, columns, rows), block).drop(*block[-2:])
+    sizes = both.groupBy(*keys).agg(height.alias("height"), F.ceil(F.try_divide(blocks, height)).alias("width"))
+    joined = Grids.of(sizes).join(left, right, "inner")
     return joined if condition is None else joined.where(condition)
 
 
+@dataclass(frozen=True, eq=False)
+class Grids:
+    """How the joins on some ``keys`` are cut up: the ``sizes`` of the grids of the large keys, if there are any."""
+
+    keys: Sequence[str]
+    sizes: DataFrame | None = None
+
+    @classmethod
+    def of(cls, sizes: DataFrame) -> Grids:
+        """From the key columns with a ``height``, the parts of the left rows, and a ``width``, those of the right."""
+        large = sizes.where(F.col("height") * F.col("width") > 1)
+        large = materialize(large.withColumnsRenamed({"height": "_height", "width": "_width"}))
+        return cls(sizes.drop("height", "width").columns, None if large.isEmpty() else large)
+
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        """Join block by block. A left join needs grids of width 1, in which a left row meets all its partners."""
+        if self.sizes is None:
+            return lookup(left, right, self.keys, how)
+        places = ["_height_place", "_width_place"]
+        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        def placed(side: DataFrame, own: str, across: str) -> DataFrame:
+            own_parts, other_parts = (F.coalesce(extent, F.lit(1)) for extent in (own, across))
+            rows = lookup(side, self.sizes, self.keys).select(
+                *side.columns,
+                F.pmod(F.xxhash64(*side.columns), own_parts).alias(f"{own}_place"),
+                F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{across}_place"),
+            )
+            # A stated number of partitions keeps adaptive execution from merging blocks whose input is small.
+            return rows.repartition(partitions, *self.keys, *places)
+
+        left, right = placed(left, "_height", "_width"), placed(right, "_width", "_height")
+        return left.join(right, [*self.keys, *places], how).drop(*places)
+
+
 def flag_existing(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean that says whether ``others`` has the row's key. A key with a null is never found."""
     found = others.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -22,7 +22,7 @@ from rollcall.functions.dates import (
 )
 from rollcall.model import CODES, ENROLLMENTS, MEMBER, MEMBERS, PLAN_CATALOG, SPANS
 from rollcall.operators.graphs import lowest_reachable
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import lookup, spread_join
 from rollcall.operators.ranking import first_per_key
 from rollcall.plans.codes import ACTIVE_STATUSES, HISTORICAL_STATUSES, Codes
 from rollcall.run import LOOKBACK_YEARS, Month
@@ -151,14 +151,13 @@ def double_coverages(tables: Catalog) -> DataFrame:
         F.trunc("start", "month").alias("later_month"),
         span.alias("later"),
     )
-    reached = lookup(spans, later.select(*cell).distinct(), ["person_id"], "inner").where(
-        (F.col("later_plan") != F.col("plan_cd"))
-        & F.col("later_month").between(F.trunc("start", "month"), closed_end("end"))
-    )
+    other_plan = F.col("later_plan") != F.col("plan_cd")
+    during = F.col("later_month").between(F.trunc("start", "month"), closed_end("end"))
+    reached = materialize(spread_join(spans, later.select(*cell).distinct(), ["person_id"], other_plan & during))
     starts_later = (F.col("later.start") > F.col("start")) | (
         (F.col("later.start") == F.col("start")) & (F.col("later.span_id") > F.col("span_id"))
     )
-    pairs = reached.join(later, cell).where(starts_later & (F.col("later.start") <= closed_end("end")))
+    pairs = spread_join(reached, later, cell, starts_later & (F.col("later.start") <= closed_end("end")))
     a, b = F.least(span, "later"), F.greatest(span, "later")
     return pairs.select(
         a["span_id"].alias("span_id_a"),

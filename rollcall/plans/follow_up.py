@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
@@ -45,26 +45,43 @@ def month_delta(snapshot: DataFrame, earlier: Month, later: Month) -> DataFrame:
     )
 
 
+def in_force(snapshot: DataFrame, month: Month) -> DataFrame:
+    """The month's rows that are not obsolete, with the carrier upper-cased."""
+    rows = snapshot.where(in_month(month) & lacks_status(SnapshotStatus.OBSOLETE))
+    return rows.withColumn("carrier_name", F.upper("carrier_name"))
+
+
+def latest_loads(stored: DataFrame) -> DataFrame:
+    """Per carrier, the ``latest_batch`` and the ``latest_job``: those that wrote its newest row."""
+    latest = F.max_by("batch_run_id", "seq_num"), F.max_by("created_by", "seq_num")
+    return stored.groupBy("carrier_name").agg(*latest).toDF("carrier_name", "latest_batch", "latest_job")
+
+
 def source_drift(snapshot: DataFrame, fresh: DataFrame, month: Month) -> DataFrame:
     """Per carrier, how far the month's stored snapshot has fallen behind ``fresh`` rows taken from the sources now.
 
     A coverage is unchanged if some stored and some fresh row of it agree on all tracked columns. The share of the
-    others tells whether the carrier's snapshot is worth taking again.
+    others tells whether the carrier's snapshot is worth taking again. What a rerun could not mend is left out: a
+    coverage that the latest load had already dropped, and one that is stored under another carrier.
     """
     key = ["carrier_name", *COVERAGE_KEY]
     values = [name for name in TRACKED_COLUMNS if name not in key]
-    in_force = snapshot.where(in_month(month) & lacks_status(SnapshotStatus.OBSOLETE))
-    rows = stack(
-        side.select(F.upper("carrier_name").alias("carrier_name"), *COVERAGE_KEY, *values, F.lit(is_new).alias("new"))
-        for side, is_new in ((in_force, False), (fresh, True))
-    )
-    old, new, same = F.col("old"), F.col("new"), F.col("same")
+    stored = in_force(snapshot, month)
+    stored = lookup(stored, latest_loads(stored), ["carrier_name"], nulls_equal=True)
+    sides = [
+        stored.selectExpr(*key, *values, "false AS new", "batch_run_id <=> latest_batch AS recent"),
+        fresh.withColumn("carrier_name", F.upper("carrier_name")).selectExpr(*key, *values, "true AS new"),
+    ]
+    old, new, same, recent = F.col("old"), F.col("new"), F.col("same"), F.bool_or("recent").alias("recent")
     classes = {"unchanged": same, "changed": old & new & ~same, "dropped": ~new, "added": ~old}
     return (
-        rows.groupBy(*key, *values)
-        .agg(F.bool_or(~new).alias("old"), F.bool_or(new).alias("new"))
+        stack(sides)
+        .groupBy(*key, *values)
+        .agg(F.bool_or(~new).alias("old"), F.bool_or(new).alias("new"), recent)
         .groupBy(*key)
-        .agg(F.bool_or(old & new).alias("same"), F.bool_or(old).alias("old"), F.bool_or(new).alias("new"))
+        .agg(F.bool_or(old & new).alias("same"), F.bool_or(old).alias("old"), F.bool_or(new).alias("new"), recent)
+        .withColumn("stored_anywhere", F.bool_or(old).over(Window.partitionBy(*COVERAGE_KEY)))
+        .where(F.when(old, new | F.col("recent")).otherwise(~F.col("stored_anywhere")))
         .groupBy("carrier_name")
         .agg(F.count("*").alias("coverages"), *(F.count_if(rule).alias(name) for name, rule in classes.items()))
         .withColumn("drift_pct", percent(F.col("coverages") - F.col("unchanged"), "coverages"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from rollcall.functions.conditions import all_of
 from rollcall.functions.dates import is_valid_period
 from rollcall.functions.text import column
 from rollcall.model import CODES, LEGACY_MEMBERS, MEMBER, MEMBERS, PROFILES
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import BLOCK_PAIRS, Grids, lookup, stack
 from rollcall.operators.ranking import Pick, first_per_key, pick_per_key
 from rollcall.plans.codes import ACTIVE_STATUSES, HISTORICAL_STATUSES, YES, Codes, code, is_retired
 from rollcall.plans.coverage import END, START, unsuperseded
@@ -87,15 +88,28 @@ def _needing_cover(members: DataFrame, codes: Codes) -> DataFrame:
     return codes.keep_live(members, "is_cover_required_code", [YES])
 
 
+def version_grids(plans: DataFrame, profiles: DataFrame) -> Grids:
+    """How to spread the members whose coverages and versions combine into too many rows for one task."""
+    kinds = ["COVERAGE", "RELATION", *(facts.kind for facts in _fact_kinds())]
+    rows = stack([plans.select(MEMBER, F.lit("COVERAGE").alias("kind")), profiles.select(MEMBER, "kind")])
+    combinations = prod(F.greatest(F.count_if(any_version(kind)), F.lit(1.0)) for kind in kinds)
+    heights = rows.groupBy(MEMBER).agg(F.ceil(combinations / BLOCK_PAIRS).alias("height"))
+    return Grids.of(heights.withColumn("width", F.lit(1)))
+
+
 def active_coverages(
-    tables: Catalog, plans: DataFrame, profiles: DataFrame, carriers: Collection[str] | None = None
+    tables: Catalog,
+    plans: DataFrame,
+    profiles: DataFrame,
+    carriers: Collection[str] | None = None,
+    grids: Grids | None = None,
 ) -> DataFrame:
     """The active coverages of submitted applications, once per distinct combination of usable ``profiles``.
 
     ``plans`` is the result of ``enrolled_plans``, so its rows are distinct. Versions are made distinct before they
     are combined, which keeps copies from multiplying and spares the wide result a shuffle of its own.
     """
-    codes = Codes(tables.read(CODES))
+    codes, grids = Codes(tables.read(CODES)), grids or version_grids(plans, profiles)
     members = _needing_cover(tables.read(MEMBERS).where(F.col("appln_rtrd_cd").isNull()), codes)
     members = codes.keep_live(members, "appln_status_cd", ["SMT"], "ApplicationStatus")
     profiles = codes.attach(profiles, "member_type")
@@ -103,7 +117,7 @@ def active_coverages(
     for facts in _fact_kinds():
         values = [column(value).alias(name) for name, value in facts.flagged_values.items()]
         versions = profiles.where(any_version(facts.kind)).select(MEMBER, *values).distinct()
-        rows = lookup(rows, versions, [MEMBER]).where(facts.admits_member())
+        rows = grids.join(rows, versions, "left").where(facts.admits_member())
     return rows.select(BASE_COLUMNS)
 
 

@@ -19,21 +19,24 @@ from rollcall.model import (
     PROFILES,
     SELF_RELATIONSHIP,
     SNAPSHOT,
+    SNAPSHOT_ORIGINS,
     SNAPSHOT_WIDTHS,
 )
-from rollcall.operators.joins import lookup, stack
+from rollcall.operators.joins import Grids, lookup, stack
 from rollcall.operators.ranking import Pick, first_per_key, pick_per_key
 from rollcall.plans.codes import NO, YES, Codes, code, external_code, is_retired, live_code
 from rollcall.plans.coverage import END, START
-from rollcall.plans.history_base import active_coverages, historical_coverages
+from rollcall.plans.history_base import active_coverages, historical_coverages, version_grids
 from rollcall.plans.month_snapshot import new_row_values
 from rollcall.plans.versions import any_version, current, phone_as_number, unended
 from rollcall.run import Run
-from rollcall.sources.tables import Catalog
+from rollcall.sources.tables import Catalog, Table
 
 DOMESTIC_COUNTRY = "US"
 UNKNOWN_SEX = "U"
 
+_WITH_ORIGIN = Table("history", {**SNAPSHOT.columns, **SNAPSHOT_ORIGINS.columns})
+
 
 def home_phones_and_emails(contacts: DataFrame, codes: Codes) -> DataFrame:
     """Each member's home phone, the primary one first, and newest email."""
@@ -116,12 +119,12 @@ def _with_payroll_office(rows: DataFrame, codes: Codes) -> DataFrame:
     return flagged.withColumn("payroll_office_number", F.when(F.col("known_office"), F.col("organization_code")))
 
 
-def with_carrier_codes(rows: DataFrame, profiles: DataFrame, codes: Codes) -> DataFrame:
+def with_carrier_codes(rows: DataFrame, profiles: DataFrame, codes: Codes, grids: Grids = Grids([MEMBER])) -> DataFrame:
     """Translate sex, payroll office and relationship. A row is repeated for each unended relationship."""
     relations = codes.attach(profiles.where(unended("RELATION")), "reln_cd").select(
         MEMBER, F.col("profile_id").alias("relation_id"), external_code("reln_cd", "Relationship").alias("relation")
     )
-    rows = codes.attach(lookup(rows, relations, [MEMBER]), "gender_code")
+    rows = codes.attach(grids.join(rows, relations, "left"), "gender_code")
     return _with_payroll_office(rows, codes).withColumns(
         {
             "relationship_cd": F.when(F.col("is_primary") == "Y", SELF_RELATIONSHIP).otherwise(F.col("relation")),
@@ -186,18 +189,22 @@ def history_rows(
 ) -> DataFrame:
     """Snapshot rows, not yet numbered, for every coverage in ``plans`` that is active or once was.
 
-    ``plans`` is the stored result of ``enrolled_plans``. Without ``carriers``, all named carriers are taken.
+    ``plans`` is the stored result of ``enrolled_plans``. Without ``carriers``, all named carriers are taken. Each
+    row also names the enrollment and the person that it was taken from.
 
     A coverage has a row per combination of its member's versions. A caller that keeps only the row that sorts first by
     the snapshot's columns should turn ``every_combination`` off, so that those which cannot be it are never formed.
     """
     codes, profiles = Codes(tables.read(CODES)), tables.read(PROFILES)
-    if not every_combination:
-        profiles = _least_versions(profiles, codes)
+    if every_combination:
+        grids = version_grids(plans, profiles)
+    else:
+        profiles, grids = _least_versions(profiles, codes), Grids([MEMBER])
+    active = active_coverages(tables, plans, profiles, carriers, grids)
     # A row of the plans has one status, so no coverage is both active and historical.
-    rows = stack([active_coverages(tables, plans, profiles, carriers), historical_coverages(tables, plans, carriers)])
+    rows = stack([active, historical_coverages(tables, plans, carriers)])
     # The widest values come last, so that they pass through the fewest shuffles.
-    rows = with_carrier_codes(with_household(rows, tables, codes), profiles, codes)
+    rows = with_carrier_codes(with_household(rows, tables, codes), profiles, codes, grids)
     rows = lookup(rows, home_phones_and_emails(tables.read(CONTACTS), codes), [MEMBER])
     rows = with_addresses(rows, tables, codes)
     values = {
@@ -213,4 +220,9 @@ def history_rows(
         "cov_str_dt": day_of(START),
         "cov_end_dt": day_of(END),
     }
-    return SNAPSHOT.shape(rows, {**values, **new_row_values(run, job)}).drop("seq_num")
+    return _WITH_ORIGIN.shape(rows, {**values, **new_row_values(run, job)}).drop("seq_num")
+
+
+def longest_first(history: DataFrame) -> list[Column]:
+    """The order whose first history row is the one that is stored for a coverage."""
+    return [F.desc_nulls_first("cov_end_dt"), *map(F.asc_nulls_last, history.columns)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.conditions import all_present
 from rollcall.functions.text import exact_key, unless_blank
 from rollcall.model import SnapshotStatus
-from rollcall.operators.joins import lookup, stack
+from rollcall.operators.joins import lookup, spread_join, stack
 from rollcall.operators.ordering import number_within
 from rollcall.operators.ranking import first_per_key
 from rollcall.plans.matching.records import (
@@ -21,6 +21,7 @@ from rollcall.plans.matching.records import (
 )
 from rollcall.plans.states import has_status, in_month, is_clear, is_open
 from rollcall.run import Month
+from rollcall.scratch import materialize
 
 
 def key_sizes(pool: DataFrame) -> DataFrame:
@@ -42,8 +43,8 @@ def tiered_candidates(records: DataFrame, pool: DataFrame) -> DataFrame:
 
     The tier is settled on counts alone, so the only pairs ever formed are the ones returned.
     """
-    chosen = first_tiers(records, key_sizes(pool)).select("feed_seq_num", "key")
-    return chosen.join(by_tier(pool).hint("merge"), "key").select(
+    chosen = materialize(first_tiers(records, key_sizes(pool)).select("feed_seq_num", "key"))
+    return spread_join(chosen, by_tier(pool).drop("facts").hint("merge"), ["key"]).select(
         "feed_seq_num", "snap_seq_num", tier_name(F.col("tier")).alias("tier")
     )
 
@@ -68,9 +69,8 @@ def household_candidates(feed: DataFrame, snapshot: DataFrame, month: Month) ->
     """The open snapshot rows of each pending record's household, numbered once per household by seq_num."""
     records = in_households(pending_feed(feed, month), F.col("seq_num").alias("feed_seq_num"))
     pool = in_households(open_snapshot(snapshot, month), F.col("seq_num").alias("snap_seq_num"))
-    return records.join(number_within(pool, ["household"], ["snap_seq_num"], "place_no"), "household").select(
-        "feed_seq_num", "snap_seq_num", "place_no"
-    )
+    numbered = number_within(pool, ["household"], ["snap_seq_num"], "place_no")
+    return spread_join(records, numbered, ["household"]).select("feed_seq_num", "snap_seq_num", "place_no")
 
 
 def plan_start_summary(feed: DataFrame, snapshot: DataFrame, month: Month) -> DataFrame:

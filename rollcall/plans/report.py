@@ -11,9 +11,10 @@ from rollcall.functions.conditions import all_of, all_present
 from rollcall.functions.dates import closed_end
 from rollcall.functions.numbers import percent
 from rollcall.functions.stamps import insert_stamp
-from rollcall.functions.text import unless_blank
+from rollcall.functions.text import first_label, unless_blank
 from rollcall.model import AUDIT_COLUMNS, MEMBER, FeedStatus, ReportStatus, SnapshotStatus
 from rollcall.operators.joins import flag_existing, stack
+from rollcall.operators.ranking import Pick, null_greatest, pick_per_key
 from rollcall.operators.updates import update_where
 from rollcall.plans.comparison import COMPARED_FIELDS, Field, pair_up
 from rollcall.plans.states import awaits_report, has_status, in_month, is_open, lacks_status
@@ -38,8 +39,16 @@ HEAD_COLUMNS = {
 
 REPORT = Table(
     "recon_report",
-    {"report_id": "string", "batch_run_id": "bigint", **HEAD_COLUMNS, **FLAG_COLUMNS, **VALUE_COLUMNS, **AUDIT_COLUMNS},
+    {
+        "report_id": "string",
+        **typed("bigint", "seq_num batch_run_id"),
+        **HEAD_COLUMNS,
+        **FLAG_COLUMNS,
+        **VALUE_COLUMNS,
+        **AUDIT_COLUMNS,
+    },
     partition_by=["recon_month"],
+    sequence="seq_num",
 )
 
 PLAN_COUNTS = Table(
@@ -127,6 +136,40 @@ def close_snapshot(
     return update_where(flagged, closing, {"processing_status": F.lit(SnapshotStatus.REPORTED), **stamp})
 
 
+def mended_discrepancies(report: DataFrame, month: Month) -> DataFrame:
+    """Per carrier and field, what became in ``month`` of the discrepancies that were sent out the month before.
+
+    A coverage is judged by its last row in each month, and flags count as stored. One that was ``notified`` is now
+    ``gone``, ``one_sided``, ``mended`` or ``still_wrong``. Rows without a seq_num count as later than those with one.
+    """
+    flags = [f"{field.name}_match_flag" for field in COMPARED_FIELDS]
+    shown, last = F.struct(F.col(RECORD_FLAGS[0]).alias("record"), *flags), [*null_greatest("seq_num"), "report_id"]
+    coverages = pick_per_key(
+        report.withColumn("carrier_name", F.upper(F.trim(unless_blank("carrier_name")))),
+        ["carrier_name", MEMBER, "snap_plan_cd", "snap_cov_start_dt"],
+        Pick(in_month(month.shift(-1)) & has_status(ReportStatus.SENT), last, {"sent": shown}),
+        Pick(in_month(month), last, {"now": shown}),
+    ).where(all_present("carrier_name", MEMBER) & (F.col("sent.record") == MATCH))
+
+    def fates(flag: str) -> dict[str, Column]:
+        return {
+            "gone": F.col("now").isNull(),
+            "one_sided": ~F.col("now.record").eqNullSafe(MATCH),
+            "mended": F.col("now")[flag] == MATCH,
+            "still_wrong": F.lit(True),
+        }
+
+    notified = F.array(*(F.when(F.col("sent")[flag] == MISMATCH, first_label(fates(flag))) for flag in flags))
+    by_field = F.map_from_arrays(F.lit([field.name for field in COMPARED_FIELDS]), notified)
+    counts = [F.count_if(F.col("fate") == fate).alias(fate) for fate in fates(flags[0])]
+    return (
+        coverages.select("carrier_name", F.explode(by_field).alias("field", "fate"))
+        .where(all_present("fate"))
+        .groupBy("carrier_name", "field")
+        .agg(F.count("*").alias("notified"), *counts)
+    )
+
+
 def report_summary(report: DataFrame) -> DataFrame:
     """Per month and carrier, how many report rows agree throughout, differ somewhere, or have only one side."""
     record = F.col(RECORD_FLAGS[0])

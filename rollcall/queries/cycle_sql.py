@@ -1,14 +1,11 @@
 """The results of the cycle's batches, in DuckDB's SQL. Those that include the inbound matching have none."""
 
-from rollcall.model import AUDIT_COLUMNS, SNAPSHOT
 from rollcall.plans.report import SHOWN_FIELDS
 from rollcall.queries.analysis_sql import FIELD_AGREEMENTS
-from rollcall.queries.history_sql import history_sql
+from rollcall.queries.history_sql import TABLE_ORDER, history_sql
 from rollcall.queries.matching_sql import IS_OPEN, IS_PENDING, folded_sql
 from rollcall.queries.month_sql import percent_sql
 
-_TABLE_ORDER = ", ".join(name for name in SNAPSHOT.columns if name not in ("seq_num", "crtd_dt", *AUDIT_COLUMNS))
-
 
 def inserted_sql(carriers: str) -> str:
     """The rows that batch 1003 adds for the carriers that meet a condition, without the columns of the run time."""
@@ -16,7 +13,7 @@ def inserted_sql(carriers: str) -> str:
 SELECT (SELECT coalesce(max(seq_num), 0) FROM recon_snapshot)
        + row_number() OVER (ORDER BY person_mbrsh_id, plan_cd, cov_str_dt) AS seq_num, *
 FROM (SELECT DISTINCT ON (person_mbrsh_id, plan_cd, cov_str_dt) * FROM ({history_sql(1003, carriers)})
-      ORDER BY cov_end_dt DESC NULLS FIRST, {_TABLE_ORDER})
+      ORDER BY cov_end_dt DESC NULLS FIRST, {TABLE_ORDER})
 ANTI JOIN (FROM recon_snapshot WHERE {IS_PENDING} AND (carrier_name {carriers}) IS NOT TRUE)
 USING (person_mbrsh_id, plan_cd, cov_str_dt)
 """
@@ -106,6 +103,32 @@ FROM (SELECT {_CARRIER} AS carrier_name, {_RECORD_FLAG} AS record_flag,
 GROUP BY carrier_name
 """
 
+REPORT_FOLLOW_UP = f"""
+WITH added AS (
+    SELECT r.*, s.plan_cd AS snap_plan_cd, s.cov_str_dt AS snap_cov_start_dt,
+           (SELECT coalesce(max(seq_num), 0) FROM recon_report)
+           + row_number() OVER (ORDER BY feed_seq_num, snap_rec_seq_num) AS seq_num
+    FROM ({OUTBOUND_REPORT_BATCH}) r LEFT JOIN recon_snapshot s ON s.seq_num = r.snap_rec_seq_num
+), last_row AS (
+    SELECT *, upper(trim(carrier_name, ' ')) AS carrier,
+           to_json((carrier, person_mbrsh_id, snap_plan_cd, snap_cov_start_dt)) AS coverage
+    FROM (FROM recon_report UNION ALL BY NAME FROM added)
+    WHERE person_mbrsh_id IS NOT NULL AND carrier <> ''
+      AND (recon_month = '202605' OR recon_month = '202604' AND processing_status = 'S')
+    QUALIFY row_number() OVER (PARTITION BY coverage, recon_month ORDER BY seq_num DESC) = 1
+), flagged AS (
+    SELECT carrier, coverage, recon_month, subscr_id_match_flag AS record, unnest({list(FIELD_AGREEMENTS)}) AS field,
+           unnest([{", ".join(f"{name}_match_flag" for name in FIELD_AGREEMENTS)}]) AS flag
+    FROM last_row
+)
+SELECT e.carrier AS carrier_name, e.field, count(*) AS notified, count(*) FILTER (l.field IS NULL) AS gone,
+       count(l.field) FILTER (l.record IS DISTINCT FROM 'M') AS one_sided,
+       count(*) FILTER (l.record = 'M' AND l.flag = 'M') AS mended, notified - gone - one_sided - mended AS still_wrong
+FROM flagged e LEFT JOIN flagged l ON l.recon_month = '202605' AND l.coverage = e.coverage AND l.field = e.field
+WHERE e.recon_month = '202604' AND e.record = 'M' AND e.flag = 'N'
+GROUP BY 1, 2
+"""
+
 STATUS_CLOSE_OUT = f"""
 SELECT 'carrier_feed' AS table_name, seq_num, processing_status AS old_status, 'S' AS new_status
 FROM carrier_feed WHERE processing_status IN ('P', 'MI')

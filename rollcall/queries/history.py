@@ -10,6 +10,7 @@ from rollcall.plans import coverage, history_base
 from rollcall.plans.codes import Codes
 from rollcall.plans.history_snapshot import home_phones_and_emails, member_addresses, member_codes
 from rollcall.queries.context import MONTH, load_run, tables_in, working_copy
+from rollcall.scratch import materialize
 
 
 def enrolled_plan_preload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def enrolled_plan_preload(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active coverages of submitted applications, with their members' facts."""
     tables = tables_in(spark, data_dir)
-    plans = coverage.enrolled_plans(tables, MONTH.first_day)
+    plans = materialize(coverage.enrolled_plans(tables, MONTH.first_day))
     return history_base.active_coverages(tables, plans, tables.read(PROFILES))
 
 
@@ -52,7 +53,7 @@ def history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per carrier, how many coverages a new history snapshot would add to the stored month, drop or change."""
+    """Per carrier, how many coverages a new snapshot would add to the stored month, drop or change."""
     return analyses.source_drift(tables_in(spark, data_dir), MONTH)
 
 

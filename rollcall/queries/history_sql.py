@@ -1,5 +1,6 @@
 """The results of the history snapshot queries, in DuckDB's SQL."""
 
+from rollcall.model import AUDIT_COLUMNS, SNAPSHOT
 from rollcall.queries.month_sql import BOTH_ADDRESSES, IS_CURRENT, PHONE_AS_NUMBER, SPANS_WITH_CARRIER, percent_sql
 
 
@@ -183,6 +184,8 @@ LEFT JOIN ({HOME_PHONE_AND_NEWEST_EMAIL}) USING (person_mbrsh_id)
 
 HISTORY_SNAPSHOT_ROWS = history_sql(1001, "IS NOT NULL")
 
+TABLE_ORDER = ", ".join(name for name in SNAPSHOT.columns if name not in ("seq_num", "crtd_dt", *AUDIT_COLUMNS))
+
 _TRACKED_COVERAGE = """
 upper(carrier_name) AS carrier, (person_mbrsh_id, plan_cd, cov_str_dt) AS coverage,
 to_json((cov_end_dt, first_na, last_na, birth_dt, mbr_ssn_num, claim_num, adr_str_1, city_na, zip_code)) AS facts
@@ -190,16 +193,24 @@ to_json((cov_end_dt, first_na, last_na, birth_dt, mbr_ssn_num, claim_num, adr_st
 
 SNAPSHOT_SOURCE_DRIFT = f"""
 WITH stored AS (
-    SELECT {_TRACKED_COVERAGE} FROM recon_snapshot
-    WHERE recon_month = '202605' AND processing_status IS DISTINCT FROM 'O'
+    SELECT {_TRACKED_COVERAGE}, batch_run_id IS NOT DISTINCT FROM
+           first_value(batch_run_id) OVER (PARTITION BY upper(carrier_name) ORDER BY seq_num DESC) AS recent
+    FROM recon_snapshot WHERE recon_month = '202605' AND processing_status IS DISTINCT FROM 'O'
 ), fresh AS (
     SELECT {_TRACKED_COVERAGE} FROM ({HISTORY_SNAPSHOT_ROWS})
-), compared AS (
-    SELECT coalesce(s.carrier, f.carrier) AS carrier_name, count(s.facts) AS stored_rows, count(f.facts) AS fresh_rows,
-           bool_or(s.facts = f.facts) AS same
+    QUALIFY row_number() OVER (
+        PARTITION BY carrier_name, person_mbrsh_id, plan_cd, cov_str_dt
+        ORDER BY cov_end_dt DESC NULLS FIRST, {TABLE_ORDER}
+    ) = 1
+), paired AS (
+    SELECT coalesce(s.carrier, f.carrier) AS carrier_name, coalesce(s.coverage, f.coverage) AS coverage,
+           count(s.facts) AS stored_rows, count(f.facts) AS fresh_rows, bool_or(s.facts = f.facts) AS same,
+           bool_or(recent) AS recent
     FROM stored s
     FULL JOIN fresh f ON s.carrier IS NOT DISTINCT FROM f.carrier AND s.coverage IS NOT DISTINCT FROM f.coverage
-    GROUP BY 1, coalesce(s.coverage, f.coverage)
+    GROUP BY 1, 2
+), compared AS (
+    FROM paired QUALIFY if(stored_rows > 0, fresh_rows > 0 OR recent, sum(stored_rows) OVER (PARTITION BY coverage) = 0)
 )
 SELECT carrier_name, count(*) AS coverages, count(*) FILTER (same) AS unchanged, count(*) FILTER (NOT same) AS changed,
        count(*) FILTER (fresh_rows = 0) AS dropped, count(*) FILTER (stored_rows = 0) AS added,

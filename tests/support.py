@@ -13,9 +13,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from rollcall import model
+from rollcall.plans.report import REPORT
 from rollcall.run import Month, Run
 
-TABLES = (*model.SYSTEM_OF_RECORD, model.SNAPSHOT, model.FEED, model.FILE_LINES, model.CHANGE_LOG)
+TABLES = (
+    *model.SYSTEM_OF_RECORD,
+    model.SNAPSHOT,
+    model.SNAPSHOT_ORIGINS,
+    model.FEED,
+    REPORT,
+    model.FILE_LINES,
+    model.CHANGE_LOG,
+)
 MAY = Month("202605")
 RUN = Run.of(1001, month=MAY, started_at=datetime(2026, 6, 2, 3, 4, 5))
 RUN_COLUMNS = ("crtd_dt", "created_by", "created_dt", "updated_by", "updated_dt")
@@ -92,6 +101,14 @@ def change(table: str, op: str, lsn, before=None, after=None, schema="public", t
     return json.dumps(envelope, ensure_ascii=False)
 
 
+def upsert(table: str, lsn: int, row_id: int, **fields) -> str:
+    return change(table, "u", lsn, after={"id": row_id, **fields})
+
+
+def delete(table: str, lsn: int, row_id: int) -> str:
+    return change(table, "d", lsn, before={"id": row_id})
+
+
 def messages(*values: str | None, hours_apart: float = 1) -> list[dict]:
     """Change log rows that arrive in the given order."""
     first, step = datetime(2026, 5, 1), timedelta(hours=hours_apart)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from argparse import Namespace
 from dataclasses import asdict
 
-from rollcall.cli.options import FORMAT, MONTH, RUN, YEARS, Result, command, option, run_of, switch
+from rollcall.cli.options import BATCH, FORMAT, MONTH, RUN, YEARS, Result, command, option, run_of, switch
 from rollcall.jobs import cycle, delivery, inbound, master_snapshot, outbound, reprocess
 from rollcall.plans.matching.policies import LENIENT, POLICIES
 from rollcall.plans.report import REPORT
@@ -13,6 +13,7 @@ from rollcall.sources.warehouse import Warehouse
 
 CARRIER = option("--carrier", help="take the snapshot for this carrier, not for those with pending records")
 POLICY = option("--policy", choices=POLICIES, default=LENIENT.name)
+NO_WRITE_BACK = switch("--no-write-back", "keep the carriers' ids out of the system of record")
 
 
 @command("reconcile", *RUN, CARRIER, YEARS, POLICY)
@@ -27,22 +28,35 @@ def take_snapshot(warehouse: Warehouse, options: Namespace) -> Result:
     return master_snapshot.take_snapshot(warehouse, run_of(options), options.carrier, options.years)
 
 
-@command("match", *RUN, POLICY, switch("--no-write-back", "keep the carriers' ids out of the system of record"))
+@command("match", *RUN, POLICY, NO_WRITE_BACK)
 def match(warehouse: Warehouse, options: Namespace) -> Result:
     """Batch 2: match the pending carrier records."""
     return inbound.match_inbound(warehouse, run_of(options), POLICIES[options.policy], not options.no_write_back)
 
 
+@command("match-backlog", BATCH, POLICY, NO_WRITE_BACK, switch("--latest", "only the latest month that has any"))
+def match_backlog(warehouse: Warehouse, options: Namespace) -> Result:
+    """Batch 2 for the months in which the feed has waiting records, whatever the date."""
+    policy, write_back = POLICIES[options.policy], not options.no_write_back
+    yields = inbound.match_backlog(warehouse, options.batch_id, options.latest, policy, write_back)
+    return {"months": [row.asDict() for row in sorted(yields.collect())]}
+
+
 @command("retry", *RUN, switch("--with-birth-date", "require the birth dates to agree too"))
 def retry(warehouse: Warehouse, options: Namespace) -> Result:
     """Batch 3: retry open snapshot rows against reported records."""
     return reprocess.reprocess_unmatched(warehouse, run_of(options), options.with_birth_date)
 
 
-@command("report", *RUN, switch("--keep-linked", "close only the snapshot rows that no carrier record links to"))
+@command(
+    "report",
+    *RUN,
+    switch("--keep-linked", "close only the snapshot rows that no carrier record links to"),
+    switch("--numbered", "give the rows seq_num values that follow on from the stored reports"),
+)
 def report(warehouse: Warehouse, options: Namespace) -> Result:
     """Batch 4: write the discrepancy report and close its rows."""
-    return outbound.report_outbound(warehouse, run_of(options), close_linked=not options.keep_linked)
+    return outbound.report_outbound(warehouse, run_of(options), not options.keep_linked, options.numbered)
 
 
 @command("deliver", option("outbox"), *RUN)
@@ -58,4 +72,4 @@ def export(warehouse: Warehouse, options: Namespace) -> Result:
     return {"exported": delivery.export_report(rows, options.folder, options.format).count()}
 
 
-COMMANDS = (reconcile, take_snapshot, match, retry, report, deliver, export)
+COMMANDS = (reconcile, take_snapshot, match, match_backlog, retry, report, deliver, export)

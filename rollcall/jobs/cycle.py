@@ -22,8 +22,13 @@ def reconcile(
     """Run the batches that this month and batch id have not finished, and return the counts of each.
 
     A batch's tables and the mark that it is finished are published in one commit. After a failure at any point,
-    calling this again continues with the batch that failed, from the tables as they were before it began.
+    calling this again continues with the batch that failed, from the tables as they were before it began. Doing so with
+    other parameters is refused, as the finished batches would not be those that were asked for.
     """
+    cycle = f"cycle/{run.month.key}/{run.batch_id}"
+    parameters = {"carrier": carrier, "policy": policy.name, "years": years}
+    if (begun_with := warehouse.mark(cycle, parameters)) != parameters:
+        raise ValueError(f"batch {run.batch_id} of {run.month.key} was run with {begun_with}; use another batch id")
     batches = {
         "snapshot": partial(take_snapshot, carrier=carrier, years=years),
         "match": partial(match_inbound, policy=policy),
@@ -33,9 +38,9 @@ def reconcile(
     }
     counts = {}
     for name, batch in batches.items():
-        finished = f"cycle/{run.month.key}/{run.batch_id}/{name}"
+        finished = f"{cycle}/{name}"
         if earlier_run := warehouse.mark(finished):
             log.info("%s was finished by the run of %s", name, earlier_run)
         else:
-            counts[name] = batch(warehouse, run, marks={finished: run.started_at.isoformat()})
+            counts[name] = batch(warehouse, run, marks={cycle: parameters, finished: run.started_at.isoformat()})
     return counts

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
 from rollcall.functions.stamps import update_stamp
 from rollcall.model import ENROLLMENTS, FEED, SNAPSHOT, SPANS, FeedStatus
+from rollcall.operators.joins import stack
 from rollcall.operators.updates import UPDATED
 from rollcall.plans.matching.outcomes import (
     settle_feed,
@@ -20,9 +24,10 @@ from rollcall.plans.matching.outcomes import (
 from rollcall.plans.matching.policies import LENIENT, Policy
 from rollcall.plans.matching.records import pending_feed, validate
 from rollcall.plans.matching.reservation import match
-from rollcall.plans.states import has_status
-from rollcall.run import Run
+from rollcall.plans.states import has_status, is_open, is_set
+from rollcall.run import MONTH_PATTERN, Month, Run
 from rollcall.scratch import scratch_scope
+from rollcall.session import concurrently
 from rollcall.sources.tables import Catalog, Table, typed
 from rollcall.sources.warehouse import Append, Marks, Replace, Warehouse
 
@@ -47,14 +52,19 @@ MATCH_LOG = Table(
     },
 )
 
+_BACKLOG = Table("backlog", {"recon_month": "string", "is_latest": "boolean", "open_rows": "bigint"})
+
 
 def log_rejections(tables: Catalog, run: Run) -> Append:
     """The write that adds the month's pending records that lack a mandatory field to the error log."""
-    rejected = validate(pending_feed(tables.read(FEED), run.month)).where(all_present("missing_fields"))
+    return _rejections(pending_feed(tables.read(FEED), run.month), run)
+
+
+def _rejections(pending: DataFrame, run: Run) -> Append:
+    rejected = validate(pending).where(all_present("missing_fields"))
     return Append(FEED_ERRORS, rejected.withColumn("batch_run_id", F.lit(run.batch_id)))
 
 
-@scratch_scope()
 def match_inbound(
     warehouse: Warehouse, run: Run, policy: Policy = LENIENT, write_back: bool = True, marks: Marks | None = None
 ) -> dict[str, int]:
@@ -62,19 +72,78 @@ def match_inbound(
 
     With ``write_back``, the carriers' ids from this run's exact matches also go into the system of record.
     """
-    pending, stamp = [(run.month.key, FeedStatus.PENDING)], update_stamp(JOB, run.started_at)
-    feed, snapshot = warehouse.read(FEED, pending), warehouse.read(SNAPSHOT, pending)
-    found = with_carrier_ids(match(feed, snapshot, run.month, policy), feed)
+    return _match_months(warehouse, run, [run.month], F.lit(True), policy, write_back, marks)
+
+
+def waiting_months(warehouse: Warehouse) -> list[Month]:
+    """The months, oldest first, of the pending records that have no link. Those with a link await only a report."""
+    waiting = warehouse.read(FEED).where(_waits() & F.col("recon_month").rlike(rf"^{MONTH_PATTERN}\z"))
+    return sorted(Month(key) for (key,) in waiting.select("recon_month").distinct().collect())
+
+
+def match_backlog(
+    warehouse: Warehouse, batch_id: int, latest_only: bool = False, policy: Policy = LENIENT, write_back: bool = True
+) -> DataFrame:
+    """Match the waiting records of all ``waiting_months``, or of the latest, and return what each month yielded.
+
+    A record is matched only to rows of its own month. All months are published together.
+    """
+    months = waiting_months(warehouse)[-1 if latest_only else 0 :]
+    keys = [month.key for month in months]
+    waiting, open_rows = warehouse.read(FEED, keys).where(_waits()), warehouse.read(SNAPSHOT, keys).where(is_open())
+    open_counts = dict(open_rows.groupBy("recon_month").count().collect())
+    for key in keys:
+        if key not in open_counts:
+            log.warning("%s has waiting records but no open snapshot row", key)
+    if months:
+        _match_months(warehouse, Run.of(batch_id, month=months[-1]), months, _waits(), policy, write_back)
+    else:
+        log.warning("no record is waiting to be matched")
+
+    matched, tied = has_status(FeedStatus.MATCHED), is_set("mul_match_sw")
+    outcomes = {
+        "rejected": has_status(FeedStatus.REJECTED),
+        "matched": matched & ~tied,
+        "multi_matched": matched & tied,
+        "out_of_month": has_status(FeedStatus.OUTSIDE_MONTH),
+        "unmatched": has_status(FeedStatus.PENDING),
+    }
+    settled = warehouse.read(FEED, keys).join(waiting, "seq_num", "semi").groupBy("recon_month")
+    yields = settled.agg(F.count("*").alias("waiting"), *(F.count_if(rule).alias(n) for n, rule in outcomes.items()))
+    before = _BACKLOG.literal(warehouse.spark, [(key, key == keys[-1], open_counts.get(key, 0)) for key in keys])
+    return yields.join(before, "recon_month").select("recon_month", "is_latest", "waiting", "open_rows", *outcomes)
+
+
+def _waits() -> Column:
+    return has_status(FeedStatus.PENDING) & F.col("snap_rec_seq_num").isNull()
+
+
+@scratch_scope()
+def _match_months(
+    warehouse: Warehouse,
+    run: Run,
+    months: Sequence[Month],
+    takes_part: Column,
+    policy: Policy,
+    write_back: bool,
+    marks: Marks | None = None,
+) -> dict[str, int]:
+    pending, stamp = [(month.key, FeedStatus.PENDING) for month in months], update_stamp(JOB, run.started_at)
+    stored_feed, snapshot = warehouse.read(FEED, pending), warehouse.read(SNAPSHOT, pending)
+    feed = stored_feed.where(takes_part)
+    by_month = concurrently(warehouse.spark, [partial(match, feed, snapshot, month, policy) for month in months])
+    found = with_carrier_ids(stack(by_month), feed)
     found = found.withColumns({"batch_run_id": F.lit(run.batch_id), "policy": F.lit(policy.name)})
     (logged,) = warehouse.stage(Append(MATCH_LOG, found))
     matches = logged.read()
 
     outcomes = {"rejected": FeedStatus.REJECTED, "matched": FeedStatus.MATCHED, "outside": FeedStatus.OUTSIDE_MONTH}
     counts = {name: F.col(UPDATED) & has_status(status) for name, status in outcomes.items()}
+    settled = [settle_feed(pending_feed(feed, month), matches, month, stamp) for month in months]
     writes = [
-        Replace(FEED, settle_feed(feed, matches, run.month, stamp), pending, counts),
+        Replace(FEED, stack([*settled, stored_feed.where(~takes_part)]), pending, counts),
         Replace(SNAPSHOT, settle_snapshot(snapshot, matches, policy, stamp), pending),
-        log_rejections(warehouse, run),
+        _rejections(feed, run),
     ]
     if write_back:
         exact = matches.where(~F.col("tied"))

@@ -6,9 +6,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollcall.functions.stamps import update_stamp
 from rollcall.model import FEED, SNAPSHOT, SnapshotStatus
+from rollcall.operators.ordering import number_rows
 from rollcall.plans.matching.records import open_snapshot
 from rollcall.plans.report import (
     PLAN_COUNTS,
@@ -21,6 +23,7 @@ from rollcall.plans.report import (
 )
 from rollcall.plans.states import awaits_report
 from rollcall.run import Run
+from rollcall.scratch import scratch_scope
 from rollcall.session import concurrently
 from rollcall.sources.parts import Parts, parts_of
 from rollcall.sources.warehouse import Append, Marks, Replace, Warehouse
@@ -51,9 +54,13 @@ class _Due:
         parts = concurrently(warehouse.spark, [lambda: parts_of(FEED, waiting), lambda: parts_of(SNAPSHOT, due)])
         return cls(warehouse, run, *parts)
 
-    def report(self) -> Append:
+    def report(self, numbered: bool = False) -> Append:
         feed, snapshot = self.warehouse.read(FEED, self.feed_parts), self.warehouse.read(SNAPSHOT, self.snapshot_parts)
-        return Append(REPORT, report_rows(feed, snapshot, self.run, JOB))
+        rows = report_rows(feed, snapshot, self.run, JOB)
+        if numbered:
+            order = [F.asc_nulls_last("feed_seq_num"), F.asc_nulls_last("snap_rec_seq_num")]
+            rows = number_rows(rows, order, "seq_num", self.warehouse.next_number(REPORT))
+        return Append(REPORT, rows)
 
     def close_out(self, close_linked: bool) -> list[Replace]:
         unclosed = self.snapshot_parts and [part for part in self.snapshot_parts if part[-1] != SnapshotStatus.REPORTED]
@@ -70,12 +77,16 @@ def draft_report(warehouse: Warehouse, run: Run) -> DataFrame:
     return _Due.find(warehouse, run).report().rows
 
 
+@scratch_scope()
 def report_outbound(
-    warehouse: Warehouse, run: Run, close_linked: bool = True, marks: Marks | None = None
+    warehouse: Warehouse, run: Run, close_linked: bool = True, numbered: bool = False, marks: Marks | None = None
 ) -> dict[str, int]:
-    """Report all that is due and close it in the same commit, so that a rerun finds nothing to report twice."""
+    """Report all that is due and close it in the same commit, so that a rerun finds nothing to report twice.
+
+    Every row gets a ``report_id``. If ``numbered``, it also gets a seq_num above all stored ones, which takes a sort.
+    """
     due = _Due.find(warehouse, run)
-    reported = warehouse.commit(due.report(), *due.close_out(close_linked), marks=marks)[0].row_count
+    reported = warehouse.commit(due.report(numbered), *due.close_out(close_linked), marks=marks)[0].row_count
     log.info("%d rows reported for %s", reported, run.month.key)
     return {"reported": reported}
 

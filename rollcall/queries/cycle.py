@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from rollcall.model import CODES, ENROLLMENTS, FEED, MEMBERS, SNAPSHOT, SPANS, S
 from rollcall.operators.profiling import labelled, row_counts
 from rollcall.plans.matching.policies import LENIENT, STRICT, Policy
 from rollcall.plans.matching.records import pending_feed
-from rollcall.plans.report import FLAG_COLUMNS, HEAD_COLUMNS, PLAN_COUNTS, REPORT, report_summary
+from rollcall.plans.report import FLAG_COLUMNS, HEAD_COLUMNS, PLAN_COUNTS, REPORT, mended_discrepancies, report_summary
 from rollcall.plans.states import is_open
 from rollcall.queries.context import CYCLE_BATCH, MONTH, cycle_run, working_copy
 from rollcall.run import Run
@@ -69,6 +67,12 @@ def inbound_match_strict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matched_feed(spark, data_dir, STRICT).drop("tier", "comments")
 
 
+def inbound_backlog_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match every month in which the feed has waiting records, and return what each month yielded."""
+    warehouse = working_copy(spark, data_dir, FEED, SNAPSHOT, ENROLLMENTS, SPANS, MEMBERS, CODES)
+    return inbound.match_backlog(warehouse, CYCLE_BATCH)
+
+
 def snapshot_match_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match without touching the system of record, and return the month's snapshot rows with who took each."""
     warehouse = working_copy(spark, data_dir, FEED, written=[SNAPSHOT])
@@ -113,6 +117,13 @@ def outbound_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(REPORT).select(*HEAD_COLUMNS, *FLAG_COLUMNS)
 
 
+def report_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the month's report to the stored ones, and return what became of last month's notified discrepancies."""
+    warehouse = working_copy(spark, data_dir, FEED, SNAPSHOT, written=[REPORT])
+    outbound.report_outbound(warehouse, cycle_run(), numbered=True)
+    return mended_discrepancies(warehouse.read(REPORT), MONTH)
+
+
 def status_close_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the rows that are due for the report, and return each with its old and its new status."""
     warehouse, run = working_copy(spark, data_dir, FEED, SNAPSHOT), cycle_run()
@@ -185,8 +196,11 @@ def monthly_reconciliation_restart(spark: SparkSession, data_dir: str) -> DataFr
     """
     root = working_copy(spark, data_dir, *CYCLE_TABLES).root
     for last_written in (FEED, REPORT):
-        with suppress(PlannedStop):
+        try:
             reconcile(StoppingWarehouse(spark, root, last_written), cycle_run())
+        except PlannedStop:
+            continue
+        raise RuntimeError(f"the cycle ended without writing {last_written.name}, so no stop was rehearsed")
     reconcile(Warehouse(spark, root), cycle_run())
     return status_counts(Warehouse(spark, root))
 

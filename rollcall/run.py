@@ -7,6 +7,7 @@ import re
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
+MONTH_PATTERN = r"[1-9][0-9]{3}(0[1-9]|1[0-2])"
 LOOKBACK_YEARS = 7
 
 
@@ -28,7 +29,7 @@ class Month:
     key: str
 
     def __post_init__(self) -> None:
-        if not isinstance(self.key, str) or not re.fullmatch(r"[1-9][0-9]{3}(0[1-9]|1[0-2])", self.key):
+        if not isinstance(self.key, str) or not re.fullmatch(MONTH_PATTERN, self.key):
             raise ValueError(f"a month is written yyyyMM, not {self.key!r}")
 
     @classmethod

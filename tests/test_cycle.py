@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -161,6 +162,7 @@ def test_a_cycle_stopped_twice_ends_like_one_that_never_stopped(spark, warehouse
 
     assert final.version == warehouse.version + 5
     assert sum(f"/{REPORT.name}/" in folder for folder in final.unused_folders()) == 1
+    assert sum(f"/{inbound.MATCH_LOG.name}/" in folder for folder in final.unused_folders()) == 1
     assert_same_tables(final, expected)
     assert_same(final.read(REPORT).select(*HEAD_COLUMNS, *FLAG_COLUMNS), expected, "FROM report")
     assert_same(final.read(PLAN_COUNTS), expected, cycle_sql.PLAN_ENROLLMENT_COUNTS)
@@ -177,5 +179,39 @@ def test_a_cycle_stopped_twice_ends_like_one_that_never_stopped(spark, warehouse
     assert_same(counts, expected, statuses)
 
     assert reconcile(final, cycle_run()) == {}
+    with pytest.raises(ValueError, match="another batch id"):
+        reconcile(final, cycle_run(), carrier="QORV")
     assert final.version == warehouse.version + 5
     assert report_outbound(final, cycle_run()) == {"reported": 0}
+
+
+def test_the_backlog_is_matched_month_by_month_and_requeued_records_are_left_alone(warehouse_of):
+    # This person and SSN are made up for the test.
+    person = {"processing_status": "P", "carrier_name": "QORV", "first_na": "Ana", "birth_dt": date(1980, 1, 1)}
+    person |= dict.fromkeys(("mbr_ssn_num", "subscr_ssn_num"), "900000001")
+    feed = [
+        {"recon_month": "202605", "snap_rec_seq_num": 77},
+        {"recon_month": "202605"},
+        {"recon_month": "202605"},
+        {"recon_month": "202604"},
+        {"recon_month": "202604", "first_na": " "},
+        {"recon_month": "202603"},
+        {"recon_month": "202613"},
+    ]
+    feed = [{**person, **row, "seq_num": n, "cov_start_dt": date(2026, 4, 1)} for n, row in enumerate(feed)]
+    snapshot = [{**person, "seq_num": n, "recon_month": key} for n, key in enumerate(["202605", "202604", "202604"])]
+    warehouse = warehouse_of({FEED: feed, SNAPSHOT: snapshot})
+
+    assert inbound.match_backlog(warehouse, 1, latest_only=True).collect() == [("202605", True, 2, 1, 0, 1, 0, 0, 1)]
+    assert sorted(inbound.match_backlog(warehouse, 2).collect()) == [
+        ("202603", False, 1, 0, 0, 0, 0, 1, 0),
+        ("202604", False, 2, 2, 1, 0, 1, 0, 0),
+        ("202605", True, 1, 0, 0, 0, 0, 0, 1),
+    ]
+    outcomes = [("P", 77), ("MI", 0), ("P", None), ("MI", 2), ("R", None), ("NM", None), ("P", None)]
+    assert by_key(warehouse.read(FEED), "seq_num", "processing_status", "snap_rec_seq_num") == dict(enumerate(outcomes))
+
+
+def test_an_empty_backlog_is_said_to_be_so(warehouse, caplog):
+    assert inbound.match_backlog(warehouse, 1).collect() == []
+    assert "no record is waiting" in caplog.text and warehouse.version == 0

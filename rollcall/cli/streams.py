@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import re
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame
 
-from rollcall.cli.options import MONTH, RUN, YEARS, Result, command, option, run_of
+from rollcall.cli.options import MONTH, RUN, YEARS, Result, command, option, run_of, whole_number
 from rollcall.model import CHANGE_LOG, FEED, FILE_LINES, SNAPSHOT
+from rollcall.sources.tables import Table
 from rollcall.sources.warehouse import Warehouse
-from rollcall.streaming import carriers, monitoring, replicas, routing, versions, weekly
-from rollcall.streaming.enrollment_view import EnrollmentView, follow_enrollments
+from rollcall.streaming import carriers, landing, monitoring, replicas, routing, versions, weekly
+from rollcall.streaming.enrollment_view import follow_view
 from rollcall.streaming.envelope import CAPTURED, OPS, PLAN_ENROLLMENT
-from rollcall.streaming.inputs import folder_stream, kafka_messages
+from rollcall.streaming.inputs import (
+    BATCH_BOUND,
+    MAX_BATCH_RECORDS,
+    TOPIC_RECORDS,
+    as_messages,
+    folder_stream,
+    kafka_options,
+    kafka_records,
+)
 from rollcall.streaming.sink import StreamJob
-from rollcall.streaming.snapshot_refresh import RefreshSnapshot
+from rollcall.streaming.snapshot_refresh import SnapshotRefresh
 
 CAPTURED_TABLES = {table.name: table for table in CAPTURED}
 
@@ -23,23 +33,35 @@ CHANGE_JOBS = {
     "routing": routing.route_changes,
     "activity": monitoring.count_hourly,
     "history": lambda warehouse, messages: versions.track_versions(warehouse, messages, PLAN_ENROLLMENT),
-    "view": lambda warehouse, messages: follow_enrollments(warehouse, messages, EnrollmentView()),
+    "view": follow_view,
 }
 
 EVERY = option("--every", help="keep running, with a batch per interval such as '1 minute'")
 
 
 def message_source(parser: ArgumentParser) -> None:
-    """The choice between a folder of messages and Kafka."""
+    """The choice between a folder and Kafka, and how much of either goes into a batch."""
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="where Parquet files of messages land")
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC_PREFIX"))
+    parser.add_argument("--topics", default=".*", help="a pattern for the rest of the topics' names, after the dot")
+    parser.add_argument("--max-records", type=whole_number, default=MAX_BATCH_RECORDS, help="in a batch from Kafka")
+    parser.add_argument("--max-files", type=whole_number, help="in a batch from a folder; by default 64 GiB of them")
+    parser.add_argument("--option", nargs=2, action="append", default=[], help="a reader option's name and value")
 
 
-def _messages(warehouse: Warehouse, options: Namespace) -> DataFrame:
+def _arriving(warehouse: Warehouse, options: Namespace, in_folder: Table) -> DataFrame:
     if options.kafka:
-        return kafka_messages(warehouse.spark, *options.kafka)
-    return folder_stream(warehouse.spark, CHANGE_LOG, options.folder)
+        servers, prefix = options.kafka
+        defaults = kafka_options(servers, rf"{re.escape(prefix)}\.(?:{options.topics})", options.max_records)
+        return kafka_records(warehouse.spark, defaults | dict(options.option))
+    bound = {"maxFilesPerTrigger": str(options.max_files)} if options.max_files else BATCH_BOUND
+    return folder_stream(warehouse.spark, in_folder, options.folder, bound | dict(options.option))
+
+
+def _messages(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    arriving = _arriving(warehouse, options, CHANGE_LOG)
+    return as_messages(arriving) if options.kafka else arriving
 
 
 def _run(job: StreamJob, options: Namespace) -> Result:
@@ -47,6 +69,12 @@ def _run(job: StreamJob, options: Namespace) -> Result:
     return {"batches": job.batches_stored}
 
 
+@command("land-topics", message_source, EVERY)
+def land_topics(warehouse: Warehouse, options: Namespace) -> Result:
+    """Store every record of the change topics as it came, once, with its topic, partition and offset."""
+    return _run(landing.land_topics(warehouse, _arriving(warehouse, options, TOPIC_RECORDS)), options)
+
+
 @command("follow", option("job", choices=CHANGE_JOBS), message_source, EVERY)
 def follow(warehouse: Warehouse, options: Namespace) -> Result:
     """Keep replicas, routed changes, hourly counts, enrollment history or the joined view current."""
@@ -72,8 +100,8 @@ def publish(warehouse: Warehouse, options: Namespace) -> Result:
 @command("refresh-snapshot", *RUN, YEARS, message_source, EVERY)
 def refresh_snapshot(warehouse: Warehouse, options: Namespace) -> Result:
     """Keep a month's snapshot current from the change stream."""
-    refresh = RefreshSnapshot(run_of(options), options.years)
-    return _run(follow_enrollments(warehouse, _messages(warehouse, options), refresh), options)
+    refresh = SnapshotRefresh(run_of(options), options.years)
+    return _run(refresh.follow(warehouse, _messages(warehouse, options)), options)
 
 
 @command("merge-weekly", option("folder", help="the stored Parquet files of messages"))
@@ -98,4 +126,4 @@ def triage(warehouse: Warehouse, options: Namespace) -> Result:
     return _run(carriers.triage_arriving_records(warehouse, records, options.month), options)
 
 
-COMMANDS = (follow, publish, refresh_snapshot, merge_weekly, watch_lines, triage)
+COMMANDS = (land_topics, follow, publish, refresh_snapshot, merge_weekly, watch_lines, triage)

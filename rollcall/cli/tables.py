@@ -9,27 +9,32 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from rollcall.cli.options import FORMAT, MONTH, Result, command, option, switch, whole_number
-from rollcall.jobs import extract, maintenance
+from rollcall.jobs import assembly, extract, maintenance
 from rollcall.jobs.analyses import ANALYSES, export_analysis
-from rollcall.model import CHANGE_LOG, FEED, FILE_LINES, SNAPSHOT, SYSTEM_OF_RECORD
+from rollcall.model import CHANGE_LOG, FEED, FILE_LINES, SNAPSHOT, SNAPSHOT_ORIGINS, SYSTEM_OF_RECORD
+from rollcall.plans.report import REPORT
 from rollcall.session import concurrently
 from rollcall.sources.database import Database, DatabaseCatalog
 from rollcall.sources.exports import export_rows
 from rollcall.sources.tables import ParquetFolder
 from rollcall.sources.warehouse import Warehouse
-from rollcall.streaming.enrollment_view import EnrollmentView
+from rollcall.streaming.enrollment_view import VIEW, read_view
 from rollcall.streaming.envelope import CAPTURED
 from rollcall.streaming.replicas import live_rows, replica_of
 from rollcall.streaming.versions import history_of, versions
 
 PASSWORD_VARIABLE = "ROLLCALL_DB_PASSWORD"
-INPUT_TABLES = {table.name: table for table in (*SYSTEM_OF_RECORD, SNAPSHOT, FEED, FILE_LINES, CHANGE_LOG)}
+INPUT_TABLES = {
+    table.name: table for table in (*SYSTEM_OF_RECORD, SNAPSHOT, SNAPSHOT_ORIGINS, FEED, REPORT, FILE_LINES, CHANGE_LOG)
+}
+# Reports that were written elsewhere need not have these.
+OPTIONAL_COLUMNS = {f"{REPORT.name}.{name}" for name in ("report_id", "created_by", "updated_by")}
 
 # The tables whose files also hold outdated and deleted rows, each with the way to read its current ones.
 UPSERTED_TABLES = {
     **{replica_of(table).table.name: partial(live_rows, table=table) for table in CAPTURED},
     **{history_of(table).table.name: partial(versions, table=table) for table in CAPTURED},
-    EnrollmentView.keyed.table.name: EnrollmentView().read,
+    VIEW.table.name: read_view,
 }
 
 TABLES = option("--tables", nargs="+", choices=INPUT_TABLES, default=[table.name for table in SYSTEM_OF_RECORD])
@@ -46,13 +51,20 @@ WHERE = option("--where", default="true", help="a condition in Spark SQL")
 def import_tables(warehouse: Warehouse, options: Namespace) -> Result:
     """Take tables, by default the system of record, over from a folder of <name>.parquet files."""
     source, tables = ParquetFolder(warehouse.spark, options.folder), [INPUT_TABLES[name] for name in options.tables]
-    if missing := [f"{table.name}.{name}" for table in tables for name in source.missing_columns(table)]:
+    absent = [f"{table.name}.{name}" for table in tables for name in source.missing_columns(table)]
+    if missing := [name for name in absent if name not in OPTIONAL_COLUMNS]:
         raise SystemExit(f"the files lack these columns: {', '.join(missing)}")
     take_over = warehouse.attach if options.in_place else warehouse.load
     take_over(source, *tables)
     return {"tables": options.tables}
 
 
+@command("assemble", option("folder", help="the link, detail, place and plan tables, as <name>.parquet"))
+def assemble(warehouse: Warehouse, options: Namespace) -> Result:
+    """Join the normalized tables of the system of record into the profiles, contacts and plan catalog."""
+    return assembly.assemble_sources(warehouse, ParquetFolder(warehouse.spark, options.folder))
+
+
 def _database(options: Namespace) -> Database:
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     return Database(options.url, {name: value for name, value in login.items() if value})
@@ -115,4 +127,14 @@ def compact(warehouse: Warehouse, options: Namespace) -> Result:
     return {"rewritten": maintenance.compact(warehouse, options.most_writes), "unused": warehouse.unused_folders()}
 
 
-COMMANDS = (import_tables, import_database, extract_snapshot, list_tables, show_rows, dump_rows, analyze, compact)
+COMMANDS = (
+    import_tables,
+    assemble,
+    import_database,
+    extract_snapshot,
+    list_tables,
+    show_rows,
+    dump_rows,
+    analyze,
+    compact,
+)

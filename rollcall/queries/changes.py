@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.model import CHANGE_LOG, SNAPSHOT
+from rollcall.model import CHANGE_LOG, FEED, MEMBERS, PLAN_CATALOG, SNAPSHOT, SNAPSHOT_ORIGINS
 from rollcall.operators.profiling import labelled
 from rollcall.queries.context import MONTH, WAVES, cycle_run, tables_in, working_copy
 from rollcall.scratch import new_folder
@@ -15,7 +15,7 @@ from rollcall.streaming import enrollment_view, monitoring, readiness, replicas,
 from rollcall.streaming.envelope import CAPTURED, DELETE, INSERT, PERSON, PLAN_ENROLLMENT, UPDATE
 from rollcall.streaming.inputs import replay
 from rollcall.streaming.sink import StreamJob
-from rollcall.streaming.snapshot_refresh import RefreshSnapshot
+from rollcall.streaming.snapshot_refresh import SnapshotRefresh
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def _play(warehouse: Warehouse, data_dir: str, job: Callable[..., StreamJob], *a
 
 def change_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and route the stream, and return what became of each message."""
-    return _play(working_copy(spark, data_dir), data_dir, routing.route_changes).read(routing.MESSAGE_LOG)
+    warehouse = _play(working_copy(spark, data_dir), data_dir, routing.route_changes)
+    return warehouse.read(routing.MESSAGE_LOG).drop("topic", "partition_no")
 
 
 def change_publication_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +65,14 @@ def change_version_history_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 def change_enrollment_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and return the live enrollments with their person and application."""
-    view = enrollment_view.EnrollmentView()
-    return view.read(_play(working_copy(spark, data_dir), data_dir, enrollment_view.follow_enrollments, view))
+    return enrollment_view.read_view(_play(working_copy(spark, data_dir), data_dir, enrollment_view.follow_view))
 
 
 def snapshot_refresh_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the month's snapshot from the stream, and return its rows with the enrollment that each stands for."""
-    refresh = RefreshSnapshot(cycle_run())
-    warehouse = _play(working_copy(spark, data_dir, SNAPSHOT), data_dir, enrollment_view.follow_enrollments, refresh)
-    links = refresh.keyed.read(warehouse).select("plan_enrt_id", "seq_num")
-    return warehouse.read(SNAPSHOT, [MONTH.key]).join(links, "seq_num", "left")
+    """Refresh the month's snapshot from the stream, and return its rows with the enrollment and person of each."""
+    warehouse = working_copy(spark, data_dir, SNAPSHOT, SNAPSHOT_ORIGINS, FEED, PLAN_CATALOG, MEMBERS)
+    _play(warehouse, data_dir, SnapshotRefresh(cycle_run()).follow)
+    return warehouse.read(SNAPSHOT, [MONTH.key]).join(warehouse.read(SNAPSHOT_ORIGINS), "seq_num", "left")
 
 
 def change_hourly_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:

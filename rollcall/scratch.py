@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -34,18 +34,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return them as read from shared storage, by their own session or by ``spark``.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the copy also gives later plans true sizes, column
-    pruning and filter pushdown.
+    pruning and filter pushdown. A filter on the ``partition_by`` columns reads only the files that it needs.
     """
     spark = spark or rows.sparkSession
     parent = f"{shared_folder(spark)}/intermediate"
     folder = Files(spark, parent).temporary_folder(parent)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    rows.write.options(**PARQUET_OPTIONS).parquet(f"{folder.path}/rows")
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 

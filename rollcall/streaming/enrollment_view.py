@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,14 @@ from rollcall.sources.tables import Table, typed
 from rollcall.sources.warehouse import Staged, Warehouse
 from rollcall.streaming.envelope import APPLICATION, CAPTURED, PERSON, PLAN_ENROLLMENT, TRUNCATE, of_table
 from rollcall.streaming.keyed import COMMIT_NO, KeyedTable
-from rollcall.streaming.replicas import apply_changes, current_rows, decode_for_replicas, live_rows, replica_of
+from rollcall.streaming.replicas import (
+    apply_changes,
+    as_replica_rows,
+    current_rows,
+    decode_for_replicas,
+    live_rows,
+    replica_of,
+)
 from rollcall.streaming.routing import quarantine
 from rollcall.streaming.sink import StreamJob
 
@@ -27,36 +34,55 @@ VIEW_COLUMNS = {
 }
 
 
-class Follower(Protocol):
-    """Something that is derived from the joined enrollments, and keeps what it knows of each in a ``keyed`` table."""
+VIEW = KeyedTable(Table("enrollment_view", {**VIEW_COLUMNS, "live": "boolean", COMMIT_NO: "bigint"}), ["plan_enrt_id"])
 
-    keyed: KeyedTable
+# For people and for applications, an index of the enrollments that have ever referred to each.
+_REFERRERS = {
+    table.name: KeyedTable(Table(f"enrollment_by_{key}", typed("bigint", f"{key} id {COMMIT_NO}")), [key, "id"])
+    for table, key in ((PERSON, "person_id"), (APPLICATION, "appln_id"))
+}
 
-    def stage(self, warehouse: Warehouse, affected: DataFrame) -> list[Staged]:
-        """Stage the changes that follow from the enrollments that a batch affects."""
+# Stages what follows from a batch. It gets the warehouse with the replicas brought up to date, the batch, and the ids
+# of the enrollments that changed or whose person or application did, which are None after a truncate.
+Follower = Callable[[Warehouse, DataFrame, DataFrame | None], list[Staged]]
 
 
-class EnrollmentView:
-    """One row per live enrollment. One whose person or application is missing stays, with nulls."""
+def follow_enrollments(warehouse: Warehouse, messages: DataFrame, derived: KeyedTable, follower: Follower) -> StreamJob:
+    """Keep the replicas current, and in the same commits the table that ``follower`` has ``derived`` from them."""
 
-    keyed = KeyedTable(
-        Table("enrollment_view", {**VIEW_COLUMNS, "live": "boolean", COMMIT_NO: "bigint"}), ["plan_enrt_id"]
-    )
+    def stage(batch: DataFrame) -> list[Staged]:
+        upserts = [apply_changes(warehouse, batch, table) for table in CAPTURED]
+        sent, indexes = as_replica_rows(batch, PLAN_ENROLLMENT), _REFERRERS.values()
+        entries = [index.upsert(warehouse, sent.select(index.keys).dropna().distinct()) for index in indexes]
+        staged = warehouse.stage(*upserts, *entries, quarantine(batch, "enrollments"))
+        truncates = not batch.where(F.col("op") == TRUNCATE).isEmpty()
+        ids = None if truncates else materialize(_affected_ids(warehouse, batch))
+        return staged + follower(warehouse.preview(staged), batch, ids)
+
+    # Progress is kept per derived table, so that a new one starts from the first message.
+    keyed = [*map(replica_of, CAPTURED), *_REFERRERS.values(), derived]
+    return StreamJob(f"enrollments-{derived.table.name}", warehouse, decode_for_replicas(messages), stage, keyed)
+
+
+def follow_view(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
+    """Keep one row per live enrollment. One whose person or application is missing stays, with nulls."""
+
+    def stage(replicas: Warehouse, batch: DataFrame, ids: DataFrame | None) -> list[Staged]:
+        return replicas.stage(VIEW.upsert(replicas, _joined(replicas, ids)))
+
+    return follow_enrollments(warehouse, messages, VIEW, stage)
 
-    def stage(self, warehouse: Warehouse, affected: DataFrame) -> list[Staged]:
-        return warehouse.stage(self.keyed.upsert(warehouse, affected))
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The view as it now stands."""
-        return self.keyed.read(warehouse).where("live").select(*VIEW_COLUMNS)
+def read_view(warehouse: Warehouse) -> DataFrame:
+    """The view as it now stands."""
+    return VIEW.read(warehouse).where("live").select(*VIEW_COLUMNS)
 
 
 def _affected_ids(before: Warehouse, batch: DataFrame) -> DataFrame:
     """The enrollments that a batch changes, and those that have ever referred to a person or application in it."""
-    stored = before.read(replica_of(PLAN_ENROLLMENT).table)
     referring = [
-        lookup(stored, batch.where(of_table(table)).select(F.col("id").alias(key)).distinct(), [key], "semi")
-        for key, table in (("person_id", PERSON), ("appln_id", APPLICATION))
+        index.stored(before, batch.where(F.col("table_name") == name).select(F.col("id").alias(index.keys[0])))
+        for name, index in _REFERRERS.items()
     ]
     return stack(rows.select("id") for rows in (batch.where(of_table(PLAN_ENROLLMENT)), *referring))
 
@@ -69,32 +95,8 @@ def _joined(replicas: Warehouse, ids: DataFrame | None) -> DataFrame:
     if ids is not None:
         enrollments = materialize(enrollments)
         person_ids, application_ids = (enrollments.select(F.col(key).alias("id")) for key in ("person_id", "appln_id"))
-    people = live_rows(replicas, PERSON, person_ids).select(
-        F.col("id").alias("person_id"), *PERSON.fields, F.lit(True).alias("has_person")
-    )
+    people = live_rows(replicas, PERSON, person_ids).select(F.col("id").alias("person_id"), *PERSON.fields)
     applications = live_rows(replicas, APPLICATION, application_ids).select(
         F.col("id").alias("appln_id"), "logical_id", F.col("status").alias("application_status")
     )
-    joined = lookup(lookup(enrollments, applications, ["appln_id"]), people, ["person_id"])
-    return joined.fillna(False, ["has_person"])
-
-
-def follow_enrollments(warehouse: Warehouse, messages: DataFrame, *followers: Follower) -> StreamJob:
-    """Keep the replicas current, and with them the tables that ``followers`` derive from the joined enrollments.
-
-    Each follower gets the enrollments that changed or whose person or application did, or all of them after a
-    truncate, as they now stand. Those that are gone come with ``live`` false.
-    """
-
-    def stage(batch: DataFrame) -> list[Staged]:
-        upserts = [apply_changes(warehouse, batch, table) for table in CAPTURED]
-        staged = warehouse.stage(*upserts, quarantine(batch, "enrollments"))
-        truncates = not batch.where(F.col("op") == TRUNCATE).isEmpty()
-        ids = None if truncates else materialize(_affected_ids(warehouse, batch))
-        affected = _joined(warehouse.preview(staged), ids)
-        return staged + [item for follower in followers for item in follower.stage(warehouse, affected)]
-
-    # Progress is kept per set of followers, so that a new one starts from the first message.
-    derived = [follower.keyed for follower in followers]
-    name = "-".join(["enrollments", *sorted(keyed.table.name for keyed in derived)])
-    return StreamJob(name, warehouse, decode_for_replicas(messages), stage, [*map(replica_of, CAPTURED), *derived])
+    return lookup(lookup(enrollments, applications, ["appln_id"]), people, ["person_id"])

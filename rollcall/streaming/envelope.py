@@ -95,11 +95,13 @@ def _parse(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
     parsed = F.from_json(listed, f"list array<struct<{envelope}>>, flaw string", _STRICT_JSON)
     first, second = (F.get("_parsed.list", place) for place in (0, 1))
     # A flaw is either broken syntax or just a value of the wrong type. Only those few texts are parsed again to tell.
-    size_read = F.when(F.col("_parsed.flaw").isNull(), second["size"]).otherwise(
-        F.try_variant_get(F.try_parse_json(listed), "$.list[1].size", "int")
+    untyped = F.from_json(listed, "list array<struct<size: string>>, flaw string", _STRICT_JSON)
+    is_sound = F.exists(
+        F.array(untyped), lambda it: it["flaw"].isNull() & (F.get(it["list"], 1)["size"] == size.cast("string"))
     )
+    is_whole = F.when(F.col("_parsed.flaw").isNull(), second["size"] == size).otherwise(is_sound)
     rows = messages.withColumn("_parsed", _once(parsed))
-    return rows.withColumn("_sent", _once(F.when(size_read == size, first))).drop("_parsed")
+    return rows.withColumn("_sent", _once(F.when(is_whole, first))).drop("_parsed")
 
 
 def _typed_image(table: CapturedTable, side: str) -> Column:

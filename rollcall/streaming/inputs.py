@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
@@ -12,10 +11,22 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import from_epoch_millis
 from rollcall.model import CHANGE_LOG
 from rollcall.sources.files import PARQUET_OPTIONS
-from rollcall.sources.tables import ParquetFolder, Table
+from rollcall.sources.tables import ParquetFolder, Table, typed
 
 # A backlog is worked off in batches of this size, so that a failure never costs more than one of them.
 BATCH_BOUND = {"maxBytesPerTrigger": str(64 << 30)}
+MAX_BATCH_RECORDS = 50_000_000
+
+TOPIC_RECORDS = Table(
+    "topic_record",
+    {
+        "topic": "string",
+        "partition_no": "int",
+        "offset_no": "bigint",
+        **typed("binary", "msg_key msg_value"),
+        "arrived_at": "timestamp_ntz",
+    },
+)
 
 
 def folder_stream(
@@ -32,27 +43,32 @@ def table_stream(tables: ParquetFolder, table: Table, options: Mapping[str, str]
     return folder_stream(tables.spark, table, f"{parent}/{{{name}}}", options)
 
 
-def kafka_messages(
-    spark: SparkSession, servers: str, topic_prefix: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Change messages from all topics under a prefix. This needs Spark's Kafka connector on the class path."""
-    subscription = {
+def kafka_options(servers: str, topics: str, max_records: int = MAX_BATCH_RECORDS) -> dict[str, str]:
+    """The reader options for all topics that match a pattern, from their earliest offsets and in bounded batches."""
+    return {
         "kafka.bootstrap.servers": servers,
-        "subscribePattern": rf"{re.escape(topic_prefix)}\..*",
+        "subscribePattern": topics,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(max_records),
     }
-    return as_messages(spark.readStream.format("kafka").options(**{**subscription, **(options or {})}).load())
 
 
-def as_messages(kafka_records: DataFrame) -> DataFrame:
-    """Kafka records in the form of the change log. A row's messages share a partition, so offsets order them."""
-    values = {
-        "msg_seq": F.col("offset"),
-        "msg_key": F.col("key"),
-        "msg_value": F.col("value"),
-        "arrived_at": from_epoch_millis(F.unix_millis("timestamp")),
-    }
-    return CHANGE_LOG.shape(kafka_records, values)
+def kafka_records(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """A stream of ``TOPIC_RECORDS``. This needs Spark's Kafka connector on the class path."""
+    return as_topic_records(spark.readStream.format("kafka").options(**options).load())
+
+
+def as_topic_records(from_connector: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka connector under the names and types of ``TOPIC_RECORDS``."""
+    names = {"partition": "partition_no", "offset": "offset_no", "key": "msg_key", "value": "msg_value"}
+    arrived_at = from_epoch_millis(F.unix_millis("timestamp"))
+    return TOPIC_RECORDS.shape(from_connector.withColumnsRenamed(names), {"arrived_at": arrived_at})
+
+
+def as_messages(records: DataFrame) -> DataFrame:
+    """Topic records as a change log with partition_no. A row's messages share a partition, so offsets order them."""
+    partitioned_log = Table(CHANGE_LOG.name, {**CHANGE_LOG.columns, "partition_no": "int"})
+    return partitioned_log.shape(records, {"msg_seq": F.col("offset_no")})
 
 
 def replay(table: Table, rows: DataFrame, order: str, folder: str, waves: int) -> Iterator[DataFrame]:

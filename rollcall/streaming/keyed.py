@@ -1,7 +1,8 @@
 """Tables that a stream updates by key, writing in proportion to the batch and not to the table.
 
 An upsert appends the new state of its keys, and a reader takes the newest state of each. A delete is an upsert that
-marks the row as gone. Now and then the table is compacted to one row per key, so that reading stays cheap.
+marks the row as gone. Now and then the table is compacted to one row per key and sorted, so that a batch finds
+its keys in few files.
 """
 
 from __future__ import annotations
@@ -12,13 +13,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.conditions import any_of
 from rollcall.operators.joins import lookup
+from rollcall.operators.profiling import few_values
 from rollcall.operators.ranking import first_per_key
 from rollcall.sources.tables import Table
 from rollcall.sources.warehouse import Append, Replace, Warehouse
 
 UPSERTS_PER_COMPACTION = 100
 
+# A reader lists the ranges of this many consecutive ids in which it looks for keys, unless there are too many.
+KEY_RANGE = 1024
+_LISTED_RANGES = 64
+
 # The version of rows that bring none of their own. An upsert fills it with the number of its commit.
 COMMIT_NO = "commit_no"
 
@@ -39,10 +46,16 @@ class KeyedTable:
     def stored(self, warehouse: Warehouse, among: DataFrame | None = None) -> DataFrame:
         """The rows, outdated ones too, of every key or of those ``among`` some, given in one or more key columns.
 
-        While ``among`` is small enough for Spark to broadcast, the other keys' rows are never shuffled.
+        While ``among`` is small enough for Spark to broadcast, the other keys' rows are never shuffled. While its
+        first column falls into few ranges, the scan also skips the row groups outside them.
         """
         rows = warehouse.read(self.table)
-        return rows if among is None else lookup(rows, among.distinct(), among.columns, "semi")
+        if among is None:
+            return rows
+        first = F.col(among.columns[0])
+        if starts := few_values(among.dropna(), first - F.pmod(first, F.lit(KEY_RANGE)), _LISTED_RANGES):
+            rows = rows.where(any_of(first.between(start, start + KEY_RANGE - 1) for start in starts))
+        return lookup(rows, among.distinct(), among.columns, "semi")
 
     def read(self, warehouse: Warehouse, among: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of those ``among`` some."""
@@ -59,4 +72,4 @@ def compact_keyed(warehouse: Warehouse, tables: Iterable[KeyedTable], after: int
     """Drop the outdated rows of those tables that consist of more than ``after`` writes."""
     due = [keyed for keyed in tables if sum(warehouse.folder_counts(keyed.table).values()) > after]
     if due:
-        warehouse.commit(*(Replace(keyed.table, keyed.read(warehouse)) for keyed in due))
+        warehouse.commit(*(Replace(keyed.table, keyed.read(warehouse).orderBy(*keyed.keys)) for keyed in due))

@@ -27,8 +27,13 @@ from rollcall.streaming.sink import StreamJob
 _SIDES = ("before", "after")
 _HEADER = {"op": "string", **typed("bigint", "lsn id"), "committed_at": "timestamp_ntz"}
 
-MESSAGE_LOG = Table("change_disposition", {"msg_seq": "bigint", **typed("string", "disposition table_name"), **_HEADER})
-QUARANTINE = Table("change_quarantine", {"consumer": "string", **CHANGE_LOG.columns, "disposition": "string"})
+# From Kafka, msg_seq is an offset, which tells messages apart only within a partition of a topic.
+_ADDRESS = {"topic": "string", "partition_no": "int", "msg_seq": "bigint"}
+
+MESSAGE_LOG = Table("change_disposition", {**_ADDRESS, **typed("string", "disposition table_name"), **_HEADER})
+QUARANTINE = Table(
+    "change_quarantine", {"consumer": "string", **_ADDRESS, **CHANGE_LOG.columns, "disposition": "string"}
+)
 
 
 def decode_keeping_broken(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:

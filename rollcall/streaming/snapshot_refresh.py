@@ -1,17 +1,18 @@
 """Keeping a month's snapshot current from the change stream, instead of taking it again.
 
-After every batch, each enrollment that belongs in the snapshot has exactly one row that is not obsolete, and that
-row shows its current values. As elsewhere, a row is never edited but superseded: it becomes obsolete and a pending
-copy with the new values is added, to be reconciled afresh. Rows that no enrollment accounts for stay as they are.
+Each row that the snapshot was taken with starts a *lineage*, which is tied to the enrollment and the person in its
+origin and to its application. An enrollment without such a row starts one for its holder. What a lineage should show
+follows from its first row and the replicas alone, so it does not depend on how the stream is cut into batches.
 
-The snapshot holds no enrollment ids. An enrollment is first tied to a stored row by application, person and start
-date, and from then on by a link table.
+As elsewhere, a row is never edited but superseded: it becomes obsolete, a pending copy with the new values is added,
+and unreported carrier records that were linked to it wait to be matched again. A lineage whose enrollment or person
+is gone has no row in force. Nor has one whose carrier or member cannot be told; it is set aside with the reason.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,160 +20,187 @@ from pyspark.sql import functions as F
 from rollcall.functions.conditions import all_of, all_present, holds
 from rollcall.functions.dates import within_lookback
 from rollcall.functions.stamps import update_stamp
-from rollcall.functions.text import clip, folded_or_null
-from rollcall.model import SNAPSHOT, SNAPSHOT_WIDTHS, SnapshotStatus
+from rollcall.functions.text import clip, first_label
+from rollcall.model import (
+    FEED,
+    MEMBER,
+    MEMBERS,
+    PLAN_CATALOG,
+    SNAPSHOT,
+    SNAPSHOT_ORIGINS,
+    SNAPSHOT_WIDTHS,
+    FeedStatus,
+    SnapshotStatus,
+)
 from rollcall.operators.joins import flag_existing, lookup, stack
 from rollcall.operators.ordering import number_rows
-from rollcall.operators.ranking import first_per_key
 from rollcall.operators.updates import update_by_key
 from rollcall.plans.codes import ACTIVE_STATUSES, HISTORICAL_STATUSES
 from rollcall.plans.month_snapshot import new_row_values
-from rollcall.plans.states import lacks_status
+from rollcall.plans.states import awaits_report
 from rollcall.run import LOOKBACK_YEARS, Run
 from rollcall.scratch import materialize
 from rollcall.session import concurrently
 from rollcall.sources.parts import parts_of
 from rollcall.sources.tables import Table, typed
 from rollcall.sources.warehouse import Append, Replace, Staged, Warehouse
+from rollcall.streaming.enrollment_view import follow_enrollments
+from rollcall.streaming.envelope import APPLICATION, PERSON, PLAN_ENROLLMENT, of_table
 from rollcall.streaming.keyed import COMMIT_NO, KeyedTable
+from rollcall.streaming.replicas import current_rows
+from rollcall.streaming.sink import StreamJob
 
 JOB = "rollcall.snapshot_refresh"
 
-# Any two of these identify a person within an application, so that one of them may have been corrected since.
-_PERSON_TRAITS = ("mbr_ssn_num", "birth_dt", "first_na")
-# How much of the coverage a stored row shares, best first. A row that shares none only lends its member's details.
-_COVERAGE_TRAITS = (("cov_str_dt", "plan_cd"), ("cov_str_dt",), ())
+UNKNOWN_PLAN, UNKNOWN_MEMBER = "UNKNOWN_PLAN", "UNKNOWN_MEMBER"
 
-# What a new row never takes over from the row before it, and what it takes over only under the same plan.
+_TIES = {"plan_enrt_id": PLAN_ENROLLMENT, "person_id": PERSON, "appln_id": APPLICATION}
+
+# What a new row never takes over from the first of its lineage, and what it takes over only under the same plan.
 _MATCH_STATE = ("matched_sw", "mapped_sw", "mul_match_sw", "comments", "error_cd")
 _CARRIER_STATE = ("subscr_id", "mbr_id", "extnd_cov_end_dt")
 
 
-def _current_values() -> dict[str, Column]:
-    """The snapshot columns that the captured tables determine, from a joined enrollment."""
-    return {
-        "appln_id": F.col("appln_id"),
-        "logical_id": F.col("logical_id"),
-        "first_na": clip("first_name", SNAPSHOT_WIDTHS["first_na"]),
-        "last_na": clip("last_name", SNAPSHOT_WIDTHS["last_na"]),
-        "birth_dt": F.col("birth_date"),
-        "mbr_ssn_num": F.col("ssn"),
-        "email": F.col("email"),
-        "plan_cd": F.col("plan_cd"),
-        "cov_str_dt": F.col("cov_start_dt"),
-        "cov_end_dt": F.col("cov_end_dt"),
-    }
-
-
-def _by_traits(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per row and ``key`` that recognizes it within its application, with the ``distance`` that this means."""
-    traits = {name: folded_or_null(F.col(name).cast("string")) for name in _PERSON_TRAITS + _COVERAGE_TRAITS[0]}
-
-    def key(names: tuple[str, ...]) -> Column:
-        return F.when(all_present(*names), F.xxhash64(F.lit(" ".join(names)), *names))
-
-    keys = [
-        F.struct(F.lit(distance).alias("distance"), key(person + coverage).alias("key"))
-        for distance, coverage in enumerate(_COVERAGE_TRAITS)
-        for person in combinations(_PERSON_TRAITS, 2)
-    ]
-    return rows.withColumns(traits).select(*columns, "appln_id", F.inline(F.array(*keys))).where(all_present("key"))
-
-
-def _closest_rows(newcomers: DataFrame, snapshot: DataFrame, links: DataFrame) -> DataFrame:
-    """For each enrollment without a link, the row in force that is most like it, one not yet ``taken`` if possible."""
-    in_force = snapshot.where(lacks_status(SnapshotStatus.OBSOLETE))
-    nearby = lookup(in_force, newcomers.select("appln_id").distinct(), ["appln_id"], "semi")
-    offers = _by_traits(flag_existing(nearby, links, ["seq_num"], "taken"), "seq_num", "taken").drop("distance")
-    offers = first_per_key(offers, ["key", "appln_id"], ["taken", F.desc("seq_num")])
-    found = lookup(_by_traits(newcomers, "plan_enrt_id"), offers.hint("merge"), ["key", "appln_id"], "inner")
-    return first_per_key(found.drop("key", "appln_id"), ["plan_enrt_id"], ["distance", "taken", F.desc("seq_num")])
-
-
 @dataclass(frozen=True)
-class RefreshSnapshot:
-    """A follower for ``follow_enrollments`` that maintains the run's month. New rows get the run's batch id."""
+class SnapshotRefresh:
+    """Maintains the run's month. New rows get the run's batch id."""
 
     run: Run
     years: int = LOOKBACK_YEARS
 
     @property
-    def keyed(self) -> KeyedTable:
-        """The links: the seq_num of the row that last stood for each enrollment in the month."""
-        columns = typed("bigint", f"plan_enrt_id seq_num {COMMIT_NO}")
-        return KeyedTable(Table(f"snapshot_enrollment_link_{self.run.month.key}", columns), ["plan_enrt_id"])
-
-    def stage(self, warehouse: Warehouse, affected: DataFrame) -> list[Staged]:
-        """Supersede the rows that are out of date, add current ones, and link each enrollment to its row."""
-        snapshot = warehouse.read(SNAPSHOT, [self.run.month.key])
-        decided = self._decide(warehouse, affected, snapshot)
-
-        def supersede() -> list[Staged]:
-            outdated = decided.where("in_force AND NOT stays")
-            parts, stamp = parts_of(SNAPSHOT, outdated.select("base.*")), update_stamp(JOB, self.run.started_at)
-            changes = outdated.select("seq_num", F.lit(SnapshotStatus.OBSOLETE).alias("processing_status"))
-            rows = update_by_key(warehouse.read(SNAPSHOT, parts), changes, ["seq_num"], stamp=stamp)
-            return warehouse.stage(Replace(SNAPSHOT, rows, parts))
-
-        def add() -> list[Staged]:
-            added = self._new_rows(decided.where("belongs AND NOT stays"), snapshot)
-            added = number_rows(added, ["plan_enrt_id"], "seq_num", warehouse.next_number(SNAPSHOT))
-            links = stack(rows.select("plan_enrt_id", "seq_num") for rows in (decided.where("stays"), added))
-            return warehouse.stage(Append(SNAPSHOT, added), self.keyed.upsert(warehouse, links))
-
-        superseded, added = concurrently(warehouse.spark, [supersede, add])
-        return superseded + added
-
-    def _decide(self, warehouse: Warehouse, affected: DataFrame, snapshot: DataFrame) -> DataFrame:
-        """Each enrollment's current values and its ``base`` row, with three verdicts.
-
-        They are whether it ``belongs`` in the snapshot, whether its row is ``in_force``, and whether that ``stays``.
+    def lineages(self) -> KeyedTable:
+        """Per lineage that has changed: the seq_num of its row in force, if any, and why it is ``set_aside``.
+
+        A lineage is named by the seq_num of its first row, or by its enrollment if that is a ``newcomer``.
         """
-        values = _current_values()
-        belongs = (
-            F.col("live")
-            & F.col("has_person")
-            & F.col("enrollment_status").isin(*ACTIVE_STATUSES, *HISTORICAL_STATUSES)
-            & within_lookback("cov_end_dt", self.run.recon_date, self.years)
-        )
-        columns = [holds(belongs).alias("belongs"), *(value.alias(name) for name, value in values.items())]
-        wanted = materialize(affected.select("plan_enrt_id", *columns))
-
-        base = F.col("base")
-        up_to_date = all_of(F.col(name).eqNullSafe(base[name]) for name in values)
-        is_obsolete = base.isNull() | base["processing_status"].eqNullSafe(SnapshotStatus.OBSOLETE)
-        return materialize(
-            wanted.join(self._base_rows(warehouse, wanted, snapshot), "plan_enrt_id", "left")
-            .join(snapshot.select("seq_num", F.struct("*").alias("base")), "seq_num", "left")
-            .withColumn("logical_id", F.coalesce("logical_id", base["logical_id"]))
-            .withColumn("in_force", holds(F.col("owns")) & ~is_obsolete)
-            .withColumn("stays", F.col("belongs") & F.col("in_force") & up_to_date)
+        columns = {**typed("bigint", f"lineage seq_num {COMMIT_NO}"), "newcomer": "boolean", "set_aside": "string"}
+        return KeyedTable(Table(f"snapshot_lineage_{self.run.month.key}", columns), ["lineage", "newcomer"])
+
+    def follow(self, warehouse: Warehouse, messages: DataFrame) -> StreamJob:
+        """The job that applies the messages to the replicas, the snapshot and the feed, all in one commit per batch."""
+        return follow_enrollments(warehouse, messages, self.lineages, self._stage)
+
+    def _stage(self, warehouse: Warehouse, batch: DataFrame, enrollment_ids: DataFrame | None) -> list[Staged]:
+        affected = materialize(self._affected(warehouse, batch, enrollment_ids))
+        changed = materialize(self._changed(self._with_facts(warehouse, affected)))
+        outdated = changed.where(all_present("shown")).select("shown.*")
+        links = outdated.select(F.col("seq_num").alias("snap_rec_seq_num"))
+        orphaned = lookup(warehouse.read(FEED).where(awaits_report()), links, links.columns, "semi")
+        requeued = {"processing_status": FeedStatus.PENDING, "snap_rec_seq_num": None, "mul_match_sw": None}
+        steps = [
+            partial(self._update, warehouse, SNAPSHOT, outdated, {"processing_status": SnapshotStatus.OBSOLETE}),
+            partial(self._update, warehouse, FEED, orphaned, requeued),
+            partial(self._add, warehouse, changed),
+        ]
+        return [item for staged in concurrently(warehouse.spark, steps) for item in staged]
+
+    def _affected(self, warehouse: Warehouse, batch: DataFrame, enrollment_ids: DataFrame | None) -> DataFrame:
+        """The lineages that a batch may change, with their ties and the ``first`` row that they take values from.
+
+        A newcomer takes them from its holder's newest row in the application, if there is one.
+        """
+        taken = warehouse.read(SNAPSHOT, [self.run.month.key]).where(~F.col("created_by").eqNullSafe(JOB))
+        taken = touched = taken.join(warehouse.read(SNAPSHOT_ORIGINS), "seq_num", "left").select("seq_num", *_TIES)
+        if enrollment_ids is not None:
+            for key, table in _TIES.items():
+                touched = flag_existing(touched, batch.where(of_table(table)).select("id").toDF(key), [key], table.name)
+            touched = touched.where(" OR ".join(table.name for table in _TIES.values()))
+        enrollments = current_rows(warehouse, PLAN_ENROLLMENT, enrollment_ids).withColumnRenamed("id", "plan_enrt_id")
+        holders = taken.groupBy("person_id", "appln_id").agg(F.max("seq_num").alias("first"))
+        newcomers = lookup(enrollments.join(taken, "plan_enrt_id", "anti"), holders, ["person_id", "appln_id"])
+        return stack(
+            [
+                touched.selectExpr("seq_num AS lineage", "false AS newcomer", "seq_num AS first", *_TIES),
+                newcomers.selectExpr("plan_enrt_id AS lineage", "true AS newcomer", "first", *_TIES),
+            ]
         )
 
-    def _base_rows(self, warehouse: Warehouse, wanted: DataFrame, snapshot: DataFrame) -> DataFrame:
-        """The seq_num of the row that each enrollment starts from, and whether it ``owns`` or only borrows from it."""
-        links = self.keyed.read(warehouse, wanted.select("plan_enrt_id"))
-        newcomers = wanted.join(links, "plan_enrt_id", "anti").where("belongs")
-        # An outdated link names an obsolete row, so all links ever made tell which rows in force are taken.
-        closest = materialize(_closest_rows(newcomers, snapshot, warehouse.read(self.keyed.table)))
-        adoptable = closest.where(~F.col("taken") & (F.col("distance") < _COVERAGE_TRAITS.index(())))
-        adopted = first_per_key(adoptable, ["seq_num"], ["distance", "plan_enrt_id"])
-        owned = stack(rows.select("plan_enrt_id", "seq_num", F.lit(True).alias("owns")) for rows in (links, adopted))
-        borrowed = closest.join(adopted, "plan_enrt_id", "anti")
-        return owned.unionByName(borrowed.select("plan_enrt_id", "seq_num", F.lit(False).alias("owns")))
-
-    def _new_rows(self, due: DataFrame, snapshot: DataFrame) -> DataFrame:
-        """Copies of the base rows with current values. Under a new plan, the carrier is that plan's usual one."""
-        usage = snapshot.where(all_present("carrier_name")).groupBy("plan_cd", F.upper("carrier_name").alias("usual"))
-        carriers = first_per_key(usage.count(), ["plan_cd"], [F.desc("count"), "usual"])
-        base = F.col("base")
-        same_plan = F.col("owns") & (base["plan_cd"] == F.col("plan_cd"))
+    def _with_facts(self, warehouse: Warehouse, affected: DataFrame) -> DataFrame:
+        """Add the ``base`` row, the row now ``shown``, the three replica rows, the plan's carrier and the member."""
+        known = self.lineages.read(warehouse, affected.select(self.lineages.keys))
+        in_force = F.when(all_present(COMMIT_NO), F.col("seq_num")).when(~F.col("newcomer"), F.col("first"))
+        rows = affected.join(known, list(self.lineages.keys), "left").withColumn("seq_num", in_force)
+        snapshot = warehouse.read(SNAPSHOT, [self.run.month.key]).select("seq_num", F.struct("*"))
+        for key, name in (("first", "base"), ("seq_num", "shown")):
+            rows = lookup(rows, snapshot.toDF(key, name), [key])
+        for key, table in _TIES.items():
+            replica = current_rows(warehouse, table, affected.select(F.col(key).alias("id")))
+            rows = lookup(rows, replica.select("id", F.struct("live", *table.fields)).toDF(key, table.name), [key])
+        carriers = _unambiguous(warehouse.read(PLAN_CATALOG), ["enrt_cd"], "carrier_name")
+        members = _unambiguous(warehouse.read(MEMBERS), ["person_id", "appln_id"], MEMBER)
+        rows = lookup(rows.withColumn("enrt_cd", F.col("plan_enrollment.plan_cd")), carriers, ["enrt_cd"])
+        # A lineage whose row another job has superseded or removed is over.
+        is_over = F.col("shown").isNull() | F.col("shown.processing_status").eqNullSafe(SnapshotStatus.OBSOLETE)
+        return lookup(rows, members, ["person_id", "appln_id"]).where(F.col("seq_num").isNull() | ~is_over)
+
+    def _changed(self, facts: DataFrame) -> DataFrame:
+        """The lineages that do not stay as they are, with the row that was ``shown`` and the one that is ``wanted``."""
+        base, enrollment, person, newcomer = map(F.col, ("base", PLAN_ENROLLMENT.name, PERSON.name, "newcomer"))
+        captured = _captured_values()
+        same_plan = ~newcomer & captured["plan_cd"].eqNullSafe(base["plan_cd"])
         values = {
             **{name: base[name] for name in SNAPSHOT.columns if name not in ("seq_num", *_MATCH_STATE)},
             **{name: F.when(same_plan, base[name]) for name in _CARRIER_STATE},
-            **{name: F.col(name) for name in _current_values()},
-            "carrier_name": F.when(same_plan, base["carrier_name"]).otherwise(F.col("usual")),
+            **captured,
+            "carrier_name": F.when(same_plan, base["carrier_name"]).otherwise(F.col("carrier_name")),
+            MEMBER: F.coalesce(base[MEMBER], F.when(newcomer, F.col(MEMBER))),
+            **{key: F.col(key) for key in _TIES},
             **new_row_values(self.run, JOB),
         }
-        rows = lookup(due, carriers, ["plan_cd"])
-        return rows.select("plan_enrt_id", *(value.alias(name) for name, value in values.items()))
+        enrolled = (
+            enrollment["live"]
+            & enrollment["status"].isin(*ACTIVE_STATUSES, *HISTORICAL_STATUSES)
+            & within_lookback(enrollment["cov_end_dt"], self.run.recon_date, self.years)
+        )
+        belongs = (enrollment.isNull() | holds(enrolled)) & F.coalesce(person["live"], ~newcomer)
+        unknown = {
+            UNKNOWN_PLAN: ~same_plan & values["carrier_name"].isNull(),
+            UNKNOWN_MEMBER: newcomer & values[MEMBER].isNull(),
+        }
+        reason, wanted, shown = F.col("reason"), F.col("wanted"), F.col("shown")
+        row = F.struct(*(value.alias(name) for name, value in values.items()))
+        same_values = all_of(wanted[name].eqNullSafe(shown[name]) for name in (*captured, MEMBER, "appln_id"))
+        return (
+            facts.withColumn("reason", F.when(belongs, first_label(unknown)))
+            .withColumn("wanted", F.when(belongs & reason.isNull(), row))
+            .where((wanted.isNull() != shown.isNull()) | ~same_values | ~reason.eqNullSafe(F.col("set_aside")))
+            .select(*self.lineages.keys, reason.alias("set_aside"), wanted, shown)
+        )
+
+    def _update(self, warehouse: Warehouse, table: Table, rows: DataFrame, values: dict) -> list[Staged]:
+        parts, stamp = parts_of(table, rows), update_stamp(JOB, self.run.started_at)
+        changes = rows.select("seq_num", *(F.lit(value).alias(name) for name, value in values.items()))
+        updated = update_by_key(warehouse.read(table, parts), changes, ["seq_num"], stamp=stamp)
+        return [] if parts == [] else warehouse.stage(Replace(table, updated, parts))
+
+    def _add(self, warehouse: Warehouse, changed: DataFrame) -> list[Staged]:
+        keys = self.lineages.keys
+        added = changed.where(all_present("wanted")).select(*keys, "wanted.*")
+        added = number_rows(added, keys, "seq_num", warehouse.next_number(SNAPSHOT))
+        states = stack([added.select(*keys, "seq_num"), changed.where("wanted IS NULL").select(*keys, "set_aside")])
+        writes = Append(SNAPSHOT, added), Append(SNAPSHOT_ORIGINS, added), self.lineages.upsert(warehouse, states)
+        return warehouse.stage(*writes)
+
+
+def _captured_values() -> dict[str, Column]:
+    """The snapshot columns that the captured tables determine. Where a replica has no live row, the base row counts."""
+    enrollment, person, application = (F.col(table.name) for table in _TIES.values())
+    is_holder = enrollment["person_id"] == F.col("person_id")
+    sources = {
+        "plan_cd": (enrollment["live"], enrollment["plan_cd"]),
+        "cov_str_dt": (enrollment["live"] & is_holder, enrollment["cov_start_dt"]),
+        "cov_end_dt": (enrollment["live"], enrollment["cov_end_dt"]),
+        "first_na": (person["live"], clip(person["first_name"], SNAPSHOT_WIDTHS["first_na"])),
+        "last_na": (person["live"], clip(person["last_name"], SNAPSHOT_WIDTHS["last_na"])),
+        "birth_dt": (person["live"], person["birth_date"]),
+        "mbr_ssn_num": (person["live"], person["ssn"]),
+        "email": (person["live"], person["email"]),
+        "logical_id": (application["live"], application["logical_id"]),
+    }
+    return {name: F.when(known, value).otherwise(F.col("base")[name]) for name, (known, value) in sources.items()}
+
+
+def _unambiguous(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per key the value in the column ``name``, or null if its rows have several."""
+    return rows.groupBy(*keys).agg(F.when(F.min(name) == F.max(name), F.min(name)).alias(name))

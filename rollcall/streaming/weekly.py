@@ -99,7 +99,7 @@ def merge_weekly(warehouse: Warehouse, messages: DataFrame, tables: Sequence[Cap
     spark, due = warehouse.spark, _weeks_due(warehouse, messages)
     if not due:
         return []
-    decode = partial(materialize, _deliveries_in(messages, list(due), tables))
+    decode = partial(materialize, _deliveries_in(messages, list(due), tables), partition_by=["week", "table_name"])
     delivered, *measured = concurrently(spark, [decode, *(partial(_Replica.measure, warehouse, t) for t in tables)])
     replicas = {replica.table.name: replica for replica in measured}
     truncate = F.max(F.when(F.col("op") == TRUNCATE, F.col("lsn"))).alias("truncate")

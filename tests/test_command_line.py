@@ -10,7 +10,7 @@ import pytest
 
 from rollcall import cli
 from rollcall.jobs.analyses import ANALYSES
-from rollcall.model import CHANGE_LOG, FEED, FILE_LINES, SPANS
+from rollcall.model import CHANGE_LOG, FEED, FILE_LINES, MEMBERS, SPANS
 from tests.support import MAY, arrow_table, change, covered_member, line_of, messages
 
 SOURCES = covered_member(
@@ -99,8 +99,11 @@ def test_streams_resume_where_they_stopped(run, landed):
     assert run("show feed_triage") == {"rows": [{"seq_num": 1, "outcome": "REJECTED", "candidates": 0}]}
 
 
-def test_a_refresh_that_starts_after_the_view_still_sees_every_message(run, landed):
-    enrolled = change("plan_enrollment", "c", 2, after={"id": 7, "person_id": 1, "status": "ACT"})
+def test_a_refresh_that_starts_after_the_view_still_sees_every_message(run, landed, folder_of):
+    holder = {"person_id": 1, "appln_id": 1}
+    sources = folder_of({**SOURCES, MEMBERS: [{"person_mbrsh_id": 1, **holder}]})
+    run(f"import {sources.root} --in-place")
+    enrolled = change("plan_enrollment", "c", 2, after={"id": 7, **holder, "plan_cd": "A1", "status": "ACT"})
     folder = landed(CHANGE_LOG, messages(change("person", "c", 1, after={"id": 1, "first_name": "Ana"}), enrolled))
     run(f"follow view --folder {folder}")
     run(f"refresh-snapshot --month 202605 --batch-id 1 --folder {folder}")

@@ -65,4 +65,6 @@ def test_matching_and_the_scorecard_read_no_addresses(tables):
 
 def test_a_message_is_parsed_once_however_it_is_filtered(tables):
     updates = deliveries(tables.read(CHANGE_LOG)).where("op = 'u' AND lsn > 0 AND person_after.email IS NOT NULL")
-    assert plan_of(updates).count("from_json(") == 1
+    first_fields = re.findall(r"from_json\(.*?StructType\(StructField\((\w+)", plan_of(updates))
+    # The parse that reads only a size is the second look at the few messages in which the first finds a flaw.
+    assert sorted(first_fields) == ["before", "size"]

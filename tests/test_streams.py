@@ -10,15 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollcall.model import CHANGE_LOG, SNAPSHOT
-from rollcall.queries import changes, changes_sql
+from rollcall.cli import main
+from rollcall.model import CHANGE_LOG
+from rollcall.queries import changes_sql
 from rollcall.sources.tables import ParquetFolder
 from rollcall.sources.warehouse import Warehouse
 from rollcall.streaming import enrollment_view, monitoring, replicas, routing, versions, weekly
-from rollcall.streaming.envelope import PERSON, PLAN_ENROLLMENT, CapturedTable
-from rollcall.streaming.inputs import as_messages, folder_stream
-from rollcall.streaming.snapshot_refresh import RefreshSnapshot
-from tests.support import RUN, arrow_table, assert_same, bag, by_key, change, database, messages
+from rollcall.streaming.envelope import PERSON, PLAN_ENROLLMENT, CapturedTable, decode
+from rollcall.streaming.inputs import TOPIC_RECORDS, as_messages, as_topic_records, folder_stream, kafka_options
+from rollcall.streaming.keyed import compact_keyed
+from rollcall.streaming.landing import LANDED_MESSAGES
+from tests.support import arrow_table, assert_same, bag, by_key, change, database, delete, messages, upsert
+
+PARTITIONS = [("enroll.public.person", 0), ("enroll.public.person", 1), ("enroll.public.application", 0)]
 
 
 @pytest.fixture
@@ -35,14 +39,6 @@ def arrive(spark, tmp_path):
     return land
 
 
-def upsert(table: str, lsn: int, row_id: int, **fields) -> str:
-    return change(table, "u", lsn, after={"id": row_id, **fields})
-
-
-def delete(table: str, lsn: int, row_id: int) -> str:
-    return change(table, "d", lsn, before={"id": row_id})
-
-
 def test_late_updates_revive_nothing_but_later_inserts_do(warehouse, arrive):
     def after(*values) -> dict:
         replicas.replicate(warehouse, arrive(*values)).catch_up()
@@ -133,60 +129,37 @@ def test_a_late_change_shortens_a_stored_version(warehouse, arrive):
     assert versions.history_of(PLAN_ENROLLMENT).stored(warehouse).count() == len(expected) + 1
 
 
-def test_view_and_snapshot_follow_changes_to_any_of_the_three_tables(warehouse_of, arrive):
-    ana = {"first_name": "Ana", "last_name": "Vale", "birth_date": 0, "ssn": "900000001"}
-    covered = {"appln_id": 5, "person_id": 9, "plan_cd": "A1", "cov_start_dt": 20_454, "status": "ACT"}
-    stored = {
-        "recon_month": "202605",
-        "processing_status": "P",
-        "appln_id": 5,
-        "logical_id": "L1",
-        "first_na": "Ana",
-        "last_na": "Vale",
-        "birth_dt": date(1970, 1, 1),
-        "mbr_ssn_num": "900000001",
-        "plan_cd": "A1",
-        "cov_str_dt": date(2026, 1, 1),
-        "carrier_name": "QORV",
-        "person_mbrsh_id": 3,
-    }
-    stranger = {**stored, "seq_num": 2, "appln_id": 6, "plan_cd": "B2", "carrier_name": "ZELM", "person_mbrsh_id": 4}
-    warehouse = warehouse_of({SNAPSHOT: [{**stored, "seq_num": 1}, stranger]})
-
-    def after(*values) -> tuple[dict, dict]:
-        joined = enrollment_view.EnrollmentView()
-        enrollment_view.follow_enrollments(warehouse, arrive(*values), joined, RefreshSnapshot(RUN)).catch_up()
-        in_force = warehouse.read(SNAPSHOT).where("processing_status = 'P' AND person_mbrsh_id = 3")
-        view = by_key(joined.read(warehouse), "plan_enrt_id", "last_name", "logical_id")
-        return view, by_key(in_force, "seq_num", "last_na", "logical_id", "carrier_name")
-
-    assert after(upsert("plan_enrollment", 1, 7, **covered), upsert("person", 2, 9, **ana)) == (
-        {7: ("Vale", None)},
-        {1: ("Vale", "L1", "QORV")},
-    )
-    assert after(upsert("application", 3, 5, logical_id="L2")) == ({7: ("Vale", "L2")}, {3: ("Vale", "L2", "QORV")})
-    renamed = {**ana, "last_name": "Ost"}
-    assert after(upsert("person", 4, 9, **renamed)) == ({7: ("Ost", "L2")}, {4: ("Ost", "L2", "QORV")})
-    assert after(delete("plan_enrollment", 5, 7), upsert("plan_enrollment", 6, 8, **covered | {"plan_cd": "B2"})) == (
-        {8: ("Ost", "L2")},
-        {5: ("Ost", "L2", "ZELM")},
-    )
-    assert by_key(warehouse.read(SNAPSHOT), "seq_num", "processing_status") == {1: "O", 2: "P", 3: "O", 4: "O", 5: "P"}
-
-
-def test_after_a_refresh_each_enrollment_has_one_current_row(spark, data_dir):
-    month = changes.snapshot_refresh_from_changes(spark, data_dir)
-    assert set(bag(month, "seq_num").values()) == {1}
-    expected = f"""
-        WITH replica AS ({changes_sql.CHANGE_REPLICA_STREAM})
-        SELECT e.id AS plan_enrt_id, e.appln_id, e.plan_cd, e.cov_start_dt AS cov_str_dt, e.cov_end_dt,
-               p.first_name[:30] AS first_na, p.last_name[:30] AS last_na, p.birth_date AS birth_dt, p.email
-        FROM replica e JOIN replica p ON p.table_name = 'person' AND p.id = e.person_id
-        WHERE e.status IN ('ACT', 'DEN_INI', 'CNC', 'SUSP') AND (e.cov_end_dt >= '2019-05-01') IS NOT FALSE
-    """
-    connection = database(data_dir)
-    current = month.where("plan_enrt_id IS NOT NULL AND processing_status IS DISTINCT FROM 'O'")
-    assert_same(current.select(connection.sql(expected).columns), connection, expected)
+def test_the_view_follows_changes_to_any_of_the_three_tables(warehouse, arrive):
+    covered = {"appln_id": 5, "person_id": 9}
+
+    def after(*values) -> dict:
+        enrollment_view.follow_view(warehouse, arrive(*values)).catch_up()
+        return by_key(enrollment_view.read_view(warehouse), "plan_enrt_id", "last_name", "logical_id")
+
+    first = upsert("plan_enrollment", 1, 7, **covered), upsert("person", 2, 9, last_name="Vale")
+    assert after(*first) == {7: ("Vale", None)}
+    assert after(upsert("application", 3, 5, logical_id="L2")) == {7: ("Vale", "L2")}
+    assert after(upsert("person", 4, 9, last_name="Ost")) == {7: ("Ost", "L2")}
+    assert after(delete("plan_enrollment", 5, 7), upsert("plan_enrollment", 6, 8, **covered)) == {8: ("Ost", "L2")}
+
+
+def test_a_batch_of_one_key_reads_little_of_a_compacted_table(spark, warehouse, spread_out, configure):
+    configure({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"})
+    replica = replicas.replica_of(PERSON)
+    warehouse.commit(replica.upsert(warehouse, spark.range(100_000).repartition(4)))
+    compact_keyed(warehouse, [replica], after=0)
+    found = replica.stored(warehouse, spark.range(70_000, 70_001))
+    assert [row.id for row in found.collect()] == [70_000]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 15_000
+
+
+def test_a_repeated_key_and_a_value_of_the_wrong_type_leave_a_message_whole(folder_of):
+    # These messages are corrupted on purpose.
+    flawed = change("person", "u", 1, after={"id": 1}, ts_ms="soon").replace('"op"', '"op": "u", "op"')
+    log = folder_of({CHANGE_LOG: messages(flawed, flawed[:-1], flawed + "x", flawed.replace('"soon"', "'soon'"))})
+    found = by_key(decode(log.read(CHANGE_LOG)), "msg_seq", "disposition")
+    assert found == {1: "ACCEPTED", 2: "MALFORMED", 3: "MALFORMED", 4: "MALFORMED"}
 
 
 def test_weeks_merged_in_separate_runs_give_the_same_log_and_merging_again_nothing(spark, warehouse, tangled_dir):
@@ -202,9 +175,26 @@ def test_weeks_merged_in_separate_runs_give_the_same_log_and_merging_again_nothi
     assert_same(people, expected, f"SELECT {', '.join(people.columns)} FROM {replica}")
 
 
-def test_kafka_records_become_messages(spark):
-    records = spark.createDataFrame(
-        [(b"k", "é".encode(), "enroll.public.person", 4, datetime(2026, 5, 1, 12, tzinfo=UTC))],
-        "key binary, value binary, topic string, offset bigint, timestamp timestamp",
-    )
-    assert bag(as_messages(records)) == Counter([(4, "enroll.public.person", "k", "é", datetime(2026, 5, 1, 12))])
+def test_kafka_records_with_equal_offsets_stay_apart_in_the_log(spark, warehouse):
+    rows = [(b"k", "é".encode(), topic, part, 4, datetime(2026, 5, 1, 12, tzinfo=UTC)) for topic, part in PARTITIONS]
+    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    sent = as_messages(as_topic_records(spark.createDataFrame(rows, columns)))
+    assert bag(sent) == Counter((4, topic, "k", "é", datetime(2026, 5, 1, 12), part) for topic, part in PARTITIONS)
+    job = routing.route_changes(warehouse, sent)
+    job.apply(job.rows, 0)
+    for table in (routing.MESSAGE_LOG, routing.QUARANTINE):
+        assert bag(warehouse.read(table), "topic", "partition_no") == Counter(PARTITIONS)
+    assert kafka_options("servers", "topics", 9)["maxOffsetsPerTrigger"] == "9"
+
+
+def test_topics_land_once_in_bounded_batches(spark, warehouse, tmp_path):
+    folder, landed = str(tmp_path / "topics"), Counter()
+    for offset, (value, sent) in enumerate([("é", "é".encode()), ("", b""), (None, None)]):
+        rows = [(topic, part, offset, None, sent, None) for topic, part in PARTITIONS]
+        spark.createDataFrame(rows, TOPIC_RECORDS.ddl).coalesce(1).write.parquet(folder, "append")
+        landed.update((topic, part, offset, value) for topic, part in PARTITIONS)
+        if offset:
+            main(["--warehouse", warehouse.root, "land-topics", "--folder", folder, "--max-files", "1"])
+    stored = Warehouse(spark, warehouse.root)
+    assert bag(stored.read(LANDED_MESSAGES), "topic", "partition_no", "offset_no", "msg_value") == landed
+    assert stored.version == 3

@@ -7,26 +7,25 @@ enough, union-find joins the links, and of each component only the line that com
 A bucket is not paired up. Its lines are compared with its leader, which settles a group of variants with one
 comparison each. Only lines that this leaves in different components are then compared with each other.
 
-The arithmetic on shingles comes from one of two modules with the same functions. With ``shingles``, the default, the
-whole job is made of Spark's own functions. ``shingles_numpy`` needs Python on the executors and is much faster.
+The whole job is made of Spark's own functions, so the executors run no Python.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from types import ModuleType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm import shingles
 from rollcall.llm.steps import stored, stored_result
-from rollcall.llm.texts import WORD, document_key, keyed_once
+from rollcall.llm.texts import WHITE_SPACE, document_key, keyed_once
 from rollcall.llm.union_find import find_roots, smallest_connected, united
 from rollcall.operators.joins import lookup, spread_join
 
 # monotonically_increasing_id() needs no more bits than these for up to eight million partitions.
 _NUMBER_BITS = 56
+_LAST_RANK = 1 << _NUMBER_BITS
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,6 @@ class LineMatching:
     similarity: float = 0.8
     bands: int = 10
     band_rows: int = 4
-    arithmetic: ModuleType = shingles
 
     @property
     def recall(self) -> float:
@@ -75,43 +73,61 @@ def _lines(text: Column | str) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(WORD)
-
-
-def _document_of_place() -> Column:
-    return F.struct("place.id", "place.content").alias("document")
+    return F.ltrim(line, F.lit(WHITE_SPACE)) == ""
 
 
 @stored_result
 def _kept_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per ``document`` that holds the first line of some component, the numbers of those lines as ``kept``."""
-    lines = stored(_distinct_lines(texts, matching))
+    """Per ``document`` that holds the first copy of some line, the numbers of the lines that stay as ``kept``."""
+    firsts = stored(_first_copies(texts))
+    lines = stored(_signed(_cut_out(texts, firsts), matching))
     followers = stored(_followers(lines))
-    candidates = stored(_texts_of(followers.select(F.explode(F.array("node", "leader")).alias("node")), lines, texts))
+    candidates = stored(_candidates(followers, lines, texts))
     with_leaders = _similar(followers.select("node", "leader").toDF("left", "right"), candidates, matching)
     roots = find_roots(with_leaders)
     roots = united(roots, _similar(_open_pairs(followers, roots, candidates, matching), candidates, matching))
-    later = smallest_connected(lines, roots, "place").where(F.col("place") != F.col("smallest"))
-    firsts = lines.join(later, "node", "anti")
-    return firsts.groupBy(_document_of_place()).agg(F.collect_list("place.line_no").alias("kept"))
+    places = candidates.select("node", F.struct("document", "line_no").alias("place"))
+    later = smallest_connected(places, roots, "place").where(F.col("place") != F.col("smallest")).select("place.*")
+    later = later.groupBy("document").agg(F.collect_list("line_no").alias("later"))
+    kept = F.array_except("wanted.line_no", F.coalesce("later", F.array()))
+    return firsts.join(later, "document", "left").select("document", kept.alias("kept"))
+
 
+def _first_copies(texts: DataFrame) -> DataFrame:
+    """Per ``document``, as ``wanted``: the ``line_no`` and the ``copies`` of each line that first occurs in it.
 
-def _distinct_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per distinct line: a ``node`` number, the ``place`` of its first occurrence, and its ``buckets``."""
+    Only digests of the lines are shuffled.
+    """
     occurrences = texts.select("document", F.posexplode(_lines("text")).alias("line_no", "line"))
-    digest = F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")
     distinct = (
         occurrences.where(~_is_blank(F.col("line")))
-        .groupBy(*digest)
-        .agg(F.min(F.struct("document.*", "line_no", "line")).alias("first"), F.count("*").alias("copies"))
-        .select("high", "low", "copies", "first.*")
+        .groupBy(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
+        .agg(F.min(F.struct("document", "line_no")).alias("first"), F.count("*").alias("copies"))
     )
-    keys = [name for name in distinct.columns if name != "line"]
+    return _per_document(distinct.select("first.*", "copies"), "copies")
+
+
+def _per_document(lines: DataFrame, value: str) -> DataFrame:
+    return lines.groupBy("document").agg(F.collect_list(F.struct("line_no", value)).alias("wanted"))
+
+
+def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A row for each entry of a document's list ``wanted``, with the text of that ``line``."""
+    # The lists are much smaller than the texts, so hashing them spares the sort of the texts.
+    found = texts.join(wanted.hint("shuffle_hash"), "document")
+    # As a generator's output, the lines are split once per document and not once per wanted line.
+    found = found.select("document", F.explode(F.array(_lines("text"))).alias("lines"), "wanted")
+    found = found.select("document", "lines", F.inline("wanted"))
+    return found.withColumn("line", F.col("lines")[F.col("line_no")]).drop("lines")
+
+
+def _signed(distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """Per distinct line: a ``node`` number, the ``document`` and ``line_no`` of its first copy, and its ``buckets``."""
     shape = matching.shingle_chars, matching.bands, matching.band_rows
-    signed = matching.arithmetic.band_buckets(distinct, keys, *shape)
+    signed = shingles.band_buckets(distinct, ["document", "line_no", "copies"], *shape)
     # Much-repeated lines get the lowest numbers, and so lead their buckets: they are what the others are variants of.
     node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), _NUMBER_BITS)
-    return signed.select(node.alias("node"), F.struct("id", "content", "line_no").alias("place"), "buckets")
+    return signed.select(node.alias("node"), "document", "line_no", "buckets")
 
 
 def _followers(lines: DataFrame) -> DataFrame:
@@ -123,13 +139,11 @@ def _followers(lines: DataFrame) -> DataFrame:
     return lookup(members, leaders, ["bucket"], "inner").where(F.col("node") != F.col("leader"))
 
 
-def _texts_of(nodes: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``line`` of each given ``node``, cut out of its document again."""
-    places = lines.join(nodes.distinct(), "node", "semi")
-    wanted = places.groupBy(_document_of_place()).agg(F.collect_list(F.struct("node", "place.line_no")).alias("wanted"))
-    # As a generator's output, the lines are split once per document and not once per wanted line.
-    found = texts.join(wanted, "document").select(F.explode(F.array(_lines("text"))).alias("lines"), "wanted")
-    return found.select("lines", F.inline("wanted")).select("node", F.col("lines")[F.col("line_no")].alias("line"))
+def _candidates(followers: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a bucket, with its ``line`` cut out of its document again."""
+    nodes = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
+    wanted = _per_document(lines.join(nodes.hint("shuffle_hash"), "node", "semi"), "node")
+    return _cut_out(texts, wanted).distinct()
 
 
 def _similar(pairs: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
@@ -137,8 +151,8 @@ def _similar(pairs: DataFrame, candidates: DataFrame, matching: LineMatching) ->
     sides = ("left", "right")
     pairs = pairs.distinct()
     for side in sides:
-        pairs = lookup(pairs, candidates.toDF(side, f"{side}_line"), [side], "inner")
-    measured = stored(matching.arithmetic.similarities(pairs, sides, matching.shingle_chars))
+        pairs = lookup(pairs, candidates.select("node", "line").toDF(side, f"{side}_line"), [side], "inner")
+    measured = stored(shingles.similarities(pairs, sides, matching.shingle_chars))
     return measured.where(F.col("similarity") >= matching.similarity).select(*sides)
 
 
@@ -152,13 +166,15 @@ def _open_pairs(followers: DataFrame, roots: DataFrame, candidates: DataFrame, m
     largest = F.max(F.struct("count", "root"))["root"].alias("main")
     divided = parts.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
     members = stored(lookup(members, divided, ["bucket"], "inner"))
-    sketches = matching.arithmetic.sketches(candidates.join(members, "node", "semi"), "node", matching.shingle_chars)
-    members = members.join(stored(sketches), "node")
+    sketches = shingles.sketches(candidates.join(members, "node", "semi"), "node", matching.shingle_chars)
+    members = members.join(sketches, "node")
 
     def as_side(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("bucket", "node", "root", "sketch").toDF("bucket", side, f"{side}_root", f"{side}_sketch")
+        # The largest component ranks last, and a pair is formed only from the side that ranks first.
+        rank = F.when(F.col("root") == F.col("main"), _LAST_RANK).otherwise(F.col("root"))
+        return rows.select("bucket", "node", rank, "sketch").toDF("bucket", side, f"{side}_rank", f"{side}_sketch")
 
-    possible = (F.col("left_root") != F.col("right_root")) & (
+    possible = (F.col("left_rank") < F.col("right_rank")) & (
         shingles.jaccard_bound("left_sketch", "right_sketch") >= matching.similarity
     )
     outside = members.where(F.col("root") != F.col("main"))

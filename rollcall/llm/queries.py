@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import shingles_numpy
 from rollcall.llm.byte_pairs import Vocabulary, encode, with_round_trip
 from rollcall.llm.embedding_dedup import near_duplicate_vectors
 from rollcall.llm.exact_dedup import exact_duplicates
 from rollcall.llm.language import fit_language_filters
 from rollcall.llm.licenses import scan_licenses
-from rollcall.llm.line_dedup import LineMatching, remove_repeated_lines
+from rollcall.llm.line_dedup import remove_repeated_lines
 from rollcall.llm.mixing import mix_sources
 from rollcall.llm.quality import fit_quality_model
 from rollcall.llm.simhash import near_duplicates
@@ -51,8 +50,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that an earlier line repeats or nearly repeats, and their number."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    cleaned = remove_repeated_lines(docs, LineMatching(arithmetic=shingles_numpy))
-    return cleaned.select("document.doc_id", "document.text", "n_lines", "n_removed")
+    return remove_repeated_lines(docs).select("document.doc_id", "document.text", "n_lines", "n_removed")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

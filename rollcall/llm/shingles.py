@@ -1,6 +1,7 @@
 """Character shingles of lines, as Spark expressions: MinHash signatures, bitmaps and exact similarity.
 
-A shingle is a run of ``size`` code points. A line that is shorter than that is its own only shingle.
+A shingle is a run of ``size`` code points. A line that is shorter than that is its own only shingle. Spark walks to a
+substring of a string from its start, so shingles are cut from an encoding of fixed width, in constant time each.
 """
 
 from __future__ import annotations
@@ -11,28 +12,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark walks to a substring from the start of its string, so lines are first cut into pieces of so many shingles.
-_PIECE_SHINGLES = 16
+from rollcall.llm.steps import stored
+
+# A row of the signature's aggregation stands for so many shingles, which share one update of the running minima.
+_PIECE_SHINGLES = 32
 BITMAP_WORDS = 32
 
 
-def _pieces(line: Column | str, size: int) -> Column:
-    pattern = f"(?s)(?=(.{{{size},{size + _PIECE_SHINGLES - 1}}}+|^.+)).{{1,{_PIECE_SHINGLES}}}+"
-    return F.regexp_extract_all(line, F.lit(pattern), 1)
+def _starts(encoded: Column | str, width: int, step: int) -> Column:
+    return F.sequence(F.lit(1), _last_start(encoded, width), F.lit(step))
 
 
-def _shingle_count(piece: Column | str, size: int) -> Column:
-    return F.greatest(F.length(piece) - (size - 1), F.lit(1))
+def _last_start(encoded: Column | str, width: int) -> Column:
+    return F.greatest(F.length(encoded) - (width - 1), F.lit(1))
 
 
 def _shingle_set(line: Column | str, size: int) -> Column:
     """The distinct shingles of a line, each as its 64-bit hash."""
 
-    def of_piece(piece: Column) -> Column:
-        starts = F.sequence(F.lit(1), _shingle_count(piece, size))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(piece, start, size)))
+    def hashes(encoded: Column) -> Column:
+        width = 4 * size
+        return F.transform(_starts(encoded, width, 4), lambda start: F.xxhash64(F.substring(encoded, start, width)))
 
-    return F.array_distinct(F.flatten(F.transform(_pieces(line, size), of_piece)))
+    # As a lambda's argument, the line is encoded once and not once per shingle.
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
 
 def similarities(pairs: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
@@ -45,13 +48,16 @@ def similarities(pairs: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 def band_buckets(lines: DataFrame, keys: Sequence[str], size: int, bands: int, band_rows: int) -> DataFrame:
     """Per row with a ``line``, told apart by ``keys``: its ``buckets``, a hash of each band of its MinHash signature.
 
-    All of it runs in generated code, and rows that are partitioned by some of the keys are not shuffled again.
+    All of it runs in generated code, and rows that are partitioned by some of the keys are not shuffled again. Here
+    a shingle is ``size`` units of UTF-16, so it has fewer characters where some lie beyond the basic plane.
     """
-    pieces = lines.select(*keys, F.explode(_pieces("line", size)).alias("piece"))
-    pieces = pieces.withColumn("last", _shingle_count("piece", size))
+    width = 2 * size
+    encoded = lines.select(*keys, F.encode("line", "UTF-16LE").alias("units"))
+    pieces = encoded.withColumn("last", _last_start("units", width))
+    pieces = pieces.withColumn("start", F.explode(_starts("units", width, 2 * _PIECE_SHINGLES)))
     hashes = {
-        f"hash_{start}": F.hash(F.substring("piece", F.least(F.lit(start), "last"), size))
-        for start in range(1, _PIECE_SHINGLES + 1)
+        f"hash_{n}": F.expr(f"hash(substring(units, least(start + {2 * n}, last), {width}))")
+        for n in range(_PIECE_SHINGLES)
     }
     # Each random mask puts the hashes into another order, in which every shingle is equally likely to come first.
     masks = random.Random(0).sample(range(-(2**31), 2**31), bands * band_rows)
@@ -61,13 +67,16 @@ def band_buckets(lines: DataFrame, keys: Sequence[str], size: int, bands: int, b
 
 
 def sketches(lines: DataFrame, key: str, size: int) -> DataFrame:
-    """Per ``key`` with a ``line``: a ``sketch`` that holds its number of shingles, and a bitmap with a bit for each."""
+    """Per ``key`` with a ``line``: a stored ``sketch`` of its number of shingles, and a bitmap with a bit for each."""
     shingles = lines.select(key, F.explode(_shingle_set("line", size)).alias("shingle"))
     bits = shingles.select(
         key, F.pmod("shingle", F.lit(BITMAP_WORDS)).alias("word"), F.expr("1L << int(shingle >>> 58)").alias("bit")
     )
     words = (F.expr(f"bit_or(if(word = {word}, bit, 0L))").alias(f"bits_{word}") for word in range(BITMAP_WORDS))
-    return bits.groupBy(key).agg(F.struct(F.count("*").alias("shingles"), *words).alias("sketch"))
+    table = stored(bits.groupBy(key).agg(F.count("*").alias("shingles"), *words))
+    # Fields that cannot be null keep the code of ``jaccard_bound`` short enough for the JVM to compile.
+    fields = (F.coalesce(name, F.lit(0)).alias(name) for name in table.columns[1:])
+    return table.select(key, F.struct(*fields).alias("sketch"))
 
 
 def jaccard_bound(ours: str, theirs: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\v\f\r"
 
 # Python works on about this much text at a time, which keeps its arrays in the processor's cache.
 SLICE_BYTES = 1 << 17

@@ -7,12 +7,14 @@ enough, union-find joins the links, and of each component only the line that com
 A bucket is not paired up. Its lines are compared with its leader, which settles a group of variants with one
 comparison each. Only lines that this leaves in different components are then compared with each other.
 
-The whole job is made of Spark's own functions, so the executors run no Python.
+The arithmetic on shingles comes from one of two modules with the same functions. With ``shingles``, the default, the
+whole job is made of Spark's own functions. ``shingles_numpy`` needs Python on the executors and is much faster.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from types import ModuleType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ class LineMatching:
     similarity: float = 0.8
     bands: int = 10
     band_rows: int = 4
+    arithmetic: ModuleType = shingles
 
     @property
     def recall(self) -> float:
@@ -117,14 +120,14 @@ def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     found = texts.join(wanted.hint("shuffle_hash"), "document")
     # As a generator's output, the lines are split once per document and not once per wanted line.
     found = found.select("document", F.explode(F.array(_lines("text"))).alias("lines"), "wanted")
-    found = found.select("document", "lines", F.inline("wanted"))
-    return found.withColumn("line", F.col("lines")[F.col("line_no")]).drop("lines")
+    entries = F.transform("wanted", lambda entry: entry.withField("line", F.col("lines")[entry["line_no"]]))
+    return found.select("document", F.inline(entries))
 
 
 def _signed(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """Per distinct line: a ``node`` number, the ``document`` and ``line_no`` of its first copy, and its ``buckets``."""
     shape = matching.shingle_chars, matching.bands, matching.band_rows
-    signed = shingles.band_buckets(distinct, ["document", "line_no", "copies"], *shape)
+    signed = matching.arithmetic.band_buckets(distinct, ["document", "line_no", "copies"], *shape)
     # Much-repeated lines get the lowest numbers, and so lead their buckets: they are what the others are variants of.
     node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), _NUMBER_BITS)
     return signed.select(node.alias("node"), "document", "line_no", "buckets")
@@ -152,7 +155,7 @@ def _similar(pairs: DataFrame, candidates: DataFrame, matching: LineMatching) ->
     pairs = pairs.distinct()
     for side in sides:
         pairs = lookup(pairs, candidates.select("node", "line").toDF(side, f"{side}_line"), [side], "inner")
-    measured = stored(shingles.similarities(pairs, sides, matching.shingle_chars))
+    measured = stored(matching.arithmetic.similarities(pairs, sides, matching.shingle_chars))
     return measured.where(F.col("similarity") >= matching.similarity).select(*sides)
 
 
@@ -166,8 +169,8 @@ def _open_pairs(followers: DataFrame, roots: DataFrame, candidates: DataFrame, m
     largest = F.max(F.struct("count", "root"))["root"].alias("main")
     divided = parts.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
     members = stored(lookup(members, divided, ["bucket"], "inner"))
-    sketches = shingles.sketches(candidates.join(members, "node", "semi"), "node", matching.shingle_chars)
-    members = members.join(sketches, "node")
+    sketches = matching.arithmetic.sketches(candidates.join(members, "node", "semi"), "node", matching.shingle_chars)
+    members = members.join(stored(sketches), "node").withColumn("sketch", shingles.without_nulls("sketch"))
 
     def as_side(rows: DataFrame, side: str) -> DataFrame:
         # The largest component ranks last, and a pair is formed only from the side that ranks first.

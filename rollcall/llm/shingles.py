@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.steps import stored
-
 # A row of the signature's aggregation stands for so many shingles, which share one update of the running minima.
 _PIECE_SHINGLES = 32
 BITMAP_WORDS = 32
@@ -67,16 +65,19 @@ def band_buckets(lines: DataFrame, keys: Sequence[str], size: int, bands: int, b
 
 
 def sketches(lines: DataFrame, key: str, size: int) -> DataFrame:
-    """Per ``key`` with a ``line``: a stored ``sketch`` of its number of shingles, and a bitmap with a bit for each."""
+    """Per ``key`` with a ``line``: a ``sketch`` that holds its number of shingles, and a bitmap with a bit for each."""
     shingles = lines.select(key, F.explode(_shingle_set("line", size)).alias("shingle"))
     bits = shingles.select(
         key, F.pmod("shingle", F.lit(BITMAP_WORDS)).alias("word"), F.expr("1L << int(shingle >>> 58)").alias("bit")
     )
     words = (F.expr(f"bit_or(if(word = {word}, bit, 0L))").alias(f"bits_{word}") for word in range(BITMAP_WORDS))
-    table = stored(bits.groupBy(key).agg(F.count("*").alias("shingles"), *words))
-    # Fields that cannot be null keep the code of ``jaccard_bound`` short enough for the JVM to compile.
-    fields = (F.coalesce(name, F.lit(0)).alias(name) for name in table.columns[1:])
-    return table.select(key, F.struct(*fields).alias("sketch"))
+    return bits.groupBy(key).agg(F.struct(F.count("*").alias("shingles"), *words).alias("sketch"))
+
+
+def without_nulls(sketch: str) -> Column:
+    """A sketch whose fields cannot be null, which spares ``jaccard_bound`` a test for each of them."""
+    fields = ["shingles", *(f"bits_{word}" for word in range(BITMAP_WORDS))]
+    return F.struct(*(F.coalesce(f"{sketch}.{name}", F.lit(0)).alias(name) for name in fields))
 
 
 def jaccard_bound(ours: str, theirs: str) -> Column:

@@ -7,12 +7,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.llm import line_dedup, shingles, steps
+from rollcall.llm import line_dedup, shingles, shingles_numpy, steps
 from rollcall.llm.line_dedup import LineMatching, remove_repeated_lines
 from tests.llm.corpus import ODD_ROWS, components, documents, final_plan, id_order, prose
 
 SIZE = LineMatching().shingle_chars
 
+both_ways = pytest.mark.parametrize("arithmetic", [shingles, shingles_numpy], ids=["spark", "numpy"])
+
 
 def shingle_set(line: str) -> set[str]:
     return {line[start : start + SIZE] for start in range(max(1, len(line) - SIZE + 1))}
@@ -45,7 +47,8 @@ def by_brute_force(rows) -> Counter:
     return Counter((doc_id, text and "\n".join(filter(stays, text.split("\n")))) for doc_id, text in docs)
 
 
-def test_one_line_of_each_component_stays_and_no_python_runs(spark, monkeypatch):
+@both_ways
+def test_one_line_of_each_component_stays_and_python_runs_only_if_asked(spark, monkeypatch, arithmetic):
     base, chain = prose(1, 60), [prose(2, 60)]
     for step in range(6):
         chain.append(edited(chain[-1], 2, step))
@@ -59,14 +62,15 @@ def test_one_line_of_each_component_stays_and_no_python_runs(spark, monkeypatch)
     plans, materialize = [], steps.materialize
     monkeypatch.setattr(steps, "materialize", lambda table: plans.append(final_plan(table)) or materialize(table))
     docs = documents(spark, rows)
-    cleaned = remove_repeated_lines(docs)
+    cleaned = remove_repeated_lines(docs, LineMatching(arithmetic=arithmetic))
     found = cleaned.collect()
 
     assert Counter((row.document.doc_id, row.document.text) for row in found) == by_brute_force(rows)
     assert list(found[0].document.asDict()) == docs.columns
     assert [row[1:] for row in found if row.document.doc_id == 400] == [(6, 1)]
     assert [row[1:] for row in found if row.document.doc_id == 9001] == [(0, 0)]
-    assert not any("Python" in plan or "InArrow" in plan for plan in [*plans, final_plan(cleaned)])
+    runs_python = any("Python" in plan or "InArrow" in plan for plan in [*plans, final_plan(cleaned)])
+    assert runs_python == (arithmetic is shingles_numpy)
 
 
 def test_a_large_group_of_variants_is_not_paired_up(spark, monkeypatch):
@@ -80,20 +84,31 @@ def test_a_large_group_of_variants_is_not_paired_up(spark, monkeypatch):
     assert sum(compared) < 5 * len(rows)
 
 
+def test_the_texts_are_shuffled_once_to_be_cleaned(spark, tmp_path, monkeypatch):
+    def keep_first_lines(texts, matching):
+        return steps.stored(texts.select("document", F.array(F.lit(0)).alias("kept"))).hint("merge")
+
+    monkeypatch.setattr(line_dedup, "_kept_lines", keep_first_lines)
+    documents(spark, [(n, prose(n, 5)) for n in range(9)]).write.parquet(f"{tmp_path}/documents")
+    cleaned = remove_repeated_lines(spark.read.parquet(f"{tmp_path}/documents"))
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
 
-def test_similarities_are_exact_bounds_hold_and_bands_find_the_borderline_pairs(spark):
+@both_ways
+def test_similarities_are_exact_bounds_hold_and_bands_find_the_borderline_pairs(spark, arithmetic):
     originals = [prose(n, 1 + n % 90, "bb") for n in range(900)]
     pairs = [(n, line, edited(line, 1 + len(line) // 110, n)) for n, line in enumerate(originals)]
     expected = {n: similarity(shingle_set(ours), shingle_set(theirs)) for n, ours, theirs in pairs}
     table = spark.createDataFrame(pairs, "pair long, left_line string, right_line string")
-    joined = shingles.similarities(table, ["pair"], SIZE)
+    joined = arithmetic.similarities(table, ["pair"], SIZE)
     for side in ("left", "right"):
         lines = table.select("pair", F.col(f"{side}_line").alias("line"))
-        joined = joined.join(shingles.sketches(lines, "pair", SIZE).toDF("pair", f"{side}_sketch"), "pair")
-        joined = joined.join(shingles.band_buckets(lines, ["pair"], SIZE, 10, 4).toDF("pair", side), "pair")
+        joined = joined.join(arithmetic.sketches(lines, "pair", SIZE).toDF("pair", f"{side}_sketch"), "pair")
+        joined = joined.join(arithmetic.band_buckets(lines, ["pair"], SIZE, 10, 4).toDF("pair", side), "pair")
     bound = shingles.jaccard_bound("left_sketch", "right_sketch")
     found = joined.withColumns({"bound": bound, "met": F.arrays_overlap("left", "right")}).collect()
 

@@ -39,7 +39,7 @@ def document_key(id_col: str, *content: Column | str) -> Column:
     """Tells documents apart even if their ids are null or repeat. It is never null and sorts by its field ``id``."""
     # A stored key's fields are nullable. Were this one's not, a join of the two would cast it and so shuffle twice.
     digest = F.try_add(F.xxhash64(*content), F.lit(0))
-    return F.struct(F.col(id_col).alias("id"), digest.alias("content"))
+    return F.named_struct(F.lit("id"), F.col(id_col), F.lit("content"), digest)
 
 
 def keyed_once(docs: DataFrame, key: Column) -> DataFrame:

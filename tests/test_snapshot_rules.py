@@ -10,9 +10,10 @@ from rollcall.jobs.analyses import source_drift
 from rollcall.jobs.assembly import assemble_sources
 from rollcall.jobs.master_snapshot import take_snapshot
 from rollcall.jobs.month_load import load_month
-from rollcall.model import CODES, CONTACTS, MEMBER, MEMBERS, PROFILES, SNAPSHOT, SNAPSHOT_ORIGINS
+from rollcall.model import CODES, CONTACTS, MEMBER, MEMBERS, PROFILES, SNAPSHOT, SNAPSHOT_ORIGINS, SPANS
 from rollcall.plans.codes import Codes
-from rollcall.plans.history_snapshot import member_addresses
+from rollcall.plans.coverage import enrolled_plans
+from rollcall.plans.history_snapshot import history_rows, home_phones_and_emails, member_addresses
 from rollcall.plans.month_snapshot import identities, own_addresses
 from rollcall.plans.normalized import LINKED_KINDS
 from rollcall.sources.warehouse import Replace, Warehouse
@@ -78,6 +79,36 @@ def test_a_dependent_who_lives_with_the_primary_never_falls_back_on_an_own_addre
     assert found == {1: ("Head", "Head"), 2: ("Head", "Head"), 3: (None, "Own"), 4: (None, None), 5: (None, None)}
 
 
+def test_the_primary_home_phone_beats_a_newer_one_and_the_newest_unended_email_wins(folder_of):
+    home_phone = {"reference_data_id": 5, "reference_code": "HOME_PHONE"}
+
+    def phone(number: str, is_primary: int | None) -> dict:
+        return {"phone_number": number, "type_code": 5, "is_primary_code": is_primary}
+
+    def email(address: str, **values) -> dict:
+        return {"kind": "EMAIL", "email": address, **values}
+
+    contacts = {
+        1: [phone("5550101", YES), phone("5550102", NO), email("old@example.org"), email("new@example.org")],
+        2: [phone("5550103", NO), phone("5550104", None), email("ended@example.org", effective_end_date=LATE)],
+        3: [phone("5550105", NO), phone("555-0106", YES)],
+    }
+    tables = folder_of({CODES: [*CODE_ROWS, home_phone], CONTACTS: versions("contact_id", "PHONE", contacts)})
+    chosen = home_phones_and_emails(tables.read(CONTACTS), Codes(tables.read(CODES)))
+    found = by_key(chosen, MEMBER, "phone_num", "email")
+    assert found == {1: (5550101, "new@example.org"), 2: (5550103, None), 3: (None, None)}
+
+
+def test_a_member_without_attributes_is_in_the_history_and_one_with_only_ended_ones_is_not(folder_of):
+    rows = covered_member({MEMBER: 2, "kind": "ATTR", "effective_end_date": EARLY})
+    for table in (MEMBERS, SPANS):
+        rows[table].append(rows[table][0] | {MEMBER: 2})
+    rows[SPANS][1]["span_id"] = 2
+    tables = folder_of(rows)
+    history = history_rows(tables, enrolled_plans(tables, RUN.recon_date), RUN, "test")
+    assert by_key(history, MEMBER, "mbr_ssn_num", "sex_cd") == {1: (None, "U")}
+
+
 @pytest.mark.parametrize("take", [load_month, lambda *run: take_snapshot(*run, "QORV")], ids=["month", "history"])
 def test_a_new_snapshot_has_no_drift_and_an_edit_shows_as_itself(warehouse_of, folder_of, take):
     names = [{"kind": "NAME", "last_name": "Vale", "effective_end_date": EARLY}, {"kind": "NAME", "last_name": "Wren"}]

@@ -3,14 +3,20 @@
 The code of a unit vector is the corner of a randomly rotated cube that is nearest to it, and its factor is the inner
 product of the two. The corner's inner product with any other unit vector, divided by the factor, is an unbiased
 estimate of the two vectors' cosine, and the factor also tells how far off that estimate can be.
+
+Two codes alone also say something: each bit differs with a chance of the vectors' angle over pi. So that this is
+telling in few dimensions too, a short code goes on with the corners of further cubes.
 """
 
 from __future__ import annotations
 
+from math import acos, ceil, erfc, log, pi
+
 import numpy as np
 
 # Room for the rounding of estimates, which are computed in single precision.
 _ROUNDING = 1e-4
+_MIN_CODE_BITS = 256
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -19,6 +25,11 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def code_bits(size: int) -> int:
+    """The length of the code of a vector with ``size`` components."""
+    return ceil(_MIN_CODE_BITS / size) * size
+
+
 class BinaryCoder:
     """Encodes vectors of any length and estimates cosines from their codes. The same seed gives the same rotations."""
 
@@ -26,23 +37,26 @@ class BinaryCoder:
         self._seed = seed
         self._rotations: dict[int, np.ndarray] = {}
 
-    def _rotated(self, units: np.ndarray) -> np.ndarray:
-        size = units.shape[1]
+    def _axes(self, size: int) -> np.ndarray:
+        """The axes of all cubes as columns, one cube after the other."""
         if size not in self._rotations:
-            axes, triangle = np.linalg.qr(np.random.default_rng([self._seed, size]).standard_normal((size, size)))
-            self._rotations[size] = (axes * np.sign(np.diag(triangle))).astype(np.float32)
-        return units.astype(np.float32) @ self._rotations[size]
+            shape = code_bits(size) // size, size, size
+            axes, triangles = np.linalg.qr(np.random.default_rng([self._seed, size]).standard_normal(shape))
+            signs = np.sign(np.diagonal(triangles, axis1=1, axis2=2))
+            self._rotations[size] = np.hstack(axes * signs[:, None]).astype(np.float32)
+        return self._rotations[size]
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The packed code and the correction factor of each unit vector."""
-        rotated = self._rotated(units)
-        return np.packbits(rotated > 0, axis=1), np.minimum(np.abs(rotated).sum(axis=1) / units.shape[1] ** 0.5, 1)
+        size = units.shape[1]
+        rotated = units.astype(np.float32) @ self._axes(size)
+        return np.packbits(rotated > 0, axis=1), np.minimum(np.abs(rotated[:, :size]).sum(axis=1) / size**0.5, 1)
 
     def estimates(self, codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The estimated cosine of every coded vector, by row, with every unit vector, by column."""
         size = units.shape[1]
         corners = (np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1) / size**0.5
-        return corners / factors[:, None] @ self._rotated(units).T
+        return corners / factors[:, None] @ (units.astype(np.float32) @ self._axes(size)[:, :size]).T
 
 
 def lowest_estimates(factors: np.ndarray, size: int, cosine: float, standard_errors: float) -> np.ndarray:
@@ -53,3 +67,21 @@ def lowest_estimates(factors: np.ndarray, size: int, cosine: float, standard_err
     """
     alignment = min(1.0, standard_errors / max(size - 1, 1) ** 0.5)
     return cosine - np.sqrt(1 - factors**2) / factors * (1 - cosine**2) ** 0.5 * alignment - _ROUNDING
+
+
+def differing_bits(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """In how many bits each of our codes, by row, differs from each of theirs, by column."""
+    ours, theirs = (np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1 for codes in (ours, theirs))
+    return (ours.shape[1] - ours @ theirs.T) / 2
+
+
+def most_differing_bits(size: int, cosine: float, standard_errors: float) -> int:
+    """The upper confidence bound of ``differing_bits`` for vectors at ``cosine`` or closer.
+
+    The count is skewed, so the bound is where its binomial tail is as thin as the normal one at ``standard_errors``.
+    """
+    bits, chance = code_bits(size), acos(cosine) / pi
+    counts = np.arange(1, bits + 1)
+    steps = np.log((bits - counts + 1) / counts * chance / (1 - chance))
+    at_least = np.cumsum(np.exp(bits * log(1 - chance) + np.cumsum(steps))[::-1])
+    return int(np.count_nonzero(at_least > erfc(standard_errors / 2**0.5) / 2))

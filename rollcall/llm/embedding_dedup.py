@@ -6,7 +6,8 @@ its estimate lies below the confidence bound. A block gives back a link count an
 pairs, and union-find joins the roots.
 
 A group that is too large for one block is divided by random hyperplanes, and that is repeated in so many bands that
-close vectors are all but certain to meet in one of them. A bucket that is still crowded is cut into tiles.
+close vectors are all but certain to meet in one of them. A bucket that is still crowded is cut into tiles. Only the
+codes travel to every band. A vector follows just to the blocks where its code first meets a close one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.binary_codes import BinaryCoder, lowest_estimates, unit_rows
+from rollcall.llm.binary_codes import BinaryCoder, differing_bits, lowest_estimates, most_differing_bits, unit_rows
 from rollcall.llm.steps import stored, stored_result
 from rollcall.llm.union_find import find_roots, smallest_connected
 from rollcall.operators.joins import lookup
@@ -33,7 +34,7 @@ _CODED = pa.struct({"code": pa.list_(pa.int8()), "factor": pa.float32(), "cells"
 class VectorMatching:
     """When two vectors are linked, and how sure the search is to find them.
 
-    ``standard_errors`` is the width of the confidence bound, and ``miss_rate`` the chance that a pair right at
+    ``standard_errors`` is the width of the confidence bounds, and ``miss_rate`` the chance that a pair right at
     ``min_cosine`` shares no bucket. Both hold for groups of every size. Buckets aim at ``bucket_rows`` vectors, and a
     block holds two tiles of about ``tile_rows``.
     """
@@ -78,7 +79,7 @@ def near_duplicate_vectors(
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("row").alias("first"))
     distinct = stored(distinct.withColumns({"node": F.monotonically_increasing_id(), "size": F.size("vector")}))
 
-    found = stored(_compared(_in_blocks(stored(_coded(distinct, matching)), matching.tile_rows), matching))
+    found = _local_links(distinct, matching)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = smallest_connected(distinct, find_roots(found.select("node", "root").toDF("left", "right")), "first")
     verdicts = distinct.join(links, "node", "left").join(linked.drop("first"), "node", "left")
@@ -92,6 +93,15 @@ def near_duplicate_vectors(
     )
 
 
+@stored_result
+def _local_links(distinct: DataFrame, matching: VectorMatching) -> DataFrame:
+    """Per block and ``node`` that has links in it: their number, counting copies, and a ``root`` that they lead to."""
+    coded = stored(_coded(distinct, matching))
+    visits = stored(_near_another_code(_in_blocks(coded, matching.tile_rows), matching))
+    visits = visits.join(coded.select("node", "code", "factor", "cells"), "node")
+    return _compared(visits.join(distinct.select("node", "copies", "vector"), "node"), matching)
+
+
 def _has_direction(vector: Column) -> Column:
     # Spark sorts NaN above infinity, so one comparison rules out both.
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -107,7 +117,7 @@ def _lists(matrix: np.ndarray) -> pa.Array:
 
 
 def _coded(distinct: DataFrame, matching: VectorMatching) -> DataFrame:
-    """Add each vector's ``code`` and ``factor``, and its ``cells``: the side of the hyperplanes it is on, per band."""
+    """Each vector's ``code`` and ``factor``, and its ``cells``: the side of the hyperplanes it is on, per band."""
 
     def encode_alike(coder: BinaryCoder, units: np.ndarray, planes: int) -> pa.Array:
         codes, factors = coder.encode(units)
@@ -130,7 +140,7 @@ def _coded(distinct: DataFrame, matching: VectorMatching) -> DataFrame:
     halvings = F.greatest(F.ceil(F.log2(F.count("*") / matching.bucket_rows)), F.lit(0))
     divided = lookup(distinct, distinct.groupBy("group", "size").agg(halvings.alias("planes")), ["group", "size"])
     coded = F.arrow_udf(encode, "struct<code: array<tinyint>, factor: float, cells: array<long>>")("vector", "planes")
-    return divided.withColumn("coded", coded).select("group", "size", "node", "copies", "vector", "coded.*")
+    return divided.withColumn("coded", coded).select("group", "size", "node", "coded.*")
 
 
 def _in_blocks(coded: DataFrame, tile_rows: int) -> DataFrame:
@@ -147,11 +157,23 @@ def _in_blocks(coded: DataFrame, tile_rows: int) -> DataFrame:
     )
     block = F.struct(*bucket, F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
     side = F.signum(F.col("tile") - F.col("other")).cast("int").alias("side")
-    return dealt.select(block.alias("block"), side, "band", "node", "copies", "vector", "code", "factor", "cells")
+    return dealt.select(block.alias("block"), side, "band", "size", "node", "code", "cells")
+
+
+def _near_another_code(blocks: DataFrame, matching: VectorMatching) -> DataFrame:
+    """The nodes of each block whose code is close to one that it has not met in an earlier band."""
+    visit = blocks.select("block", "side", "band", "node").schema
+
+    def screen(block: pa.Table) -> pa.Table:
+        codes, (ours, theirs) = _matrix(block["code"]).view(np.uint8), _tiles(block)
+        bound = most_differing_bits(block["size"][0].as_py(), matching.min_cosine, matching.standard_errors)
+        pairs = _first_meetings(block, differing_bits(codes[ours], codes[theirs]) <= bound)
+        return block.select(visit.names).filter(np.bincount(np.concatenate(pairs), minlength=len(block)) > 0)
+
+    return blocks.groupBy("block").applyInArrow(screen, visit)
 
 
 def _compared(blocks: DataFrame, matching: VectorMatching) -> DataFrame:
-    """Per block and ``node`` that has links in it: their number, counting copies, and a ``root`` that they lead to."""
     coder = BinaryCoder(matching.seed)
 
     def compare(block: pa.Table) -> pa.Table:
@@ -164,18 +186,29 @@ def _compared(blocks: DataFrame, matching: VectorMatching) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(compare, "node long, root long, links long")
 
 
-def _links(block: pa.Table, coder: BinaryCoder, matching: VectorMatching) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the linked pairs of a block, without those that have met in an earlier band."""
-    units, sides, factors = unit_rows(_matrix(block["vector"])), block["side"].to_numpy(), block["factor"].to_numpy()
-    ours, theirs = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    estimates = coder.estimates(_matrix(block["code"]).view(np.uint8)[ours], factors[ours], units[theirs])
-    bounds = lowest_estimates(factors[ours], units.shape[1], matching.min_cosine, matching.standard_errors)
-    possible = estimates >= bounds[:, None]
-    rows, columns = np.nonzero(possible if sides.any() else np.triu(possible, 1))
+def _tiles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of a block's two tiles, which are the same if it pairs a tile with itself."""
+    sides = block["side"].to_numpy()
+    return np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+
+
+def _first_meetings(block: pa.Table, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the ``possible`` pairs of the two tiles, without those that have met in an earlier band."""
+    ours, theirs = _tiles(block)
+    rows, columns = np.nonzero(possible if block["side"].to_numpy().any() else np.triu(possible, 1))
     left, right = ours[rows], theirs[columns]
     for cells in _matrix(block["cells"]).T[: block["band"][0].as_py()]:
         apart = cells[left] != cells[right]
         left, right = left[apart], right[apart]
+    return left, right
+
+
+def _links(block: pa.Table, coder: BinaryCoder, matching: VectorMatching) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the linked pairs that first meet in this block."""
+    units, factors, (ours, theirs) = unit_rows(_matrix(block["vector"])), block["factor"].to_numpy(), _tiles(block)
+    estimates = coder.estimates(_matrix(block["code"]).view(np.uint8)[ours], factors[ours], units[theirs])
+    bounds = lowest_estimates(factors[ours], units.shape[1], matching.min_cosine, matching.standard_errors)
+    left, right = _first_meetings(block, estimates >= bounds[:, None])
     steps = (slice(start, start + len(units)) for start in range(0, len(left) + 1, len(units)))
     cosines = np.concatenate([np.einsum("ij,ij->i", units[left[step]], units[right[step]]) for step in steps])
     return left[cosines >= matching.min_cosine], right[cosines >= matching.min_cosine]

@@ -6,7 +6,8 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from rollcall.llm.binary_codes import BinaryCoder, lowest_estimates, unit_rows
+from rollcall.llm import embedding_dedup
+from rollcall.llm.binary_codes import BinaryCoder, differing_bits, lowest_estimates, most_differing_bits, unit_rows
 from rollcall.llm.embedding_dedup import VectorMatching, near_duplicate_vectors
 from tests.llm.corpus import components, with_clashes
 
@@ -58,3 +59,32 @@ def test_estimates_are_unbiased_and_their_bound_spares_only_distant_pairs():
         bounds.append(lowest_estimates(factors, 64, 0.98, standard_errors=6))
     assert np.mean(estimates, axis=0) == pytest.approx([1, 0.98, 0.3], abs=0.015)
     assert (np.array(estimates) >= bounds).mean(axis=0).tolist() == [1, 1, 0]
+
+
+@pytest.mark.parametrize("size", [2, 48, 300])
+def test_codes_at_the_threshold_stay_within_their_bound_and_distant_ones_do_not(size):
+    draw = np.random.default_rng(size)
+    units, others = (unit_rows(draw.standard_normal((2000, size))) for _ in range(2))
+    across = unit_rows(others - units * np.einsum("ij,ij->i", units, others)[:, None])
+    coder, bound = BinaryCoder(0), most_differing_bits(size, 0.98, standard_errors=6)
+
+    def distances(cosine: float) -> np.ndarray:
+        turned = cosine * units + (1 - cosine**2) ** 0.5 * across
+        return np.diag(differing_bits(coder.encode(units)[0], coder.encode(turned)[0]))
+
+    assert distances(0.98).max() <= bound < distances(0.3).min()
+
+
+def test_only_vectors_with_a_close_code_are_sent_to_a_block(spark, monkeypatch):
+    sent, compared = [], embedding_dedup._compared
+
+    def noting_size(blocks, matching):
+        sent.append(blocks.count())
+        return compared(blocks, matching)
+
+    monkeypatch.setattr(embedding_dedup, "_compared", noting_size)
+    vectors = np.random.default_rng(5).standard_normal((600, 48))
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate([*vectors, *(vectors[:10] + 0.05)])]
+    found = near_duplicate_vectors(table(spark, rows), VectorMatching(bucket_rows=60))
+    assert sorted(found.where("NOT kept").collect()) == [(600 + n, 1, n, False) for n in range(10)]
+    assert sent == [20]

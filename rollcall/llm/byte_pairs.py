@@ -132,7 +132,11 @@ def _concatenate(id_lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
 
 
 def _scanned_chunks(texts: DataFrame, pattern: str, chunk_chars: int, overlap_chars: int) -> DataFrame:
-    """Each row's ``chunks`` in order: their ``own`` text, and the ``lengths`` of their pieces into the overlap."""
+    """Each row's ``chunks`` in order: their ``own`` text, and the ``lengths`` of their pieces into the overlap.
+
+    Rows that repeat both id and text are counted per input partition before they are shuffled. So a group holds the
+    chunks of just one text, and the copies of a much-repeated row stay spread over the tasks.
+    """
 
     def scan(chunks: Sequence[bytes]) -> pa.Array:
         splitter = regex.compile(pattern)
@@ -142,16 +146,16 @@ def _scanned_chunks(texts: DataFrame, pattern: str, chunk_chars: int, overlap_ch
     cut = F.regexp_extract_all("text", F.lit(overlapping), 1)
     # As a generator's output, the digest is taken once per text and not once per chunk.
     chunks = texts.select("id", "text", F.explode(F.array(F.sha2("text", 256))).alias("digest"))
-    chunks = chunks.select("id", "digest", F.posexplode(cut).alias("number", "chunk"))
-    chunks = chunks.repartition("id", "digest", "number")
+    row = ["id", "digest", "partition"]
+    chunks = chunks.withColumn("partition", F.spark_partition_id())
+    chunks = chunks.select(*row, F.posexplode(cut).alias("number", "chunk")).groupBy(*row, "number", "chunk").count()
     own = F.substring("chunk", 1, chunk_chars).cast("binary").alias("own")
-    scanned = chunks.select("id", "digest", "number", own, map_texts(scan, "chunk", "array<int>").alias("lengths"))
-    gathered = scanned.groupBy("id", "digest").agg(
+    scanned = chunks.select(*row, "count", "number", own, map_texts(scan, "chunk", "array<int>").alias("lengths"))
+    gathered = scanned.groupBy(*row).agg(
         F.sort_array(F.collect_list(F.struct("number", "own", "lengths"))).alias("chunks"),
-        F.count_if(F.col("number") == 0).cast("int").alias("rows"),
+        F.max("count").cast("int").alias("rows"),
     )
-    once = F.filter("chunks", lambda _, place: place % F.col("rows") == 0)
-    return gathered.select("id", F.explode(F.array_repeat(once, "rows")).alias("chunks"))
+    return gathered.select("id", F.explode(F.array_repeat("chunks", "rows")).alias("chunks"))
 
 
 def _trusted_lengths(chunk: str, splitter: regex.Pattern) -> np.ndarray:

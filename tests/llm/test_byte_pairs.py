@@ -7,6 +7,7 @@ from struct import pack
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from rollcall.llm.byte_pairs import SPLIT_PATTERN, Vocabulary, decode, encode, with_round_trip
 from rollcall.llm.queries import VOCABULARY_FILE
@@ -50,6 +51,14 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary, in_one_go):
     assert Counter((*row[:-1], tuple(row.token_ids)) for row in found) == expected
 
 
+def test_the_copies_of_one_long_row_are_not_gathered_in_one_task(spark, vocabulary, in_one_go, spread_out):
+    text = "one text, over and over " * 20
+    docs = spark.range(600, numPartitions=12).withColumns({"doc_id": F.lit(None).cast("long"), "text": F.lit(text)})
+    found = encode(docs, vocabulary, chunk_chars=64).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(tuple(row.token_ids) for row in found) == {in_one_go(text): 600}
+    assert max(Counter(row.task for row in found).values()) <= 300
+
+
 def test_ids_that_stand_for_nothing_decode_to_null(spark, vocabulary):
     letter = vocabulary.ranks[b"a"]
     rows = [(ids,) for ids in ([letter, letter], [], None, [letter, None], [-1], [10**6])]

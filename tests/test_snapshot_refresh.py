@@ -61,7 +61,9 @@ CHANGES = [
 ]
 
 
-@pytest.mark.parametrize("batch_ends", [[11], [7, 10, 11]], ids=["one_batch", "three_batches"])
+@pytest.mark.parametrize(
+    "batch_ends", [[11], [7, 10, 11], range(1, 12)], ids=["one_batch", "three_batches", "a_batch_per_message"]
+)
 def test_the_rows_in_force_and_the_report_do_not_depend_on_the_batches(warehouse_of, folder_of, batch_ends):
     warehouse, refresh = warehouse_of(TABLES), SnapshotRefresh(RUN)
     job = refresh.follow(warehouse, folder_of({CHANGE_LOG: messages(*CHANGES)}).read(CHANGE_LOG))

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.conditions import all_present
+from rollcall.functions.conditions import all_present, any_of
 from rollcall.functions.dates import closed_end
 from rollcall.functions.text import exact_key, folded_or_null
 from rollcall.model import COVERAGE_KEY, SnapshotStatus
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import spread_join
 from rollcall.operators.ranking import first_per_key
 from rollcall.plans.comparison import FIELDS
 from rollcall.plans.learning.classifier import Classifier, fit_classifier
@@ -25,21 +25,18 @@ EVIDENCE = """
     mem_ssn subscr_ssn annuitant first_na last_na dob sex_cd addr_ln1 phone email plan_cd cov_start_dt cov_end_dt
 """.split()
 
-# A record looks rows up under two kinds of keys, and each key finds the newest row that has it. So a record has a
-# fixed number of candidates, however many rows share an SSN or a name.
+# A record's candidates are all the rows that share a key with it, however many do. There are two kinds of keys.
 #
 # The close keys are all these fields, and all but any one of them: no single error hides a row.
 CLOSE_FIELDS = ("mem_ssn", "subscr_ssn", "first_na", "last_na", "dob", "plan_cd", "cov_start_dt", "cov_end_dt")
-# The loose keys, for records with several errors, join one way to know a person to one way to know a coverage.
+# The loose keys, for records with several errors, are the ways to know a person.
 PERSON_KEYS = (
     ("mem_ssn",),
-    ("mem_ssn", "first_sound"),
     ("subscr_ssn", "dob"),
     ("subscr_ssn", "first_na"),
     ("annuitant", "dob"),
     ("first_na", "last_na", "dob"),
 )
-COVERAGE_KEYS = (("plan_cd", "cov_start_dt"), ("cov_start_dt",), ())
 
 
 def _evidence(rows: DataFrame, side: str, *also: Column) -> DataFrame:
@@ -57,24 +54,38 @@ def _evidence(rows: DataFrame, side: str, *also: Column) -> DataFrame:
     )
 
 
-def _by_key(rows: DataFrame, side: str) -> DataFrame:
-    """One row per row and ``key`` that it has. A close key may hold nulls, and a loose one may not."""
+def _with_keys(rows: DataFrame, side: str) -> DataFrame:
+    """Add the array ``<side>_keys``, null where a row lacks a key. A close key may hold nulls, and a loose one may not.
+
+    A close key that contains one of the row's loose keys is left out, since the loose one finds all the same rows.
+    """
 
     def key(names: Sequence[str]) -> Column:
-        return F.xxhash64(F.lit(" ".join(names)), "scope", *names)
+        return F.xxhash64(F.lit(" ".join(names)), *(f"{side}.{name}" for name in ("scope", *names)))
 
-    close = map(key, [CLOSE_FIELDS, *combinations(CLOSE_FIELDS, len(CLOSE_FIELDS) - 1)])
-    loose = (F.when(all_present(*who, *what), key(who + what)) for who, what in product(PERSON_KEYS, COVERAGE_KEYS))
-    values = rows.select(f"{side}_seq_num", f"{side}.*").withColumn("first_sound", F.soundex("first_na"))
-    keys = F.explode(F.array(*close, *loose)).alias("key")
-    return values.where(all_present("scope")).select(f"{side}_seq_num", keys).where(all_present("key"))
+    has = {who: all_present(*(f"{side}.{name}" for name in who)) for who in PERSON_KEYS}
+    loose = [F.when(has[who], key(who)) for who in PERSON_KEYS]
+    close = [
+        F.when(~any_of(has[who] for who in PERSON_KEYS if set(who) <= set(names)), key(names))
+        for names in combinations(CLOSE_FIELDS, len(CLOSE_FIELDS) - 1)
+    ]
+    return rows.where(all_present(f"{side}.scope")).withColumn(f"{side}_keys", F.array(*loose, *close))
 
 
 def _compared(records: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each record with its candidates, and per evidence field whether it is the same, close, different or unknown."""
-    records, rows = materialize_each(records, rows)
-    newest = _by_key(rows, "snap").groupBy("key").agg(F.max("snap_seq_num").alias("snap_seq_num"))
-    pairs = lookup(_by_key(records, "feed"), newest.hint("merge"), ["key"], "inner").drop("key")
+    """Each record with its candidates, and per evidence field whether it is the same, close, different or unknown.
+
+    Rows that differ in nothing but their number would score the same, so the newest stands for them.
+    """
+    rows = rows.groupBy(*rows.drop("snap_seq_num").columns).agg(F.max("snap_seq_num").alias("snap_seq_num"))
+    records, rows = materialize_each(_with_keys(records, "feed"), _with_keys(rows, "snap"))
+    pairs = spread_join(
+        records.withColumn("key", F.explode("feed_keys")), rows.withColumn("key", F.explode("snap_keys")), ["key"]
+    )
+    # A pair is kept under the first key that it shares, so no shuffle of the pairs is needed to count each once.
+    keys = [(F.col("feed_keys")[n], F.col("snap_keys")[n]) for n in range(len(PERSON_KEYS) + len(CLOSE_FIELDS))]
+    first_shared = F.coalesce(*(F.when(sent == stored, sent) for sent, stored in keys))
+    pairs = pairs.where(F.col("key") == first_shared).drop("key", "feed_keys", "snap_keys")
 
     def agreement(name: str) -> Column:
         sent, stored = F.col(f"feed.{name}"), F.col(f"snap.{name}")
@@ -83,7 +94,6 @@ def _compared(records: DataFrame, rows: DataFrame) -> DataFrame:
             verdict = verdict.when(F.levenshtein(sent, stored, 2) >= 0, "close")
         return verdict.when(sent != stored, "different")
 
-    pairs = pairs.distinct().join(rows, "snap_seq_num").join(records, "feed_seq_num")
     return pairs.where("feed.scope = snap.scope").withColumns({n: agreement(n) for n in EVIDENCE}).drop("feed", "snap")
 
 

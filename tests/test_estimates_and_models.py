@@ -123,6 +123,21 @@ def test_one_wrong_field_hides_no_row_however_many_share_the_ssn(folder_of):
     assert by_key(proposals, "feed_seq_num", "predicted_seq_num") == expected
 
 
+def test_an_older_row_that_differs_only_in_contacts_is_learned_from_and_proposed(folder_of):
+    # This person, SSN and these addresses are made up for the test.
+    person = {"carrier_name": "QORV", "mbr_ssn_num": "900000001", "first_na": "Ana", "last_na": "Vale", "plan_cd": "A1"}
+    feed, snapshot = [], []
+    for first, month in ((10, "202604"), (20, "202605")):
+        right, wrong = ({**person, "recon_month": month, "email": f"{name}@mail.example"} for name in ("ana", "bo"))
+        snapshot += [{**row, "seq_num": first + n, "person_mbrsh_id": n} for n, row in enumerate([right, wrong])]
+        feed.append({**right, "seq_num": first, "processing_status": "MI", "snap_rec_seq_num": first})
+    tables = folder_of({SNAPSHOT: snapshot, FEED: feed})
+    sides = tables.read(FEED), tables.read(SNAPSHOT)
+    model = ranker.fit_ranker(*sides, MAY)
+    assert by_key(ranker.propose_links(model, *sides, MAY), "feed_seq_num", "predicted_seq_num") == {20: 20}
+    assert model.weights["email"]["same"] > model.weights["email"]["different"]
+
+
 def test_risk_separates_held_out_discrepancies_and_is_repeatable(spark, sample_dir):
     risks, again = (by_key(analysis.discrepancy_risk_model(spark, sample_dir), "seq_num", "risk") for _ in range(2))
     assert risks == again

@@ -7,15 +7,16 @@ in the proportions of its parent, the context that is one token shorter.
 
 So a token's log probability is a sum: that of the root, the back-off weight of each state on the way down, and a
 correction for each of those states that lists the token. The last two telescope to the longest state's prediction.
-Only the states, whose number is bounded, are ever collected. The vocabulary and the lists grow with the corpus and
-stay in a table.
+The states, their lists and the vocabulary all grow with the corpus and stay in tables. Only a bounded number of the
+most used terms, and Bloom filters of bounded size, are ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from math import log10
 
 import numpy as np
@@ -26,22 +27,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.steps import stored
+from rollcall.llm.key_filter import FILTER_BYTES, KeyFilter
+from rollcall.llm.steps import stored, stored_result
 from rollcall.llm.texts import extend_hash, lower_words, slices, utf8
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import lookup, stack
 
 # Tokens and contexts are known by 64-bit hashes. No word holds a space, so none is taken for the start or the end.
 _END_WORD = b" end"
 _START = np.uint64(xxhash.xxh64_intdigest(b" start"))
 _ROOT = 0
-# In place of a token, this marks the row that counts all tokens after a context.
-_ANY = 0
 
 _COUNTING_SLICE_BYTES = 5 << 20
+# One bucket of counts is summed in memory at a time. More shuffle partitions make the buckets smaller.
+_BUCKETS_PER_PARTITION = 4
 BROADCAST_TERMS = 1_000_000
 
-_CONTEXT_COUNTS = "context long, suffix long, depth long, count long"
-_FOLLOWER_COUNTS = "state int, token long, count long"
+# ``other`` is a token that followed the context or, in the row with the context's total, its parent.
+_COUNTS = "depth long, is_total boolean, context long, other long, count long"
+_PACKED_COUNTS = "depth long, is_total boolean, bucket long, context binary, other binary, count binary"
 _TERM_SUMS = "n_tokens long, n_known long, root_sum double, state_sum double, rare_keys array<long>"
 
 
@@ -49,14 +52,14 @@ _TERM_SUMS = "n_tokens long, n_known long, root_sum double, state_sum double, ra
 class TreeShape:
     """What the tree is allowed to learn.
 
-    A context is tested if it is at most ``max_depth`` tokens long and precedes ``min_context_share`` of all tokens.
+    A context is tested if it is at most ``max_depth`` tokens long and was seen ``min_context_count`` times.
     It lists the tokens that followed it ``min_count`` times, with ``discount`` taken off each count. It is retained
     if its distribution diverges from its parent's by ``min_divergence`` nats, and by more than the Bayesian
     information criterion allows for chance. The suffixes of a retained context are retained too.
     """
 
     max_depth: int = 3
-    min_context_share: float = 1e-4
+    min_context_count: int = 20
     min_count: int = 3
     discount: float = 0.75
     min_divergence: float = 0.01
@@ -66,36 +69,45 @@ class TreeShape:
 class SuffixTree:
     """A fitted tree.
 
-    ``back_offs`` has the log10 back-off weight of each state but the root, by context. ``terms`` has a ``term`` for
-    each ``key``, which is a token XOR a context: log10(count + 1) for the root, and the correction for other states.
+    ``terms`` has a ``term`` for each ``key``. For a token XOR a context, it is log10(count + 1) at the root and the
+    correction at other states. For the context alone, it is the log10 back-off weight. ``states`` is the number of
+    states besides the root.
     """
 
     tokens: int
     distinct_tokens: int
     depth: int
-    back_offs: pd.Series
+    states: int
     terms: DataFrame
 
     def score(
-        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", broadcast_terms: int = BROADCAST_TERMS
+        self,
+        docs: DataFrame,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        broadcast_terms: int = BROADCAST_TERMS,
+        filter_bytes: int = FILTER_BYTES,
     ) -> DataFrame:
         """For every row: its id, ``n_tokens``, ``n_known``, and its log10 probability as ``base_score`` and ``score``.
 
         The first is by the root alone and the second by the tree. A null or empty text is just the end token. Ids may
         be null or repeat, and other columns are ignored. At most ``broadcast_terms`` of the most used terms are sent
-        to all tasks, which takes the hot keys out of the join that finds the others; it never changes a result.
+        to all tasks, which takes the hot keys out of the join that finds the others. A filter of at most
+        ``filter_bytes`` spares that join the keys without a term. Neither ever changes a result.
         """
         cutoff = self._count_above(broadcast_terms)
         common = self.terms.where(F.col("count") >= cutoff).select("key", "term").toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common])
+        rare_terms = self.terms.where(F.col("count") < cutoff)
+        known = common["key"].to_numpy(), common["term"].to_numpy(), KeyFilter.of(rare_terms, filter_bytes)
+        shared = docs.sparkSession.sparkContext.broadcast(known)
         texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
         columns = f"id {dict(texts.dtypes)['id']}, {_TERM_SUMS}"
-        scored = texts.mapInArrow(partial(_sum_terms, self.depth, self.back_offs, shared), columns)
+        scored = texts.mapInArrow(partial(_sum_terms, self.depth, shared), columns)
         scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
 
         of_root, term = F.col("of_root"), F.col("term")
         uses = scored.select("row", F.explode("rare_keys").alias("key"))
-        rare = uses.join(self.terms.where(F.col("count") < cutoff), "key").groupBy("row").agg(
+        rare = uses.join(rare_terms.hint("shuffle_hash"), "key").groupBy("row").agg(
             F.count_if(of_root).alias("rare_n_known"),
             F.sum(F.when(of_root, term)).alias("rare_root_sum"),
             F.sum(F.when(~of_root, term)).alias("rare_state_sum"),
@@ -121,72 +133,88 @@ class SuffixTree:
         return 1
 
 
-def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape(), text_col: str = "text") -> SuffixTree:
+def fit_suffix_tree(
+    docs: DataFrame, shape: TreeShape = TreeShape(), text_col: str = "text", filter_bytes: int = FILTER_BYTES
+) -> SuffixTree:
     """Learn a tree from all tokens of all rows: the words, with A to Z in lower case, and one end per text.
 
     Null texts are empty, and repeated rows count again. Without any row every token has probability 1.
+    ``filter_bytes`` bounds the filters that keep needless counts out of the shuffles; it never changes a result.
     """
-    spark, texts = docs.sparkSession, docs.select(utf8(text_col).alias("text"))
-    states = _candidate_contexts(texts, shape)
-    counts = texts.mapInArrow(partial(_count_followers, shape.max_depth, states.index), _FOLLOWER_COUNTS)
-    counts = counts.groupBy("state", "token").agg(F.sum("count").alias("count"))
-    of_root, is_total = F.col("state") == 0, F.col("token") == _ANY
-    counts = stored(counts.where(of_root | (F.col("count") >= shape.min_count)))
-
-    seen = counts.groupBy("state").agg(F.max("count").alias("seen"), F.count_if(~is_total).alias("listed"))
-    states = states.reset_index().merge(seen.toArrow().to_pandas(), on="state")
-    tokens, distinct_tokens = (int(states.loc[states.state == 0, name].sum()) for name in ("seen", "listed"))
-    states = states[states.seen >= shape.min_context_share * tokens]
-
-    def with_states(rows: DataFrame, columns: pd.DataFrame) -> DataFrame:
-        table = spark.createDataFrame(pa.Table.from_pandas(columns, preserve_index=False))
-        return rows.join(F.broadcast(table), "state")
-
-    share = F.when(of_root, (F.col("count") + 1) / (tokens + distinct_tokens + 1))
-    share = share.otherwise((F.col("count") - shape.discount) / F.col("seen"))
-    listed = with_states(counts.where(~is_total), states[["state", "parent", "seen"]]).withColumn("share", share)
-    above = listed.select(F.col("state").alias("parent"), "token", F.col("share").alias("parents_share"))
-    steps = lookup(listed.where(~of_root), above, ["parent", "token"], "inner")
-    steps = stored(steps.select("state", "token", "count", "share", "parents_share"))
-
-    states = _retained(states, steps, shape)
+    terms = _terms(docs.select(utf8(text_col).alias("text")), shape, filter_bytes)
+    words = F.when(F.col("of_root"), F.col("count"))
+    sizes = terms.agg(F.sum(words), F.count(words), F.max("state_depth"), F.count("state_depth")).first()
+    return SuffixTree(*(size or 0 for size in sizes), terms.drop("state_depth"))
+
+
+@stored_result
+def _terms(texts: DataFrame, shape: TreeShape, filter_bytes: int) -> DataFrame:
+    """The tree's terms. The back-off weights, of which each state has one, come with a ``state_depth``."""
+    counts = _count(texts, shape, filter_bytes)
+    of_root, is_total, count = F.col("depth") == 0, F.col("is_total"), F.col("count")
+    contexts = counts.where(is_total).select("context", F.col("other").alias("parent"), count.alias("seen"))
+    followers = counts.where(~is_total).select("depth", "context", F.col("other").alias("token"), count)
+    tokens, distinct_tokens = (n or 0 for n in followers.where(of_root).agg(F.sum(count), F.count("*")).first())
+
+    share = F.when(of_root, (count + 1) / (tokens + distinct_tokens + 1))
+    share = share.otherwise((count - shape.discount) / F.col("seen"))
+    listed = lookup(followers, contexts, ["context"], "inner").withColumn("share", share)
+    above = listed.where(F.col("depth") < shape.max_depth)
+    above = above.select(F.col("context").alias("parent"), "token", F.col("share").alias("parents_share"))
+    steps = stored(lookup(listed.where(~of_root), above, ["parent", "token"], "inner"))
+
+    states = _retained(steps, shape)
     correction = F.log10(F.col("share") / F.col("parents_share")) - F.col("back_off")
-    corrections = with_states(steps, states[["state", "context", "back_off"]])
-    corrections = corrections.select(F.col("token").bitwiseXOR(F.col("context")), correction, "count", of_root)
-    vocabulary = counts.where(of_root & ~is_total).select("token", F.log10(F.col("count") + 1), "count", of_root)
-    terms = vocabulary.union(corrections).toDF("key", "term", "count", "of_root")
-    depth, back_offs = max(states.depth, default=0), states.set_index("context").back_off
-    return SuffixTree(tokens, distinct_tokens, depth, back_offs, terms)
+    corrections = lookup(steps, states.select("context", "back_off"), ["context"], "inner")
+    corrections = corrections.select(F.col("token").bitwiseXOR(F.col("context")), correction, count, of_root)
+    vocabulary = followers.where(of_root).select("token", F.log10(count + 1), count, of_root)
+    back_offs = states.select("context", "back_off", "seen", of_root, "depth")
+    names = ["key", "term", "count", "of_root"]
+    return stack([vocabulary.union(corrections).toDF(*names), back_offs.toDF(*names, "state_depth")])
 
 
-def _candidate_contexts(texts: DataFrame, shape: TreeShape) -> pd.DataFrame:
-    """By ``context``: the number of a ``state``, 0 for the root, that of its ``parent``, and its ``depth``.
+def _count(texts: DataFrame, shape: TreeShape, filter_bytes: int) -> DataFrame:
+    """The exact counts of the root, and those of all other contexts and their followers that reach the shape's floors.
 
-    A slice of the corpus reports only the contexts that have half the required share in it. What goes unreported adds
-    up to less than that half, so every context with the whole share is found, among at most 2 / share per depth.
+    No run of tokens is more frequent than a part of it. So from depth 2 on, each depth takes a pass that skips the runs
+    whose parts, by a filter of the depth before, are surely too rare.
     """
-    half_share = shape.min_context_share / 2
-    reports = texts.mapInArrow(partial(_count_contexts, shape.max_depth, half_share), _CONTEXT_COUNTS)
-    reported = stored(reports.groupBy("context", "suffix", "depth").agg(F.sum("count").alias("count")))
-    tokens = reported.agg(F.max("count")).first()[0] or 0
-    found = reported.where(F.col("count") >= half_share * tokens).toArrow().to_pandas()
-    found = found.sort_values(["depth", "context"]).set_index("context")
-    return found[["depth"]].assign(state=np.arange(len(found)), parent=found.index.get_indexer(found.suffix))
-
-
-def _retained(states: pd.DataFrame, steps: DataFrame, shape: TreeShape) -> pd.DataFrame:
-    """The states that pass the divergence test or are a suffix of one that does, each with its ``back_off``."""
-    share, parents_share = F.col("share"), F.col("parents_share")
+    spark = texts.sparkSession
+    buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def counted(depth: int, shorter: Broadcast[KeyFilter] | None) -> DataFrame:
+        packed = texts.mapInArrow(partial(_count_slices, depth, shorter, buckets), _PACKED_COUNTS)
+        by_bucket = packed.groupBy("depth", "is_total", "bucket")
+        return stored(by_bucket.applyInArrow(lambda bucket: _sum_bucket(shape, bucket), _COUNTS))
+
+    levels = [counted(min(shape.max_depth, 1), None)]
+    for depth in range(2, shape.max_depth + 1):
+        runs = levels[-1].where((F.col("depth") == depth - 1) & ~F.col("is_total"))
+        key = F.col("other").bitwiseXOR(F.col("context"))
+        # A run that is frequent enough to be a context is entered a second time, with its bits inverted.
+        frequent = runs.where(F.col("count") >= shape.min_context_count).select(F.bitwise_not(key))
+        keys = runs.select(key.alias("key")).union(frequent)
+        shorter = spark.sparkContext.broadcast(KeyFilter.of(keys, filter_bytes))
+        levels.append(counted(depth, shorter))
+        shorter.unpersist()
+    return stack(levels)
+
+
+def _retained(steps: DataFrame, shape: TreeShape) -> DataFrame:
+    """The contexts that pass the divergence test or are a suffix of one that does, each with its ``back_off``."""
+    share, parents_share, seen = F.col("share"), F.col("parents_share"), F.col("seen")
     unlisted = 1 - F.sum(share)
     back_off = unlisted / (1 - F.sum(parents_share))
     divergence = F.sum(share * F.log(share / parents_share)) + unlisted * F.log(back_off)
-    tests = steps.groupBy("state").agg(F.log10(back_off).alias("back_off"), divergence.alias("divergence"))
-    states = states.merge(tests.toArrow().to_pandas(), on="state")
-    by_chance = states.listed * np.log(states.seen) / (2 * states.seen)
-    retained = states.divergence >= np.maximum(by_chance, shape.min_divergence)
-    for _ in range(shape.max_depth):
-        retained |= states.state.isin(states.parent[retained])
-    return states[retained]
+    by_chance = F.count("*") * F.log(seen) / (2 * seen)
+    passes = divergence >= F.greatest(by_chance, F.lit(shape.min_divergence))
+    tests = steps.groupBy("context", "parent", "depth", "seen")
+    tests = stored(tests.agg(F.log10(back_off).alias("back_off"), passes.alias("passes")))
+    passed = tests.where("passes")
+    wanted = [passed.select("context"), passed.select(F.col("parent").alias("context"))]
+    for _ in range(shape.max_depth - 2):
+        wanted.append(tests.join(wanted[-1].distinct(), "context", "semi").select(F.col("parent").alias("context")))
+    return stored(tests.join(stack(wanted).distinct(), "context", "semi"))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -213,53 +241,86 @@ def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield batch[part], *_tokens(batch["text"][part])
 
 
-def _count_contexts(depth: int, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, tokens, lengths in _token_runs(batches):
-        suffixes = np.full(len(tokens), _ROOT)
-        for length, contexts in enumerate(_contexts(tokens, lengths, depth)):
-            places, distinct = pd.factorize(contexts)
-            counts, suffix = np.bincount(places), np.empty_like(distinct)
-            suffix[places], suffixes = suffixes, contexts
-            columns = {"context": distinct, "suffix": suffix, "depth": np.full(len(counts), length), "count": counts}
-            yield pa.record_batch(columns).filter(counts >= share * len(tokens))
+def _tally(contexts: np.ndarray, others: np.ndarray, counts: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Each distinct pair, with its number of occurrences or the sum of its ``counts``."""
+    places, keys = pd.factorize(contexts ^ others)
+    context = np.empty_like(keys)
+    context[places] = contexts
+    return {"context": context, "other": keys ^ context, "count": np.bincount(places, counts).astype(np.int64)}
+
 
+def _packed(depth: int, is_total: bool, contexts: np.ndarray, others: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The tally of the pairs, in one row per bucket. A pair's hash is its bucket, which spreads a hot context."""
+    tally = _tally(contexts, others)
+    bucket = ((tally["context"] ^ tally["other"]) % buckets).astype(np.min_scalar_type(buckets))
+    order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+    used = np.flatnonzero(sizes)
+    offsets = pa.py_buffer((8 * np.append(0, np.cumsum(sizes[used]))).astype(np.int32))
+    columns = {"depth": np.full(len(used), depth), "is_total": np.full(len(used), is_total), "bucket": used}
+    for name, values in tally.items():
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(used), [None, offsets, pa.py_buffer(values[order])])
+    return pa.record_batch(columns)
 
-def _count_followers(depth: int, states: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(state: np.ndarray, token: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"state": state.astype(np.int32), "token": token, "count": count})
 
+def _count_slices(
+    depth: int, shorter: Broadcast[KeyFilter] | None, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Count what the filter of ``shorter`` runs lets pass at ``depth``, or without one, everything up to that depth."""
     for _, tokens, lengths in _token_runs(batches):
-        numbers, vocabulary = pd.factorize(tokens)
-        for contexts in _contexts(tokens, lengths, depth):
-            state = states.get_indexer(contexts)
-            pairs, counts = np.unique((numbers * len(states) + state)[state >= 0], return_counts=True)
-            yield rows(pairs % len(states), vocabulary[pairs // len(states)], counts)
-            seen = np.bincount(state[state >= 0])
-            yield rows(np.flatnonzero(seen), np.full(np.count_nonzero(seen), _ANY), seen[seen > 0])
+        contexts = list(_contexts(tokens, lengths, depth))
+        depths, tested, listed = range(depth + 1), slice(None), slice(None)
+        if shorter is not None:
+            # A token's context is the shorter run that ends just before it, or else nothing but start marks.
+            runs = contexts[depth - 1] ^ tokens
+            tested = np.roll(shorter.value.may_have(~runs), 1)
+            tested[np.cumsum(lengths) - lengths] = True
+            tested = np.flatnonzero(tested)
+            depths, listed = [depth], tested[shorter.value.may_have(runs[tested])]
+        for length in depths:
+            yield _packed(length, True, contexts[length][tested], contexts[max(length - 1, 0)][tested], buckets)
+            yield _packed(length, False, contexts[length][listed], tokens[listed], buckets)
+
+
+def _sum_bucket(shape: TreeShape, packed: pa.Table) -> pa.Table:
+    depth, is_total = packed["depth"][0].as_py(), packed["is_total"][0].as_py()
+    columns = (np.frombuffer(b"".join(packed[name].to_pylist()), np.int64) for name in ("context", "other", "count"))
+    tally = _tally(*columns)
+    floor = 1 if depth == 0 else shape.min_context_count if is_total else shape.min_count
+    kind = {"depth": np.full(len(tally["count"]), depth), "is_total": np.full(len(tally["count"]), is_total)}
+    return pa.table(kind | tally).filter(tally["count"] >= floor)
 
 
 def _sum_terms(
-    depth: int, back_offs: pd.Series, common: Broadcast[Sequence[np.ndarray]], batches: Iterator[pa.RecordBatch]
+    depth: int, known: Broadcast[tuple[np.ndarray, np.ndarray, KeyFilter]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add up the back-off weights and the common terms of each text, and list the keys that are left to look up."""
-    # A lookup that fails gives the position -1, where both arrays have a zero.
-    keys, terms, weights = pd.Index(common.value[0]), np.append(common.value[1], 0), np.append(back_offs, 0)
+    """Add up the common terms of each text, and list the keys that are left to look up."""
+    # A lookup that fails gives the position -1, where the terms have a zero.
+    keys, terms, rare_keys = pd.Index(known.value[0]), np.append(known.value[1], 0), known.value[2]
     for batch, tokens, lengths in _token_runs(batches):
-        firsts = np.cumsum(lengths) - lengths
-        contexts = np.column_stack(list(_contexts(tokens, lengths, depth)))
-        states = back_offs.index.get_indexer(contexts.ravel()).reshape(contexts.shape)
-        asked = (states >= 0) | (contexts == _ROOT)
-        wanted, found = contexts ^ tokens[:, None], np.full(contexts.shape, -1, np.int32)
-        found[asked] = keys.get_indexer(wanted[asked])
-        sums, rare = np.add.reduceat(terms[found] + weights[states], firsts), asked & (found < 0)
-        offsets = np.append(0, np.cumsum(np.add.reduceat(rare.sum(axis=1), firsts)))
+        text_of = np.repeat(np.arange(len(lengths)), lengths)
+        found = keys.get_indexer(tokens)
+        root_sum, state_sum = np.bincount(text_of, terms[found]), np.zeros(len(lengths))
+        n_known = np.bincount(text_of[found >= 0], minlength=len(lengths))
+        left, places = [(text_of[found < 0], tokens[found < 0])], np.arange(len(tokens))
+        for contexts in islice(_contexts(tokens, lengths, depth), 1, None):
+            # Only a context that may be a state can list the token, or be the suffix of a longer state.
+            for is_state in (True, False):
+                wanted = contexts[places] if is_state else contexts[places] ^ tokens[places]
+                found = keys.get_indexer(wanted)
+                rare = (found < 0) & rare_keys.may_have(wanted)
+                state_sum += np.bincount(text_of[places], terms[found], len(lengths))
+                left.append((text_of[places[rare]], wanted[rare]))
+                if is_state:
+                    places = places[(found >= 0) | rare]
+        owners, wanted = map(np.concatenate, zip(*left, strict=True))
+        offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(lengths))))
         yield pa.record_batch(
             {
                 "id": batch["id"],
                 "n_tokens": lengths,
-                "n_known": lengths - np.add.reduceat(rare[:, 0], firsts),
-                "root_sum": sums[:, 0],
-                "state_sum": sums[:, 1:].sum(axis=1),
-                "rare_keys": pa.ListArray.from_arrays(offsets, wanted[rare]),
+                "n_known": n_known,
+                "root_sum": root_sum,
+                "state_sum": state_sum,
+                "rare_keys": pa.ListArray.from_arrays(offsets, wanted[np.argsort(owners, kind="stable")]),
             }
         )

@@ -9,7 +9,7 @@ import pytest
 from rollcall.llm.suffix_tree import TreeShape, fit_suffix_tree
 from tests.llm.corpus import ODD_ROWS, documents, id_order
 
-SHAPE = TreeShape(min_context_share=1e-3)
+SHAPE = TreeShape(min_context_count=80)
 START, END, UNKNOWN = "start", "end", "unknown"
 
 
@@ -37,7 +37,7 @@ class PlainTree:
         self.shares = {(): {token: (words[token] + 1) / (total + len(words) + 1) for token in [*words, UNKNOWN]}}
         self.states = {()}
         for context, followers in sorted(self.counts.items(), key=lambda item: len(item[0]))[1:]:
-            if (seen := followers.total()) < SHAPE.min_context_share * total:
+            if (seen := followers.total()) < SHAPE.min_context_count:
                 continue
             parent = self.shares[context[1:]]
             listed = {token: (n - SHAPE.discount) / seen for token, n in followers.items() if n >= SHAPE.min_count}
@@ -68,7 +68,7 @@ def test_contexts_are_as_long_as_they_are_useful(trees):
     tree, plain = trees
     assert {(b"a", b"x"), (b"c", b"y", b"z"), (b"new",)} <= plain.states
     assert (b"e", b"new") not in plain.states
-    assert len(tree.back_offs) == len(plain.states) - 1
+    assert tree.states == len(plain.states) - 1
     assert (tree.tokens, tree.distinct_tokens) == (plain.counts[()].total(), len(plain.counts[()]))
 
 
@@ -82,6 +82,21 @@ def test_scores_are_those_of_the_longest_suffix_however_many_terms_are_broadcast
     assert [tuple(row) for row in found] == [pytest.approx(row) for row in expected]
 
 
+def test_overfull_filters_change_no_score(spark, trees):
+    tree, plain = trees
+    again = fit_suffix_tree(documents(spark, [(n, chatter(n)) for n in range(400)] + ODD_ROWS), SHAPE, filter_bytes=8)
+    found = again.score(documents(spark, [(1, chatter(1000))]), broadcast_terms=40, filter_bytes=8).first()
+    assert again.states == tree.states
+    assert tuple(found) == pytest.approx((1, *plain.score(chatter(1000))))
+
+
+def test_a_context_is_learned_however_small_its_share_of_the_corpus(spark):
+    texts = ["ka ri"] * 20 + ["mo " * 1000] * 500
+    tree = fit_suffix_tree(documents(spark, list(enumerate(texts))))
+    found = tree.score(documents(spark, [(1, "ka ri")])).first()
+    assert found.score == pytest.approx(log10(19.25 / 520) + 2 * log10(19.25 / 20))
+
+
 def test_a_tree_that_learned_nothing_gives_every_text_probability_one(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert tree.score(documents(spark, [(1, "ka ri")])).collect() == [(1, 3, 0, 0.0, 0.0)]

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.jobs import month_load
-from rollcall.model import CHANGE_LOG, COVERAGE_KEY, FEED, MEMBERS, PROFILES, SNAPSHOT
+from rollcall.jobs import master_snapshot, month_load
+from rollcall.model import CHANGE_LOG, COVERAGE_KEY, FEED, MEMBERS, PROFILES, SNAPSHOT, SnapshotStatus
 from rollcall.operators.joins import lookup, stack
 from rollcall.operators.ranking import first_per_key
 from rollcall.plans import audits, comparison, coverage, follow_up, quality, report
@@ -16,7 +16,7 @@ from rollcall.plans.history_snapshot import history_rows, longest_first
 from rollcall.plans.learning import ranker, risk, weights
 from rollcall.plans.matching import narrowing, near_names, outcomes, records, reservation
 from rollcall.plans.month_snapshot import month_snapshot, overlay_feed
-from rollcall.plans.states import in_month
+from rollcall.plans.states import in_month, lacks_status
 from rollcall.run import Month, Run
 from rollcall.scratch import materialize_each, scratch_scope
 from rollcall.sources.exports import export_rows
@@ -42,11 +42,13 @@ def source_drift(tables: Catalog, month: Month) -> DataFrame:
     """Per carrier, how many coverages a new snapshot would add to the stored month, drop or change.
 
     The new one is of the kind that the carrier last got: a month snapshot after a month load, else a history snapshot.
+    Only those two jobs are known to take a carrier whole. Rows from elsewhere, such as top-ups and hand-keyed fixes,
+    neither set the kind nor show that an earlier coverage was already dropped.
     """
-    trial, snapshot, carrier = Run.of(0, month=month), tables.read(SNAPSHOT), ["carrier_name"]
-    loads = follow_up.latest_loads(follow_up.in_force(snapshot, month))
+    trial, stored, carrier = Run.of(0, month=month), follow_up.in_force(tables.read(SNAPSHOT), month), ["carrier_name"]
+    loads = follow_up.latest_loads(stored, [month_load.JOB, master_snapshot.JOB])
     loads, plans = materialize_each(loads, coverage.enrolled_plans(tables, trial.recon_date))
-    by_month = F.col("latest_job").eqNullSafe(month_load.JOB)
+    by_month = F.col("latest_load.created_by").eqNullSafe(month_load.JOB)
     fresh = []
     if not loads.where(by_month).isEmpty():
         # A month load takes all carriers, so it also stands for those that had nobody at the time.
@@ -56,7 +58,9 @@ def source_drift(tables: Catalog, month: Month) -> DataFrame:
         plans = lookup(plans.withColumn(*carrier, F.upper(*carrier)), by_history, carrier, "semi")
     history = history_rows(tables, plans, trial, __name__, every_combination=False)
     fresh.append(first_per_key(history, [*carrier, *COVERAGE_KEY], longest_first(history)))
-    return follow_up.source_drift(snapshot, stack(fresh), month)
+    # A history snapshot skips the coverages that stay pending, so their absence from it shows nothing.
+    retaken = follow_up.before_latest_load() & (by_month | lacks_status(SnapshotStatus.PENDING))
+    return follow_up.source_drift(lookup(stored, loads, carrier, nulls_equal=True), stack(fresh), month, retaken)
 
 
 def contention_groups(tables: Catalog, month: Month) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
@@ -51,25 +53,34 @@ def in_force(snapshot: DataFrame, month: Month) -> DataFrame:
     return rows.withColumn("carrier_name", F.upper("carrier_name"))
 
 
-def latest_loads(stored: DataFrame) -> DataFrame:
-    """Per carrier, the ``latest_batch`` and the ``latest_job``: those that wrote its newest row."""
-    latest = F.max_by("batch_run_id", "seq_num"), F.max_by("created_by", "seq_num")
-    return stored.groupBy("carrier_name").agg(*latest).toDF("carrier_name", "latest_batch", "latest_job")
+def _load() -> Column:
+    return F.struct("created_by", "batch_run_id", "created_dt")
+
+
+def latest_loads(stored: DataFrame, jobs: Sequence[str]) -> DataFrame:
+    """Per carrier, the ``latest_load`` by one of the ``jobs`` and its ``last_seq_num``; null if it has had none."""
+    number = F.when(F.col("created_by").isin(*jobs), F.col("seq_num"))
+    latest = F.max_by(_load(), number).alias("latest_load"), F.max(number).alias("last_seq_num")
+    return stored.groupBy("carrier_name").agg(*latest)
+
+
+def before_latest_load() -> Column:
+    """Whether a row with the columns of ``latest_loads`` was stored before that load."""
+    return ((F.col("seq_num") < F.col("last_seq_num")) & ~_load().eqNullSafe(F.col("latest_load"))).eqNullSafe(True)
 
 
-def source_drift(snapshot: DataFrame, fresh: DataFrame, month: Month) -> DataFrame:
+def source_drift(snapshot: DataFrame, fresh: DataFrame, month: Month, retaken: Column | bool = False) -> DataFrame:
     """Per carrier, how far the month's stored snapshot has fallen behind ``fresh`` rows taken from the sources now.
 
     A coverage is unchanged if some stored and some fresh row of it agree on all tracked columns. The share of the
-    others tells whether the carrier's snapshot is worth taking again. What a rerun could not mend is left out: a
-    coverage that the latest load had already dropped, and one that is stored under another carrier.
+    others tells whether the carrier's snapshot is worth taking again. ``retaken`` marks the stored rows that a later
+    full load would have written again had the sources still held them. What a rerun could not mend is left out: a gone
+    coverage that has only such rows, and a new one that is stored under another carrier.
     """
     key = ["carrier_name", *COVERAGE_KEY]
     values = [name for name in TRACKED_COLUMNS if name not in key]
-    stored = in_force(snapshot, month)
-    stored = lookup(stored, latest_loads(stored), ["carrier_name"], nulls_equal=True)
     sides = [
-        stored.selectExpr(*key, *values, "false AS new", "batch_run_id <=> latest_batch AS recent"),
+        in_force(snapshot, month).select(*key, *values, F.lit(False).alias("new"), (~F.lit(retaken)).alias("recent")),
         fresh.withColumn("carrier_name", F.upper("carrier_name")).selectExpr(*key, *values, "true AS new"),
     ]
     old, new, same, recent = F.col("old"), F.col("new"), F.col("same"), F.bool_or("recent").alias("recent")

@@ -192,10 +192,16 @@ to_json((cov_end_dt, first_na, last_na, birth_dt, mbr_ssn_num, claim_num, adr_st
 """
 
 SNAPSHOT_SOURCE_DRIFT = f"""
-WITH stored AS (
-    SELECT {_TRACKED_COVERAGE}, batch_run_id IS NOT DISTINCT FROM
-           first_value(batch_run_id) OVER (PARTITION BY upper(carrier_name) ORDER BY seq_num DESC) AS recent
+WITH in_force AS (
+    SELECT *, to_json((created_by, batch_run_id, created_dt))::TEXT AS load_id,
+           if(created_by IN ('rollcall.month_load', 'rollcall.master_snapshot'), seq_num, NULL) AS full_seq_num
     FROM recon_snapshot WHERE recon_month = '202605' AND processing_status IS DISTINCT FROM 'O'
+), stored AS (
+    SELECT {_TRACKED_COVERAGE},
+           (seq_num < max(full_seq_num) OVER own AND load_id <> arg_max(load_id, full_seq_num) OVER own
+            AND (arg_max(created_by, full_seq_num) OVER own = 'rollcall.month_load'
+                 OR processing_status IS DISTINCT FROM 'P')) IS NOT TRUE AS recent
+    FROM in_force WINDOW own AS (PARTITION BY upper(carrier_name))
 ), fresh AS (
     SELECT {_TRACKED_COVERAGE} FROM ({HISTORY_SNAPSHOT_ROWS})
     QUALIFY row_number() OVER (

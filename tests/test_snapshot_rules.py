@@ -122,6 +122,24 @@ def test_a_new_snapshot_has_no_drift_and_an_edit_shows_as_itself(warehouse_of, f
     assert by_key(source_drift(warehouse, MAY), "carrier_name", "coverages", "changed") == {"QORV": (1, 1)}
 
 
+@pytest.mark.parametrize(
+    ("later_job", "later_batch", "status", "dropped"),
+    [
+        ("DESK-FIX", None, "P", 2),
+        ("SNAPSHOT-LOAD", 2, "P", 2),
+        ("rollcall.master_snapshot", 2, "P", 2),
+        ("rollcall.master_snapshot", 2, "I", 1),
+        ("rollcall.month_load", 2, "P", 1),
+    ],
+)
+def test_a_deleted_span_is_dropped_unless_a_full_load_omitted_it(folder_of, later_job, later_batch, status, dropped):
+    row = {"recon_month": MAY.key, "carrier_name": "qorv", "processing_status": status}
+    loaded = {**row, "seq_num": 1, MEMBER: 1, "created_by": "SNAPSHOT-LOAD", "batch_run_id": 1}
+    later = {**row, "seq_num": 2, MEMBER: 2, "created_by": later_job, "batch_run_id": later_batch}
+    drift = source_drift(folder_of({SNAPSHOT: [loaded, later]}), MAY)
+    assert by_key(drift, "carrier_name", "coverages", "dropped") == {"QORV": (dropped, dropped)}
+
+
 def test_a_link_without_its_detail_is_no_current_version_and_other_kinds_stay(spark, warehouse_of, tmp_path):
     source, names = Warehouse(spark, str(tmp_path / "normalized")), LINKED_KINDS[0]
     links = names.links.literal(spark, [(1, 7, 10, "2020-01-01T00:00:00", None), (2, 7, 11, None, None)])

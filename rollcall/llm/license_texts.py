@@ -1,15 +1,19 @@
-"""The licences that a scan knows without being told: short licence texts, file headers and one-line notices.
+"""The licences that a scan knows without being told: whole licence texts, file headers and one-line notices.
 
-Licences are named by their SPDX identifiers. Long texts are better read from files, with ``read_licenses``.
+Licences are named by their SPDX identifiers. The long texts are the files in ``long_licenses``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# What follows this line only tells how to apply a licence, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # Paragraphs that several licences share.
 _MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -116,7 +120,15 @@ def known_licenses() -> list[tuple[str, str]]:
     for license_id, text in {**TEXTS, **dict(_gnu_headers())}.items():
         titles = ["", *(article + name for name in _NAMES.get(license_id, ()) for article in ("", "The "))]
         known += [(license_id, f"{title}\n{claim}{text}") for title, claim in product(titles, ("", known[0][1]))]
-    return known
+    return [*known, *_long_texts()]
+
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """Each long licence, with and without its appendix. A GNU text is "only" until a notice adds "or later"."""
+    for file in sorted((files(__package__) / "long_licenses").iterdir(), key=lambda file: file.name):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        yield from ((file.name.removesuffix(".txt"), form) for form in dict.fromkeys([text, terms + end, terms]))
 
 
 def _names() -> Iterator[tuple[str, tuple[str, ...]]]:

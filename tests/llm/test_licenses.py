@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import textwrap
+from importlib.resources import files
 
 import pytest
 
@@ -52,6 +53,20 @@ def test_copies_are_recognised_and_changed_terms_are_not(scanned, number):
     assert all(match.scope == scope for match in row.matches)
 
 
+def test_entire_long_licences_are_recognised(spark):
+    names = "Apache-2.0 CC0-1.0 GPL-2.0-only GPL-3.0-only LGPL-2.1-only LGPL-3.0-only MPL-2.0".split()
+    texts = [(files("rollcall.llm") / "long_licenses" / f"{name}.txt").read_text(encoding="utf-8") for name in names]
+    cases = [(text.upper().replace("\n", "\r\n# "), [name]) for text, name in zip(texts, names, strict=True)]
+    # The holder and the changed term are made up for the test.
+    cases += [
+        (texts[0].partition("APPENDIX")[0], ["Apache-2.0"]),
+        (texts[0].replace("[yyyy] [name of copyright owner]", "2020 Example Widgets"), ["Apache-2.0"]),
+        (texts[0].replace("royalty-free", "paid"), []),
+    ]
+    found = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])).sort("doc_id").collect()
+    assert [(row.licenses, row.is_license) for row in found] == [(licenses, bool(licenses)) for _, licenses in cases]
+
+
 def test_no_two_known_licences_share_a_digest(scanned):
     found = {row.doc_id: row.licenses for row in scanned}
     assert all(found[1000 + n] == [name] for n, (name, _) in enumerate(known_licenses()))

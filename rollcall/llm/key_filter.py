@@ -23,9 +23,9 @@ class KeyFilter:
     words: np.ndarray
 
     @classmethod
-    def of(cls, keys: DataFrame, max_bytes: int = FILTER_BYTES) -> KeyFilter:
-        """The filter of the column ``key``."""
-        wanted = min(2 * keys.count() // _KEYS_PER_WORD, max_bytes // 8)
+    def of(cls, keys: DataFrame, max_bytes: int = FILTER_BYTES, size: int | None = None) -> KeyFilter:
+        """The filter of the column ``key``. Its rows are counted unless their number is given as ``size``."""
+        wanted = min(2 * (keys.count() if size is None else size) // _KEYS_PER_WORD, max_bytes // 8)
         words, one = np.zeros(1 << (wanted // 2).bit_length(), np.int64), F.lit(1).cast("long")
         places = (F.shiftright("key", place).bitwiseAND(63).cast("int") for place in _BIT_PLACES)
         bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))

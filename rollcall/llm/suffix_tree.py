@@ -9,6 +9,9 @@ So a token's log probability is a sum: that of the root, the back-off weight of
 correction for each of those states that lists the token. The last two telescope to the longest state's prediction.
 The states, their lists and the vocabulary all grow with the corpus and stay in tables. Only a bounded number of the
 most used terms, and Bloom filters of bounded size, are ever collected.
+
+Counts and lookups take several times the room of the compressed text. So both are done in passes, of which each frees
+its shuffle files before the next begins.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
-from math import log10
+from math import ceil, log10
 
 import numpy as np
 import pandas as pd
@@ -29,23 +32,27 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.key_filter import FILTER_BYTES, KeyFilter
 from rollcall.llm.steps import stored, stored_result
-from rollcall.llm.texts import extend_hash, lower_words, slices, utf8
+from rollcall.llm.texts import extend_hash, slices, utf8
 from rollcall.operators.joins import lookup, stack
 
 # Tokens and contexts are known by 64-bit hashes. No word holds a space, so none is taken for the start or the end.
-_END_WORD = b" end"
+_END = np.uint64(xxhash.xxh64_intdigest(b" end"))
 _START = np.uint64(xxhash.xxh64_intdigest(b" start"))
 _ROOT = 0
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 _COUNTING_SLICE_BYTES = 5 << 20
-# One bucket of counts is summed in memory at a time. More shuffle partitions make the buckets smaller.
+# One bucket of counts or lookups is in memory at a time. More shuffle partitions make the buckets smaller.
 _BUCKETS_PER_PARTITION = 4
 BROADCAST_TERMS = 1_000_000
+COUNTING_PASSES = 2
+SCORING_PASSES = 3
 
 # ``other`` is a token that followed the context or, in the row with the context's total, its parent.
 _COUNTS = "depth long, is_total boolean, context long, other long, count long"
 _PACKED_COUNTS = "depth long, is_total boolean, bucket long, context binary, other binary, count binary"
-_TERM_SUMS = "n_tokens long, n_known long, root_sum double, state_sum double, rare_keys array<long>"
+_TERM_SUMS = "row long, n_tokens long, n_known long, root_sum double, state_sum double"
+_PACKED_LOOKUPS = "bucket long, keys binary, rows binary"
 
 
 @dataclass(frozen=True)
@@ -65,13 +72,30 @@ class TreeShape:
     min_divergence: float = 0.01
 
 
+@dataclass(frozen=True)
+class _Pass:
+    """Which of ``total`` equal shares of all pairs is being counted, and over how many ``buckets`` it is spread."""
+
+    number: int
+    total: int
+    buckets: int
+
+
+@dataclass(frozen=True, eq=False)
+class _Filters:
+    """Contexts are far fewer than the runs of a context and a token, so a filter of their own fills up much later."""
+
+    contexts: KeyFilter
+    runs: KeyFilter
+
+
 @dataclass(frozen=True, eq=False)
 class SuffixTree:
     """A fitted tree.
 
     ``terms`` has a ``term`` for each ``key``. For a token XOR a context, it is log10(count + 1) at the root and the
-    correction at other states. For the context alone, it is the log10 back-off weight. ``states`` is the number of
-    states besides the root.
+    correction at other states. For the context alone, it is the log10 back-off weight, and only then is there a
+    ``state_depth``. ``states`` is the number of states besides the root.
     """
 
     tokens: int
@@ -87,42 +111,48 @@ class SuffixTree:
         text_col: str = "text",
         broadcast_terms: int = BROADCAST_TERMS,
         filter_bytes: int = FILTER_BYTES,
+        passes: int = SCORING_PASSES,
     ) -> DataFrame:
         """For every row: its id, ``n_tokens``, ``n_known``, and its log10 probability as ``base_score`` and ``score``.
 
         The first is by the root alone and the second by the tree. A null or empty text is just the end token. Ids may
         be null or repeat, and other columns are ignored. At most ``broadcast_terms`` of the most used terms are sent
-        to all tasks, which takes the hot keys out of the join that finds the others. A filter of at most
-        ``filter_bytes`` spares that join the keys without a term. Neither ever changes a result.
+        to all tasks, which takes the hot keys out of the join that finds the others. Filters of at most
+        ``filter_bytes`` spare that join the keys without a term, and the rows take it in so many ``passes``. None of
+        the three ever changes a result.
         """
         cutoff = self._count_above(broadcast_terms)
         common = self.terms.where(F.col("count") >= cutoff).select("key", "term").toArrow()
-        rare_terms = self.terms.where(F.col("count") < cutoff)
-        known = common["key"].to_numpy(), common["term"].to_numpy(), KeyFilter.of(rare_terms, filter_bytes)
+        rare_terms, is_state = self.terms.where(F.col("count") < cutoff), F.col("state_depth").isNotNull()
+        filters = _Filters(*(KeyFilter.of(rare_terms.where(kind), filter_bytes) for kind in (is_state, ~is_state)))
+        # A lookup that fails gives the position -1, where the terms have a zero.
+        known = pd.Index(common["key"].to_numpy()), np.append(common["term"].to_numpy(), 0), filters
         shared = docs.sparkSession.sparkContext.broadcast(known)
         texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
-        columns = f"id {dict(texts.dtypes)['id']}, {_TERM_SUMS}"
-        scored = texts.mapInArrow(partial(_sum_terms, self.depth, shared), columns)
-        scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
-
-        of_root, term = F.col("of_root"), F.col("term")
-        uses = scored.select("row", F.explode("rare_keys").alias("key"))
-        rare = uses.join(rare_terms.hint("shuffle_hash"), "key").groupBy("row").agg(
-            F.count_if(of_root).alias("rare_n_known"),
-            F.sum(F.when(of_root, term)).alias("rare_root_sum"),
-            F.sum(F.when(~of_root, term)).alias("rare_state_sum"),
-        )
-        n_known, root_sum, state_sum = (
-            F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in ("n_known", "root_sum", "state_sum")
-        )
-        base_score = root_sum - F.col("n_tokens") * log10(self.tokens + self.distinct_tokens + 1)
-        return scored.join(rare, "row", "left").select(
-            F.col("id").alias(id_col),
-            "n_tokens",
-            n_known.alias("n_known"),
+        turn = F.pmod(F.xxhash64("id", F.length("text")), F.lit(passes))
+        parts = [texts.where(turn == number) for number in range(passes)] if cutoff > 1 else [texts]
+        return stack([self._score_part(part, shared, rare_terms) for part in parts]).withColumnRenamed("id", id_col)
+
+    def _score_part(self, texts: DataFrame, known: Broadcast, rare_terms: DataFrame) -> DataFrame:
+        """The sums of the common terms travel with the lookups of the rare ones, so the lookups are never stored."""
+        buckets, columns = _bucket_count(texts), f"id {dict(texts.dtypes)['id']}, {_TERM_SUMS}"
+        # A row is known by its content, which a repeated task finds again. Its copies share one sum.
+        rows = texts.withColumn("row", F.xxhash64("id", "text"))
+        sent = rows.mapInArrow(partial(_sum_terms, self.depth, known, buckets), f"{columns}, {_PACKED_LOOKUPS}")
+        entries = rare_terms.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "term", "of_root")
+        sums = sent.groupBy("bucket").cogroup(entries.groupBy("bucket")).applyInArrow(_add_rare_terms, columns)
+
+        copies, n_tokens = F.count("n_tokens"), F.max("n_tokens")
+        base_score = F.sum("root_sum") / copies - n_tokens * log10(self.tokens + self.distinct_tokens + 1)
+        scores = sums.groupBy("row").agg(
+            F.first("id", ignorenulls=True).alias("id"),
+            n_tokens.alias("n_tokens"),
+            (F.sum("n_known") / copies).cast("long").alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + state_sum).alias("score"),
+            (base_score + F.sum("state_sum") / copies).alias("score"),
+            copies.alias("copies"),
         )
+        return stored(scores.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("row", "copies"))
 
     def _count_above(self, terms: int) -> int:
         """The lowest power of two that the counts of at most so many terms reach."""
@@ -134,34 +164,43 @@ class SuffixTree:
 
 
 def fit_suffix_tree(
-    docs: DataFrame, shape: TreeShape = TreeShape(), text_col: str = "text", filter_bytes: int = FILTER_BYTES
+    docs: DataFrame,
+    shape: TreeShape = TreeShape(),
+    text_col: str = "text",
+    filter_bytes: int = FILTER_BYTES,
+    passes: int = COUNTING_PASSES,
 ) -> SuffixTree:
     """Learn a tree from all tokens of all rows: the words, with A to Z in lower case, and one end per text.
 
     Null texts are empty, and repeated rows count again. Without any row every token has probability 1.
-    ``filter_bytes`` bounds the filters that keep needless counts out of the shuffles; it never changes a result.
+    ``filter_bytes`` bounds the filters that keep needless counts out of the shuffles, and each depth is counted in up
+    to so many ``passes``. Neither ever changes a result.
     """
-    terms = _terms(docs.select(utf8(text_col).alias("text")), shape, filter_bytes)
+    terms = _terms(docs.select(utf8(text_col).alias("text")), shape, filter_bytes, passes)
     words = F.when(F.col("of_root"), F.col("count"))
     sizes = terms.agg(F.sum(words), F.count(words), F.max("state_depth"), F.count("state_depth")).first()
-    return SuffixTree(*(size or 0 for size in sizes), terms.drop("state_depth"))
+    return SuffixTree(*(size or 0 for size in sizes), terms)
 
 
 @stored_result
-def _terms(texts: DataFrame, shape: TreeShape, filter_bytes: int) -> DataFrame:
+def _terms(texts: DataFrame, shape: TreeShape, filter_bytes: int, passes: int) -> DataFrame:
     """The tree's terms. The back-off weights, of which each state has one, come with a ``state_depth``."""
-    counts = _count(texts, shape, filter_bytes)
+    counts = _count(texts, shape, filter_bytes, passes)
     of_root, is_total, count = F.col("depth") == 0, F.col("is_total"), F.col("count")
-    contexts = counts.where(is_total).select("context", F.col("other").alias("parent"), count.alias("seen"))
+    totals = stored(counts.where(is_total).select("context", F.col("other").alias("parent"), count.alias("seen")))
     followers = counts.where(~is_total).select("depth", "context", F.col("other").alias("token"), count)
     tokens, distinct_tokens = (n or 0 for n in followers.where(of_root).agg(F.sum(count), F.count("*")).first())
 
-    share = F.when(of_root, (count + 1) / (tokens + distinct_tokens + 1))
-    share = share.otherwise((count - shape.discount) / F.col("seen"))
-    listed = lookup(followers, contexts, ["context"], "inner").withColumn("share", share)
-    above = listed.where(F.col("depth") < shape.max_depth)
-    above = above.select(F.col("context").alias("parent"), "token", F.col("share").alias("parents_share"))
-    steps = stored(lookup(listed.where(~of_root), above, ["parent", "token"], "inner"))
+    contexts = lookup(totals, totals.select("context", "seen").toDF("parent", "parents_seen"), ["parent"], "inner")
+    listed = lookup(followers.where(~of_root), contexts.hint("shuffle_hash"), ["context"], "inner")
+    above = followers.where(F.col("depth") < shape.max_depth).drop("depth").toDF("parent", "token", "parents_count")
+    in_root = (F.col("parents_count") + 1) / (tokens + distinct_tokens + 1)
+    in_state = (F.col("parents_count") - shape.discount) / F.col("parents_seen")
+    shares = {
+        "share": (count - shape.discount) / F.col("seen"),
+        "parents_share": F.when(F.col("depth") == 1, in_root).otherwise(in_state),
+    }
+    steps = stored(lookup(listed, above, ["parent", "token"], "inner")).withColumns(shares)
 
     states = _retained(steps, shape)
     correction = F.log10(F.col("share") / F.col("parents_share")) - F.col("back_off")
@@ -173,29 +212,39 @@ def _terms(texts: DataFrame, shape: TreeShape, filter_bytes: int) -> DataFrame:
     return stack([vocabulary.union(corrections).toDF(*names), back_offs.toDF(*names, "state_depth")])
 
 
-def _count(texts: DataFrame, shape: TreeShape, filter_bytes: int) -> DataFrame:
-    """The exact counts of the root, and those of all other contexts and their followers that reach the shape's floors.
+def _bucket_count(rows: DataFrame) -> int:
+    return _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    No run of tokens is more frequent than a part of it. So from depth 2 on, each depth takes a pass that skips the runs
-    whose parts, by a filter of the depth before, are surely too rare.
-    """
-    spark = texts.sparkSession
-    buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def counted(depth: int, shorter: Broadcast[KeyFilter] | None) -> DataFrame:
-        packed = texts.mapInArrow(partial(_count_slices, depth, shorter, buckets), _PACKED_COUNTS)
-        by_bucket = packed.groupBy("depth", "is_total", "bucket")
-        return stored(by_bucket.applyInArrow(lambda bucket: _sum_bucket(shape, bucket), _COUNTS))
+def _count(texts: DataFrame, shape: TreeShape, filter_bytes: int, passes: int) -> DataFrame:
+    """The exact counts of the root, and those of all other contexts and their followers that reach the shape's floors.
 
-    levels = [counted(min(shape.max_depth, 1), None)]
+    No run of tokens is more frequent than a part of it. So from depth 2 on, each depth skips the runs whose parts, by
+    the filters of the depth before, are surely too rare.
+    """
+    spark, buckets = texts.sparkSession, _bucket_count(texts)
+
+    def counted(depth: int, shorter: Broadcast[_Filters] | None, total: int) -> DataFrame:
+        parts = []
+        for number in range(total):
+            count_share = partial(_count_slices, depth, shorter, _Pass(number, total, buckets))
+            by_bucket = texts.mapInArrow(count_share, _PACKED_COUNTS).groupBy("depth", "is_total", "bucket")
+            parts.append(stored(by_bucket.applyInArrow(lambda bucket: _sum_bucket(shape, bucket), _COUNTS)))
+        return stack(parts)
+
+    levels = [counted(min(shape.max_depth, 1), None, passes)]
+    count, tokens = F.col("count"), 0
     for depth in range(2, shape.max_depth + 1):
-        runs = levels[-1].where((F.col("depth") == depth - 1) & ~F.col("is_total"))
-        key = F.col("other").bitwiseXOR(F.col("context"))
-        # A run that is frequent enough to be a context is entered a second time, with its bits inverted.
-        frequent = runs.where(F.col("count") >= shape.min_context_count).select(F.bitwise_not(key))
-        keys = runs.select(key.alias("key")).union(frequent)
-        shorter = spark.sparkContext.broadcast(KeyFilter.of(keys, filter_bytes))
-        levels.append(counted(depth, shorter))
+        runs = levels[-1].where(~F.col("is_total")).withColumn("key", F.col("other").bitwiseXOR(F.col("context")))
+        is_run = F.col("depth") == depth - 1
+        kinds = is_run & (count >= shape.min_context_count), is_run
+        sums = (F.sum(F.when(kind, count)) for kind in (F.col("depth") == 0, kinds[0]))
+        in_root, tested, *sizes = runs.agg(*sums, *map(F.count_if, kinds)).first()
+        filters = (KeyFilter.of(runs.where(kind), filter_bytes, size) for kind, size in zip(kinds, sizes, strict=True))
+        shorter = spark.sparkContext.broadcast(_Filters(*filters))
+        # Only a token that follows a frequent run is counted, once by itself and once in its context's total.
+        tokens, pairs = tokens or in_root or 1, 2 * (tested or 1)
+        levels.append(counted(depth, shorter, ceil(passes * min(pairs / tokens, 1))))
         shorter.unpersist()
     return stack(levels)
 
@@ -217,11 +266,30 @@ def _retained(steps: DataFrame, shape: TreeShape) -> DataFrame:
     return stored(tests.join(stack(wanted).distinct(), "context", "semi"))
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts in one run, and how many each text has."""
-    words = ([*lower_words(text), _END_WORD] for text in texts.to_pylist())
-    runs = [np.fromiter(map(xxhash.xxh64_intdigest, run), np.uint64) for run in words]
-    return np.concatenate(runs).view(np.int64), np.array([len(run) for run in runs])
+    # A dot holds the place of each end. The last spaces let sixteen bytes be read from the start of any word.
+    joined = b"".join([b" ", b" . ".join(texts), b" .", b" " * 16]).lower()
+    octets = np.frombuffer(joined, np.uint8)
+    is_space = (octets == 0x20) | ((octets >= 0x09) & (octets <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, stops = edges[::2], edges[1::2]
+    tokens = _word_hashes(joined, starts, stops)
+    ends = np.searchsorted(stops, np.cumsum([len(text) + len(b" . ") for text in texts]))
+    tokens[ends] = _END
+    return tokens.view(np.int64), np.diff(ends, prepend=-1)
+
+
+def _word_hashes(text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Words of up to sixteen bytes are hashed all at once, as two numbers and a size, and longer ones one by one."""
+    sizes, numbers = stops - starts, np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    head = numbers[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
+    tail = numbers[starts + 8] & _FIRST_BYTES[np.clip(sizes - 8, 0, 8)]
+    hashes = extend_hash(extend_hash(head, _START) + sizes.astype(np.uint64), tail)
+    longer = np.flatnonzero(sizes > 16)
+    words = (text[start:stop] for start, stop in zip(starts[longer].tolist(), stops[longer].tolist(), strict=True))
+    hashes[longer] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(longer))
+    return hashes
 
 
 def _contexts(tokens: np.ndarray, lengths: np.ndarray, depth: int) -> Iterator[np.ndarray]:
@@ -238,7 +306,9 @@ def _contexts(tokens: np.ndarray, lengths: np.ndarray, depth: int) -> Iterator[n
 def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_SLICE_BYTES):
-            yield batch[part], *_tokens(batch["text"][part])
+            texts = batch["text"][part]
+            runs = [_tokens(texts[few].to_pylist()) for few in slices(texts)]
+            yield batch[part], *map(np.concatenate, zip(*runs, strict=True))
 
 
 def _tally(contexts: np.ndarray, others: np.ndarray, counts: np.ndarray | None = None) -> dict[str, np.ndarray]:
@@ -249,78 +319,115 @@ def _tally(contexts: np.ndarray, others: np.ndarray, counts: np.ndarray | None =
     return {"context": context, "other": keys ^ context, "count": np.bincount(places, counts).astype(np.int64)}
 
 
-def _packed(depth: int, is_total: bool, contexts: np.ndarray, others: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The tally of the pairs, in one row per bucket. A pair's hash is its bucket, which spreads a hot context."""
-    tally = _tally(contexts, others)
-    bucket = ((tally["context"] ^ tally["other"]) % buckets).astype(np.min_scalar_type(buckets))
+def _by_bucket(hashes: np.ndarray, buckets: int, values: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    """Columns with one row for each ``bucket`` of the hashes, in which its 64-bit values are packed as bytes."""
+    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
     order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
     used = np.flatnonzero(sizes)
     offsets = pa.py_buffer((8 * np.append(0, np.cumsum(sizes[used]))).astype(np.int32))
-    columns = {"depth": np.full(len(used), depth), "is_total": np.full(len(used), is_total), "bucket": used}
-    for name, values in tally.items():
-        columns[name] = pa.Array.from_buffers(pa.binary(), len(used), [None, offsets, pa.py_buffer(values[order])])
-    return pa.record_batch(columns)
+    columns = {"bucket": pa.array(used)}
+    for name, column in values.items():
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(used), [None, offsets, pa.py_buffer(column[order])])
+    return columns
+
+
+def _unpacked(packed: pa.Table, *names: str) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(packed[name].drop_null().to_pylist()), np.int64) for name in names]
+
+
+def _packed(depth: int, is_total: bool, contexts: np.ndarray, others: np.ndarray, turn: _Pass) -> pa.RecordBatch:
+    """The tally of a pass's pairs, in one row per bucket. A pair's hash is its bucket, which spreads a hot context."""
+    due = np.flatnonzero(((contexts ^ others) >> 48 & 0xFFFF) * turn.total >> 16 == turn.number)
+    tally = _tally(contexts[due], others[due])
+    columns = _by_bucket(tally["context"] ^ tally["other"], turn.buckets, tally)
+    rows = len(columns["bucket"])
+    return pa.record_batch({"depth": np.full(rows, depth), "is_total": np.full(rows, is_total)} | columns)
 
 
 def _count_slices(
-    depth: int, shorter: Broadcast[KeyFilter] | None, buckets: int, batches: Iterator[pa.RecordBatch]
+    depth: int, shorter: Broadcast[_Filters] | None, turn: _Pass, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count what the filter of ``shorter`` runs lets pass at ``depth``, or without one, everything up to that depth."""
+    """Count what the filters of ``shorter`` runs let pass at ``depth``, or without any, everything up to that depth."""
     for _, tokens, lengths in _token_runs(batches):
         contexts = list(_contexts(tokens, lengths, depth))
         depths, tested, listed = range(depth + 1), slice(None), slice(None)
         if shorter is not None:
             # A token's context is the shorter run that ends just before it, or else nothing but start marks.
             runs = contexts[depth - 1] ^ tokens
-            tested = np.roll(shorter.value.may_have(~runs), 1)
+            tested = np.roll(shorter.value.contexts.may_have(runs), 1)
             tested[np.cumsum(lengths) - lengths] = True
             tested = np.flatnonzero(tested)
-            depths, listed = [depth], tested[shorter.value.may_have(runs[tested])]
+            depths, listed = [depth], tested[shorter.value.runs.may_have(runs[tested])]
         for length in depths:
-            yield _packed(length, True, contexts[length][tested], contexts[max(length - 1, 0)][tested], buckets)
-            yield _packed(length, False, contexts[length][listed], tokens[listed], buckets)
+            # The totals of single tokens follow from the root's counts.
+            if length != 1:
+                yield _packed(length, True, contexts[length][tested], contexts[max(length - 1, 0)][tested], turn)
+            yield _packed(length, False, contexts[length][listed], tokens[listed], turn)
 
 
 def _sum_bucket(shape: TreeShape, packed: pa.Table) -> pa.Table:
     depth, is_total = packed["depth"][0].as_py(), packed["is_total"][0].as_py()
-    columns = (np.frombuffer(b"".join(packed[name].to_pylist()), np.int64) for name in ("context", "other", "count"))
-    tally = _tally(*columns)
+    tally = _tally(*_unpacked(packed, "context", "other", "count"))
     floor = 1 if depth == 0 else shape.min_context_count if is_total else shape.min_count
+    counts = _reaching(floor, depth, is_total, tally)
+    if depth > 0 or is_total:
+        return counts
+    # Every word is the context of one token, and there are as many starts as ends.
+    tokens, root = tally["other"].view(np.uint64), tally["context"]
+    contexts = extend_hash(root.view(np.uint64), np.where(tokens == _END, _START, tokens)).view(np.int64)
+    totals = _reaching(shape.min_context_count, 1, True, tally | {"context": contexts, "other": root})
+    return pa.concat_tables([counts, totals])
+
+
+def _reaching(floor: int, depth: int, is_total: bool, tally: dict[str, np.ndarray]) -> pa.Table:
     kind = {"depth": np.full(len(tally["count"]), depth), "is_total": np.full(len(tally["count"]), is_total)}
     return pa.table(kind | tally).filter(tally["count"] >= floor)
 
 
 def _sum_terms(
-    depth: int, known: Broadcast[tuple[np.ndarray, np.ndarray, KeyFilter]], batches: Iterator[pa.RecordBatch]
+    depth: int, known: Broadcast[tuple[pd.Index, np.ndarray, _Filters]], buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add up the common terms of each text, and list the keys that are left to look up."""
-    # A lookup that fails gives the position -1, where the terms have a zero.
-    keys, terms, rare_keys = pd.Index(known.value[0]), np.append(known.value[1], 0), known.value[2]
+    """Rows of two kinds: the sums of each text's common terms, and per bucket the keys that are left to look up."""
+    keys, terms, rare_keys = known.value
+
+    def look_up(wanted: np.ndarray, others: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's position among the common terms, and whether it may be one of the ``others`` instead."""
+        found = keys.get_indexer(wanted)
+        rare, missing = np.zeros(len(wanted), bool), np.flatnonzero(found < 0)
+        rare[missing] = others.may_have(wanted[missing])
+        return found, rare
+
     for batch, tokens, lengths in _token_runs(batches):
         text_of = np.repeat(np.arange(len(lengths)), lengths)
-        found = keys.get_indexer(tokens)
+        found, rare = look_up(tokens, rare_keys.runs)
         root_sum, state_sum = np.bincount(text_of, terms[found]), np.zeros(len(lengths))
         n_known = np.bincount(text_of[found >= 0], minlength=len(lengths))
-        left, places = [(text_of[found < 0], tokens[found < 0])], np.arange(len(tokens))
+        left, places = [(text_of[rare], tokens[rare])], np.arange(len(tokens))
         for contexts in islice(_contexts(tokens, lengths, depth), 1, None):
             # Only a context that may be a state can list the token, or be the suffix of a longer state.
             for is_state in (True, False):
                 wanted = contexts[places] if is_state else contexts[places] ^ tokens[places]
-                found = keys.get_indexer(wanted)
-                rare = (found < 0) & rare_keys.may_have(wanted)
+                found, rare = look_up(wanted, rare_keys.contexts if is_state else rare_keys.runs)
                 state_sum += np.bincount(text_of[places], terms[found], len(lengths))
                 left.append((text_of[places[rare]], wanted[rare]))
                 if is_state:
                     places = places[(found >= 0) | rare]
         owners, wanted = map(np.concatenate, zip(*left, strict=True))
-        offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(lengths))))
-        yield pa.record_batch(
-            {
-                "id": batch["id"],
-                "n_tokens": lengths,
-                "n_known": n_known,
-                "root_sum": root_sum,
-                "state_sum": state_sum,
-                "rare_keys": pa.ListArray.from_arrays(offsets, wanted[np.argsort(owners, kind="stable")]),
-            }
-        )
+        rows = batch["row"].to_numpy()
+        sums = {"n_tokens": lengths, "n_known": n_known, "root_sum": root_sum, "state_sum": state_sum}
+        own = pa.table({"id": batch["id"], "row": rows, **sums, "bucket": rows % buckets})
+        lookups = pa.table(_by_bucket(wanted, buckets, {"keys": wanted, "rows": rows[owners]}))
+        yield from pa.concat_tables([own, lookups], promote_options="default").combine_chunks().to_batches()
+
+
+def _add_rare_terms(sent: pa.Table, entries: pa.Table) -> pa.Table:
+    """The sums that came with a bucket, and for each row that finds terms among its ``entries``, the sums of those."""
+    keys, rows = _unpacked(sent, "keys", "rows")
+    found = pd.Index(entries["key"].to_numpy()).get_indexer(keys)
+    places, rows = pd.factorize(rows[found >= 0])
+    term, of_root = (entries[name].to_numpy()[found[found >= 0]] for name in ("term", "of_root"))
+    sums = {"row": rows, "n_known": np.bincount(places[of_root], minlength=len(rows))}
+    for name, kind in (("root_sum", of_root), ("state_sum", ~of_root)):
+        sums[name] = np.bincount(places, term * kind, len(rows)).astype(float)
+    own = sent.drop_columns(["bucket", "keys", "rows"]).filter(sent["row"].is_valid())
+    return pa.concat_tables([own, pa.table(sums)], promote_options="default").combine_chunks()

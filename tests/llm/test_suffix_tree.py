@@ -6,6 +6,7 @@ from math import log, log10
 
 import pytest
 
+from rollcall.llm import suffix_tree
 from rollcall.llm.suffix_tree import TreeShape, fit_suffix_tree
 from tests.llm.corpus import ODD_ROWS, documents, id_order
 
@@ -101,3 +102,20 @@ def test_a_tree_that_learned_nothing_gives_every_text_probability_one(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert tree.score(documents(spark, [(1, "ka ri")])).collect() == [(1, 3, 0, 0.0, 0.0)]
     assert tree.score(documents(spark, [])).collect() == []
+
+
+def test_only_a_share_of_the_rows_is_looked_up_between_two_cleanups(spark, trees, monkeypatch):
+    parts, stored = [], suffix_tree.stored
+    monkeypatch.setattr(suffix_tree, "stored", lambda rows: parts.append(stored(rows)) or parts[-1])
+    assert trees[0].score(documents(spark, [(n, chatter(n)) for n in range(400)]), broadcast_terms=0).count() == 400
+    assert max(part.count() for part in parts) < 170
+
+
+def test_tokens_are_equal_exactly_when_their_words_are():
+    # Made-up words that differ in one byte or only in their size, on both sides of eight and sixteen bytes.
+    words = [b"a" * before + odd + b"a" * after for before in range(19) for after in (0, 9) for odd in (b"A", b"\0")]
+    texts = [b"", b" ".join(words), b". \t.\n\x0b\x0c\r\x08 \x0e", b" ", "É é\u00a0é".encode(), b"\n".join(words), b""]
+    tokens, lengths = suffix_tree._tokens(texts)
+    expected = [token for text in texts for token in (*text.lower().split(), END)]
+    assert lengths.tolist() == [len(text.split()) + 1 for text in texts]
+    assert len(set(zip(tokens.tolist(), expected, strict=True))) == len(set(expected)) == len(set(tokens.tolist()))

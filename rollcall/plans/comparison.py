@@ -82,10 +82,12 @@ def pair_up(feed: DataFrame, snapshot: DataFrame, how: str = "inner") -> DataFra
     """Join feed rows, as ``feed``, to the snapshot rows that their links name, as ``snap``.
 
     Many rows have no link. They are shuffled by their own seq_num, so that they do not all land in one task.
+    Neither side is ever broadcast. Spark takes a few columns of a wide, compressed table for far smaller than they
+    are, and would gather millions of rows in the driver.
     """
     link = F.col("feed.snap_rec_seq_num")
     names_row = link.isNotNull() & (F.coalesce(link, "feed.seq_num") == F.col("snap.seq_num"))
-    return feed.alias("feed").join(snapshot.alias("snap"), names_row, how)
+    return feed.alias("feed").join(snapshot.hint("merge").alias("snap"), names_row, how)
 
 
 def linked_pairs(feed: DataFrame, snapshot: DataFrame) -> DataFrame:

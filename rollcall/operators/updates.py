@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.conditions import holds
 from rollcall.operators.joins import flag_existing, lookup
 from rollcall.operators.ranking import first_per_key
+from rollcall.operators.screens import sparse_lookup
 
 UPDATED = "row_updated"
 
@@ -32,16 +33,18 @@ def update_by_key(
     *,
     null_keeps: Sequence[str] = (),
     stamp: Mapping[str, Column] | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Copy the columns of ``changes``, which has one row per key, onto the table's rows with that key.
 
     A null overwrites the stored value, except in the columns listed in ``null_keeps``. Columns that the table
     lacks are added. Rows that found a change get the ``stamp`` and are flagged in ``UPDATED``, whether or not a
-    value differs.
+    value differs. With ``sparse``, for two stored inputs, the rows without a change are kept out of the shuffle.
     """
     stored = table.columns
     sent = {name: F.col("_change")[name] for name in changes.columns if name not in keys}
-    joined = lookup(table, changes.select(*keys, F.struct(F.lit(True), *sent).alias("_change")), keys)
+    join = sparse_lookup if sparse else lookup
+    joined = join(table, changes.select(*keys, F.struct(F.lit(True), *sent).alias("_change")), keys)
     values = {
         name: F.coalesce(value, name) if name in null_keeps else value for name, value in sent.items() if name in stored
     }

@@ -57,7 +57,8 @@ def settle_snapshot(snapshot: DataFrame, matches: DataFrame, policy: Policy, sta
         F.when(matched, "Y").alias("matched_sw"),
         F.when(F.col("tied"), "Y").alias("mul_match_sw"),
     )
-    return update_by_key(snapshot, changes, ["seq_num"], null_keeps=["matched_sw", "mul_match_sw"], stamp=stamp)
+    switches = ["matched_sw", "mul_match_sw"]
+    return update_by_key(snapshot, changes, ["seq_num"], null_keeps=switches, stamp=stamp, sparse=True)
 
 
 def stored_exact_matches(feed: DataFrame) -> DataFrame:

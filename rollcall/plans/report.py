@@ -13,8 +13,9 @@ from rollcall.functions.numbers import percent
 from rollcall.functions.stamps import insert_stamp
 from rollcall.functions.text import first_label, unless_blank
 from rollcall.model import AUDIT_COLUMNS, MEMBER, FeedStatus, ReportStatus, SnapshotStatus
-from rollcall.operators.joins import flag_existing, stack
+from rollcall.operators.joins import stack
 from rollcall.operators.ranking import Pick, null_greatest, pick_per_key
+from rollcall.operators.screens import Screen, sparse_lookup
 from rollcall.operators.updates import update_where
 from rollcall.plans.comparison import COMPARED_FIELDS, Field, pair_up
 from rollcall.plans.states import awaits_report, has_status, in_month, is_open, lacks_status
@@ -100,8 +101,10 @@ def report_rows(feed: DataFrame, snapshot: DataFrame, run: Run, job: str) -> Dat
         **dict.fromkeys(FLAG_COLUMNS, F.lit(NOT_COMPARED)),
         **dict.fromkeys(RECORD_FLAGS, F.lit(SNAPSHOT_ONLY)),
     }
-    unclaimed = snapshot.where(in_month(run.month) & is_open()).join(reported_links(feed), "seq_num", "anti")
-    records = pair_up(feed.where(awaits_report()), snapshot, "left")
+    links, is_due = reported_links(feed), in_month(run.month) & is_open()
+    unlinked, likely = Screen.of(links).split(snapshot)
+    unclaimed = stack([unlinked.where(is_due), likely.where(is_due).join(links, "seq_num", "anti")])
+    records = pair_up(feed.where(awaits_report()), likely, "left")
     sides = [(records, with_record), (unclaimed.alias("snap"), without_record)]
     rows = stack(side.select(*(value.alias(name) for name, value in values.items())) for side, values in sides)
 
@@ -130,7 +133,7 @@ def close_snapshot(
 
     Without ``close_linked`` only the snapshot-only rows are closed, and those that a record links to stay as they are.
     """
-    flagged = flag_existing(snapshot, reported_links(feed), ["seq_num"], "is_linked")
+    flagged = sparse_lookup(snapshot, reported_links(feed).withColumn("is_linked", F.lit(True)), ["seq_num"])
     reported = F.when(F.col("is_linked"), close_linked).otherwise(in_month(month) & is_open())
     closing = reported & lacks_status(SnapshotStatus.REPORTED)
     return update_where(flagged, closing, {"processing_status": F.lit(SnapshotStatus.REPORTED), **stamp})

@@ -59,7 +59,7 @@ def reprocess_unmatched(
     def stage(table: Table, status: str, changes: DataFrame, month_column: str) -> Staged:
         parts = few_values(pairs, F.struct(month_column, F.lit(status)))
         stamp = update_stamp(JOB, run.started_at)
-        rows = update_by_key(warehouse.read(table, parts), changes, ["seq_num"], stamp=stamp)
+        rows = update_by_key(warehouse.read(table, parts), changes, ["seq_num"], stamp=stamp, sparse=True)
         return warehouse.stage(Replace(table, rows, parts))[0]
 
     updates = [

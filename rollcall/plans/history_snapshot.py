@@ -96,10 +96,11 @@ def with_household(rows: DataFrame, tables: Catalog, codes: Codes) -> DataFrame:
 
     A dependent who lives with the primary member has that member's addresses, and never falls back to their own.
     """
+    rows = lookup(rows, _households(tables, codes), ["appln_id"])
     rows = codes.attach(rows, "is_primary_application_code", "itprwy_code")
     primary = live_code("is_primary_application_code").eqNullSafe(YES)
     inherits = ~primary & (live_code("itprwy_code") == YES)
-    return lookup(rows, _households(tables, codes), ["appln_id"]).withColumns(
+    return rows.withColumns(
         {
             "is_primary": F.when(primary, "Y").otherwise("N"),
             "subscr_ssn_num": F.when(primary, F.col("ssn_tx")).otherwise(F.col("head_ssn")),

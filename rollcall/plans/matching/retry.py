@@ -10,6 +10,7 @@ from rollcall.functions.text import folded
 from rollcall.model import FeedStatus
 from rollcall.operators.joins import lookup, stack
 from rollcall.operators.ordering import number_within
+from rollcall.operators.screens import Screen
 from rollcall.plans.matching.candidates import in_households
 from rollcall.plans.states import has_status, is_open
 
@@ -43,9 +44,7 @@ def retry_pairs(feed: DataFrame, snapshot: DataFrame, with_birth_date: bool = Fa
         "subscr_id",
         "mbr_id",
     )
-    # Few households have an open row. Spark can broadcast their hashes long after the wide keys have become too many.
-    open_households = waiting.select(F.xxhash64("household").alias("open")).distinct()
-    reported = reported.join(open_households, F.xxhash64("household") == F.col("open"), "semi")
+    _, reported = Screen.of(waiting.select(*agreeing)).split(reported)
     sets = waiting.groupBy(*agreeing).agg(F.min("snap_seq_num").alias("set_id"))
     rows = lookup(stack([waiting, reported]), sets, agreeing, "inner").drop(*agreeing)
     carried = [name for name in rows.columns if name != "set_id"]

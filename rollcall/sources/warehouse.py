@@ -174,7 +174,7 @@ class Warehouse:
             rows = table.shape(write.rows.observe(observation, *measures)).withColumns(labels)
         else:
             rows = table.shape(write.rows).withColumns(labels).observe(observation, *measures)
-        rows.write.options(**PARQUET_OPTIONS).partitionBy(*labels).parquet(folder)
+        rows.write.options(compression="zstd", **PARQUET_OPTIONS).partitionBy(*labels).parquet(folder)
         counts = dict(observation.get)
         row_count, highest = counts.pop("_rows"), counts.pop("_highest", None) or 0
         return Staged(write, part_folders(self._files, folder, labels) if row_count else {}, row_count, highest, counts)

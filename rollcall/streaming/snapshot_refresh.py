@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.conditions import all_of, all_present, holds
+from rollcall.functions.conditions import all_of, all_present, any_of, holds
 from rollcall.functions.dates import within_lookback
 from rollcall.functions.stamps import update_stamp
 from rollcall.functions.text import clip, first_label
@@ -34,6 +34,7 @@ from rollcall.model import (
 )
 from rollcall.operators.joins import flag_existing, lookup, stack
 from rollcall.operators.ordering import number_rows
+from rollcall.operators.screens import Screen
 from rollcall.operators.updates import update_by_key
 from rollcall.plans.codes import ACTIVE_STATUSES, HISTORICAL_STATUSES
 from rollcall.plans.month_snapshot import new_row_values
@@ -83,10 +84,12 @@ class SnapshotRefresh:
 
     def _stage(self, warehouse: Warehouse, batch: DataFrame, enrollment_ids: DataFrame | None) -> list[Staged]:
         affected = materialize(self._affected(warehouse, batch, enrollment_ids))
-        changed = materialize(self._changed(self._with_facts(warehouse, affected)))
+        facts = materialize(self._with_facts(warehouse, affected))
+        changed = materialize(self._changed(self._with_rows(warehouse, facts)))
         outdated = changed.where(all_present("shown")).select("shown.*")
         links = outdated.select(F.col("seq_num").alias("snap_rec_seq_num"))
         orphaned = lookup(warehouse.read(FEED).where(awaits_report()), links, links.columns, "semi")
+        orphaned = materialize(orphaned.select("seq_num", *FEED.partition_by))
         requeued = {"processing_status": FeedStatus.PENDING, "snap_rec_seq_num": None, "mul_match_sw": None}
         steps = [
             partial(self._update, warehouse, SNAPSHOT, outdated, {"processing_status": SnapshotStatus.OBSOLETE}),
@@ -117,22 +120,32 @@ class SnapshotRefresh:
         )
 
     def _with_facts(self, warehouse: Warehouse, affected: DataFrame) -> DataFrame:
-        """Add the ``base`` row, the row now ``shown``, the three replica rows, the plan's carrier and the member."""
+        """Add the seq_num in force, the three replica rows, the plan's carrier and a newcomer's member.
+
+        A lineage that has never changed and that no replica knows stays as it was taken, and is left out.
+        """
         known = self.lineages.read(warehouse, affected.select(self.lineages.keys))
         in_force = F.when(all_present(COMMIT_NO), F.col("seq_num")).when(~F.col("newcomer"), F.col("first"))
         rows = affected.join(known, list(self.lineages.keys), "left").withColumn("seq_num", in_force)
-        snapshot = warehouse.read(SNAPSHOT, [self.run.month.key]).select("seq_num", F.struct("*"))
-        for key, name in (("first", "base"), ("seq_num", "shown")):
-            rows = lookup(rows, snapshot.toDF(key, name), [key])
+        members = _unambiguous(warehouse.read(MEMBERS), ["person_id", "appln_id"], MEMBER)
+        rows = lookup(rows, members, ["person_id", "appln_id"])
         for key, table in _TIES.items():
             replica = current_rows(warehouse, table, affected.select(F.col(key).alias("id")))
             rows = lookup(rows, replica.select("id", F.struct("live", *table.fields)).toDF(key, table.name), [key])
+        rows = rows.where(any_of(map(all_present, (COMMIT_NO, *(table.name for table in _TIES.values())))))
         carriers = _unambiguous(warehouse.read(PLAN_CATALOG), ["enrt_cd"], "carrier_name")
-        members = _unambiguous(warehouse.read(MEMBERS), ["person_id", "appln_id"], MEMBER)
-        rows = lookup(rows.withColumn("enrt_cd", F.col("plan_enrollment.plan_cd")), carriers, ["enrt_cd"])
+        return lookup(rows.withColumn("enrt_cd", F.col("plan_enrollment.plan_cd")), carriers, ["enrt_cd"])
+
+    def _with_rows(self, warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+        """Add what is compared of the row now ``shown``, and last, so that it is shuffled once, the ``base`` row."""
+        needed = facts.select(F.explode(F.array_distinct(F.array("first", "seq_num"))).alias("seq_num"))
+        _, snapshot = Screen.of(needed).split(warehouse.read(SNAPSHOT, [self.run.month.key]))
+        compared = ["seq_num", *SNAPSHOT.partition_by, *_captured_values(), MEMBER, "appln_id"]
+        for key, name, columns in (("seq_num", "shown", compared), ("first", "base", SNAPSHOT.columns)):
+            facts = lookup(facts, snapshot.select("seq_num", F.struct(*columns)).toDF(key, name), [key])
         # A lineage whose row another job has superseded or removed is over.
         is_over = F.col("shown").isNull() | F.col("shown.processing_status").eqNullSafe(SnapshotStatus.OBSOLETE)
-        return lookup(rows, members, ["person_id", "appln_id"]).where(F.col("seq_num").isNull() | ~is_over)
+        return facts.where(F.col("seq_num").isNull() | ~is_over)
 
     def _changed(self, facts: DataFrame) -> DataFrame:
         """The lineages that do not stay as they are, with the row that was ``shown`` and the one that is ``wanted``."""
@@ -170,9 +183,11 @@ class SnapshotRefresh:
 
     def _update(self, warehouse: Warehouse, table: Table, rows: DataFrame, values: dict) -> list[Staged]:
         parts, stamp = parts_of(table, rows), update_stamp(JOB, self.run.started_at)
+        if parts == []:
+            return []
         changes = rows.select("seq_num", *(F.lit(value).alias(name) for name, value in values.items()))
-        updated = update_by_key(warehouse.read(table, parts), changes, ["seq_num"], stamp=stamp)
-        return [] if parts == [] else warehouse.stage(Replace(table, updated, parts))
+        updated = update_by_key(warehouse.read(table, parts), changes, ["seq_num"], stamp=stamp, sparse=True)
+        return warehouse.stage(Replace(table, updated, parts))
 
     def _add(self, warehouse: Warehouse, changed: DataFrame) -> list[Staged]:
         keys = self.lineages.keys

@@ -13,6 +13,7 @@ from rollcall.model import CHANGE_LOG, FEED, MEMBERS, PLAN_CATALOG, SNAPSHOT, SN
 from rollcall.plans.report import REPORT
 from rollcall.queries import changes, changes_sql
 from rollcall.streaming.snapshot_refresh import JOB, SnapshotRefresh
+from tests.shuffles import bulky, shuffled_bytes
 from tests.support import RUN, assert_same, bag, by_key, database, delete, messages, upsert
 
 NEW_YEAR = date(2026, 1, 1)
@@ -115,3 +116,13 @@ def test_after_a_refresh_every_row_in_force_agrees_with_the_replicas_and_the_cat
     added = f"SELECT plan_cd, carrier_name FROM refreshed WHERE created_by = '{JOB}'"
     known = "SELECT enrt_cd, carrier_name FROM plan_catalog UNION SELECT plan_cd, carrier_name FROM recon_snapshot"
     assert connection.sql(added).fetchall() and not connection.sql(f"{added} EXCEPT ({known})").fetchall()
+
+
+def test_the_rows_that_a_batch_does_not_concern_are_not_shuffled(spark, warehouse_of, folder_of, spread_out):
+    others = [{**IN_BOTH, "seq_num": n, "comments": bulky(n, 10_000)} for n in range(100, 300)]
+    warehouse = warehouse_of(TABLES | {SNAPSHOT: TABLES[SNAPSHOT] + others})
+    log = folder_of({CHANGE_LOG: messages(person(1, 5, "Ost"))}).read(CHANGE_LOG)
+    job = SnapshotRefresh(RUN).follow(warehouse, log)
+    assert 0 < shuffled_bytes(spark, lambda: job.apply(job.rows, 0)) < 0.2 * 200 * 10_000
+    statuses = bag(warehouse.read(SNAPSHOT), "processing_status", "last_na")
+    assert statuses == {("P", "Vale"): 204, ("O", "Vale"): 1, ("P", "Ost"): 1}

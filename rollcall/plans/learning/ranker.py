@@ -12,14 +12,15 @@ from rollcall.functions.conditions import all_present, any_of
 from rollcall.functions.dates import closed_end
 from rollcall.functions.text import exact_key, folded_or_null
 from rollcall.model import COVERAGE_KEY, SnapshotStatus
-from rollcall.operators.joins import spread_join
+from rollcall.operators.joins import spread_join, stack
 from rollcall.operators.ranking import first_per_key
+from rollcall.operators.screens import Screen
 from rollcall.plans.comparison import FIELDS
 from rollcall.plans.learning.classifier import Classifier, fit_classifier
 from rollcall.plans.learning.history import earlier, earlier_pairs
 from rollcall.plans.states import in_month, lacks_status
 from rollcall.run import Month
-from rollcall.scratch import materialize_each
+from rollcall.scratch import materialize, materialize_each
 
 EVIDENCE = """
     mem_ssn subscr_ssn annuitant first_na last_na dob sex_cd addr_ln1 phone email plan_cd cov_start_dt cov_end_dt
@@ -72,6 +73,22 @@ def _with_keys(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(all_present(f"{side}.scope")).withColumn(f"{side}_keys", F.array(*loose, *close))
 
 
+def _under_keys(records: DataFrame, rows: DataFrame) -> list[DataFrame]:
+    """Both sides, once for each ``key`` that may be the first that they share with a partner.
+
+    That is their own first key, which leads, and any key that both sides have and whose holders differ in their leading
+    key. Under the remaining keys, which are most, everybody has met already. Only keys are shuffled to find this out.
+    """
+    sides = [
+        side.withColumn("leading", F.get(F.array_compact(keys), 0)).withColumn("key", F.explode(keys))
+        for side, keys in ((records, "feed_keys"), (rows, "snap_keys"))
+    ]
+    holders = stack(side.select("key", "leading", F.lit(number).alias("side")) for number, side in enumerate(sides))
+    is_mixed = (F.min("side") != F.max("side")) & (F.min("leading") != F.max("leading"))
+    mixed = Screen.of(materialize(holders.groupBy("key").agg(is_mixed.alias("mixed")).where("mixed").select("key")))
+    return [mixed.flag(side, "mixed").where("mixed OR key = `leading`").drop("mixed", "leading") for side in sides]
+
+
 def _compared(records: DataFrame, rows: DataFrame) -> DataFrame:
     """Each record with its candidates, and per evidence field whether it is the same, close, different or unknown.
 
@@ -79,13 +96,13 @@ def _compared(records: DataFrame, rows: DataFrame) -> DataFrame:
     """
     rows = rows.groupBy(*rows.drop("snap_seq_num").columns).agg(F.max("snap_seq_num").alias("snap_seq_num"))
     records, rows = materialize_each(_with_keys(records, "feed"), _with_keys(rows, "snap"))
-    pairs = spread_join(
-        records.withColumn("key", F.explode("feed_keys")), rows.withColumn("key", F.explode("snap_keys")), ["key"]
-    )
+    pairs = spread_join(*_under_keys(records, rows), ["key"])
     # A pair is kept under the first key that it shares, so no shuffle of the pairs is needed to count each once.
     keys = [(F.col("feed_keys")[n], F.col("snap_keys")[n]) for n in range(len(PERSON_KEYS) + len(CLOSE_FIELDS))]
     first_shared = F.coalesce(*(F.when(sent == stored, sent) for sent, stored in keys))
-    pairs = pairs.where(F.col("key") == first_shared).drop("key", "feed_keys", "snap_keys")
+    # As an equality of its own, the scope would become a join key, and rows that were spread would be shuffled again.
+    in_scope = F.col("feed.scope") == F.col("snap.scope")
+    pairs = pairs.where(F.col("key") == F.when(in_scope, first_shared)).drop("key", "feed_keys", "snap_keys")
 
     def agreement(name: str) -> Column:
         sent, stored = F.col(f"feed.{name}"), F.col(f"snap.{name}")
@@ -94,7 +111,7 @@ def _compared(records: DataFrame, rows: DataFrame) -> DataFrame:
             verdict = verdict.when(F.levenshtein(sent, stored, 2) >= 0, "close")
         return verdict.when(sent != stored, "different")
 
-    return pairs.where("feed.scope = snap.scope").withColumns({n: agreement(n) for n in EVIDENCE}).drop("feed", "snap")
+    return pairs.withColumns({n: agreement(n) for n in EVIDENCE}).drop("feed", "snap")
 
 
 def fit_ranker(feed: DataFrame, snapshot: DataFrame, month: Month) -> Classifier:

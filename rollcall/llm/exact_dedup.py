@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.steps import stored, stored_result
 from rollcall.llm.texts import utf8
-from rollcall.operators.joins import lookup, stack
+from rollcall.operators.joins import stack
+from rollcall.operators.screens import sparse_lookup
 
 # Most texts part within a few bytes and the others are mostly copies, so each digit is much wider than the last.
 FIRST_DIGIT_BYTES = 128
@@ -53,13 +54,14 @@ def exact_duplicates(
 def _split(rows: DataFrame, own_columns: Sequence[str], width: int) -> DataFrame:
     """Split each ``group`` by the first ``width`` bytes of ``rest``. Rows that this settles get a null group.
 
-    Groups are counted before they are shuffled and never gathered, so one may hold any share of the rows.
+    Groups are counted before they are shuffled and never gathered, so one may hold any share of the rows. A text
+    that shares its digit with no other is settled where it lies.
     """
     rows = rows.withColumns({"digit": F.substring("rest", 1, width), "rest": F.substr("rest", F.lit(width + 1))})
     counted = rows.groupBy("group", "digit").agg(F.count("*").alias("size"), F.max("id").alias("largest"))
     shared = stored(counted.where(F.col("size") > 1).withColumn("subgroup", F.monotonically_increasing_id()))
     goes_on = F.col("size").isNotNull() & (F.length("rest") > 0)
-    return lookup(rows, shared, ["group", "digit"]).select(
+    return sparse_lookup(rows, shared, ["group", "digit"]).select(
         *own_columns,
         F.coalesce("largest", "id").alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),

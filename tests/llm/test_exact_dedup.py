@@ -4,6 +4,7 @@ from collections import Counter
 
 from rollcall.llm.exact_dedup import exact_duplicates
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, id_order
+from tests.shuffles import bulky, shuffled_bytes
 
 
 def test_groups_are_those_of_equal_texts(spark):
@@ -26,3 +27,10 @@ def test_groups_are_those_of_equal_texts(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
+
+
+def test_texts_that_part_at_the_first_digit_are_not_shuffled(spark, spread_out, tmp_path):
+    documents(spark, [(n, bulky(n % 195, 10_000)) for n in range(200)]).write.parquet(f"{tmp_path}/documents")
+    docs, found = spark.read.parquet(f"{tmp_path}/documents"), []
+    assert 0 < shuffled_bytes(spark, lambda: found.extend(exact_duplicates(docs).collect())) < 0.3 * 200 * 10_000
+    assert sorted(row.doc_id for row in found if not row.kept) == [0, 1, 2, 3, 4]

@@ -8,8 +8,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.llm import queries, queries_sql
+from rollcall.llm import queries, queries_sql, steps
 from rollcall.llm.__main__ import main
+from tests.llm.corpus import documents, final_plan
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,12 @@ def test_held_out_quality_labels_are_predicted(spark, sample_dir):
     found = queries.quality_scores(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
     right = found.where("held_out").groupBy("quality").agg(F.avg(F.expr("int(predicted = quality)"))).collect()
     assert len(right) == 2 and all(share >= 0.85 for _, share in right)
+
+
+def test_line_dedup_needs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "ka ri\nmo"), (2, "su\nka ri")]).write.parquet(f"{tmp_path}/documents.parquet")
+    plans, materialize = [], steps.materialize
+    monkeypatch.setattr(steps, "materialize", lambda table: plans.append(final_plan(table)) or materialize(table))
+    cleaned = queries.line_dedup(spark, str(tmp_path))
+    assert sorted(cleaned.collect()) == [(1, "ka ri\nmo", 2, 0), (2, "su", 2, 1)]
+    assert not any("Python" in plan or "InArrow" in plan for plan in [*plans, final_plan(cleaned)])

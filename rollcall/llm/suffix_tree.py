@@ -42,8 +42,10 @@ _ROOT = 0
 _FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 _COUNTING_SLICE_BYTES = 5 << 20
-# One bucket of counts or lookups is in memory at a time. More shuffle partitions make the buckets smaller.
-_BUCKETS_PER_PARTITION = 4
+_TERM_BATCHES_PER_SLICE = 64
+# One bucket is in memory at a time. It holds the counts or lookups of about so much text, and at most so many terms.
+_BUCKET_TEXT_BYTES = 16 << 20
+_BUCKET_TERMS = 1 << 20
 BROADCAST_TERMS = 1_000_000
 COUNTING_PASSES = 2
 SCORING_PASSES = 3
@@ -53,6 +55,8 @@ _COUNTS = "depth long, is_total boolean, context long, other long, count long"
 _PACKED_COUNTS = "depth long, is_total boolean, bucket long, context binary, other binary, count binary"
 _TERM_SUMS = "row long, n_tokens long, n_known long, root_sum double, state_sum double"
 _PACKED_LOOKUPS = "bucket long, keys binary, rows binary"
+_PACKED_TERMS = "bucket long, key binary, term binary, of_root binary"
+_PACKED_SUMS = "bucket long, rows binary, rare_known binary, rare_root_sum binary, rare_state_sum binary"
 
 
 @dataclass(frozen=True)
@@ -131,28 +135,25 @@ class SuffixTree:
         texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
         turn = F.pmod(F.xxhash64("id", F.length("text")), F.lit(passes))
         parts = [texts.where(turn == number) for number in range(passes)] if cutoff > 1 else [texts]
-        return stack([self._score_part(part, shared, rare_terms) for part in parts]).withColumnRenamed("id", id_col)
+        buckets = max(_bucket_count(texts, _text_bytes(texts) / len(parts)), ceil(self.terms.count() / _BUCKET_TERMS))
+        scores = [self._score_part(part, shared, rare_terms, buckets) for part in parts]
+        return stack(scores).withColumnRenamed("id", id_col)
 
-    def _score_part(self, texts: DataFrame, known: Broadcast, rare_terms: DataFrame) -> DataFrame:
+    def _score_part(self, texts: DataFrame, known: Broadcast, rare_terms: DataFrame, buckets: int) -> DataFrame:
         """The sums of the common terms travel with the lookups of the rare ones, so the lookups are never stored."""
-        buckets, columns = _bucket_count(texts), f"id {dict(texts.dtypes)['id']}, {_TERM_SUMS}"
+        columns = f"id {dict(texts.dtypes)['id']}, {_TERM_SUMS}"
         # A row is known by its content, which a repeated task finds again. Its copies share one sum.
         rows = texts.withColumn("row", F.xxhash64("id", "text"))
         sent = rows.mapInArrow(partial(_sum_terms, self.depth, known, buckets), f"{columns}, {_PACKED_LOOKUPS}")
-        entries = rare_terms.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "term", "of_root")
-        sums = sent.groupBy("bucket").cogroup(entries.groupBy("bucket")).applyInArrow(_add_rare_terms, columns)
-
-        copies, n_tokens = F.count("n_tokens"), F.max("n_tokens")
-        base_score = F.sum("root_sum") / copies - n_tokens * log10(self.tokens + self.distinct_tokens + 1)
-        scores = sums.groupBy("row").agg(
-            F.first("id", ignorenulls=True).alias("id"),
-            n_tokens.alias("n_tokens"),
-            (F.sum("n_known") / copies).cast("long").alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.sum("state_sum") / copies).alias("score"),
-            copies.alias("copies"),
-        )
-        return stored(scores.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("row", "copies"))
+        entries = rare_terms.select("key", "term", F.col("of_root").cast("long"))
+        entries = entries.mapInArrow(partial(_pack_terms, buckets), _PACKED_TERMS)
+        met = sent.groupBy("bucket").cogroup(entries.groupBy("bucket"))
+        found = met.applyInArrow(lambda ours, terms: _find_terms(buckets, ours, terms), f"{columns}, {_PACKED_SUMS}")
+        sums = found.groupBy("bucket").applyInArrow(_add_rare_terms, columns)
+
+        base_score = F.col("root_sum") - F.col("n_tokens") * log10(self.tokens + self.distinct_tokens + 1)
+        scores = base_score.alias("base_score"), (base_score + F.col("state_sum")).alias("score")
+        return stored(sums.select("id", "n_tokens", "n_known", *scores))
 
     def _count_above(self, terms: int) -> int:
         """The lowest power of two that the counts of at most so many terms reach."""
@@ -185,22 +186,16 @@ def fit_suffix_tree(
 @stored_result
 def _terms(texts: DataFrame, shape: TreeShape, filter_bytes: int, passes: int) -> DataFrame:
     """The tree's terms. The back-off weights, of which each state has one, come with a ``state_depth``."""
-    counts = _count(texts, shape, filter_bytes, passes)
-    of_root, is_total, count = F.col("depth") == 0, F.col("is_total"), F.col("count")
-    totals = stored(counts.where(is_total).select("context", F.col("other").alias("parent"), count.alias("seen")))
-    followers = counts.where(~is_total).select("depth", "context", F.col("other").alias("token"), count)
+    of_root, count = F.col("depth") == 0, F.col("count")
+    followers = _followers(texts, shape, filter_bytes, passes)
     tokens, distinct_tokens = (n or 0 for n in followers.where(of_root).agg(F.sum(count), F.count("*")).first())
-
-    contexts = lookup(totals, totals.select("context", "seen").toDF("parent", "parents_seen"), ["parent"], "inner")
-    listed = lookup(followers.where(~of_root), contexts.hint("shuffle_hash"), ["context"], "inner")
-    above = followers.where(F.col("depth") < shape.max_depth).drop("depth").toDF("parent", "token", "parents_count")
     in_root = (F.col("parents_count") + 1) / (tokens + distinct_tokens + 1)
     in_state = (F.col("parents_count") - shape.discount) / F.col("parents_seen")
     shares = {
         "share": (count - shape.discount) / F.col("seen"),
         "parents_share": F.when(F.col("depth") == 1, in_root).otherwise(in_state),
     }
-    steps = stored(lookup(listed, above, ["parent", "token"], "inner")).withColumns(shares)
+    steps = followers.where(~of_root).withColumns(shares)
 
     states = _retained(steps, shape)
     correction = F.log10(F.col("share") / F.col("parents_share")) - F.col("back_off")
@@ -212,8 +207,36 @@ def _terms(texts: DataFrame, shape: TreeShape, filter_bytes: int, passes: int) -
     return stack([vocabulary.union(corrections).toDF(*names), back_offs.toDF(*names, "state_depth")])
 
 
-def _bucket_count(rows: DataFrame) -> int:
-    return _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+@stored_result
+def _followers(texts: DataFrame, shape: TreeShape, filter_bytes: int, passes: int) -> DataFrame:
+    """The ``count`` of each ``token`` after a ``context`` and, below the root, after its ``parent``, with their totals.
+
+    A token's counts meet only each other, so the tokens take the joins in passes.
+    """
+    counts = _count(texts, shape, filter_bytes, passes)
+    of_root, is_total, count = F.col("depth") == 0, F.col("is_total"), F.col("count")
+    totals = counts.where(is_total).select("context", F.col("other").alias("parent"), count.alias("seen"))
+    parents = totals.select("context", "seen").toDF("parent", "parents_seen")
+    contexts = stored(lookup(totals, parents, ["parent"], "inner"))
+    followers = counts.where(~is_total).select("depth", "context", F.col("other").alias("token"), count)
+
+    parts = [followers.where(of_root)]
+    for number in range(passes):
+        due = followers.where((F.pmod("token", F.lit(passes)) == number) & (count >= shape.min_count))
+        listed = lookup(due.where(~of_root), contexts.hint("shuffle_hash"), ["context"], "inner")
+        above = due.where(F.col("depth") < shape.max_depth).drop("depth").toDF("parent", "token", "parents_count")
+        parts.append(stored(lookup(listed, above, ["parent", "token"], "inner")))
+    return stack(parts)
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    """The size of all texts, with a byte for each end."""
+    return texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+
+
+def _bucket_count(texts: DataFrame, bytes_per_pass: float) -> int:
+    """Every slice sends a row to every bucket, so there are only as many as keep them small and the cores busy."""
+    return max(ceil(bytes_per_pass / _BUCKET_TEXT_BYTES), 2 * texts.sparkSession.sparkContext.defaultParallelism)
 
 
 def _count(texts: DataFrame, shape: TreeShape, filter_bytes: int, passes: int) -> DataFrame:
@@ -222,17 +245,19 @@ def _count(texts: DataFrame, shape: TreeShape, filter_bytes: int, passes: int) -
     No run of tokens is more frequent than a part of it. So from depth 2 on, each depth skips the runs whose parts, by
     the filters of the depth before, are surely too rare.
     """
-    spark, buckets = texts.sparkSession, _bucket_count(texts)
+    spark, text_bytes = texts.sparkSession, _text_bytes(texts)
 
     def counted(depth: int, shorter: Broadcast[_Filters] | None, total: int) -> DataFrame:
-        parts = []
+        parts, buckets = [], _bucket_count(texts, text_bytes / total)
         for number in range(total):
             count_share = partial(_count_slices, depth, shorter, _Pass(number, total, buckets))
             by_bucket = texts.mapInArrow(count_share, _PACKED_COUNTS).groupBy("depth", "is_total", "bucket")
             parts.append(stored(by_bucket.applyInArrow(lambda bucket: _sum_bucket(shape, bucket), _COUNTS)))
         return stack(parts)
 
-    levels = [counted(min(shape.max_depth, 1), None, passes)]
+    # The pairs of tokens take the most room, so the root's counts wait for a pass of their own.
+    first = [counted(1, None, passes)] if shape.max_depth else []
+    levels = [stack([*first, counted(0, None, 1)])]
     count, tokens = F.col("count"), 0
     for depth in range(2, shape.max_depth + 1):
         runs = levels[-1].where(~F.col("is_total")).withColumn("key", F.col("other").bitwiseXOR(F.col("context")))
@@ -245,7 +270,7 @@ def _count(texts: DataFrame, shape: TreeShape, filter_bytes: int, passes: int) -
         # Only a token that follows a frequent run is counted, once by itself and once in its context's total.
         tokens, pairs = tokens or in_root or 1, 2 * (tested or 1)
         levels.append(counted(depth, shorter, ceil(passes * min(pairs / tokens, 1))))
-        shorter.unpersist()
+        shorter.destroy()
     return stack(levels)
 
 
@@ -347,22 +372,21 @@ def _packed(depth: int, is_total: bool, contexts: np.ndarray, others: np.ndarray
 def _count_slices(
     depth: int, shorter: Broadcast[_Filters] | None, turn: _Pass, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count what the filters of ``shorter`` runs let pass at ``depth``, or without any, everything up to that depth."""
+    """Count what the filters of ``shorter`` runs let pass at ``depth``, or without any, everything at that depth."""
     for _, tokens, lengths in _token_runs(batches):
         contexts = list(_contexts(tokens, lengths, depth))
-        depths, tested, listed = range(depth + 1), slice(None), slice(None)
+        tested = listed = slice(None)
         if shorter is not None:
             # A token's context is the shorter run that ends just before it, or else nothing but start marks.
             runs = contexts[depth - 1] ^ tokens
             tested = np.roll(shorter.value.contexts.may_have(runs), 1)
             tested[np.cumsum(lengths) - lengths] = True
             tested = np.flatnonzero(tested)
-            depths, listed = [depth], tested[shorter.value.runs.may_have(runs[tested])]
-        for length in depths:
-            # The totals of single tokens follow from the root's counts.
-            if length != 1:
-                yield _packed(length, True, contexts[length][tested], contexts[max(length - 1, 0)][tested], turn)
-            yield _packed(length, False, contexts[length][listed], tokens[listed], turn)
+            listed = tested[shorter.value.runs.may_have(runs[tested])]
+        # The totals of single tokens follow from the root's counts.
+        if depth != 1:
+            yield _packed(depth, True, contexts[depth][tested], contexts[max(depth - 1, 0)][tested], turn)
+        yield _packed(depth, False, contexts[depth][listed], tokens[listed], turn)
 
 
 def _sum_bucket(shape: TreeShape, packed: pa.Table) -> pa.Table:
@@ -420,14 +444,39 @@ def _sum_terms(
         yield from pa.concat_tables([own, lookups], promote_options="default").combine_chunks().to_batches()
 
 
-def _add_rare_terms(sent: pa.Table, entries: pa.Table) -> pa.Table:
-    """The sums that came with a bucket, and for each row that finds terms among its ``entries``, the sums of those."""
+def _pack_terms(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of the terms, one row per bucket of their keys."""
+    while some := list(islice(batches, _TERM_BATCHES_PER_SLICE)):
+        terms = pa.Table.from_batches(some)
+        values = {name: terms[name].to_numpy() for name in terms.column_names}
+        yield pa.record_batch(_by_bucket(values["key"], buckets, values))
+
+
+def _find_terms(buckets: int, sent: pa.Table, entries: pa.Table) -> pa.Table:
+    """The sums that came with a bucket, and those of the terms found among its ``entries``, packed by row bucket."""
     keys, rows = _unpacked(sent, "keys", "rows")
-    found = pd.Index(entries["key"].to_numpy()).get_indexer(keys)
+    known, term, of_root = _unpacked(entries, "key", "term", "of_root")
+    found = pd.Index(known).get_indexer(keys)
     places, rows = pd.factorize(rows[found >= 0])
-    term, of_root = (entries[name].to_numpy()[found[found >= 0]] for name in ("term", "of_root"))
-    sums = {"row": rows, "n_known": np.bincount(places[of_root], minlength=len(rows))}
-    for name, kind in (("root_sum", of_root), ("state_sum", ~of_root)):
+    found = found[found >= 0]
+    term, of_root = term.view(float)[found], of_root[found].astype(bool)
+    sums = {"rows": rows, "rare_known": np.bincount(places[of_root], minlength=len(rows))}
+    for name, kind in (("rare_root_sum", of_root), ("rare_state_sum", ~of_root)):
         sums[name] = np.bincount(places, term * kind, len(rows)).astype(float)
-    own = sent.drop_columns(["bucket", "keys", "rows"]).filter(sent["row"].is_valid())
-    return pa.concat_tables([own, pa.table(sums)], promote_options="default").combine_chunks()
+    own = sent.drop_columns(["keys", "rows"]).filter(sent["row"].is_valid())
+    packed = pa.table(_by_bucket(rows, buckets, sums))
+    return pa.concat_tables([own, packed], promote_options="default").combine_chunks()
+
+
+def _add_rare_terms(found: pa.Table) -> pa.Table:
+    """The whole sums of a bucket's rows. Every copy of a row made the same lookups, and gets its share back."""
+    packed = ["rows", "rare_known", "rare_root_sum", "rare_state_sum"]
+    rows, n_known, root_sum, state_sum = _unpacked(found, *packed)
+    own = found.drop_columns(["bucket", *packed]).filter(found["row"].is_valid())
+    places, distinct = pd.factorize(own["row"].to_numpy())
+    owners, copies = pd.Index(distinct).get_indexer(rows), np.bincount(places)
+    sums = dict(zip(own.column_names, own.columns, strict=True))
+    for name, rare in (("n_known", n_known), ("root_sum", root_sum.view(float)), ("state_sum", state_sum.view(float))):
+        each = np.bincount(owners, rare, len(distinct)) / copies
+        sums[name] = own[name].to_numpy() + each[places].astype(rare.dtype)
+    return pa.table(sums)

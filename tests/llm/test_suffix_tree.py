@@ -111,6 +111,38 @@ def test_only_a_share_of_the_rows_is_looked_up_between_two_cleanups(spark, trees
     assert max(part.count() for part in parts) < 170
 
 
+def counting_rows(monkeypatch, owner: type, method: str) -> list[int]:
+    """A list that gets the number of rows of every table that the method makes from now on."""
+    made, original = [], getattr(owner, method)
+
+    def counted(*args, **kwargs):
+        rows = original(*args, **kwargs)
+        made.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(owner, method, counted)
+    return made
+
+
+def test_more_shuffle_partitions_do_not_cut_the_counts_into_more_rows(spark, monkeypatch):
+    made, totals = counting_rows(monkeypatch, type(spark.range(0)), "mapInArrow"), []
+    for partitions in (2, 100):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        fit_suffix_tree(documents(session, [(n, chatter(n)) for n in range(100)]), TreeShape(max_depth=1))
+        totals.append(sum(made))
+        made.clear()
+    assert totals[0] == totals[1] > 0
+
+
+def test_found_terms_do_not_come_back_as_a_row_per_text_and_bucket(spark, trees, monkeypatch):
+    docs = documents(spark, [(n, chatter(n)) for n in range(3000)])
+    made = counting_rows(monkeypatch, type(docs.groupBy().cogroup(docs.groupBy())), "applyInArrow")
+    monkeypatch.setattr(suffix_tree, "_bucket_count", lambda *_: 16)
+    assert trees[0].score(docs, broadcast_terms=0, passes=1).count() == 3000
+    assert 0 < sum(made) <= 3000 + 16 * 16
+
+
 def test_tokens_are_equal_exactly_when_their_words_are():
     # Made-up words that differ in one byte or only in their size, on both sides of eight and sixteen bytes.
     words = [b"a" * before + odd + b"a" * after for before in range(19) for after in (0, 9) for odd in (b"A", b"\0")]

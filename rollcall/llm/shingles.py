@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A row of the signature's aggregation stands for so many shingles, which share one update of the running minima.
+# It must be a power of two.
 _PIECE_SHINGLES = 32
 BITMAP_WORDS = 32
 
@@ -52,9 +53,10 @@ def band_buckets(lines: DataFrame, keys: Sequence[str], size: int, bands: int, b
     width = 2 * size
     encoded = lines.select(*keys, F.encode("line", "UTF-16LE").alias("units"))
     pieces = encoded.withColumn("last", _last_start("units", width))
-    pieces = pieces.withColumn("start", F.explode(_starts("units", width, 2 * _PIECE_SHINGLES)))
+    pieces = pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(2 * _PIECE_SHINGLES))))
+    # An offset's low bits are zero, so OR adds to it without a check for overflow.
     hashes = {
-        f"hash_{n}": F.expr(f"hash(substring(units, least(start + {2 * n}, last), {width}))")
+        f"hash_{n}": F.expr(f"hash(substring(units, least(`offset` | {2 * n + 1}, last), {width}))")
         for n in range(_PIECE_SHINGLES)
     }
     # Each random mask puts the hashes into another order, in which every shingle is equally likely to come first.
@@ -65,12 +67,15 @@ def band_buckets(lines: DataFrame, keys: Sequence[str], size: int, bands: int, b
 
 
 def sketches(lines: DataFrame, key: str, size: int) -> DataFrame:
-    """Per ``key`` with a ``line``: a ``sketch`` that holds its number of shingles, and a bitmap with a bit for each."""
+    """Per ``key`` with a ``line``: a ``sketch`` that holds its number of shingles, and a bitmap.
+
+    Each distinct shingle flips one bit. So those that two lines share cancel out, and hide none of the others.
+    """
     shingles = lines.select(key, F.explode(_shingle_set("line", size)).alias("shingle"))
     bits = shingles.select(
         key, F.pmod("shingle", F.lit(BITMAP_WORDS)).alias("word"), F.expr("1L << int(shingle >>> 58)").alias("bit")
     )
-    words = (F.expr(f"bit_or(if(word = {word}, bit, 0L))").alias(f"bits_{word}") for word in range(BITMAP_WORDS))
+    words = (F.expr(f"bit_xor(if(word = {word}, bit, 0L))").alias(f"bits_{word}") for word in range(BITMAP_WORDS))
     return bits.groupBy(key).agg(F.struct(F.count("*").alias("shingles"), *words).alias("sketch"))
 
 

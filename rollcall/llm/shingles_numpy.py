@@ -43,13 +43,14 @@ def similarities(pairs: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 
 
 def sketches(lines: DataFrame, key: str, size: int) -> DataFrame:
-    """Per ``key`` with a ``line``: a ``sketch`` that holds its number of shingles, and a bitmap with a bit for each."""
+    """Per ``key`` with a ``line``: a ``sketch`` that holds its number of shingles, of which each flips one bit."""
     fields = ["shingles", *(f"bits_{word}" for word in range(BITMAP_WORDS))]
 
     def of_lines(texts: Sequence[bytes]) -> pa.Array:
         hashes, firsts = _shingles(texts, size)
         bits = np.zeros((len(texts), 64 * BITMAP_WORDS), bool)
-        bits[np.repeat(np.arange(len(texts)), np.diff(firsts, append=len(hashes))), hashes % bits.shape[1]] = True
+        for bitmap, run in zip(bits, np.split(hashes, firsts[1:]), strict=True):
+            np.logical_xor.at(bitmap, np.unique(run) % len(bitmap), True)
         words = np.packbits(bits, axis=1).view(np.int64).T
         return pa.StructArray.from_arrays([_distinct_counts(hashes, firsts), *words], fields)
 

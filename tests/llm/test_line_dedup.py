@@ -117,3 +117,16 @@ def test_similarities_are_exact_bounds_hold_and_bands_find_the_borderline_pairs(
     borderline = [row.met for row in found if 0.8 <= row.similarity < 0.85]
     assert len(borderline) > 300 and sum(borderline) / len(borderline) >= 0.98
     assert LineMatching().recall > 0.99
+
+
+@both_ways
+def test_sketches_rule_out_dissimilar_lines_that_have_more_shingles_than_bits(spark, arithmetic):
+    originals = [prose(n, 2000)[:3000] for n in range(10)]
+    pairs = [(n, line, edited(line, 70, n)) for n, line in enumerate(originals)]
+    table = spark.createDataFrame(pairs, "pair long, ours string, theirs string")
+    ours, theirs = (
+        arithmetic.sketches(table.select("pair", F.col(side).alias("line")), "pair", SIZE).toDF("pair", side)
+        for side in ("ours", "theirs")
+    )
+    bounds = dict(ours.join(theirs, "pair").select("pair", shingles.jaccard_bound("ours", "theirs")).collect())
+    assert all(similarity(shingle_set(line), shingle_set(other)) <= bounds[n] < 0.8 for n, line, other in pairs)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from types import ModuleType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm import shingles
@@ -28,6 +28,11 @@ from rollcall.operators.joins import lookup, spread_join
 # monotonically_increasing_id() needs no more bits than these for up to eight million partitions.
 _NUMBER_BITS = 56
 _LAST_RANK = 1 << _NUMBER_BITS
+# Buckets of about so many lines are kept from meeting in one task. One line in _SAMPLE_STEP is counted to spot them.
+_CROWDED_LINES = 512
+_SAMPLE_STEP = 64
+# Only the largest are broadcast. Each of the others then has too small a share of all lines to hold up a task.
+_CROWDED_BUCKETS = 20_000
 
 
 @dataclass(frozen=True)
@@ -82,8 +87,7 @@ def _is_blank(line: Column) -> Column:
 @stored_result
 def _kept_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Per ``document`` that holds the first copy of some line, the numbers of the lines that stay as ``kept``."""
-    firsts = stored(_first_copies(texts))
-    lines = stored(_signed(_cut_out(texts, firsts), matching))
+    lines = stored(_signed(_first_copies(texts), matching))
     followers = stored(_followers(lines))
     candidates = stored(_candidates(followers, lines, texts))
     with_leaders = _similar(followers.select("node", "leader").toDF("left", "right"), candidates, matching)
@@ -92,22 +96,24 @@ def _kept_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     places = candidates.select("node", F.struct("document", "line_no").alias("place"))
     later = smallest_connected(places, roots, "place").where(F.col("place") != F.col("smallest")).select("place.*")
     later = later.groupBy("document").agg(F.collect_list("line_no").alias("later"))
-    kept = F.array_except("wanted.line_no", F.coalesce("later", F.array()))
+    # A document's lines are scattered over the table, so collecting them before the shuffle would shrink little.
+    firsts = lines.repartition("document").groupBy("document").agg(F.collect_list("line_no").alias("firsts"))
+    kept = F.array_except("firsts", F.coalesce("later", F.array()))
     return firsts.join(later, "document", "left").select("document", kept.alias("kept"))
 
 
 def _first_copies(texts: DataFrame) -> DataFrame:
-    """Per ``document``, as ``wanted``: the ``line_no`` and the ``copies`` of each line that first occurs in it.
+    """Each distinct ``line`` with its number of ``copies``, and the ``document`` and ``line_no`` of the first.
 
-    Only digests of the lines are shuffled.
+    The rows are partitioned by the two digests that they carry, so grouping by those again needs no shuffle.
     """
     occurrences = texts.select("document", F.posexplode(_lines("text")).alias("line_no", "line"))
     distinct = (
         occurrences.where(~_is_blank(F.col("line")))
-        .groupBy(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
-        .agg(F.min(F.struct("document", "line_no")).alias("first"), F.count("*").alias("copies"))
+        .groupBy(F.xxhash64("line").alias("digest"), F.xxhash64(F.lit(1), "line").alias("second_digest"))
+        .agg(F.min(F.struct("document", "line_no", "line")).alias("first"), F.count("*").alias("copies"))
     )
-    return _per_document(distinct.select("first.*", "copies"), "copies")
+    return distinct.select("digest", "second_digest", "first.*", "copies")
 
 
 def _per_document(lines: DataFrame, value: str) -> DataFrame:
@@ -127,7 +133,7 @@ def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def _signed(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """Per distinct line: a ``node`` number, the ``document`` and ``line_no`` of its first copy, and its ``buckets``."""
     shape = matching.shingle_chars, matching.bands, matching.band_rows
-    signed = matching.arithmetic.band_buckets(distinct, ["document", "line_no", "copies"], *shape)
+    signed = matching.arithmetic.band_buckets(distinct, distinct.drop("line").columns, *shape)
     # Much-repeated lines get the lowest numbers, and so lead their buckets: they are what the others are variants of.
     node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), _NUMBER_BITS)
     return signed.select(node.alias("node"), "document", "line_no", "buckets")
@@ -136,10 +142,20 @@ def _signed(distinct: DataFrame, matching: LineMatching) -> DataFrame:
 def _followers(lines: DataFrame) -> DataFrame:
     """Each ``bucket`` has its lowest node as its ``leader``. These are its other nodes."""
     members = lines.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    # Few buckets are shared, so hashing those spares the sort of all members.
-    leaders = shared.drop("size").hint("shuffle_hash")
-    return lookup(members, leaders, ["bucket"], "inner").where(F.col("node") != F.col("leader"))
+    largest = F.broadcast(stored(_largest_buckets(members)))
+    crowded = stored(members.join(largest, "bucket", "semi"))
+    crowded = crowded.join(F.broadcast(crowded.groupBy("bucket").agg(F.min("node").alias("leader"))), "bucket")
+    # Nearly all other buckets hold one line, so an aggregate would shrink nothing and cost a second shuffle.
+    leader = F.min("node").over(Window.partitionBy("bucket"))
+    others = members.join(largest, "bucket", "anti").withColumn("leader", leader)
+    return others.unionByName(crowded).where(F.col("node") != F.col("leader"))
+
+
+def _largest_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that a sample shows to be crowded. This decides how a leader is found, never which it is."""
+    sizes = members.where(F.xxhash64("node") % _SAMPLE_STEP == 0).groupBy("bucket").count()
+    crowded = sizes.where(F.col("count") * _SAMPLE_STEP >= _CROWDED_LINES)
+    return crowded.orderBy(F.desc("count")).limit(_CROWDED_BUCKETS).select("bucket")
 
 
 def _candidates(followers: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # A row of the signature's aggregation stands for so many shingles, which share one update of the running minima.
 # It must be a power of two.
 _PIECE_SHINGLES = 32
+# Masks that agree in so many leading bits share a first search for the minimum.
+_GUIDE_BITS = 3
 BITMAP_WORDS = 32
 
 
@@ -55,15 +57,38 @@ def band_buckets(lines: DataFrame, keys: Sequence[str], size: int, bands: int, b
     pieces = encoded.withColumn("last", _last_start("units", width))
     pieces = pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(2 * _PIECE_SHINGLES))))
     # An offset's low bits are zero, so OR adds to it without a check for overflow.
-    hashes = {
-        f"hash_{n}": F.expr(f"hash(substring(units, least(`offset` | {2 * n + 1}, last), {width}))")
-        for n in range(_PIECE_SHINGLES)
+    starts = (f"least(`offset` | {2 * n + 1}, last)" for n in range(_PIECE_SHINGLES))
+    hashes = [f"bigint(hash(substring(units, {start}, {width})))" for start in starts]
+    # Two hashes share a column, which halves the values that are handed to each aggregate.
+    packed = {
+        f"hashes_{n}": F.expr(f"({hashes[n]} << 32) | ({hashes[n + 1]} & {2**32 - 1})")
+        for n in range(0, _PIECE_SHINGLES, 2)
     }
     # Each random mask puts the hashes into another order, in which every shingle is equally likely to come first.
     masks = random.Random(0).sample(range(-(2**31), 2**31), bands * band_rows)
-    minima = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))") for mask in masks]
+    minima = _minima(list(packed), masks)
     buckets = (F.xxhash64(F.lit(band), *minima[band::bands]) for band in range(bands))
-    return pieces.withColumns(hashes).groupBy(*keys).agg(F.array(*buckets).alias("buckets"))
+    return pieces.withColumns(packed).groupBy(*keys).agg(F.array(*buckets).alias("buckets"))
+
+
+def _minima(packed: Sequence[str], masks: Sequence[int]) -> list[Column]:
+    """Per mask, an aggregate: the least XOR of it with any of the 32-bit hashes that the ``packed`` columns hold.
+
+    A search is slow where it often finds a new minimum. Masks that begin with the same bits tend to choose the same
+    hash, so one of them searches a row first, and the others start from its choice.
+    """
+
+    def masked(mask: int) -> str:
+        return ", ".join(f"{name} ^ {mask << 32}L, ({name} ^ {mask}L) << 32" for name in packed)
+
+    guides = {mask >> (32 - _GUIDE_BITS): mask for mask in masks}
+
+    def least(mask: int) -> str:
+        guide = guides[mask >> (32 - _GUIDE_BITS)]
+        first = f"least({masked(guide)})"
+        return first if mask == guide else f"least({first} ^ {(guide ^ mask) << 32}L, {masked(mask)})"
+
+    return [F.expr(f"int(min({least(mask)}) >> 32)") for mask in masks]
 
 
 def sketches(lines: DataFrame, key: str, size: int) -> DataFrame:
@@ -71,12 +96,16 @@ def sketches(lines: DataFrame, key: str, size: int) -> DataFrame:
 
     Each distinct shingle flips one bit. So those that two lines share cancel out, and hide none of the others.
     """
-    shingles = lines.select(key, F.explode(_shingle_set("line", size)).alias("shingle"))
+    # A column is exploded in generated code. No set is empty; a plain explode would build each again to test that.
+    sets = lines.select(key, _shingle_set("line", size).alias("shingles"))
+    shingles = sets.select(key, F.explode_outer("shingles").alias("shingle"))
     bits = shingles.select(
         key, F.pmod("shingle", F.lit(BITMAP_WORDS)).alias("word"), F.expr("1L << int(shingle >>> 58)").alias("bit")
     )
-    words = (F.expr(f"bit_xor(if(word = {word}, bit, 0L))").alias(f"bits_{word}") for word in range(BITMAP_WORDS))
-    return bits.groupBy(key).agg(F.struct(F.count("*").alias("shingles"), *words).alias("sketch"))
+    # Words are put together before they are spread into columns, so that a shingle updates one word and not all.
+    filled = bits.groupBy(key, "word").agg(F.bit_xor("bit").alias("bits"), F.count("*").alias("shingles"))
+    words = (F.expr(f"bit_xor(if(word = {word}, bits, 0L))").alias(f"bits_{word}") for word in range(BITMAP_WORDS))
+    return filled.groupBy(key).agg(F.struct(F.sum("shingles").alias("shingles"), *words).alias("sketch"))
 
 
 def without_nulls(sketch: str) -> Column:

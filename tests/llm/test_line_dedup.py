@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.llm import line_dedup, shingles, shingles_numpy, steps
 from rollcall.llm.line_dedup import LineMatching, remove_repeated_lines
 from tests.llm.corpus import ODD_ROWS, components, documents, final_plan, id_order, prose
+from tests.shuffles import shuffled_bytes
 
 SIZE = LineMatching().shingle_chars
 
@@ -94,6 +95,43 @@ def test_the_texts_are_shuffled_once_to_be_cleaned(spark, tmp_path, monkeypatch)
     assert cleaned._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
 
 
+def test_the_members_of_small_buckets_are_shuffled_once(spark, spread_out):
+    buckets = F.array(*(F.xxhash64(F.lit(band), F.col("id") % 19_990) for band in range(10)))
+    lines = spark.range(20_000).select(F.col("id").alias("node"), buckets.alias("buckets"))
+    members = lines.select("node", F.explode("buckets").alias("bucket"))
+    once = shuffled_bytes(spark, lambda: steps.stored(members.repartition("bucket")))
+
+    found = []
+    assert shuffled_bytes(spark, lambda: found.extend(line_dedup._followers(lines).collect())) < 1.2 * once
+    assert Counter((row.node, row.leader) for row in found) == {(19_990 + n, n): 10 for n in range(10)}
+
+
+@pytest.mark.parametrize("broadcast_buckets", [1, 100])
+def test_buckets_of_any_size_get_their_leader_and_the_largest_is_spread(
+    spark, spread_out, monkeypatch, broadcast_buckets
+):
+    monkeypatch.setattr(line_dedup, "_CROWDED_BUCKETS", broadcast_buckets)
+    counts, nodes = (1, 4, 100, 8000), range(8000)
+    rows = [(node, [count + node % count for count in counts]) for node in nodes]
+    lines = spark.createDataFrame(rows, "node long, buckets array<long>").repartition(8)
+    found = line_dedup._followers(lines).withColumn("task", F.spark_partition_id()).collect()
+
+    expected = [(count + node % count, node, node % count) for count in counts for node in nodes[count:]]
+    assert sorted((row.bucket, row.node, row.leader) for row in found) == sorted(expected)
+    assert len({row.task for row in found if row.bucket == 1}) > 1
+
+
+def test_signatures_hold_the_least_masked_hash_of_all_shingles(spark):
+    lines = [(size, prose(size, 200)[:size]) for size in (1, 9, 10, 11, 40, 41, 42, 73, 74, 700)]
+    cut = [(size, shingle.encode("utf-16-le")) for size, line in lines for shingle in shingle_set(line)]
+    masks = random.Random(0).sample(range(-(2**31), 2**31), 40)
+    minima = [F.min(F.hash("shingle").bitwiseXOR(mask)) for mask in masks]
+    buckets = F.array(*(F.xxhash64(F.lit(band), *minima[band::10]) for band in range(10)))
+    expected = spark.createDataFrame(cut, "size long, shingle binary").groupBy("size").agg(buckets)
+    found = shingles.band_buckets(spark.createDataFrame(lines, "size long, line string"), ["size"], SIZE, 10, 4)
+    assert dict(found.collect()) == dict(expected.collect())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 

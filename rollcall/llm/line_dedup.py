@@ -23,7 +23,8 @@ from rollcall.llm import shingles
 from rollcall.llm.steps import stored, stored_result
 from rollcall.llm.texts import WHITE_SPACE, document_key, keyed_once
 from rollcall.llm.union_find import find_roots, smallest_connected, united
-from rollcall.operators.joins import lookup, spread_join
+from rollcall.operators.joins import lookup, spread_join, stack
+from rollcall.operators.screens import Screen
 
 # monotonically_increasing_id() needs no more bits than these for up to eight million partitions.
 _NUMBER_BITS = 56
@@ -87,7 +88,7 @@ def _is_blank(line: Column) -> Column:
 @stored_result
 def _kept_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Per ``document`` that holds the first copy of some line, the numbers of the lines that stay as ``kept``."""
-    lines = stored(_signed(_first_copies(texts), matching))
+    lines = _signed(_first_copies(texts), matching)
     followers = stored(_followers(lines))
     candidates = stored(_candidates(followers, lines, texts))
     with_leaders = _similar(followers.select("node", "leader").toDF("left", "right"), candidates, matching)
@@ -95,11 +96,26 @@ def _kept_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     roots = united(roots, _similar(_open_pairs(followers, roots, candidates, matching), candidates, matching))
     places = candidates.select("node", F.struct("document", "line_no").alias("place"))
     later = smallest_connected(places, roots, "place").where(F.col("place") != F.col("smallest")).select("place.*")
-    later = later.groupBy("document").agg(F.collect_list("line_no").alias("later"))
-    # A document's lines are scattered over the table, so collecting them before the shuffle would shrink little.
-    firsts = lines.repartition("document").groupBy("document").agg(F.collect_list("line_no").alias("firsts"))
-    kept = F.array_except("firsts", F.coalesce("later", F.array()))
-    return firsts.join(later, "document", "left").select("document", kept.alias("kept"))
+    return _numbers_except(lines, later)
+
+
+def _numbers_except(lines: DataFrame, others: DataFrame) -> DataFrame:
+    """Per ``document`` of the ``lines``: each ``line_no`` that is not among the ``others``, as the list ``kept``."""
+    key = lines.select("document.*").columns
+    numbers = stack(
+        rows.select("document.*", "line_no", F.lit(rows is lines).alias("ours")) for rows in (lines, others)
+    )
+    # Lists are slow to collect from many rows, so each run of 64 numbers first becomes one bitmap. A document's lines
+    # are scattered over the table, and doing that before the shuffle would shrink little.
+    bit = "shiftleft(1L, line_no & 63)"
+    runs = numbers.repartition(*key).groupBy(*key, F.shiftright("line_no", 6))
+    runs = runs.agg(
+        F.expr(f"bit_or(if(ours, {bit}, 0L)) & ~bit_or(if(ours, 0L, {bit}))").alias("bits"),
+        F.sequence(F.min("line_no"), F.max("line_no")).alias("span"),
+    )
+    kept = F.expr("filter(span, number -> getbit(bits, number & 63) = 1)")
+    lists = runs.groupBy(*key).agg(F.flatten(F.collect_list(kept)).alias("kept"))
+    return lists.select(F.struct(*key).alias("document"), "kept")
 
 
 def _first_copies(texts: DataFrame) -> DataFrame:
@@ -136,7 +152,10 @@ def _signed(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     signed = matching.arithmetic.band_buckets(distinct, distinct.drop("line").columns, *shape)
     # Much-repeated lines get the lowest numbers, and so lead their buckets: they are what the others are variants of.
     node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), _NUMBER_BITS)
-    return signed.select(node.alias("node"), "document", "line_no", "buckets")
+    # Parquet writes and reads plain columns much faster than an array.
+    bands = {f"band_{band}": F.col("buckets")[band] for band in range(matching.bands)}
+    table = stored(signed.withColumns(bands).select(node.alias("node"), "document", "line_no", *bands))
+    return table.select("node", "document", "line_no", F.array(*bands).alias("buckets"))
 
 
 def _followers(lines: DataFrame) -> DataFrame:
@@ -160,9 +179,15 @@ def _largest_buckets(members: DataFrame) -> DataFrame:
 
 def _candidates(followers: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Each ``node`` that shares a bucket, with its ``line`` cut out of its document again."""
-    nodes = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    wanted = _per_document(lines.join(nodes.hint("shuffle_hash"), "node", "semi"), "node")
-    return _cut_out(texts, wanted).distinct()
+    nodes = stored(followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct())
+    wanted = stored(_per_document(_screened(lines, nodes).join(nodes.hint("shuffle_hash"), "node", "semi"), "node"))
+    return _cut_out(_screened(texts, wanted.select("document")), wanted).distinct()
+
+
+def _screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that may have one of the ``keys``. The others need not be shuffled for the exact join that follows."""
+    _, likely = Screen.of(keys).split(rows)
+    return likely
 
 
 def _similar(pairs: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:

@@ -12,38 +12,64 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.conditions import all_of
+
 # A row of the signature's aggregation stands for so many shingles, which share one update of the running minima.
 # It must be a power of two.
 _PIECE_SHINGLES = 32
-# Masks that agree in so many leading bits share a first search for the minimum.
-_GUIDE_BITS = 3
+# A mask's search for the minimum starts from another's result if they agree in at least so many leading bits.
+_GUIDE_BITS = 2
+# A set is collected from rows of so many shingles. Many more would make a method that the JVM does not compile.
+_SET_PIECE_SHINGLES = 48
 BITMAP_WORDS = 32
 
 
-def _starts(encoded: Column | str, width: int, step: int) -> Column:
-    return F.sequence(F.lit(1), _last_start(encoded, width), F.lit(step))
-
-
 def _last_start(encoded: Column | str, width: int) -> Column:
     return F.greatest(F.length(encoded) - (width - 1), F.lit(1))
 
 
-def _shingle_set(line: Column | str, size: int) -> Column:
-    """The distinct shingles of a line, each as its 64-bit hash."""
+def _hashed_pieces(rows: DataFrame, keys: Sequence[str], lines: Sequence[str], size: int, narrow: Column) -> DataFrame:
+    """A row's one or two ``lines`` as rows of shingle ``hashes``. The last bit of each is the number of its line.
 
-    def hashes(encoded: Column) -> Column:
-        width = 4 * size
-        return F.transform(_starts(encoded, width, 4), lambda start: F.xxhash64(F.substring(encoded, start, width)))
-
-    # As a lambda's argument, the line is encoded once and not once per shingle.
-    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
+    Where ``narrow`` holds, the lines must be ASCII. A character then takes one byte and not four, and hashes differ.
+    """
+    shift = F.when(narrow, 0).otherwise(2)
+    rows = rows.withColumn("shift", shift).select(*keys, "shift", F.posexplode(F.array(*lines)).alias("side", "line"))
+    units = F.when(F.col("shift") == 0, F.col("line").cast("binary")).otherwise(F.encode("line", "UTF-32"))
+    rows = rows.withColumn("units", F.coalesce(units, F.lit(b"")))
+    rows = rows.withColumn("last", F.expr(f"greatest(shiftright(length(units), shift) - {size}, 0)"))
+    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(_SET_PIECE_SHINGLES))))
+    piece = f"substring(units, shiftleft(start, shift) + 1, shiftleft({_SET_PIECE_SHINGLES + size - 1}, shift))"
+    rows = rows.withColumns({"piece": F.expr(piece), "width": F.expr(f"shiftleft({size}, shift)")})
+    # Counted from the piece's end, a shingle's place is a plain multiple of the bytes per character.
+    shingles = (f"substring(piece, shiftleft({-size - n}, shift), width)" for n in range(_SET_PIECE_SHINGLES))
+    hashes = ", ".join(f"shiftleft(xxhash64({shingle}), 1) | side" for shingle in shingles)
+    return rows.select(*keys, F.expr(f"slice(array({hashes}), 1, last - start + 1)").alias("hashes"))
+
+
+def _distinct_shingles(
+    rows: DataFrame, keys: Sequence[str], lines: Sequence[str], size: int, narrow: Column
+) -> DataFrame:
+    """Each distinct ``shingle`` among a row's ``_hashed_pieces``, with the ``previous`` one in ascending order.
+
+    Spark interprets a lambda over an array. Hashing in generated code and sorting is quicker than that and hash sets.
+    """
+    # Shuffling the lines now keeps their hashes, which are much larger, from being shuffled to be collected.
+    pieces = _hashed_pieces(rows.repartition(*keys), keys, lines, size, narrow)
+    runs = pieces.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("hashes"))).alias("run"))
+    # No run is empty; a plain explode would sort each again to test that.
+    found = runs.select("*", F.posexplode_outer("run").alias("place", "shingle"))
+    found = found.select(*keys, "shingle", F.expr("if(place = 0, NULL, element_at(run, place))").alias("previous"))
+    return found.where(~F.col("shingle").eqNullSafe(F.col("previous")))
 
 
 def similarities(pairs: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Per row with a ``left_line`` and a ``right_line``: its ``keys``, and the Jaccard ``similarity`` of the two."""
-    sets = pairs.withColumns({"ours": _shingle_set("left_line", size), "theirs": _shingle_set("right_line", size)})
-    union = F.size(F.array_union("ours", "theirs"))
-    return sets.select(*keys, ((F.size("ours") + F.size("theirs") - union) / union).alias("similarity"))
+    """Per row with a ``left_line`` and a ``right_line``, told apart by ``keys``: their Jaccard ``similarity``."""
+    lines = ("left_line", "right_line")
+    only_ascii = all_of(F.octet_length(line) == F.length(line) for line in lines)
+    shingles = _distinct_shingles(pairs, keys, lines, size, only_ascii)
+    shared = F.count_if(F.col("shingle").bitwiseXOR(F.col("previous")) == 1)
+    return shingles.groupBy(*keys).agg((shared / (F.count("*") - shared)).alias("similarity"))
 
 
 def band_buckets(lines: DataFrame, keys: Sequence[str], size: int, bands: int, band_rows: int) -> DataFrame:
@@ -75,20 +101,17 @@ def _minima(packed: Sequence[str], masks: Sequence[int]) -> list[Column]:
     """Per mask, an aggregate: the least XOR of it with any of the 32-bit hashes that the ``packed`` columns hold.
 
     A search is slow where it often finds a new minimum. Masks that begin with the same bits tend to choose the same
-    hash, so one of them searches a row first, and the others start from its choice.
+    hash, so each starts from the choice of the earlier mask that it resembles most.
     """
-
-    def masked(mask: int) -> str:
-        return ", ".join(f"{name} ^ {mask << 32}L, ({name} ^ {mask}L) << 32" for name in packed)
-
-    guides = {mask >> (32 - _GUIDE_BITS): mask for mask in masks}
-
-    def least(mask: int) -> str:
-        guide = guides[mask >> (32 - _GUIDE_BITS)]
-        first = f"least({masked(guide)})"
-        return first if mask == guide else f"least({first} ^ {(guide ^ mask) << 32}L, {masked(mask)})"
-
-    return [F.expr(f"int(min({least(mask)}) >> 32)") for mask in masks]
+    searches: dict[int, str] = {}
+    for mask in masks:
+        values = [f"{name} ^ {mask << 32}L, ({name} ^ {mask}L) << 32" for name in packed]
+        guides = [other for other in searches if (other ^ mask) >> (32 - _GUIDE_BITS) == 0]
+        if guides:
+            difference = min(guide ^ mask for guide in guides)
+            values.insert(0, f"{searches[mask ^ difference]} ^ {difference << 32}L")
+        searches[mask] = f"least({', '.join(values)})"
+    return [F.expr(f"int(min({searches[mask]}) >> 32)") for mask in masks]
 
 
 def sketches(lines: DataFrame, key: str, size: int) -> DataFrame:
@@ -96,12 +119,10 @@ def sketches(lines: DataFrame, key: str, size: int) -> DataFrame:
 
     Each distinct shingle flips one bit. So those that two lines share cancel out, and hide none of the others.
     """
-    # A column is exploded in generated code. No set is empty; a plain explode would build each again to test that.
-    sets = lines.select(key, _shingle_set("line", size).alias("shingles"))
-    shingles = sets.select(key, F.explode_outer("shingles").alias("shingle"))
-    bits = shingles.select(
-        key, F.pmod("shingle", F.lit(BITMAP_WORDS)).alias("word"), F.expr("1L << int(shingle >>> 58)").alias("bit")
-    )
+    # Any two sketches may be compared, so all lines are hashed alike.
+    shingles = _distinct_shingles(lines, [key], ["line"], size, narrow=F.lit(False))
+    word, bit = F.expr(f"(shingle >>> 58) % {BITMAP_WORDS}"), F.expr("1L << int((shingle >> 1) & 63)")
+    bits = shingles.select(key, word.alias("word"), bit.alias("bit"))
     # Words are put together before they are spread into columns, so that a shingle updates one word and not all.
     filled = bits.groupBy(key, "word").agg(F.bit_xor("bit").alias("bits"), F.count("*").alias("shingles"))
     words = (F.expr(f"bit_xor(if(word = {word}, bits, 0L))").alias(f"bits_{word}") for word in range(BITMAP_WORDS))

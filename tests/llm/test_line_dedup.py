@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import line_dedup, shingles, shingles_numpy, steps
 from rollcall.llm.line_dedup import LineMatching, remove_repeated_lines
+from rollcall.llm.texts import document_key
 from tests.llm.corpus import ODD_ROWS, components, documents, final_plan, id_order, prose
-from tests.shuffles import shuffled_bytes
+from tests.shuffles import bulky, shuffled_bytes
 
 SIZE = LineMatching().shingle_chars
 
@@ -132,6 +133,42 @@ def test_signatures_hold_the_least_masked_hash_of_all_shingles(spark):
     assert dict(found.collect()) == dict(expected.collect())
 
 
+def test_only_texts_with_a_line_to_compare_are_shuffled_to_cut_it_out(spark, spread_out):
+    rows = [(n, f"line {n}\n{bulky(n, 5000)}") for n in range(200)]
+    texts = steps.stored(documents(spark, rows).select(document_key("doc_id", "text").alias("document"), "text"))
+    lines = texts.select(F.col("document.id").alias("node"), "document", F.lit(0).alias("line_no"))
+    followers = spark.createDataFrame([(7, 3)], "node long, leader long")
+
+    found = []
+    sent = shuffled_bytes(spark, lambda: found.extend(line_dedup._candidates(followers, lines, texts).collect()))
+    assert sorted((row.node, row.line) for row in found) == [(3, "line 3"), (7, "line 7")]
+    assert sent < 0.1 * sum(len(text) for _, text in rows)
+
+
+def test_lines_of_any_length_and_alphabet_are_compared_exactly_and_without_lambdas(spark):
+    texts = [bulky(0, 200), "ab" * 100, *(wide.join(bulky(1, 100)) for wide in "é😀")]
+    lines = [text[:size] for text in texts for size in (1, 9, 10, 11, 56, 57, 58, 105, 106, 199)]
+    lines.append(f"{texts[0]}😀")
+    pairs = [(n, ours, theirs) for n, (ours, theirs) in enumerate(combinations(lines, 2))]
+    table = spark.createDataFrame(pairs, "pair long, left_line string, right_line string")
+    measured = shingles.similarities(table, ["pair"], SIZE)
+
+    expected = {n: similarity(shingle_set(ours), shingle_set(theirs)) for n, ours, theirs in pairs}
+    assert dict(measured.collect()) == expected
+    assert "lambdafunction" not in final_plan(measured)
+
+
+def test_a_document_of_many_lines_keeps_the_right_ones(spark):
+    lines = [bulky(n, 200) for n in range(200)]
+    for n in (1, 62, 64, 127, 199):
+        lines[n] = f"{lines[0]}{n}"
+    lines[130] = lines[63]
+    rows = [(1, "\n".join(lines))]
+    (found,) = remove_repeated_lines(documents(spark, rows)).collect()
+    assert Counter([(1, found.document.text)]) == by_brute_force(rows)
+    assert found[1:] == (200, 6)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 

master_snapshot_batch: choose and number new rows in one shuffle

Symptom: Taking the history snapshot shuffled four times its input, and needed more scratch disk than four times the input.
Evidence: On 0.11 GB the finished wide rows were shuffled twice, 75 MB to pick one per coverage and 73 MB to number them, and the sort's sampling read the first shuffle again.
Fix: Shuffle once into coverage ranges, without the constant columns, then pick, skip stored keys and number there. A narrow count comes first; if one coverage could crowd a task, the two shuffles are kept.
Effect: at 1 GB of input CPU 1519 -> 1395 s, shuffle 4.55 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.51 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5056 -> 3572 s, shuffle 28.01 -> 21.76 GB, spill 11.83 -> 11.93 GB, read 8.89 -> 9.13 GB, longest task 77 -> 42 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 1328 -> 1395 s, shuffle 3.74 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.43 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -16,8 +16,9 @@ from rollcall.operators.joins import lookup, stack
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.updates import UPDATED, absent_rows
 from rollcall.plans.coverage import ENROLLED_PLANS, enrolled_plans
-from rollcall.plans.history_snapshot import history_rows, longest_first
+from rollcall.plans.history_snapshot import has_crowded_coverage, history_rows, longest_first
 from rollcall.plans.matching.records import pending_feed
+from rollcall.plans.month_snapshot import new_row_values
 from rollcall.plans.states import has_status
 from rollcall.run import LOOKBACK_YEARS, Run
 from rollcall.scratch import materialize, scratch_scope
@@ -93,7 +94,7 @@ def take_snapshot(
     def stage_new() -> list[Staged]:
         plans_due = lookup(plans.read(), carriers, ["carrier_name"], "semi")
         history = history_rows(warehouse, plans_due, run, JOB, every_combination=False)
-        new = _new_coverages(history, stored, first_seq_num)
+        new = _new_coverages(run, history, stored, first_seq_num, has_crowded_coverage(warehouse, plans_due))
         source = FOUND_IN_FEED if carrier is None else NAMED_BY_CALLER
         audit = _audit_rows(run, carriers, source, stored.where(UPDATED), new)
         return warehouse.stage(Append(SNAPSHOT, new), Append(SNAPSHOT_ORIGINS, new), Append(SNAPSHOT_AUDIT, audit))
@@ -105,10 +106,16 @@ def take_snapshot(
     return counts
 
 
-def _new_coverages(history: DataFrame, stored: DataFrame, first_seq_num: int) -> DataFrame:
-    """One history row per coverage that is not stored as pending, numbered in the order of the coverages."""
-    new = absent_rows(history, stored.where(has_status(SnapshotStatus.PENDING)), COVERAGE_KEY, longest_first(history))
-    return number_rows(new, [F.asc_nulls_last(name) for name in COVERAGE_KEY], "seq_num", first_seq_num)
+def _new_coverages(run: Run, history: DataFrame, stored: DataFrame, first_seq_num: int, crowded: bool) -> DataFrame:
+    """One history row per coverage that is not stored as pending, numbered in the order of the coverages.
+
+    Choosing and numbering share one shuffle, which leaves out the values that all rows have. If some coverage is
+    ``crowded``, choosing gets a shuffle of its own, before which every task keeps only its first row of a coverage.
+    """
+    same_in_all, by_coverage = new_row_values(run, JOB), [F.asc_nulls_last(name) for name in COVERAGE_KEY]
+    history, pending = history.drop(*same_in_all), stored.where(has_status(SnapshotStatus.PENDING))
+    new = absent_rows(history, pending, COVERAGE_KEY, longest_first(history), None if crowded else by_coverage)
+    return number_rows(new, by_coverage, "seq_num", first_seq_num).withColumns(same_in_all)
 
 
 def _audit_rows(run: Run, carriers: DataFrame, source: str, superseded: DataFrame, inserted: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.conditions import holds
-from rollcall.operators.joins import flag_existing, lookup
+from rollcall.functions.conditions import all_present, holds
+from rollcall.operators.joins import flag_existing, lookup, stack
 from rollcall.operators.ranking import first_per_key
 from rollcall.operators.screens import sparse_lookup
 
@@ -53,13 +53,26 @@ def update_by_key(
 
 
 def absent_rows(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    incoming: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    key_order: Sequence[Column] | None = None,
 ) -> DataFrame:
     """The incoming rows to insert: the first of each key, unless ``stored`` has the key.
 
     Nulls equal each other among the incoming rows, but a key with a null is never found in ``stored``.
+
+    With a ``key_order``, the rows are shuffled into ranges of it, so that sorting the result by it takes no second
+    shuffle. All rows of a key then meet in one task, so it is only for keys that are known to have few.
     """
-    return first_per_key(incoming, keys, order).join(stored.select(*keys).distinct(), list(keys), "anti")
+    taken = stored.select(*keys).distinct()
+    if key_order is None:
+        return first_per_key(incoming, keys, order).join(taken, list(keys), "anti")
+    # A join would deal the rows out anew. Instead a stored key comes first among that key's rows, and is dropped.
+    taken = taken.where(all_present(*keys)).withColumn("_stored", F.lit(True))
+    rows = stack([incoming, taken]).repartitionByRange(*key_order)
+    return first_per_key(rows, keys, [F.desc("_stored"), *order]).where(F.col("_stored").isNull()).drop("_stored")
 
 
 def insert_outcomes(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

@@ -14,6 +14,8 @@ from rollcall.model import (
     ADDRESS_WIDTHS,
     CODES,
     CONTACTS,
+    COVERAGE_KEY,
+    LEGACY_MEMBERS,
     MEMBER,
     MEMBERS,
     PROFILES,
@@ -25,7 +27,7 @@ from rollcall.model import (
 from rollcall.operators.joins import Grids, lookup, stack
 from rollcall.operators.ranking import Pick, first_per_key, pick_per_key
 from rollcall.plans.codes import NO, YES, Codes, code, external_code, is_retired, live_code
-from rollcall.plans.coverage import END, START
+from rollcall.plans.coverage import END, START, unsuperseded
 from rollcall.plans.history_base import active_coverages, historical_coverages, version_grids
 from rollcall.plans.month_snapshot import new_row_values
 from rollcall.plans.versions import any_version, current, phone_as_number, unended
@@ -35,6 +37,9 @@ from rollcall.sources.tables import Catalog, Table
 DOMESTIC_COUNTRY = "US"
 UNKNOWN_SEX = "U"
 
+# One task can take a coverage with this many periods, each combined with this many versions of its member.
+CROWDED_COVERAGE_LIMIT = 200
+
 _WITH_ORIGIN = Table("history", {**SNAPSHOT.columns, **SNAPSHOT_ORIGINS.columns})
 
 
@@ -224,6 +229,18 @@ def history_rows(
     return _WITH_ORIGIN.shape(rows, {**values, **new_row_values(run, job)}).drop("seq_num")
 
 
+def has_crowded_coverage(tables: Catalog, plans: DataFrame, limit: int = CROWDED_COVERAGE_LIMIT) -> bool:
+    """Whether a coverage may have too many history rows for one task, even with ``every_combination`` off.
+
+    It has at most a row for each of its periods in ``plans`` and each attribute version or legacy row of its member.
+    Versions have no plan, so one count by coverage finds too many of either.
+    """
+    periods = plans.select(MEMBER, "enrt_cd", day_of(START)).toDF(*COVERAGE_KEY)
+    versions = [tables.read(PROFILES).where(unended("ATTR")), unsuperseded(tables.read(LEGACY_MEMBERS))]
+    rows = stack([periods, *(kind.select(MEMBER) for kind in versions)]).where(all_present(MEMBER))
+    return not rows.groupBy(*COVERAGE_KEY).count().where(F.col("count") > limit).isEmpty()
+
+
 def longest_first(history: DataFrame) -> list[Column]:
     """The order whose first history row is the one that is stored for a coverage."""
     return [F.desc_nulls_first("cov_end_dt"), *map(F.asc_nulls_last, history.columns)]

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollcall.functions.conditions import all_present
 from rollcall.functions.stamps import update_stamp
-from rollcall.model import ENROLLMENTS, FEED, SNAPSHOT, SPANS, FeedStatus
-from rollcall.operators.joins import stack
+from rollcall.model import ENROLLMENTS, FEED, MEMBER, SNAPSHOT, SPANS, FeedStatus
 from rollcall.operators.updates import UPDATED
 from rollcall.plans.matching.outcomes import (
+    matched_members,
     settle_feed,
     settle_snapshot,
     with_carrier_ids,
@@ -23,11 +22,10 @@ from rollcall.plans.matching.outcomes import (
 )
 from rollcall.plans.matching.policies import LENIENT, Policy
 from rollcall.plans.matching.records import pending_feed, validate
-from rollcall.plans.matching.reservation import match
-from rollcall.plans.states import has_status, is_open, is_set
+from rollcall.plans.matching.reservation import match_within_months
+from rollcall.plans.states import has_status, in_month, is_open, is_set
 from rollcall.run import MONTH_PATTERN, Month, Run
-from rollcall.scratch import scratch_scope
-from rollcall.session import concurrently
+from rollcall.scratch import materialize, scratch_scope
 from rollcall.sources.tables import Catalog, Table, typed
 from rollcall.sources.warehouse import Append, Marks, Replace, Warehouse
 
@@ -52,7 +50,24 @@ MATCH_LOG = Table(
     },
 )
 
-_BACKLOG = Table("backlog", {"recon_month": "string", "is_latest": "boolean", "open_rows": "bigint"})
+_BACKLOG = Table(
+    "backlog",
+    {
+        "recon_month": "string",
+        "is_latest": "boolean",
+        **typed("bigint", "waiting open_rows rejected matched multi_matched out_of_month unmatched"),
+    },
+)
+
+# All that matching, the two logs and the write-backs read of a record and of a snapshot row.
+_RECORD_COLUMNS = """
+    seq_num recon_month processing_status snap_rec_seq_num carrier_name first_na last_na birth_dt mbr_ssn_num
+    subscr_ssn_num annuitant_num plan_cd cov_start_dt cov_end_dt subscr_id mbr_id source_file_name comments
+""".split()
+_POOL_COLUMNS = f"""
+    seq_num recon_month processing_status matched_sw mul_match_sw carrier_name first_na last_na birth_dt mbr_ssn_num
+    claim_num plan_cd cov_str_dt cov_end_dt {MEMBER}
+""".split()
 
 
 def log_rejections(tables: Catalog, run: Run) -> Append:
@@ -72,33 +87,38 @@ def match_inbound(
 
     With ``write_back``, the carriers' ids from this run's exact matches also go into the system of record.
     """
-    return _match_months(warehouse, run, [run.month], F.lit(True), policy, write_back, marks)
+    pending = _pending_parts([run.month])
+    records, pool = pending_feed(warehouse.read(FEED, pending), run.month), warehouse.read(SNAPSHOT, pending)
+    return _match_months(warehouse, run, [run.month], F.lit(True), records, pool, policy, write_back, marks)
 
 
-def waiting_months(warehouse: Warehouse) -> list[Month]:
+def waiting_months(feed: DataFrame) -> list[Month]:
     """The months, oldest first, of the pending records that have no link. Those with a link await only a report."""
-    waiting = warehouse.read(FEED).where(_waits() & F.col("recon_month").rlike(rf"^{MONTH_PATTERN}\z"))
+    waiting = feed.where(_waits() & F.col("recon_month").rlike(rf"^{MONTH_PATTERN}\z"))
     return sorted(Month(key) for (key,) in waiting.select("recon_month").distinct().collect())
 
 
+@scratch_scope()
 def match_backlog(
     warehouse: Warehouse, batch_id: int, latest_only: bool = False, policy: Policy = LENIENT, write_back: bool = True
 ) -> DataFrame:
     """Match the waiting records of all ``waiting_months``, or of the latest, and return what each month yielded.
 
-    A record is matched only to rows of its own month. All months are published together.
+    A record is matched only to rows of its own month. All months are matched and published together. What the steps
+    need of the waiting records and the pending snapshot rows is set aside once, so none searches the tables again.
     """
-    months = waiting_months(warehouse)[-1 if latest_only else 0 :]
+    waiting = materialize(warehouse.read(FEED).where(_waits()).select(_RECORD_COLUMNS))
+    months = waiting_months(waiting)[-1 if latest_only else 0 :]
+    if not months:
+        log.warning("no record is waiting to be matched")
+        return _BACKLOG.empty(warehouse.spark)
     keys = [month.key for month in months]
-    waiting, open_rows = warehouse.read(FEED, keys).where(_waits()), warehouse.read(SNAPSHOT, keys).where(is_open())
-    open_counts = dict(open_rows.groupBy("recon_month").count().collect())
+    waiting = waiting.where(F.col("recon_month").isin(keys))
+    pool, open_rows = _stored_pool(warehouse, months)
     for key in keys:
-        if key not in open_counts:
+        if not open_rows[key]:
             log.warning("%s has waiting records but no open snapshot row", key)
-    if months:
-        _match_months(warehouse, Run.of(batch_id, month=months[-1]), months, _waits(), policy, write_back)
-    else:
-        log.warning("no record is waiting to be matched")
+    _match_months(warehouse, Run.of(batch_id, month=months[-1]), months, _waits(), waiting, pool, policy, write_back)
 
     matched, tied = has_status(FeedStatus.MATCHED), is_set("mul_match_sw")
     outcomes = {
@@ -109,46 +129,57 @@ def match_backlog(
         "unmatched": has_status(FeedStatus.PENDING),
     }
     settled = warehouse.read(FEED, keys).join(waiting, "seq_num", "semi").groupBy("recon_month")
-    yields = settled.agg(F.count("*").alias("waiting"), *(F.count_if(rule).alias(n) for n, rule in outcomes.items()))
-    before = _BACKLOG.literal(warehouse.spark, [(key, key == keys[-1], open_counts.get(key, 0)) for key in keys])
-    return yields.join(before, "recon_month").select("recon_month", "is_latest", "waiting", "open_rows", *outcomes)
+    yields = settled.agg(F.count("*"), *map(F.count_if, outcomes.values())).collect()
+    rows = [(key, key == keys[-1], total, open_rows[key], *counts) for key, total, *counts in yields]
+    return _BACKLOG.literal(warehouse.spark, rows)
 
 
 def _waits() -> Column:
     return has_status(FeedStatus.PENDING) & F.col("snap_rec_seq_num").isNull()
 
 
+def _pending_parts(months: Sequence[Month]) -> list[tuple[str, str]]:
+    return [(month.key, FeedStatus.PENDING) for month in months]
+
+
+def _stored_pool(warehouse: Warehouse, months: Sequence[Month]) -> tuple[DataFrame, dict[str, int]]:
+    """A narrow copy of the months' pending snapshot rows, and how many of each month are open."""
+    pool, counted = warehouse.read(SNAPSHOT, _pending_parts(months)).select(_POOL_COLUMNS), Observation()
+    open_rows = (F.count_if(in_month(month) & is_open()).alias(month.key) for month in months)
+    return materialize(pool.observe(counted, *open_rows)), counted.get
+
+
 @scratch_scope()
 def _match_months(
     warehouse: Warehouse,
     run: Run,
     months: Sequence[Month],
     takes_part: Column,
+    records: DataFrame,
+    pool: DataFrame,
     policy: Policy,
     write_back: bool,
     marks: Marks | None = None,
 ) -> dict[str, int]:
-    pending, stamp = [(month.key, FeedStatus.PENDING) for month in months], update_stamp(JOB, run.started_at)
-    stored_feed, snapshot = warehouse.read(FEED, pending), warehouse.read(SNAPSHOT, pending)
-    feed = stored_feed.where(takes_part)
-    by_month = concurrently(warehouse.spark, [partial(match, feed, snapshot, month, policy) for month in months])
-    found = with_carrier_ids(stack(by_month), feed)
+    """``records`` are the months' pending feed rows that take part, and ``pool`` their pending snapshot rows."""
+    pending, stamp = _pending_parts(months), update_stamp(JOB, run.started_at)
+    feed, snapshot = warehouse.read(FEED, pending), warehouse.read(SNAPSHOT, pending)
+    found = with_carrier_ids(match_within_months(records, pool, months, policy), records)
     found = found.withColumns({"batch_run_id": F.lit(run.batch_id), "policy": F.lit(policy.name)})
     (logged,) = warehouse.stage(Append(MATCH_LOG, found))
     matches = logged.read()
 
     outcomes = {"rejected": FeedStatus.REJECTED, "matched": FeedStatus.MATCHED, "outside": FeedStatus.OUTSIDE_MONTH}
     counts = {name: F.col(UPDATED) & has_status(status) for name, status in outcomes.items()}
-    settled = [settle_feed(pending_feed(feed, month), matches, month, stamp) for month in months]
     writes = [
-        Replace(FEED, stack([*settled, stored_feed.where(~takes_part)]), pending, counts),
+        Replace(FEED, settle_feed(feed, matches, months, takes_part, stamp), pending, counts),
         Replace(SNAPSHOT, settle_snapshot(snapshot, matches, policy, stamp), pending),
-        _rejections(feed, run),
+        _rejections(records, run),
     ]
     if write_back:
-        exact = matches.where(~F.col("tied"))
-        writes.append(Replace(ENROLLMENTS, write_back_subscriber_ids(warehouse, exact, snapshot)))
-        writes.append(Replace(SPANS, write_back_member_ids(warehouse, exact, snapshot)))
+        members = materialize(matched_members(matches.where(~F.col("tied")), pool))
+        writes.append(Replace(ENROLLMENTS, write_back_subscriber_ids(warehouse, members)))
+        writes.append(Replace(SPANS, write_back_member_ids(warehouse, members)))
     staged = warehouse.stage(*writes)
     warehouse.publish([logged, *staged], marks)
     log.info("%s matching of %s: %s", policy.name, run.month.key, staged[0].counts)

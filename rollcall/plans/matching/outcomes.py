@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.conditions import all_of, all_present
+from rollcall.functions.conditions import all_of, all_present, any_of
 from rollcall.functions.dates import overlaps_month
 from rollcall.model import CODES, ENROLLMENTS, MEMBER, MEMBERS, SPANS, FeedStatus
 from rollcall.operators.joins import lookup
@@ -21,25 +21,30 @@ from rollcall.run import Month
 from rollcall.sources.tables import Catalog
 
 
-def settle_feed(feed: DataFrame, matches: DataFrame, month: Month, stamp: Mapping[str, Column]) -> DataFrame:
-    """Give each of the month's pending rows its outcome: rejected, matched, outside the month, or still pending.
+def settle_feed(
+    feed: DataFrame, matches: DataFrame, months: Sequence[Month], takes_part: Column, stamp: Mapping[str, Column]
+) -> DataFrame:
+    """Give the months' pending rows their outcome: rejected, matched, outside their month, or still pending.
 
-    Links left from earlier runs are cleared. Only the rows that change get the ``stamp``.
+    A row that does not meet ``takes_part`` stays as it is. In the others, links left from earlier runs are cleared.
+    Only the rows that change get the ``stamp``.
     """
-    links = matches.where("linked").select(F.col("feed_seq_num").alias("seq_num"), "snap_seq_num", "tied")
+    links = matches.where("linked").select("feed_seq_num", "snap_seq_num", "tied")
+    is_due = any_of(map(in_month, months)) & has_status(FeedStatus.PENDING) & takes_part
+    in_own_month = any_of(in_month(month) & overlaps_month("cov_start_dt", "cov_end_dt", month) for month in months)
     rejected = lacks_mandatory_field()
     outcome = {
         "processing_status": F.when(rejected, FeedStatus.REJECTED)
         .when(all_present("snap_seq_num"), FeedStatus.MATCHED)
-        .when(overlaps_month("cov_start_dt", "cov_end_dt", month), FeedStatus.PENDING)
+        .when(in_own_month, FeedStatus.PENDING)
         .otherwise(FeedStatus.OUTSIDE_MONTH),
         "snap_rec_seq_num": F.col("snap_seq_num"),
         "mul_match_sw": F.when(F.col("tied"), "Y"),
         "comments": F.when(rejected, REJECTION_COMMENT).otherwise(F.col("comments")),
     }
     unchanged = all_of(value.eqNullSafe(F.col(name)) for name, value in outcome.items())
-    changes = in_month(month) & has_status(FeedStatus.PENDING) & ~unchanged
-    return update_where(feed.join(links, "seq_num", "left"), changes, {**outcome, **stamp})
+    linked = feed.join(links, takes_part & (F.col("seq_num") == F.col("feed_seq_num")), "left").drop("feed_seq_num")
+    return update_where(linked, is_due & ~unchanged, {**outcome, **stamp})
 
 
 def with_carrier_ids(matches: DataFrame, feed: DataFrame) -> DataFrame:
@@ -68,9 +73,10 @@ def stored_exact_matches(feed: DataFrame) -> DataFrame:
     )
 
 
-def _matched_members(exact: DataFrame, snapshot: DataFrame) -> DataFrame:
+def matched_members(exact: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """What the write-backs need of each exact match: its record, the carrier's two ids, and its member and plan."""
     taken = snapshot.select(F.col("seq_num").alias("snap_seq_num"), MEMBER, F.col("plan_cd").alias("enrt_cd"))
-    return exact.join(taken, "snap_seq_num")
+    return exact.join(taken, "snap_seq_num").select("feed_seq_num", "subscr_id", "mbr_id", MEMBER, "enrt_cd")
 
 
 def _latest(matches: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
@@ -79,26 +85,26 @@ def _latest(matches: DataFrame, keys: list[str], value: str, name: str) -> DataF
     )
 
 
-def write_back_subscriber_ids(tables: Catalog, exact: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The enrollments, with the carrier's subscriber id on all those of exactly matched primary members.
+def write_back_subscriber_ids(tables: Catalog, matched: DataFrame) -> DataFrame:
+    """The enrollments, with the carrier's subscriber id on all those of the primary ``matched_members``.
 
     Where several matches reach an enrollment, the highest feed_seq_num wins and is added as a column.
     """
     primaries = Codes(tables.read(CODES)).keep_live(tables.read(MEMBERS), "is_primary_application_code", [YES])
-    per_member = _latest(_matched_members(exact, snapshot), [MEMBER], "subscr_id", "subscr_id")
+    per_member = _latest(matched, [MEMBER], "subscr_id", "subscr_id")
     spans = tables.read(SPANS).select(MEMBER, "plan_enrt_id")
     reached = lookup(spans, per_member.join(primaries, MEMBER, "semi"), [MEMBER], "inner")
     changes = _latest(reached, ["plan_enrt_id"], "subscr_id", "issuer_assigned_subscriber_id")
     return update_by_key(tables.read(ENROLLMENTS), changes, ["plan_enrt_id"])
 
 
-def write_back_member_ids(tables: Catalog, exact: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The coverage spans, with the carrier's member id on those of exactly matched members under the matched plan.
+def write_back_member_ids(tables: Catalog, matched: DataFrame) -> DataFrame:
+    """The coverage spans, with the carrier's member id on those of the ``matched_members`` under the matched plan.
 
     Where several matches reach a span, the highest feed_seq_num wins and is added as a column.
     """
     spans = tables.read(SPANS).join(tables.read(ENROLLMENTS).select("plan_enrt_id", "enrt_cd"), "plan_enrt_id", "left")
-    changes = _latest(_matched_members(exact, snapshot), [MEMBER, "enrt_cd"], "mbr_id", "issuer_assigned_member_id")
+    changes = _latest(matched, [MEMBER, "enrt_cd"], "mbr_id", "issuer_assigned_member_id")
     return update_by_key(spans, changes, [MEMBER, "enrt_cd"]).drop("enrt_cd")
 
 
@@ -106,7 +112,7 @@ def policy_differences(feed: DataFrame, snapshot: DataFrame, month: Month) -> Da
     """The records that end with another status, link or tie switch under the strict rule than under the lenient."""
 
     def outcomes(policy: Policy, matches: DataFrame) -> DataFrame:
-        settled = settle_feed(valid_feed(feed, month), matches, month, stamp={})
+        settled = settle_feed(valid_feed(feed, month), matches, [month], F.lit(True), stamp={})
         outcome = F.struct(
             F.col("processing_status").alias(f"{policy.name}_status"),
             F.col("snap_rec_seq_num").alias(f"{policy.name}_snap_seq_num"),

@@ -13,11 +13,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.conditions import any_of
 from rollcall.operators.graphs import with_components
 from rollcall.operators.joins import lookup, split_by_keys, stack
 from rollcall.plans.matching.buckets import reserve_in_buckets
 from rollcall.plans.matching.policies import FULL_GRADE, Policy
 from rollcall.plans.matching.records import TIERS, by_tier, match_pool, match_records, tier_name
+from rollcall.plans.states import in_month
 from rollcall.run import Month
 from rollcall.scratch import materialize, materialize_each
 from rollcall.session import concurrently
@@ -41,6 +43,19 @@ def match(
     return match_under_each(feed, snapshot, month, [policy], fold_limit)[0]
 
 
+def match_within_months(feed: DataFrame, snapshot: DataFrame, months: Sequence[Month], policy: Policy) -> DataFrame:
+    """The result of ``match`` for each of the months, found in one pass.
+
+    Only rows of the same carrier ever meet. So the months can be matched as one, once a carrier's name also says
+    which month a row is of.
+    """
+    if len(months) == 1:
+        return match(feed, snapshot, months[0], policy)
+    as_one = {"carrier_name": F.concat("recon_month", "carrier_name"), "recon_month": F.lit(months[0].key)}
+    feed, snapshot = (rows.where(any_of(map(in_month, months))).withColumns(as_one) for rows in (feed, snapshot))
+    return match(feed, snapshot, months[0], policy)
+
+
 def match_under_each(
     feed: DataFrame, snapshot: DataFrame, month: Month, policies: Sequence[Policy], fold_limit: int = FOLDED_GROUP_LIMIT
 ) -> list[DataFrame]:

@@ -74,7 +74,7 @@ def _write_back(
 ) -> DataFrame:
     feed, snapshot = feed_and_snapshot(spark, data_dir)
     warehouse, target = working_copy(spark, data_dir, *tables), tables[0]
-    updated = materialize(plan(warehouse, outcomes.stored_exact_matches(feed), snapshot))
+    updated = materialize(plan(warehouse, outcomes.matched_members(outcomes.stored_exact_matches(feed), snapshot)))
     warehouse.commit(Replace(target, updated))
     return warehouse.read(target).select(key, column).join(updated.select(key, "feed_seq_num").dropna(), key, "left")
 

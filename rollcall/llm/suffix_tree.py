@@ -243,7 +243,7 @@ def _count(texts: DataFrame, shape: TreeShape, filter_bytes: int, passes: int) -
     """The exact counts of the root, and those of all other contexts and their followers that reach the shape's floors.
 
     No run of tokens is more frequent than a part of it. So from depth 2 on, each depth skips the runs whose parts, by
-    the filters of the depth before, are surely too rare.
+    the filters of the depth before, are surely too rare. Its contexts were counted there too, as runs.
     """
     spark, text_bytes = texts.sparkSession, _text_bytes(texts)
 
@@ -267,13 +267,25 @@ def _count(texts: DataFrame, shape: TreeShape, filter_bytes: int, passes: int) -
         in_root, tested, *sizes = runs.agg(*sums, *map(F.count_if, kinds)).first()
         filters = (KeyFilter.of(runs.where(kind), filter_bytes, size) for kind, size in zip(kinds, sizes, strict=True))
         shorter = spark.sparkContext.broadcast(_Filters(*filters))
-        # Only a token that follows a frequent run is counted, once by itself and once in its context's total.
-        tokens, pairs = tokens or in_root or 1, 2 * (tested or 1)
-        levels.append(counted(depth, shorter, ceil(passes * min(pairs / tokens, 1))))
+        # Only a token that follows a frequent run is counted.
+        tokens, pairs = tokens or in_root or 1, tested or 1
+        totals = stored(_longer_contexts(levels[-1].where(is_run), shape))
+        levels.append(stack([totals, counted(depth, shorter, ceil(passes * min(pairs / tokens, 1)))]))
         shorter.destroy()
     return stack(levels)
 
 
+def _longer_contexts(counts: DataFrame, shape: TreeShape) -> DataFrame:
+    """The totals of the next depth's contexts that end in a word, from one depth's ``counts``.
+
+    A token follows every word, so a context and a word are the next context as often as they were seen together.
+    """
+    is_frequent_word = (F.col("count") >= shape.min_context_count) & (F.col("other") != int(_END.view(np.int64)))
+    runs = counts.where(~F.col("is_total") & is_frequent_word)
+    parents = counts.where("is_total").select("context", F.col("other").alias("parent"))
+    return lookup(runs, parents, ["context"], "inner").mapInArrow(_extend_contexts, _COUNTS)
+
+
 def _retained(steps: DataFrame, shape: TreeShape) -> DataFrame:
     """The contexts that pass the divergence test or are a suffix of one that does, each with its ``back_off``."""
     share, parents_share, seen = F.col("share"), F.col("parents_share"), F.col("seen")
@@ -318,16 +330,28 @@ def _word_hashes(text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarr
 
 
 def _contexts(tokens: np.ndarray, lengths: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-    """The context of every token, for each length from 0 to ``depth``. Start marks stand before a text."""
-    earlier, context = tokens.view(np.uint64), np.full(len(tokens), _ROOT, np.uint64)
+    """The context of every token, for each length from 0 to ``depth``. Start marks stand before a text.
+
+    A context is the shorter context of the token before, extended by that token.
+    """
+    firsts, context = np.cumsum(lengths) - lengths, np.full(len(tokens), _ROOT, np.uint64)
     yield context.view(np.int64)
     for _ in range(depth):
-        earlier = np.roll(earlier, 1)
-        earlier[np.cumsum(lengths) - lengths] = _START
-        context = extend_hash(context, earlier)
+        starts = extend_hash(context[firsts], _START)
+        context = np.roll(extend_hash(context, tokens.view(np.uint64)), 1)
+        context[firsts] = starts
         yield context.view(np.int64)
 
 
+def _extend_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn runs into totals, by extending each run's context and that context's parent by its token."""
+    for batch in batches:
+        context, parent, token = (batch[name].to_numpy().view(np.uint64) for name in ("context", "parent", "other"))
+        longer, parent = (extend_hash(shorter, token).view(np.int64) for shorter in (context, parent))
+        kind = {"depth": batch["depth"].to_numpy() + 1, "is_total": np.full(len(batch), True)}
+        yield pa.record_batch(kind | {"context": longer, "other": parent, "count": batch["count"]})
+
+
 def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_SLICE_BYTES):
@@ -374,18 +398,18 @@ def _count_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Count what the filters of ``shorter`` runs let pass at ``depth``, or without any, everything at that depth."""
     for _, tokens, lengths in _token_runs(batches):
-        contexts = list(_contexts(tokens, lengths, depth))
-        tested = listed = slice(None)
+        contexts, firsts = list(_contexts(tokens, lengths, depth)), np.cumsum(lengths) - lengths
+        totalled = listed = slice(None)
         if shorter is not None:
             # A token's context is the shorter run that ends just before it, or else nothing but start marks.
             runs = contexts[depth - 1] ^ tokens
             tested = np.roll(shorter.value.contexts.may_have(runs), 1)
-            tested[np.cumsum(lengths) - lengths] = True
+            tested[firsts] = True
             tested = np.flatnonzero(tested)
-            listed = tested[shorter.value.runs.may_have(runs[tested])]
-        # The totals of single tokens follow from the root's counts.
+            totalled, listed = firsts, tested[shorter.value.runs.may_have(runs[tested])]
+        # The totals of single tokens follow from the root's counts, and those of longer runs from the depth before.
         if depth != 1:
-            yield _packed(depth, True, contexts[depth][tested], contexts[max(depth - 1, 0)][tested], turn)
+            yield _packed(depth, True, contexts[depth][totalled], contexts[max(depth - 1, 0)][totalled], turn)
         yield _packed(depth, False, contexts[depth][listed], tokens[listed], turn)
 
 

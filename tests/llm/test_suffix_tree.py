@@ -135,6 +135,30 @@ def test_more_shuffle_partitions_do_not_cut_the_counts_into_more_rows(spark, mon
     assert totals[0] == totals[1] > 0
 
 
+def test_the_totals_of_frequent_runs_are_not_counted_again(spark, monkeypatch):
+    totals, frame = [], type(spark.range(0))
+    original = frame.mapInArrow
+
+    def noting_totals(*args):
+        rows = original(*args)
+        if "bucket" in rows.columns:
+            totals.extend(rows.where("is_total AND depth > 1").select("depth", "context").collect())
+        return rows
+
+    monkeypatch.setattr(frame, "mapInArrow", noting_totals)
+    fit_suffix_tree(documents(spark, [(n, chatter(n)) for n in range(400)]), SHAPE)
+    # Only the start marks, which are no run of tokens, are left to count at each depth.
+    assert sorted(depth for depth, _ in set(totals)) == [2, 3]
+
+
+def test_null_empty_and_repeated_short_texts_are_learned_like_any_other(spark):
+    rows = [(None, None), (1, ""), (1, "ka"), (2, "ka ri"), (3, "ri ka ri ka")] * SHAPE.min_context_count
+    tree, plain = fit_suffix_tree(documents(spark, rows), SHAPE), PlainTree([text for _, text in rows])
+    found = sorted(row[1:] for row in tree.score(documents(spark, rows[:5])).collect())
+    assert tree.states == len(plain.states) - 1
+    assert found == [pytest.approx(score) for score in sorted(plain.score(text) for _, text in rows[:5])]
+
+
 def test_found_terms_do_not_come_back_as_a_row_per_text_and_bucket(spark, trees, monkeypatch):
     docs = documents(spark, [(n, chatter(n)) for n in range(3000)])
     made = counting_rows(monkeypatch, type(docs.groupBy().cogroup(docs.groupBy())), "applyInArrow")
